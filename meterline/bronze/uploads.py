@@ -1,15 +1,16 @@
 """Untyped JSON-lines uploads of small operators: typing them, and following their changing fields."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.json_fields import (
     any_text,
-    field_names,
-    field_value,
+    field_entries,
+    field_values,
     json_type,
     parse_object,
-    scalar_text,
     typed_value,
 )
 from meterline.operators.staging import written
@@ -32,19 +33,25 @@ def _objects(uploads: DataFrame) -> DataFrame:
 
 def _with_trip_columns(lines: DataFrame) -> DataFrame:
     """Add the 23 typed columns, and in `failed_fields` how many given values did not convert."""
-    given = {name: F.col(f"_given_{name}") for name in TRIP_COLUMNS}
-    typed = {
-        field.name: typed_value(given[field.name], F.col(f"_text_{field.name}"), field.dataType)
-        for field in TRIP
-    }
-    failures = [(given[name].isNotNull() & F.isnull(name)).cast("int") for name in TRIP_COLUMNS]
+    names_by_type = defaultdict(list)
+    for field in TRIP:
+        names_by_type[field.dataType].append(field.name)
+
+    # The columns of one type are converted together as an array. Spelled out for each column, the
+    # conversions make a method too long for the JVM to compile.
+    given, typed, columns, failures = {}, {}, {}, []
+    for data_type, names in names_by_type.items():
+        source, target = f"_given_{data_type.typeName()}", f"_typed_{data_type.typeName()}"
+        given[source] = field_values(F.col("fields"), names)
+        typed[target] = F.transform(source, lambda value: typed_value(value, data_type))
+        columns |= {name: f"{target}[{index}] AS {name}" for index, name in enumerate(names)}
+        failures.append(f"size(array_compact({source})) - size(array_compact({target}))")
     return (
-        lines.withColumns(
-            {f"_given_{name}": field_value(F.col("fields"), F.lit(name)) for name in given}
-        )
-        .withColumns({f"_text_{name}": scalar_text(value) for name, value in given.items()})
+        lines.withColumns(given)
         .withColumns(typed)
-        .select(*lines.columns, *TRIP_COLUMNS, sum(failures).alias("failed_fields"))
+        .selectExpr(
+            *lines.columns, *map(columns.get, TRIP_COLUMNS), " + ".join(failures) + " AS failed_fields"
+        )
     )
 
 
@@ -67,10 +74,11 @@ def load_uploads(bronze: Warehouse, uploads: DataFrame) -> DataFrame:
 
 def field_usage(uploads: DataFrame) -> DataFrame:
     """Per field name and JSON type: the lines and uploads that carry it, and over what time."""
-    named = _objects(uploads).withColumn("field_name", F.explode(field_names(F.col("fields"))))
-    value = field_value(F.col("fields"), F.col("field_name"))
+    entries = F.inline(field_entries(F.col("fields")))
     return (
-        named.groupBy("field_name", json_type(value).alias("json_type"))
+        _objects(uploads)
+        .select("upload_id", "uploaded_at", entries)
+        .groupBy(F.col("name").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("upload_id").alias("upload_count"),
@@ -104,10 +112,8 @@ def append_uploads(bronze: Warehouse, uploads: DataFrame, load_no: int) -> DataF
 def _undeclared_fields(fields: Column) -> Column:
     declared = [name.lower() for name in TRIP_COLUMNS]
     return F.transform(
-        F.filter(field_names(fields), lambda name: ~F.lower(name).isin(declared)),
-        lambda name: F.struct(
-            F.lower(name).alias("name"), any_text(field_value(fields, name)).alias("text")
-        ),
+        F.filter(field_entries(fields), lambda field: ~F.lower(field["name"]).isin(declared)),
+        lambda field: F.struct(F.lower(field["name"]).alias("name"), any_text(field.value).alias("text")),
     )
 
 

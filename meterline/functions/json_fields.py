@@ -5,6 +5,8 @@ expression marks its tokens: the string "abc" becomes ":abc" and the number 1.50
 After one parse inside the JVM, a value's first character then tells its type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampType
@@ -35,14 +37,17 @@ def parse_object(line: Column) -> Column:
     return F.transform(F.array(parsed), first_if_closed)[0]
 
 
-def field_names(fields: Column) -> Column:
-    """The distinct names in a parsed object."""
-    return F.transform(F.array_distinct(F.map_keys(fields)), lambda name: F.substr(name, F.lit(2)))
+def field_entries(fields: Column) -> Column:
+    """A parsed object as an array of `name` and marked `value`; a repeated name comes once."""
+    return F.transform(
+        F.array_distinct(F.map_keys(fields)),
+        lambda key: F.struct(F.substr(key, F.lit(2)).alias("name"), fields[key].alias("value")),
+    )
 
 
-def field_value(fields: Column, name: Column) -> Column:
-    """The marked value under exactly this name; null if it is absent or JSON null."""
-    return F.try_element_at(fields, F.concat(F.lit(":"), name))
+def field_values(fields: Column, names: Sequence[str]) -> Column:
+    """The marked values under exactly these names; null where one is absent or JSON null."""
+    return F.transform(F.lit([f":{name}" for name in names]), lambda key: fields[key])
 
 
 def json_type(value: Column) -> Column:
@@ -67,8 +72,9 @@ def any_text(value: Column) -> Column:
     return F.coalesce(scalar_text(value), F.regexp_replace(value, _MARKED_TOKEN, "$1$2$3"))
 
 
-def typed_value(value: Column, text: Column, data_type: DataType) -> Column:
-    """A marked value, whose `scalar_text` is `text`, as the type; null if it does not convert."""
+def typed_value(value: Column, data_type: DataType) -> Column:
+    """A marked value as the given type; null if it does not convert."""
+    text = scalar_text(value)
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, TimestampType):
@@ -79,7 +85,7 @@ def typed_value(value: Column, text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return F.when(is_number & (F.abs(number) < float("inf")), number)
     if isinstance(data_type, IntegerType):
-        # A long run of nines would round up as a double, so all but one decimal are cut off first.
-        shortened = F.regexp_replace(text, r"(\.[0-9])[0-9]+ *\z", "$1")
-        return F.when(is_number, shortened.try_cast("double").try_cast("int"))
+        # A long run of nines would round up as a double, so it is cut to one decimal first.
+        shortened = F.regexp_replace(text, r"(\.[0-9])[0-9]+ *\z", "$1").try_cast("double")
+        return F.when(is_number, F.when(F.length(value) > 16, shortened).otherwise(number)).try_cast("int")
     raise TypeError(f"JSON values cannot be converted to {data_type.simpleString()}")

@@ -40,7 +40,9 @@ def round_half_up(value: Column, digits: int = 2) -> Column:
 
 def cents(dollars: Column) -> Column:
     """Whole cents, halves away from zero. A double, so that an absurd amount cannot overflow."""
-    return round_half_up(dollars * 100, 0)
+    scaled = dollars * 100
+    # `rint` takes a half to the even side. A nudge in the last bit sends it away from zero first.
+    return F.rint(F.when(F.abs(scaled % 1) == 0.5, scaled * (1 + 2**-52)).otherwise(scaled))
 
 
 def sum_or_zero(value: Column | str) -> Column:

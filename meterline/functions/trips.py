@@ -1,8 +1,7 @@
 """What makes a trip valid, and the names and measures that a valid trip has from silver on."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,16 @@ SILVER_NAMES = {
     "tripType": "trip_type_key",
 }
 
+# The derived measures before rounding. A valid trip has miles and minutes, but maybe no fare.
+MEASURES = {
+    "trip_duration_minutes": "duration_seconds / 60",
+    "speed_mph": "trip_distance / (trip_duration_minutes / 60)",
+    "cost_per_mile": "total_amount / trip_distance",
+    "tip_percentage": "if(fare_amount > 0, tip_amount / fare_amount, 0) * 100",
+}
+
+_SECONDS = f"(unix_seconds({DROPOFF}) - unix_seconds({PICKUP}))"
+
 
 @dataclass(frozen=True)
 class TripLimits:
@@ -53,24 +62,21 @@ def zone_id(location_text: str) -> Column:
 
 def duration_seconds() -> Column:
     """Dropoff minus pickup, each cut to whole seconds."""
-    return F.unix_seconds(DROPOFF) - F.unix_seconds(PICKUP)
+    return F.expr(_SECONDS)
 
 
-def _requirements(limits: TripLimits) -> dict[str, Column]:
-    def inside(value: Column, limit: float) -> Column:
-        return (value > 0) & (value < limit)
-
+def _requirements(limits: TripLimits) -> dict[str, str]:
     return {
-        "time": F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull(),
-        "duration": inside(duration_seconds(), limits.minutes * 60),
-        "distance": inside(F.col("tripDistance"), limits.miles),
-        "amount": inside(F.col("totalAmount"), limits.dollars),
+        "time": f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL",
+        "duration": f"{_SECONDS} > 0 AND {_SECONDS} < {limits.minutes * 60}",
+        "distance": f"tripDistance > 0 AND tripDistance < {limits.miles}",
+        "amount": f"totalAmount > 0 AND totalAmount < {limits.dollars}",
     }
 
 
 def is_valid(limits: TripLimits = DEFAULT_LIMITS) -> Column:
     """The filter of the trip fact. Its tests on stored columns reach the Parquet scan."""
-    return reduce(and_, _requirements(limits).values())
+    return F.expr(" AND ".join(_requirements(limits).values()))
 
 
 def broken_rules(limits: TripLimits = DEFAULT_LIMITS) -> dict[str, Column]:
@@ -78,7 +84,7 @@ def broken_rules(limits: TripLimits = DEFAULT_LIMITS) -> dict[str, Column]:
 
     A row without a time breaks 'time' only, since it has no duration to judge.
     """
-    broken = {rule: ~met.eqNullSafe(True) for rule, met in _requirements(limits).items()}
+    broken = {rule: F.expr(f"({met}) IS NOT TRUE") for rule, met in _requirements(limits).items()}
     return broken | {"duration": broken["duration"] & ~broken["time"]}
 
 
@@ -87,13 +93,16 @@ def valid_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFr
 
     The input's own columns stay; Spark prunes whatever a job does not use.
     """
-    return trips.where(is_valid(limits)).withColumns(
-        {
-            **{silver: F.col(bronze) for bronze, silver in SILVER_NAMES.items()},
-            "pickup_zone_id": zone_id("puLocationId"),
-            "dropoff_zone_id": zone_id("doLocationId"),
-            "duration_seconds": duration_seconds(),
-        }
+    return trips.where(is_valid(limits)).select("*", *_silver_columns())
+
+
+@cache
+def _silver_columns() -> tuple[Column, ...]:
+    return (
+        *(F.expr(f"{bronze} AS {silver}") for bronze, silver in SILVER_NAMES.items()),
+        zone_id("puLocationId").alias("pickup_zone_id"),
+        zone_id("doLocationId").alias("dropoff_zone_id"),
+        duration_seconds().alias("duration_seconds"),
     )
 
 
@@ -102,17 +111,13 @@ def with_measures(valid: DataFrame) -> DataFrame:
 
     Speed comes from the rounded minutes, so that a reader can recompute it from the stored row.
     """
-    miles, fare = F.col("trip_distance"), F.col("fare_amount")
-    hours = F.col("trip_duration_minutes") / 60
-    tip_share = F.when(fare > 0, F.col("tip_amount") / fare).otherwise(0.0)
-    timed = valid.withColumn("trip_duration_minutes", round_half_up(F.col("duration_seconds") / 60))
-    return timed.withColumns(
-        {
-            "speed_mph": round_half_up(miles / hours),
-            "cost_per_mile": round_half_up(F.col("total_amount") / miles),
-            "tip_percentage": round_half_up(tip_share * 100),
-        }
-    )
+    minutes, *ratios = _measures()
+    return valid.select("*", minutes).select("*", *ratios)
+
+
+@cache
+def _measures() -> tuple[Column, ...]:
+    return tuple(round_half_up(F.expr(formula)).alias(name) for name, formula in MEASURES.items())
 
 
 def routed(valid: DataFrame) -> DataFrame:

@@ -68,8 +68,10 @@ def heavy_hitters(rows: DataFrame, item: Column, share: float) -> DataFrame:
         )
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
+    # All lanes fall into one group. Without rows there is then no group, and no sketch to read.
     return (
-        lanes.agg(F.sum("total").alias("total"), F.expr(top).alias("top"))
+        lanes.groupBy(F.col("total") > 0)
+        .agg(F.sum("total").alias("total"), F.expr(top).alias("top"))
         .select(F.inline("top").alias("item", "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * (share * 3 / 4))
     )

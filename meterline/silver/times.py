@@ -7,12 +7,14 @@ from meterline.functions.calendar import HOUR, MINUTE, calendar_attributes, epoc
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import DROPOFF, PICKUP
 from meterline.operators.joins import broadcast_if_small
+from meterline.operators.staging import checkpointed
 from meterline.sources.warehouse import Warehouse
 
 DIM_TIME = "dim_time"
 DIM_MINUTE = "dim_minute"
 GROWING_DIM_TIME = "dim_time_incremental"
 
+_MICROS = 1_000_000
 _MINUTE_ATTRIBUTES = ("date", "hour", "dayofweek", "is_weekend", "time_period", "is_holiday")
 
 
@@ -21,20 +23,46 @@ def _moments(trips: DataFrame) -> DataFrame:
     return trips.select(F.explode(F.array(PICKUP, DROPOFF)).alias("datetime")).dropna()
 
 
+def _second_sets(moments: DataFrame) -> DataFrame:
+    """The distinct times, packed: per `minute_start` and `fraction` of a second, a bit per second.
+
+    Nearly all times are whole seconds, so a minute's times cross the shuffle as one row. They also
+    come out side by side, which makes the stored dimension far smaller.
+    """
+    micros = F.pmod(F.unix_micros("datetime"), MINUTE * _MICROS)
+    parts = moments.select(
+        F.timestamp_micros(F.unix_micros("datetime") - micros).alias("minute_start"),
+        (micros % _MICROS).alias("fraction"),
+        (micros / _MICROS).cast("int").alias("second"),
+    )
+    return parts.groupBy("minute_start", "fraction").agg(F.expr("bit_or(1L << second) AS seconds"))
+
+
+def _dimension_rows(second_sets: DataFrame, fiscal_first_month: int = 1) -> DataFrame:
+    """Unpack the times. All attributes follow from the minute, so they are worked out before."""
+    attributes = calendar_attributes("minute_start", fiscal_first_month)
+    instant = F.unix_micros("minute_start") + F.col("second") * _MICROS + F.col("fraction")
+    return (
+        second_sets.withColumns(attributes)
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(MINUTE - 1))))
+        .where(F.getbit("seconds", "second") == 1)
+        .select(F.timestamp_micros(instant).alias("datetime"), *attributes)
+    )
+
+
 def time_dimension(trips: DataFrame, fiscal_first_month: int = 1) -> DataFrame:
     """Each distinct pickup or dropoff time with its 17 calendar attributes.
 
     `time_key` names the minute, so rows share it. To follow a fact's time keys without multiplying
     trips, join `minute_dimension` instead.
     """
-    instants = _moments(trips).distinct()
-    return instants.withColumns(calendar_attributes("datetime", fiscal_first_month))
+    return _dimension_rows(_second_sets(_moments(trips)), fiscal_first_month)
 
 
 def minute_dimension(trips: DataFrame) -> DataFrame:
     """One row per `time_key`, with the number of distinct instants in that minute."""
-    start = F.timestamp_seconds(epoch_period("datetime", MINUTE) * MINUTE).alias("minute_start")
-    minutes = _moments(trips).distinct().groupBy(start).agg(F.count("*").alias("instants"))
+    by_minute = _second_sets(_moments(trips)).groupBy("minute_start")
+    minutes = by_minute.agg(F.sum(F.bit_count("seconds")).alias("instants"))
     return minutes.withColumns(calendar_attributes("minute_start")).select(
         "time_key", "minute_start", *_MINUTE_ATTRIBUTES, "instants"
     )
@@ -78,11 +106,15 @@ def publish_time_dimension(silver: Warehouse, trips: DataFrame) -> DataFrame:
 
 def merge_times(silver: Warehouse, new_trips: DataFrame) -> DataFrame:
     """Append the times that the growing dimension still lacks; stored rows are not touched."""
-    missing = _moments(new_trips).distinct()
+    missing = _second_sets(_moments(new_trips))
     if silver.exists(GROWING_DIM_TIME):
+        missing = checkpointed(missing)
         # Only the stored times of the dates in this load need to be shuffled.
-        dates = _moments(new_trips).select(F.to_date("datetime").alias("date")).distinct()
-        stored = silver.table(GROWING_DIM_TIME).join(broadcast_if_small(dates), "date", "left_semi")
-        missing = missing.join(stored, "datetime", "left_anti")
-    silver.append(GROWING_DIM_TIME, missing.withColumns(calendar_attributes("datetime")))
+        dates = missing.select(F.to_date("minute_start").alias("date")).distinct()
+        nearby = silver.table(GROWING_DIM_TIME).join(broadcast_if_small(dates), "date", "left_semi")
+        stored = _second_sets(nearby).withColumnRenamed("seconds", "stored")
+        missing = missing.join(stored, ["minute_start", "fraction"], "left").withColumn(
+            "seconds", F.expr("seconds & ~coalesce(stored, 0)")
+        )
+    silver.append(GROWING_DIM_TIME, _dimension_rows(missing))
     return silver.table(GROWING_DIM_TIME)
