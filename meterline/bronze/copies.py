@@ -16,22 +16,28 @@ def without_copies(trips: DataFrame) -> DataFrame:
     `key_variants` counts the distinct trips that share the row's trip key. Refunds and amended
     trips differ from the original in their amounts, so they stay and can be found by it.
 
-    Nearly every trip has a key of its own and needs no comparing. Only the few others are grouped
-    by all 23 columns.
+    Nearly every trip has a key hash of its own and needs no comparing. Only the few others are
+    grouped by all 23 columns.
     """
-    repeated_keys = broadcast_if_small(
-        trips.groupBy(*TRIP_KEY).count().where(F.col("count") > 1).drop("count")
-    )
-    arrival = F.struct(F.col("landedAt").alias("first_landed"), F.col("sourceFile").alias("first_file"))
+    hashed = trips.withColumn("key_hash", F.xxhash64(*TRIP_KEY))
+    shared = broadcast_if_small(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
     one = F.lit(1).cast("long")
-    single = join_null_safe(trips, repeated_keys, TRIP_KEY, "left_anti").select(
-        *TRIP_COLUMNS, one.alias("copies"), arrival.alias("first"), one.alias("key_variants")
+    single = hashed.join(shared, "key_hash", "left_anti").select(
+        *TRIP_COLUMNS, one, "landedAt", "sourceFile", one
     )
+    return _compared(hashed.join(shared, "key_hash", "left_semi")).union(single)
+
+
+def _compared(trips: DataFrame) -> DataFrame:
+    # Copies are first counted within their delivery, which Spark can do without sorting them.
+    deliveries = trips.groupBy(*TRIP_COLUMNS, "landedAt", "sourceFile").count()
+    first = F.min(F.struct("landedAt", "sourceFile"))
     variants = checkpointed(
-        join_null_safe(trips, repeated_keys, TRIP_KEY, "left_semi")
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.min(arrival).alias("first"))
+        deliveries.groupBy(*TRIP_COLUMNS).agg(
+            F.sum("count").alias("copies"),
+            first.landedAt.alias("first_landed"),
+            first.sourceFile.alias("first_file"),
+        )
     )
     per_key = variants.groupBy(*TRIP_KEY).agg(F.count("*").alias("key_variants"))
-    repeated = join_null_safe(variants, per_key, TRIP_KEY)
-    return single.unionByName(repeated).select(*TRIP_COLUMNS, "copies", "first.*", "key_variants")
+    return join_null_safe(variants, per_key, TRIP_KEY)

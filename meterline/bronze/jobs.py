@@ -6,31 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.bronze import copies, incremental, loads, uploads
+from meterline.bronze.revision_reports import version_history
 from meterline.bronze.revisions import RevisedTrips
 from meterline.defaults import HISTORY_END
 from meterline.functions.trips import DROPOFF, PICKUP
 from meterline.quality.profiling import fill_counts
 from meterline.schemas import TRIP_COLUMNS
-from meterline.sources.folders import scratch_folder
+from meterline.sources.exports import export_raw_trips, export_zone_file
 from meterline.sources.inputs import read_input, read_trips
-from meterline.sources.raw_files import write_lookup_file, write_trip_folders
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 
-def export_raw_trips(spark: SparkSession, data_dir: str) -> str:
-    """Write the trips as a raw folder tree in scratch space, and return its path."""
-    raw_dir = scratch_folder(spark)
-    write_trip_folders(read_trips(spark, data_dir), raw_dir)
-    return raw_dir
-
-
-def export_zone_file(spark: SparkSession, data_dir: str) -> str:
-    """Write the zone lookup's lines as a CSV file in scratch space, and return its path."""
-    csv_path = f"{scratch_folder(spark)}/zones"
-    write_lookup_file(read_input(spark, data_dir, "zone_file_lines"), csv_path)
-    return csv_path
-
-
 def bronze_trips_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -81,7 +67,7 @@ def uploads_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append the uploads to the bronze trips, widening the table, and count each column's values."""
+    """Append the uploads to the bronze trips, widening the table; count each column's values."""
     bronze = warehouse or Warehouse.scratch(spark)
     uploads.start_evolving_table(bronze, read_trips(spark, data_dir))
     widened = uploads.append_uploads(bronze, read_input(spark, data_dir, "trip_uploads"), load_no=2)
@@ -106,7 +92,7 @@ def bronze_version_history(
     """Keep a version of the bronze trips per revision batch, and report what each changed."""
     revised = RevisedTrips(warehouse or Warehouse.scratch(spark)).start(read_trips(spark, data_dir))
     revised.merge_by_batch_date(read_input(spark, data_dir, "trip_revisions"))
-    return revised.history()
+    return version_history(revised)
 
 
 def trips_deduplicate(

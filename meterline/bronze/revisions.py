@@ -4,14 +4,16 @@ A key's winning revision is the one issued last, then the one with the highest i
 rows with its key by its own row, or by none if it is a deletion.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import sum_or_zero
-from meterline.operators.joins import broadcast_if_small, join_null_safe
+from meterline.operators.joins import broadcast_if_small, join_null_safe, possibly_matching
 from meterline.operators.ranking import latest_per_key
 from meterline.operators.reshape import union_all
-from meterline.operators.staging import checkpointed
+from meterline.operators.staging import checkpointed, measured
 from meterline.schemas import TRIP_COLUMNS, TRIP_KEY, TRIP_REVISION
 from meterline.sources.keyed_table import DELETED, KeyedTable
 from meterline.sources.literals import literal_table
@@ -19,13 +21,17 @@ from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 REVISED_TRIPS = "revised_trips"
 PRECEDENCE = ("issued_at", "revision_id")
+
+# What a revised row has beside the 23 trip columns.
 REVISION_COLUMNS = ("congestionSurcharge", "revision_id", "issued_at")
 
+_BATCH_COLUMNS = "batch_date date, version_no int"
+
 
-def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """One revision per trip key."""
-    needed = revisions.select(*TRIP_COLUMNS, *REVISION_COLUMNS, DELETED)
-    return latest_per_key(needed, TRIP_KEY, PRECEDENCE)
+def winning_revisions(revisions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One revision per trip key, and per value of the columns in `per`."""
+    needed = revisions.select(*TRIP_COLUMNS, *REVISION_COLUMNS, DELETED, *per)
+    return latest_per_key(needed, [*TRIP_KEY, *per], PRECEDENCE)
 
 
 def apply_revisions(trips: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -46,125 +52,77 @@ class RevisedTrips:
     def __init__(self, bronze: Warehouse, name: str = REVISED_TRIPS):
         self.bronze = bronze
         self.table = KeyedTable(bronze, name, TRIP_KEY)
-        self._batch_dates = f"{name}_batches"
+        self._batches = f"{name}_batches"
 
     def start(self, trips: DataFrame) -> "RevisedTrips":
         """Store the unrevised trips as version 0, unless that has been done."""
-        unset = {name: F.lit(None).cast(TRIP_REVISION[name].dataType) for name in REVISION_COLUMNS}
-        self.table.create(trips.select(*TRIP_COLUMNS).withColumns(unset))
+        self.table.create(trips.select(*TRIP_COLUMNS))
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
         """The trips as of a version, by default the newest; revised rows name their revision."""
-        return self.table.read(version).drop("issued_at")
+        rows = self.table.read(version)
+        unset = [name for name in REVISION_COLUMNS if name not in rows.columns]
+        nulls = {name: F.lit(None).cast(TRIP_REVISION[name].dataType) for name in unset}
+        return rows.withColumns(nulls).drop("issued_at")
+
+    def changes(self) -> DataFrame:
+        """Every revision that won when it came, with the `version_no` that it belongs to."""
+        if self.table.version():
+            return self.table.changes().withColumnRenamed(LOAD_COLUMN, "version_no")
+        columns = f"{TRIP_REVISION.toDDL()}, version_no int"
+        return literal_table(self.bronze.spark, [], columns).drop("batch_date")
+
+    def batches(self) -> DataFrame:
+        """The `batch_date` of each `version_no` that `merge_by_batch_date` has made."""
+        return self._numbered_batches().where(F.col("version_no") <= self.table.version())
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions in any order. If none beats what is stored, no version is made."""
-        winners = checkpointed(self._new_winners(revisions))
-        if not winners.isEmpty():
-            self.table.upsert(winners, self.table.version() + 1)
+        version = self.table.version() + 1
+        candidates = winning_revisions(revisions).withColumn("version_no", F.lit(version))
+        winners, found = measured(self._improvements(candidates), rows=F.count("*"))
+        if found["rows"]:
+            self.table.upsert(winners.drop("version_no"), version)
 
     def merge_by_batch_date(self, revisions: DataFrame) -> None:
         """Make one version for each `batch_date` that has none yet, oldest first.
 
-        A date is recorded together with the number it is about to get, so after a stop it is merged
-        under that same number.
-        """
-        numbers = {row.batch_date: row.version_no for row in self._batches().collect()}
-        dates = sorted(day for (day,) in revisions.select("batch_date").distinct().collect())
-        for day in dates:
-            numbers.setdefault(day, max([self.table.version(), *numbers.values()]) + 1)
-        self.bronze.replace(self._batch_dates, self._batches(numbers.items()))
-        for day in dates:
-            if numbers[day] > self.table.version():
-                batch = revisions.where(F.col("batch_date") == day)
-                self.table.upsert(self._new_winners(batch), numbers[day])
-
-    def history(self) -> DataFrame:
-        """Per version: its batch date, rows and amount, and the keys it inserted, updated, deleted.
-
-        Each version's totals are those of version 0 plus the differences that changes made, so no
-        version has to be assembled.
+        The winners of all these versions are found together, in one pass over the revisions.
         """
-        amount = F.zeroifnull("totalAmount")
-        original = self.table.read(0).select(
-            *TRIP_KEY, F.lit(0).alias("version_no"), F.lit(1).alias("rows"), amount.alias("amount")
-        )
-        changes = self._changes().select(
-            *TRIP_KEY,
-            F.col(LOAD_COLUMN).alias("version_no"),
-            F.when(F.col(DELETED), 0).otherwise(1).alias("rows"),
-            F.when(F.col(DELETED), 0.0).otherwise(amount).alias("amount"),
-        )
-        totals = [sum_or_zero("rows").alias("rows"), sum_or_zero("amount").alias("amount")]
-        replaced = join_null_safe(original, self._revised_keys(), TRIP_KEY, "left_semi")
-        states = replaced.groupBy(*TRIP_KEY, "version_no").agg(*totals).unionByName(changes)
-
-        # A key has at most one state per version.
-        by_version = Window.partitionBy(*TRIP_KEY).orderBy("version_no")
-        rows_before = F.lag("rows", default=0).over(by_version)
-        steps = states.select(
-            "version_no",
-            (rows_before > 0).alias("was_present"),
-            (F.col("rows") > 0).alias("is_present"),
-            (F.col("rows") - rows_before).alias("rows"),
-            (F.col("amount") - F.lag("amount", default=0.0).over(by_version)).alias("amount"),
-        ).where("version_no > 0")
-
-        start = original.agg(F.lit(0).alias("version_no"), *totals)
-        was_present, is_present = F.col("was_present"), F.col("is_present")
-        so_far = Window.orderBy("version_no")
-        return (
-            union_all([start, steps, self._batches()])
-            .where(F.col("version_no") <= self.table.version())
-            .groupBy("version_no")
-            .agg(
-                F.max("batch_date").alias("batch_date"),
-                F.sum(F.sum("rows")).over(so_far).alias("row_count"),
-                F.sum(F.sum("amount")).over(so_far).alias("total_amount"),
-                F.count_if(is_present & ~was_present).alias("inserted_keys"),
-                F.count_if(is_present & was_present).alias("updated_keys"),
-                F.count_if(was_present & ~is_present).alias("deleted_keys"),
-            )
-        )
-
-    def outcomes(self) -> DataFrame:
-        """Per revised key: its winner, its rows in version 0 and now, and its stored total."""
-        keys = self._revised_keys()
-        before = self.table.read(0).select(*TRIP_KEY, F.lit(True).alias("is_original"))
-        after = self.table.read().select(*TRIP_KEY, F.lit(False).alias("is_original"), "totalAmount")
-        stored = join_null_safe(union_all([before, after]), keys, TRIP_KEY, "left_semi")
-        counts = stored.groupBy(*TRIP_KEY).agg(
-            F.count_if("is_original").alias("rows_before"),
-            F.count_if(~F.col("is_original")).alias("rows_after"),
-            F.max("totalAmount").alias("totalAmount"),
-        )
-        changes = self._changes().select(*TRIP_KEY, *PRECEDENCE, DELETED)
-        winners = latest_per_key(changes, TRIP_KEY, PRECEDENCE).drop("issued_at")
-        joined = join_null_safe(winners, counts, TRIP_KEY, "left")
-        return joined.fillna(0, ["rows_before", "rows_after"])
-
-    def _new_winners(self, revisions: DataFrame) -> DataFrame:
-        winners = winning_revisions(revisions)
-        if not self.table.version():
-            return winners
+        due = self._number_new_batches(revisions)
+        versions = literal_table(self.bronze.spark, due.items(), _BATCH_COLUMNS)
+        candidates = winning_revisions(revisions.join(versions, "batch_date"), per=["version_no"])
+        winners = checkpointed(self._improvements(candidates))
+        for version in sorted(due.values()):
+            batch = winners.where(F.col("version_no") == version)
+            self.table.upsert(batch.drop("version_no"), version)
+
+    def _improvements(self, candidates: DataFrame) -> DataFrame:
+        """Of one candidate per key and `version_no`, those that beat all that came before."""
+        if self.table.version():
+            stored = self.changes().select(*TRIP_KEY, *PRECEDENCE, "version_no")
+            candidates = union_all([candidates, possibly_matching(stored, candidates, TRIP_KEY)])
         precedence = F.struct(*PRECEDENCE)
-        stored = self._changes().groupBy(*TRIP_KEY).agg(F.max(precedence).alias("stored"))
+        by_version = Window.partitionBy(*TRIP_KEY).orderBy("version_no")
+        best_before = F.max(precedence).over(by_version.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            join_null_safe(winners, stored, TRIP_KEY, "left")
-            .where(F.col("stored").isNull() | (precedence > F.col("stored")))
-            .drop("stored")
+            candidates.withColumn("is_beaten", (precedence <= best_before).eqNullSafe(True))
+            .where(~F.col("is_beaten") & (F.col("version_no") > self.table.version()))
+            .drop("is_beaten")
         )
 
-    def _changes(self) -> DataFrame:
-        if self.table.version():
-            return self.table.changes()
-        return self.table.read(0).limit(0).withColumns({DELETED: F.lit(False), LOAD_COLUMN: F.lit(0)})
-
-    def _revised_keys(self) -> DataFrame:
-        return broadcast_if_small(self._changes().select(*TRIP_KEY).distinct())
-
-    def _batches(self, rows=None) -> DataFrame:
-        if rows is None and self.bronze.exists(self._batch_dates):
-            return self.bronze.table(self._batch_dates)
-        return literal_table(self.bronze.spark, rows or [], "batch_date date, version_no int")
+    def _number_new_batches(self, revisions: DataFrame) -> dict[date, int]:
+        """The version that each unmerged date gets; recorded first, so that a restart agrees."""
+        merged = self.table.version()
+        numbers = dict(self._numbered_batches().collect())
+        for (day,) in sorted(revisions.select("batch_date").distinct().collect()):
+            numbers.setdefault(day, max([merged, *numbers.values()]) + 1)
+        recorded = literal_table(self.bronze.spark, numbers.items(), _BATCH_COLUMNS)
+        self.bronze.replace(self._batches, recorded.coalesce(1))
+        return {day: number for day, number in numbers.items() if number > merged}
+
+    def _numbered_batches(self) -> DataFrame:
+        if self.bronze.exists(self._batches):
+            return self.bronze.table(self._batches)
+        return literal_table(self.bronze.spark, [], _BATCH_COLUMNS)

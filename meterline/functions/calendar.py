@@ -11,6 +11,12 @@ MINUTE, HOUR, DAY = 60, 3600, 86400
 
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
 
+# Looking a name up is much faster than formatting a date.
+DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
+
 # Periods of the day and the hours that each covers.
 DAY_PERIODS = {
     "Late Night": range(0, 6),
@@ -38,7 +44,7 @@ def epoch_period(moment: Column | str, seconds: int) -> Column:
 
 
 def time_key(moment: Column | str) -> Column:
-    """The minute as the number yyyyMMddHHmm. Arithmetic is several times faster than formatting."""
+    """The minute as the number yyyyMMddHHmm, by arithmetic, which is faster than formatting."""
     day = F.date_from_unix_date(epoch_period(moment, DAY).cast("int"))
     date_part = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)
     hour, minute = F.pmod(epoch_period(moment, HOUR), 24), F.pmod(epoch_period(moment, MINUTE), 60)
@@ -56,6 +62,11 @@ def is_weekend(moment: Column | str) -> Column:
     return F.dayofweek(moment).isin(SATURDAY, SUNDAY)
 
 
+def hour_slot(moment: Column | str) -> Column:
+    """The hour of the day, counted from 0 on weekdays and from 24 on weekends."""
+    return F.hour(moment) + is_weekend(moment).cast("int") * 24
+
+
 def _is_nth_weekday(day: Column, month: int, weekday: int, occurrence: int) -> Column:
     if occurrence > 0:
         position = F.ceil(F.day(day) / 7)
@@ -81,14 +92,18 @@ def fiscal_quarter(moment: Column | str, first_month: int = 1) -> Column:
 def calendar_attributes(moment: Column | str, fiscal_first_month: int = 1) -> dict[str, Column]:
     """All attributes of the time dimension, by name and in its column order."""
     day = F.to_date(moment)
-    date_parts = (F.year, F.quarter, F.month, F.day, F.dayofweek, F.weekofyear)
     return {
         "date": day,
-        **{part.__name__: part(day) for part in date_parts},
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month": F.month(day),
+        "day": F.day(day),
+        "dayofweek": F.dayofweek(day),
+        "weekofyear": F.weekofyear(day),
         "hour": F.hour(moment),
         "minute": F.minute(moment),
-        "dayname": F.date_format(moment, "EEEE"),
-        "monthname": F.date_format(moment, "MMMM"),
+        "dayname": F.element_at(F.split(F.lit(DAY_NAMES), " "), F.dayofweek(day)),
+        "monthname": F.element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(day)),
         "yearmonth": F.date_format(moment, "yyyy-MM"),
         "is_weekend": is_weekend(day),
         "time_period": time_period(moment),

@@ -13,7 +13,10 @@ _PLAIN_DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 def integer_from_text(text: Column) -> Column:
     """A 64-bit integer with optional sign and outer spaces; anything else ('7.0') is null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    # The cast judges text between two digits rightly, which spares nearly all rows the pattern.
+    first, last = (text.substr(position, 1).between("0", "9") for position in (1, -1))
+    is_plain = first & last & ~text.contains(".")
+    return F.when(is_plain | text.rlike(_INTEGER), text.try_cast("long"))
 
 
 def is_plain_decimal(text: Column) -> Column:

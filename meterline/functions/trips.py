@@ -32,15 +32,20 @@ SILVER_NAMES = {
     "tripType": "trip_type_key",
 }
 
+
+def _seconds_between(start: str, end: str) -> str:
+    return f"(unix_seconds({end}) - unix_seconds({start}))"
+
+
 # The derived measures before rounding. A valid trip has miles and minutes, but maybe no fare.
 MEASURES = {
-    "trip_duration_minutes": "duration_seconds / 60",
+    "trip_duration_minutes": f"{_seconds_between('pickup_datetime', 'dropoff_datetime')} / 60",
     "speed_mph": "trip_distance / (trip_duration_minutes / 60)",
     "cost_per_mile": "total_amount / trip_distance",
     "tip_percentage": "if(fare_amount > 0, tip_amount / fare_amount, 0) * 100",
 }
 
-_SECONDS = f"(unix_seconds({DROPOFF}) - unix_seconds({PICKUP}))"
+_SECONDS = _seconds_between(PICKUP, DROPOFF)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import trip_date
+from meterline.operators.bitsets import word_bits, word_of
+from meterline.operators.reshape import cells
+
+# The exact distinct counts of the fact's summary, and the integer column that each one counts.
+DISTINCT_COUNTS = {
+    "unique_trips": "trip_id",
+    "unique_pickup_times": "pickup_time_key",
+    "unique_pickup_locations": "pickup_location_key",
+    "unique_payment_types": "payment_type_key",
+}
 
 
 def _means(**columns: str) -> list[Column]:
@@ -32,17 +43,31 @@ def summary_by(fact: DataFrame, key: str, **means: str) -> DataFrame:
 
 
 def fact_summary(fact: DataFrame) -> DataFrame:
-    """One row on the whole fact: its size, four exact distinct counts, time range and means."""
-    counted = {
-        "unique_trips": "trip_id",
-        "unique_pickup_times": "pickup_time_key",
-        "unique_pickup_locations": "pickup_location_key",
-        "unique_payment_types": "payment_type_key",
-    }
-    return fact.agg(
-        F.count("*").alias("total_trips"),
-        *[F.count_distinct(column).alias(name) for name, column in counted.items()],
-        F.min("pickup_datetime").alias("earliest_trip"),
-        F.max("pickup_datetime").alias("latest_trip"),
-        *_means(avg_trip_distance="trip_distance", avg_trip_amount="total_amount"),
+    """One row on the whole fact: its size, four exact distinct counts, time range and means.
+
+    The counted columns are stacked and packed into bits, so one pass and a small shuffle suffice.
+    """
+    words = (
+        fact.select("*", cells(DISTINCT_COUNTS.values()))
+        .groupBy("position", word_of("value"))
+        .agg(
+            F.bit_count(word_bits("value")).alias("values"),
+            F.count("*").alias("trips"),
+            F.min("pickup_datetime").alias("earliest"),
+            F.max("pickup_datetime").alias("latest"),
+            F.sum("trip_distance").alias("miles"),
+            F.sum("total_amount").alias("amount"),
+        )
+    )
+
+    def total(figure: str, position: int = 0) -> Column:
+        return sum_or_zero(F.when(F.col("position") == position, F.col(figure)))
+
+    return words.agg(
+        total("trips").alias("total_trips"),
+        *[total("values", position).alias(name) for position, name in enumerate(DISTINCT_COUNTS)],
+        F.min("earliest").alias("earliest_trip"),
+        F.max("latest").alias("latest_trip"),
+        F.round(F.try_divide(total("miles"), total("trips")), 2).alias("avg_trip_distance"),
+        F.round(F.try_divide(total("amount"), total("trips")), 2).alias("avg_trip_amount"),
     )

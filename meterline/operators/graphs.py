@@ -5,16 +5,17 @@ Each runs until it has converged, however many passes that takes, and checkpoint
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import broadcast_if_within_limit, join_null_safe
+from meterline.operators.joins import broadcast_if_within_limit
 from meterline.operators.reshape import one_row_each
 from meterline.operators.staging import checkpointed, measured
 from meterline.session import shuffle_width
 
 _HOP_BITS = 20
-_ROW_BYTES = 32
+_PATH_ROW_BYTES = 32
+_STEPS_PER_PASS = 6
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -25,34 +26,36 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     full length are extended.
     """
     # Cost and hops share one integer, so that adding and taking the minimum work on both at once.
-    length = F.col("length")
-    hops = length % 2**_HOP_BITS
-    leg = F.col("cost").cast("long") * 2**_HOP_BITS + 1
-    starts = [("source", "target", leg), ("source", "source", F.lit(0)), ("target", "target", F.lit(0))]
+    source, target, length = F.col("source"), F.col("target"), F.col("length")
+    cost, hops = F.shiftright(length, _HOP_BITS), (length % 2**_HOP_BITS).cast("int")
+    one_hop = F.col("cost").cast("long") * 2**_HOP_BITS + 1
     candidates = edges.select(
-        one_row_each({"source": F.col(a), "target": F.col(b), "length": size} for a, b, size in starts)
+        one_row_each(
+            [
+                {"source": source, "target": target, "length": one_hop},
+                {"source": source, "target": source, "length": F.lit(0)},
+                {"source": target, "target": target, "length": F.lit(0)},
+            ]
+        )
     )
-    reach = 1
-    while True:
+    for reach in (2**doublings for doublings in count()):
         paths, found = measured(
-            candidates.groupBy("source", "target").agg(F.min(length).alias("length")),
-            rows=F.count("*"),
+            candidates.groupBy(source, target).agg(F.min(length).alias("length")),
+            bytes=F.count("*") * _PATH_ROW_BYTES,
             extendable=F.count_if(hops == reach),
         )
         if not found["extendable"]:
             break
-        onward = paths.toDF("via", "target", "onward")
+        onward = broadcast_if_within_limit(paths.toDF("via", "target", "onward"), found["bytes"])
         candidates = (
             paths.where(hops.isin(0, reach))
             .toDF("source", "via", "length")
-            .repartition(shuffle_width(edges.sparkSession), "source")
-            .join(broadcast_if_within_limit(onward, found["rows"] * _ROW_BYTES), "via")
-            .select("source", "target", (length + F.col("onward")).alias("length"))
+            .repartition(shuffle_width(edges.sparkSession), source)
+            .join(onward, "via")
+            .select(source, target, (length + F.col("onward")).alias("length"))
         )
-        reach *= 2
-    return paths.where("source != target").select(
-        "source", "target", F.shiftright(length, _HOP_BITS).alias("cost"), hops.cast("int").alias("hops")
-    )
+    between = paths.where(source != target)
+    return between.select(source, target, cost.alias("cost"), hops.alias("hops"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,11 +71,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, found = measured(edges.where("source != target").distinct(), rows=F.count("*"))
         if not found["rows"]:
             break
-        drawn = [
-            F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        leaders = edges.groupBy("source").agg(F.min(F.least(*drawn)).node.alias("leader"))
+        lowest = F.min(F.least(_draw("source", step), _draw("target", step)))
+        leaders = edges.groupBy("source").agg(lowest.node.alias("leader"))
         contractions.append(leaders)
         edges = (
             edges.join(leaders, "source")
@@ -90,69 +90,54 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _draw(node: str, step: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(step)).alias("draw"), F.col(node).alias("node"))
+
+
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 2e-5,
-    steps_per_pass: int = 6,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-5
 ) -> DataFrame:
     """Each `node`'s long-run share, as `score`, of a walk that follows edges by their `weight`.
 
-    With probability 1 - `damping`, and always at a dead end, the walk jumps to any node. Jumps go
-    through one extra node, null, which takes two edges per node instead of one per pair of nodes.
-
-    The walk stops once no node changes by more than `tolerance` times what jumps bring it. That
-    bounds the relative error of every score by about twice the tolerance.
+    With probability 1 - `damping`, and always at a dead end, the walk jumps to any node. Jumps
+    bring all nodes the same, so up to a common factor a node's visits are one plus what its edges
+    bring. That is iterated until no node's visits move by more than `tolerance`, which bounds the
+    relative error of every score by twice as much.
     """
-    nodes, found = measured(nodes.select("node"), rows=F.count("*"))
-    if not (node_count := found["rows"]):
-        return nodes.withColumn("score", F.lit(0.0))
-    moves = checkpointed(_moves(nodes, edges, damping, node_count))
-
-    def step(shares: DataFrame) -> DataFrame:
-        held = shares.select(F.col("node").alias("source"), "share")
-        moved = join_null_safe(moves, broadcast_if_within_limit(held, node_count * _ROW_BYTES), ["source"])
-        return moved.groupBy(F.col("target").alias("node")).agg(
-            F.sum(F.col("share") * F.col("chance")).alias("share"),
-            F.max(F.when(F.col("source").eqNullSafe(F.col("target")), F.col("share"))).alias("before"),
-        )
-
-    is_jump = F.isnull("node")
-    shares = moves.where(F.isnull("source")).select(
-        F.col("target").alias("node"), F.when(F.isnull("target"), 1 - damping).otherwise(F.col("chance")).alias("share")
-    )
+    moves = checkpointed(_moves(nodes, edges, damping))
+    visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
     while True:
-        for _ in range(steps_per_pass):
-            shares = step(shares)
-        shares, found = measured(
-            shares,
-            change=F.max(F.when(~is_jump, F.abs(F.col("share") - F.col("before")))),
-            jumping=F.max(F.when(is_jump, F.col("before"))),
-            total=F.sum(F.when(~is_jump, F.col("share"))),
+        for _ in range(_STEPS_PER_PASS):
+            visits = _step(visits, moves)
+        growth = F.col("visits") - F.col("before")
+        visits, found = measured(
+            visits,
+            change=F.max(F.abs(growth)),
+            total=F.sum("visits"),
+            leaving=F.avg(1 - growth),
         )
-        if found["change"] <= tolerance * found["jumping"] * _LEAVE_JUMP / node_count:
-            return shares.where(~is_jump).select("node", (F.col("share") / found["total"]).alias("score"))
+        if (found["change"] or 0) <= tolerance:
+            return visits.select("node", (F.col("visits") / found["total"]).alias("score"))
+        # The total is slowest to settle. It is scaled so that as much jumps away as jumps bring.
+        visits = visits.select("node", (F.col("visits") / found["leaving"]).alias("visits"))
 
 
-# The jump node holds on to some of its share. Otherwise a graph of dead ends would swing forever.
-_LEAVE_JUMP = 0.75
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of following each edge. Every node gets one more to itself, with chance 0."""
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    chance = F.col("weight") / F.col("outgoing") * damping
+    followed = edges.join(outgoing, "source").select("source", "target", chance.alias("chance"))
+    return followed.union(nodes.select("node", "node", F.lit(0.0))).hint("rebalance")
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
-    """The `chance` of each move. Every node has one to itself, if only with chance 0."""
-    edges = checkpointed(edges)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    followed = edges.join(outgoing, "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing") * damping).alias("chance")
-    )
-    node, jump = F.col("source"), F.lit(None).cast(nodes.schema["node"].dataType)
-    every_node = nodes.toDF("source").join(outgoing, "source", "left")
-    jump_chance = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
+def _step(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's visits after one more move, beside those `before` it."""
+    held = visits.select(F.col("node").alias("source"), "visits")
     return (
-        followed.union(every_node.select(node, jump, jump_chance))
-        .union(nodes.toDF("source").select(node, node, F.lit(0.0)))
-        .union(nodes.select(jump, "node", F.lit(_LEAVE_JUMP / node_count)))
-        .union(nodes.limit(1).select(jump, jump, F.lit(1 - _LEAVE_JUMP)))
-        .hint("rebalance")
+        moves.join(held.hint("shuffle_hash"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.expr("1 + sum(visits * chance)").alias("visits"),
+            F.expr("max(if(source = target, visits, 0))").alias("before"),
+        )
     )

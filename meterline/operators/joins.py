@@ -54,7 +54,20 @@ def join_null_safe(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, column: str, dimension: DataFrame, key: str, **added: str) -> DataFrame:
+def possibly_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key, nulls included, occurs in `others`, and by rare chance a few more.
+
+    Only a 64-bit hash of each key is compared, which keeps far more keys within the broadcast
+    limit. Use it to shrink the input of an exact comparison.
+    """
+    hashes = others.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
+    same_hash = F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(broadcast_if_small(hashes), same_hash, "left_semi")
+
+
+def look_up(
+    rows: DataFrame, column: str, dimension: DataFrame, key: str, /, **added: str
+) -> DataFrame:
     """Add dimension columns under new names; rows without a match stay and get nulls.
 
     Because everything is renamed first, one dimension can serve several roles of the same row.

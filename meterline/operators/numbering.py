@@ -75,12 +75,10 @@ def _rank_whole_buckets(
 
 
 def _rank_split_buckets(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
-    # The salt lets a range boundary fall between copies. Sorting first makes a rerun of a lost task
-    # hand out the same salts. Boundaries are sampled, so the ranges are stored before they are
-    # counted.
+    # Salted with the task that read them, copies can be parted by a range boundary, and a rerun of
+    # a lost task gives the same salts. Boundaries are sampled, so ranges are stored, then counted.
     ranges = written(
-        rows.sortWithinPartitions(*order)
-        .withColumn("_salt", F.monotonically_increasing_id())
+        rows.withColumn("_salt", F.spark_partition_id())
         .repartitionByRange(tasks, *order, "_salt")
         .sortWithinPartitions(*order)
         .select(

@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from meterline.session import settings
+from meterline.session import PARQUET_SETTINGS, settings
 from meterline.sources import folders
-from meterline.sources.warehouse import PARQUET_SETTINGS
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict]:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a scratch Parquet table. Suits wide rows read a few columns at a time."""
+    """Cut the lineage with a scratch Parquet table. Suits many or wide rows."""
     spark = rows.sparkSession
     path = f"{folders.scratch_folder(spark)}/rows"
     with settings(spark, PARQUET_SETTINGS):

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.bronze.jobs import export_raw_trips, export_zone_file
 from meterline.defaults import RUN_DATE
 from meterline.plans.nightly import run_nightly
-from meterline.plans.silver_run import SilverRun
+from meterline.plans.runs import DailyRun
+from meterline.plans.silver_run import build_silver
+from meterline.sources.exports import export_raw_trips, export_zone_file
 from meterline.sources.inputs import read_trips, read_zones
 from meterline.sources.warehouse import Warehouse
 
@@ -19,9 +20,8 @@ def silver_build(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Publish the six dimensions, the fact and the quality report, and count each table's rows."""
-    silver = warehouse or Warehouse.scratch(spark)
-    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
-    return SilverRun(silver, trips, zones, run_date).run()
+    run = DailyRun(warehouse or Warehouse.scratch(spark), run_date)
+    return build_silver(run, read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def raw_to_daily_report(
@@ -33,4 +33,4 @@ def raw_to_daily_report(
     """Go from raw trip folders and the zone CSV through bronze and silver to the daily report."""
     tables = warehouse or Warehouse.scratch(spark)
     raw_dir, zone_csv = export_raw_trips(spark, data_dir), export_zone_file(spark, data_dir)
-    return run_nightly(raw_dir, zone_csv, tables, tables, run_date)
+    return run_nightly(DailyRun(tables, run_date), tables, raw_dir, zone_csv)

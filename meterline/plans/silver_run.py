@@ -1,144 +1,56 @@
-"""The daily bronze-to-silver run: the dimensions side by side, then the fact, then validation.
+"""The daily bronze-to-silver run: the dimensions side by side, then the fact, then validation."""
 
-Jobs hand over nothing but published tables, and each attempt is recorded in the table `run_log`.
-A run that is started again for the same date therefore continues where it stopped.
-"""
-
-import logging
-import threading
-import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.reshape import union_all
-from meterline.session import settings
-from meterline.silver import codes, fact, locations, times, validation
-from meterline.sources.literals import literal_table
-from meterline.sources.warehouse import PARQUET_SETTINGS, Warehouse
-
-RUN_LOG = "run_log"
-_RUN_LOG_COLUMNS = (
-    "run_date date, phase int, job string, attempt int, started_at timestamp, seconds double,"
-    " succeeded boolean, error string"
-)
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Job:
-    """One step of the run and the tables it publishes."""
-
-    name: str
-    phase: int
-    tables: tuple[str, ...]
-    publish: Callable[["SilverRun"], object]
-
-
-JOBS = (
-    Job(
-        "time_dimension",
-        1,
-        (times.DIM_TIME,),
-        lambda run: times.publish_time_dimension(run.silver, run.trips),
-    ),
-    Job(
-        "location_dimension",
-        1,
-        (locations.DIM_LOCATION,),
-        lambda run: locations.publish_location_dimension(run.silver, run.zones),
-    ),
-    Job(
-        "code_dimensions",
-        1,
-        tuple(code_list.table for code_list in codes.CODE_LISTS),
-        lambda run: codes.publish_code_dimensions(run.silver, run.run_date),
-    ),
-    Job("fact", 2, (fact.FACT_TRIPS,), lambda run: fact.publish_fact(run.silver, run.trips)),
-    Job(
-        "validation",
-        3,
-        (validation.QUALITY_REPORT,),
-        lambda run: validation.publish_quality_report(run.silver, run.run_date),
-    ),
-)
-
-
-class SilverRun:
-    """One day's build of the star schema from the bronze trips and zones; by default today's."""
-
-    def __init__(
-        self,
-        silver: Warehouse,
-        trips: DataFrame,
-        zones: DataFrame,
-        run_date: date | None = None,
-        retries: int = 1,
-        retry_seconds: float = 30,
-    ):
-        self.silver = silver
-        self.trips = trips
-        self.zones = zones
-        self.run_date = run_date or datetime.now(UTC).date()
-        self.retries = retries
-        self.retry_seconds = retry_seconds
-        self._log_lock = threading.Lock()
-
-    def run(self) -> DataFrame:
-        """Run the unfinished jobs, and return each published table's phase and row count.
-
-        A job that still fails after its retries raises its error, and no later phase starts.
-        """
-        finished = self._finished_jobs()
-        # The jobs share a session, so the write settings are held for all of them at once.
-        with settings(self.silver.spark, PARQUET_SETTINGS):
-            for phase in sorted({job.phase for job in JOBS}):
-                due = [job for job in JOBS if job.phase == phase and job.name not in finished]
-                with ThreadPoolExecutor() as pool:
-                    outcomes = [pool.submit(self._run_job, job) for job in due]
-                for outcome in outcomes:
-                    outcome.result()
-        return union_all(self._describe(job, table) for job in JOBS for table in job.tables)
-
-    def _finished_jobs(self) -> set[str]:
-        if not self.silver.exists(RUN_LOG):
-            return set()
-        today = self.silver.table(RUN_LOG).where(F.col("run_date") == self.run_date)
-        return {row.job for row in today.where("succeeded").select("job").collect()}
-
-    def _run_job(self, job: Job) -> None:
-        for attempt in range(1, self.retries + 2):
-            started_at = datetime.now(UTC)
-            try:
-                job.publish(self)
-            except Exception as error:
-                self._record(job, attempt, started_at, error)
-                if attempt > self.retries:
-                    raise
-                time.sleep(self.retry_seconds)
-            else:
-                self._record(job, attempt, started_at)
-                return
-
-    def _record(
-        self, job: Job, attempt: int, started_at: datetime, error: Exception | None = None
-    ) -> None:
-        seconds = (datetime.now(UTC) - started_at).total_seconds()
-        message = None if error is None else f"{type(error).__name__}: {error}"
-        logger.info("%s, attempt %d, %.1f s: %s", job.name, attempt, seconds, message or "succeeded")
-        row = (self.run_date, job.phase, job.name, attempt, started_at, seconds, not message, message)
-        with self._log_lock:
-            self.silver.append(RUN_LOG, literal_table(self.silver.spark, [row], _RUN_LOG_COLUMNS))
-
-    def _describe(self, job: Job, table: str) -> DataFrame:
-        return self.silver.table(table).agg(
+from meterline.plans.runs import DailyRun, Job
+from meterline.silver.codes import CODE_LISTS, publish_code_dimensions
+from meterline.silver.fact import FACT_TRIPS, publish_fact
+from meterline.silver.locations import DIM_LOCATION, publish_location_dimension
+from meterline.silver.times import DIM_TIME, publish_time_dimension
+from meterline.silver.validation import QUALITY_REPORT, publish_quality_report
+
+DIMENSIONS, FACT, VALIDATION = 1, 2, 3
+
+# The phase in which each table is published.
+TABLE_PHASES = {
+    DIM_TIME: DIMENSIONS,
+    DIM_LOCATION: DIMENSIONS,
+    **{codes.table: DIMENSIONS for codes in CODE_LISTS},
+    FACT_TRIPS: FACT,
+    QUALITY_REPORT: VALIDATION,
+}
+
+
+def silver_jobs(
+    run: DailyRun, trips: Callable[[], DataFrame], zones: Callable[[], DataFrame]
+) -> list[Job]:
+    """The jobs that build the star schema in the run's warehouse.
+
+    The inputs are opened only when a job starts, so an earlier phase can publish them.
+    """
+    silver = run.warehouse
+    return [
+        Job("time_dimension", DIMENSIONS, lambda: publish_time_dimension(silver, trips())),
+        Job("location_dimension", DIMENSIONS, lambda: publish_location_dimension(silver, zones())),
+        Job("code_dimensions", DIMENSIONS, lambda: publish_code_dimensions(silver, run.run_date)),
+        Job("fact", FACT, lambda: publish_fact(silver, trips())),
+        Job("validation", VALIDATION, lambda: publish_quality_report(silver, run.run_date)),
+    ]
+
+
+def build_silver(run: DailyRun, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Build and validate the star schema, and return each table's phase and stored row count."""
+    run.run(silver_jobs(run, lambda: trips, lambda: zones))
+    return union_all(
+        run.warehouse.table(table).agg(
             F.lit(table).alias("table_name"),
-            F.lit(job.phase).alias("phase"),
-            F.lit(self.run_date).alias("run_date"),
+            F.lit(phase).alias("phase"),
+            F.lit(run.run_date).alias("run_date"),
             F.count("*").alias("row_count"),
         )
+        for table, phase in TABLE_PHASES.items()
+    )

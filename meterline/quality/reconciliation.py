@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numbers import cents, decimal_from_text, sum_or_zero
 from meterline.functions.trips import DEFAULT_LIMITS, TripLimits, broken_rules, is_valid, trip_date
-from meterline.operators.joins import broadcast_if_small, join_null_safe
+from meterline.operators.joins import possibly_matching
 from meterline.schemas import TRIP_KEY
 
 REJECTED_TRIPS = "rejected_trips"
@@ -85,11 +85,11 @@ def matched_refunds(trips: DataFrame) -> DataFrame:
     total = F.col("totalAmount")
     keys = [*TRIP_KEY, "amount"]
     entries = trips.select(*TRIP_KEY, F.abs(total).alias("amount"), total)
-    refunded = broadcast_if_small(entries.where(total < 0).select(*keys).distinct())
     counts = (
-        join_null_safe(entries, refunded, keys, "left_semi")
+        possibly_matching(entries, entries.where(total < 0), keys)
         .groupBy(*keys)
         .agg(F.count_if(total < 0).alias("refund_rows"), F.count_if(total > 0).alias("charge_rows"))
+        .where("refund_rows > 0")
         .withColumn("matched_rows", F.least("refund_rows", "charge_rows"))
     )
     left_over = F.col("refund_rows") - F.col("matched_rows")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.bronze.jobs import export_raw_trips
 from meterline.schemas import TRIP_COLUMNS
 from meterline.semantic import model, security, statistics
+from meterline.sources.exports import export_raw_trips
 from meterline.sources.inputs import read_input, read_trips, read_valid_trips, read_zones
 from meterline.sources.raw_files import read_trip_folders
 from meterline.sources.warehouse import Warehouse

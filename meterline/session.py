@@ -1,8 +1,10 @@
 """Spark session settings that the jobs depend on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -11,9 +13,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A nightly run generates more classes than the default of 100, and many recur between jobs.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Spark's default timestamp encoding has no min/max statistics, so filters on time skip nothing.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -49,3 +58,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once on one session, and return their results in order.
+
+    The steps stay in the caller's job group. If one fails, its error is raised once all have ended.
+    """
+    # Held around all steps, or the first write to finish would take the settings from the others.
+    with settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.reshape import one_row_each, union_all
+from meterline.session import side_by_side
 from meterline.sources.literals import literal_table
 from meterline.sources.warehouse import Warehouse
 
@@ -22,18 +24,22 @@ class CodeList:
 
     @property
     def table(self) -> str:
+        """The name of the published dimension."""
         return f"dim_{self.name}"
 
     @property
     def id_column(self) -> str:
+        """The dimension's key."""
         return f"{self.name}_id"
 
     @property
     def name_column(self) -> str:
+        """The dimension's main label."""
         return f"{self.name}_name"
 
     @property
     def fact_column(self) -> str:
+        """The fact's column that holds the code."""
         return f"{self.name}_key"
 
 
@@ -102,9 +108,12 @@ def code_dimension(spark: SparkSession, codes: CodeList, run_date: date | None =
 
 def publish_code_dimensions(silver: Warehouse, run_date: date | None = None) -> None:
     """Replace the four code dimensions, each as a single file."""
-    for codes in CODE_LISTS:
+
+    def publish(codes: CodeList) -> None:
         silver.replace(codes.table, code_dimension(silver.spark, codes, run_date).coalesce(1))
 
+    side_by_side(silver.spark, *[partial(publish, codes) for codes in CODE_LISTS])
+
 
 def code_usage(silver: Warehouse, trips: DataFrame) -> DataFrame:
     """The published code dimensions as one list, with the number of trip rows that use each code."""
@@ -124,5 +133,6 @@ def code_usage(silver: Warehouse, trips: DataFrame) -> DataFrame:
 
 def _in_common_shape(dimension: DataFrame, codes: CodeList) -> DataFrame:
     labels = [name for name, kind in dimension.dtypes if kind == "string"]
-    names = {codes.id_column: "id", **dict(zip(labels, ("name", "detail", "category")))}
+    names = dict(zip(labels, ("name", "detail", "category"), strict=False))
+    names[codes.id_column] = "id"
     return dimension.withColumnsRenamed(names).withColumn("dimension", F.lit(codes.name))

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from meterline.bronze.incremental import load_new_deliveries
 from meterline.functions.calendar import MINUTE, epoch_period, is_holiday, time_key, time_period
-from meterline.functions.trips import DEFAULT_LIMITS, ROLES, TripLimits, valid_trips, with_measures
-from meterline.operators.joins import broadcast_if_small, look_up
+from meterline.functions.trips import (
+    DEFAULT_LIMITS,
+    MEASURES,
+    ROLES,
+    TripLimits,
+    valid_trips,
+    with_measures,
+)
+from meterline.operators.joins import look_up
 from meterline.operators.numbering import with_row_numbers
 from meterline.silver.codes import PAYMENT_TYPES, RATE_CODES, TRIP_TYPES, VENDORS, code_dimension
 from meterline.silver.locations import DIM_LOCATION
-from meterline.silver.times import DIM_TIME
+from meterline.silver.times import DIM_TIME, with_time_keys
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 FACT_TRIPS = "fact_trips"
@@ -49,6 +56,12 @@ FACT_COLUMNS = (
 )
 TRIP_ORDER = ("pickup_datetime", "dropoff_datetime", "pickup_location_key")
 
+# Each time key, and the timestamp that it stands for.
+TIME_KEYS = {f"{role}_time_key": f"{role}_datetime" for role in ROLES}
+
+# Time keys and measures follow from these columns, so they never decide the order of two trips.
+_CORE_COLUMNS = [name for name in FACT_COLUMNS if name not in TIME_KEYS | MEASURES]
+
 # The labels that reports take from each code dimension.
 _CODE_LABELS = {
     VENDORS: ("vendor_name",),
@@ -58,56 +71,57 @@ _CODE_LABELS = {
 }
 
 
-def fact_rows(
-    trips: DataFrame,
-    dim_location: DataFrame,
-    dim_time: DataFrame | None = None,
-    limits: TripLimits = DEFAULT_LIMITS,
-    keep: Sequence[str] = (),
+def _core_rows(
+    trips: DataFrame, dim_location: DataFrame, limits: TripLimits, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The valid trips of a batch or stream as the `keep` columns and the fact's, without an id.
-
-    A trip in an unknown zone stays, with a null location key. With `dim_time`, time keys are looked
-    up there and a trip in a minute that it lacks is left out; without, they are computed.
-    """
-    rows = with_measures(valid_trips(trips, limits))
+    """The valid trips with their location keys. One in an unknown zone stays, with a null key."""
+    rows = valid_trips(trips, limits)
     # Grouping proves to Spark that ids are unique, so it skips the lookup where no key is read.
     keys = dim_location.groupBy("location_id").agg(F.min("location_key").alias("key"))
     for role in ROLES:
-        rows = look_up(rows, f"{role}_zone_id", keys, "location_id", **{f"{role}_location_key": "key"})
-    return _with_time_keys(rows, dim_time).select(*keep, *FACT_COLUMNS)
+        added = {f"{role}_location_key": "key"}
+        rows = look_up(rows, f"{role}_zone_id", keys, "location_id", **added)
+    return rows.select(*keep, *_CORE_COLUMNS)
 
 
-def _with_time_keys(rows: DataFrame, dim_time: DataFrame | None) -> DataFrame:
+def _completed(core: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
     if dim_time is None:
-        return rows.withColumns({f"{role}_time_key": time_key(f"{role}_datetime") for role in ROLES})
-    # The dimension grows with the trips, but its keys only with the calendar: one for each minute.
-    minutes = dim_time.select(epoch_period("datetime", MINUTE).alias("minute"), "time_key")
-    keys = broadcast_if_small(minutes.distinct())
-    for role in ROLES:
-        key = f"{role}_time_key"
-        timed = rows.withColumn("_minute", epoch_period(f"{role}_datetime", MINUTE))
-        rows = look_up(timed, "_minute", keys, "minute", **{key: "time_key"}).dropna(subset=key)
-    return rows
+        keyed = core.withColumns({key: time_key(moment) for key, moment in TIME_KEYS.items()})
+    else:
+        keyed = with_time_keys(core, dim_time, **TIME_KEYS)
+    return with_measures(keyed)
 
 
-def with_trip_ids(rows: DataFrame, after: int = 0) -> DataFrame:
-    """Number fact rows from `after + 1`, in pickup order."""
-    minute = epoch_period("pickup_datetime", MINUTE)
-    return with_row_numbers(rows, "trip_id", TRIP_ORDER, minute, after)
+def fact_rows(trips: DataFrame, dim_location: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid trips of a batch or stream as the `keep` columns and the fact's, without an id."""
+    core = _core_rows(trips, dim_location, DEFAULT_LIMITS, keep)
+    return _completed(core).select(*keep, *FACT_COLUMNS)
 
 
-def trip_fact(trips: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """The whole fact, without publishing it."""
-    return with_trip_ids(fact_rows(trips, dim_location))
+def trip_fact(
+    trips: DataFrame,
+    dim_location: DataFrame,
+    dim_time: DataFrame | None = None,
+    limits: TripLimits = DEFAULT_LIMITS,
+    after: int = 0,
+) -> DataFrame:
+    """The fact, numbered from `after + 1` in pickup order, without publishing it.
+
+    Time keys are looked up in `dim_time`, or computed if none is given. They and the measures are
+    added after the numbering, which keeps six columns out of its shuffle.
+    """
+    core = _core_rows(trips, dim_location, limits)
+    minute = epoch_period("pickup_datetime", MINUTE)
+    numbered = with_row_numbers(core, "trip_id", TRIP_ORDER, minute, after)
+    return _completed(numbered, dim_time).select("trip_id", *FACT_COLUMNS)
 
 
 def publish_fact(
     silver: Warehouse, trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Replace `fact_trips` using the published dimensions, and report the rows before and after."""
-    rows = fact_rows(trips, silver.table(DIM_LOCATION), silver.table(DIM_TIME), limits)
-    stored = silver.replace(FACT_TRIPS, with_trip_ids(rows))
+    fact = trip_fact(trips, silver.table(DIM_LOCATION), silver.table(DIM_TIME), limits)
+    stored = silver.replace(FACT_TRIPS, fact)
     bronze_rows = trips.agg(F.count("*")).scalar().alias("bronze_rows")
     silver.report(FACT_TRIPS, stored.agg(F.count("*").alias("fact_rows")).select(bronze_rows, "*"))
     return stored
@@ -123,7 +137,7 @@ def append_new_trips(
     """Append newly landed trips to the growing fact. Their ids follow the stored ones."""
 
     def numbered(new_trips: DataFrame) -> DataFrame:
-        return with_trip_ids(fact_rows(new_trips, dim_location), after=_last_trip_id(silver))
+        return trip_fact(new_trips, dim_location, after=_last_trip_id(silver))
 
     load_new_deliveries(silver, GROWING_FACT, trips, numbered, cutoff, load_no)
     return silver.table(GROWING_FACT)

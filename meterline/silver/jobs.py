@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterline.bronze.loads import parse_zone_lines
 from meterline.defaults import HISTORY_END, RUN_DATE
 from meterline.functions.calendar import utc_literal
+from meterline.session import side_by_side
 from meterline.silver import catalog, codes, fact, layouts, locations, times, validation
 from meterline.sources.inputs import read_input, read_trips, read_zones
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
@@ -94,8 +95,11 @@ def fact_trips_build(
 ) -> DataFrame:
     """Publish the time and location dimensions, and then `fact_trips` with its keys from them."""
     silver = warehouse or Warehouse.scratch(spark)
-    dim_time_build(spark, data_dir, silver)
-    dim_location_build(spark, data_dir, silver)
+    side_by_side(
+        spark,
+        lambda: dim_time_build(spark, data_dir, silver),
+        lambda: dim_location_build(spark, data_dir, silver),
+    )
     return fact.publish_fact(silver, read_trips(spark, data_dir))
 
 
@@ -151,8 +155,11 @@ def silver_quality_report(
 ) -> DataFrame:
     """Publish the star schema, and then `quality_report` with its 24 checks."""
     silver = warehouse or Warehouse.scratch(spark)
-    codes.publish_code_dimensions(silver, run_date)
-    fact_trips_build(spark, data_dir, silver)
+    side_by_side(
+        spark,
+        lambda: codes.publish_code_dimensions(silver, run_date),
+        lambda: fact_trips_build(spark, data_dir, silver),
+    )
     return validation.publish_quality_report(silver, run_date)
 
 

@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.trips import PICKUP
+from meterline.functions.trips import PICKUP, is_valid
 from meterline.session import shuffle_width
-from meterline.silver.fact import fact_rows, with_trip_ids
+from meterline.silver.fact import trip_fact
 from meterline.sources import folders
 from meterline.sources.warehouse import Warehouse
 
@@ -47,13 +47,14 @@ def reload_date(silver: Warehouse, trips: DataFrame, dim_location: DataFrame, da
     """
     start = datetime.combine(day, time(), UTC)
     on_day = (F.col(PICKUP) >= start) & (F.col(PICKUP) < start + timedelta(days=1))
-    rows = fact_rows(trips.where(on_day), dim_location)
+    valid = trips.where(on_day & is_valid())
     stored_rows, first_id = read_dates(silver, day, day).agg(F.count("*"), F.min("trip_id")).first()
-    if stored_rows and rows.count() <= stored_rows:
+    if stored_rows and valid.count() <= stored_rows:
         after = first_id - 1
     else:
         after = silver.table(FACT_BY_DATE).agg(F.max("trip_id")).first()[0] or 0
-    silver.replace_partition(FACT_BY_DATE, with_trip_ids(rows, after), "pickup_date", str(day))
+    reloaded = trip_fact(valid, dim_location, after=after)
+    silver.replace_partition(FACT_BY_DATE, reloaded, "pickup_date", str(day))
 
 
 def date_partitions(fact_by_date: DataFrame) -> DataFrame:
@@ -68,11 +69,12 @@ def date_partitions(fact_by_date: DataFrame) -> DataFrame:
 
 def z_value(*columns: str) -> Column:
     """The columns' low bits interleaved, the first column's lowest; null counts as 0."""
-    return sum(
-        F.shiftleft(F.getbit(F.zeroifnull(name), F.lit(bit)).cast("long"), bit * len(columns) + lane)
+    moved_bits = (
+        f"shiftleft(bigint(getbit(zeroifnull({name}), {bit})), {bit * len(columns) + lane})"
         for lane, name in enumerate(columns)
         for bit in range(Z_ORDER_BITS)
     )
+    return F.expr(" | ".join(moved_bits))
 
 
 def publish_by_location(silver: Warehouse, fact: DataFrame, files: int | None = None) -> DataFrame:

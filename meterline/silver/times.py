@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from meterline.functions.calendar import HOUR, MINUTE, calendar_attributes, epoch_period
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import DROPOFF, PICKUP
-from meterline.operators.joins import broadcast_if_small
+from meterline.operators.bitsets import word_bits
+from meterline.operators.joins import broadcast_if_small, look_up
 from meterline.operators.staging import checkpointed
 from meterline.sources.warehouse import Warehouse
 
@@ -35,7 +36,7 @@ def _second_sets(moments: DataFrame) -> DataFrame:
         (micros % _MICROS).alias("fraction"),
         (micros / _MICROS).cast("int").alias("second"),
     )
-    return parts.groupBy("minute_start", "fraction").agg(F.expr("bit_or(1L << second) AS seconds"))
+    return parts.groupBy("minute_start", "fraction").agg(word_bits("second").alias("seconds"))
 
 
 def _dimension_rows(second_sets: DataFrame, fiscal_first_month: int = 1) -> DataFrame:
@@ -59,6 +60,26 @@ def time_dimension(trips: DataFrame, fiscal_first_month: int = 1) -> DataFrame:
     return _dimension_rows(_second_sets(_moments(trips)), fiscal_first_month)
 
 
+def with_time_keys(rows: DataFrame, dim_time: DataFrame, /, **moments: str) -> DataFrame:
+    """Add, under each given name, the dimension's key of a timestamp column; null if it has none.
+
+    The dimension grows with the trips, but its keys only with the calendar. They are packed into
+    one row per hour, a bit per minute, so that even decades of them can be broadcast.
+    """
+    hours = dim_time.groupBy(epoch_period("datetime", HOUR).alias("number")).agg(
+        F.min(F.col("time_key") - F.col("minute")).alias("first_key"),
+        word_bits("minute").alias("minutes"),
+    )
+    hours = broadcast_if_small(hours)
+    for name, moment in moments.items():
+        timed = rows.withColumn("_hour", epoch_period(moment, HOUR))
+        found = look_up(timed, "_hour", hours, "number", _first_key="first_key", _minutes="minutes")
+        minute = F.minute(moment)
+        key = F.when(F.getbit("_minutes", minute) == 1, F.col("_first_key") + minute)
+        rows = found.select(*rows.columns, key.alias(name))
+    return rows
+
+
 def minute_dimension(trips: DataFrame) -> DataFrame:
     """One row per `time_key`, with the number of distinct instants in that minute."""
     by_minute = _second_sets(_moments(trips)).groupBy("minute_start")

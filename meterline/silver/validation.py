@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import ROLES
-from meterline.operators.reshape import union_all
+from meterline.operators.bitsets import repeated_values
+from meterline.operators.reshape import one_row_each, union_all
 from meterline.quality.integrity import key_usage
 from meterline.silver.codes import CODE_LISTS
-from meterline.silver.fact import FACT_TRIPS
+from meterline.silver.fact import FACT_TRIPS, TIME_KEYS
 from meterline.silver.locations import DIM_LOCATION
 from meterline.silver.times import DIM_TIME
 from meterline.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ PRIMARY_KEYS = {DIM_TIME: "datetime", DIM_LOCATION: "location_key", FACT_TRIPS:
 
 # Each dimension's key, and the fact columns that refer to it.
 FOREIGN_KEYS = {
-    (DIM_TIME, "time_key"): tuple(f"{role}_time_key" for role in ROLES),
+    (DIM_TIME, "time_key"): tuple(TIME_KEYS),
     (DIM_LOCATION, "location_key"): tuple(f"{role}_location_key" for role in ROLES),
     **{(codes.table, codes.id_column): (codes.fact_column,) for codes in CODE_LISTS},
 }
@@ -31,30 +32,30 @@ FOREIGN_KEYS = {
 
 def _checks(table_name: str, rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """One row per aggregate, also if `rows` is empty."""
-    values = [part for name, figure in figures.items() for part in (F.lit(name), figure.cast("long"))]
-    return rows.agg(F.create_map(*values).alias("figures")).select(
-        F.lit(table_name).alias("table_name"), F.explode("figures").alias("check_name", "value")
-    )
+    named = {name: figure.cast("long").alias(name) for name, figure in figures.items()}
+    checks = one_row_each({"check_name": F.lit(name), "value": F.col(name)} for name in named)
+    return rows.agg(*named.values()).select(F.lit(table_name).alias("table_name"), checks)
 
 
-def _size_and_uniqueness(name: str, table: DataFrame, key: str) -> DataFrame:
-    figures = {"row_count": sum_or_zero("count"), "duplicate_keys": F.count_if(F.col("count") > 1)}
-    return _checks(name, table.groupBy(key).count(), figures)
+def _size_and_uniqueness(silver: Warehouse, name: str) -> DataFrame:
+    table = silver.table(name)
+    size = _checks(name, table, {"row_count": F.count("*")})
+    repeated = repeated_values(table, PRIMARY_KEYS[name])
+    return size.union(_checks(name, repeated, {"duplicate_keys": F.count("*")}))
 
 
 def _integrity(silver: Warehouse) -> DataFrame:
     dimensions = {
         columns: silver.table(table).select(key) for (table, key), columns in FOREIGN_KEYS.items()
     }
-    usage = key_usage(silver.table(FACT_TRIPS), dimensions)
-    faults = {"null": F.isnull("key"), "orphan": F.isnotnull("key") & ~F.col("is_listed")}
+    faults = {"null": "key IS NULL", "orphan": "key IS NOT NULL AND NOT is_listed"}
     figures = {
-        f"{fault}:{column}": sum_or_zero(F.when(applies & (usage.column_name == column), usage.rows))
+        f"{fault}:{name}": sum_or_zero(F.expr(f"if(column_name = '{name}' AND {applies}, rows, 0)"))
         for columns in dimensions
-        for column in columns
+        for name in columns
         for fault, applies in faults.items()
     }
-    return _checks(FACT_TRIPS, usage, figures)
+    return _checks(FACT_TRIPS, key_usage(silver.table(FACT_TRIPS), dimensions), figures)
 
 
 def _freshness(fact: DataFrame, run_date: date) -> DataFrame:
@@ -71,7 +72,7 @@ def quality_report(silver: Warehouse, run_date: date) -> DataFrame:
     """
     checks = union_all(
         [
-            *(_size_and_uniqueness(name, silver.table(name), key) for name, key in PRIMARY_KEYS.items()),
+            *(_size_and_uniqueness(silver, name) for name in PRIMARY_KEYS),
             _integrity(silver),
             _freshness(silver.table(FACT_TRIPS), run_date),
         ]

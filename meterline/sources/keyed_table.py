@@ -26,10 +26,11 @@ class KeyedTable:
         self.fold_every = fold_every
         self._base = f"{name}_base"
         self._changes = f"{name}_changes"
+        self._view_query: str | None = None
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0, unless the table already exists."""
-        if not self.warehouse.exists(self._base):
+        if not (self.warehouse.exists(self._base) or self.version()):
             self.warehouse.replace(self._base, rows, version=0)
         self._publish_view()
 
@@ -38,10 +39,10 @@ class KeyedTable:
         return max(self.warehouse.loads(self._changes), default=0)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store one row per changed key as the given version, counted from 1.
+        """Store one whole row per changed key as the given version, counted from 1.
 
-        A true `is_deleted` removes the key. Repeating a stored version changes nothing, so a
-        caller that was stopped can simply try again.
+        A true `is_deleted` removes the key. New columns are null in the rows that stay. Repeating a
+        stored version changes nothing, so a caller that was stopped can simply try again.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -70,31 +71,45 @@ class KeyedTable:
         return self.warehouse.spark.sql(self._query(newest if version is None else version))
 
     def _publish_view(self) -> None:
-        view = self.warehouse.full_name(self.name)
-        self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._query(self.version())}")
-
-    def _query(self, version: int) -> str:
+        query = self._query(self.version(), and_later=True)
+        if query != self._view_query:
+            view = self.warehouse.full_name(self.name)
+            self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+            self._view_query = query
+
+    def _snapshot(self, version: int) -> tuple[int, str | None]:
+        """The newest snapshot up to a version: its number and, if there is one, its name in SQL."""
+        stored = self.warehouse.versions(self._base)
+        usable = [number for number in stored if number <= version]
+        if not usable:
+            return 0, None
+        if usable != stored:
+            return usable[-1], f"parquet.`{self.warehouse.folder(self._base, usable[-1])}`"
+        return usable[-1], self.warehouse.current_name(self._base)
+
+    def _query(self, version: int, and_later: bool = False) -> str:
         """The SQL of one version; text, because a lasting view needs it."""
-        snapshots = [number for number in self.warehouse.versions(self._base) if number <= version]
-        folded = max(snapshots, default=0)
-        snapshot = f"parquet.`{self.warehouse.folder(self._base, folded)}`"
+        folded, snapshot = self._snapshot(version)
         if folded == version:
             return f"SELECT * FROM {snapshot}"
 
-        columns = ", ".join(self.changes().drop(DELETED, LOAD_COLUMN).columns)
-        pending = f"""
-            SELECT * FROM {self.warehouse.full_name(self._changes)}
-            WHERE {LOAD_COLUMN} > {folded} AND {LOAD_COLUMN} <= {version}"""
-        newest_change = f"max_by(struct({columns}, {DELETED}), {LOAD_COLUMN})"
-        latest = f"""
-            SELECT change.* FROM (
-                SELECT {newest_change} AS change FROM ({pending}) GROUP BY {", ".join(self.keys)})"""
-        is_one_batch = version == folded + 1
-        upserted = f"""
-            SELECT {columns} FROM ({pending if is_one_batch else latest}) WHERE NOT {DELETED}"""
-        if not snapshots:
+        columns = self.changes().drop(DELETED, LOAD_COLUMN).columns
+        batches = f"> {folded}" if and_later else f"BETWEEN {folded + 1} AND {version}"
+        changes = self.warehouse.full_name(self._changes)
+        pending = f"(SELECT * FROM {changes} WHERE {LOAD_COLUMN} {batches})"
+        is_one_batch = version == folded + 1 and not and_later
+        latest = pending if is_one_batch else self._latest_per_key(pending)
+        upserted = f"SELECT {', '.join(columns)} FROM {latest} WHERE NOT {DELETED}"
+        if snapshot is None:
             return upserted
+
+        old_columns = self.warehouse.spark.sql(f"SELECT * FROM {snapshot}").columns
+        padded = ", ".join(name if name in old_columns else f"NULL AS {name}" for name in columns)
         same_key = " AND ".join(f"kept.{key} <=> changed.{key}" for key in self.keys)
-        return f"""
-            SELECT {columns} FROM {snapshot} kept ANTI JOIN ({pending}) changed ON {same_key}
-            UNION ALL {upserted}"""
+        kept = f"SELECT {padded} FROM {snapshot} kept ANTI JOIN {pending} changed ON {same_key}"
+        return f"{kept} UNION ALL {upserted}"
+
+    def _latest_per_key(self, changes: str) -> str:
+        latest = f"max_by(struct(*), {LOAD_COLUMN}) AS latest"
+        keys = ", ".join(self.keys)
+        return f"(SELECT latest.* FROM (SELECT {latest} FROM {changes} GROUP BY {keys}))"

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.schemas import FOLDER_COLUMNS, LANDED_TRIP, TRIP
-from meterline.session import settings, use_utc
+from meterline.session import PARQUET_SETTINGS, settings, use_utc
 from meterline.sources import folders
-from meterline.sources.warehouse import PARQUET_SETTINGS
 
 
 def write_trip_folders(trips: DataFrame, raw_dir: str) -> None:

@@ -15,18 +15,16 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from meterline.session import settings, use_utc
+from meterline.session import PARQUET_SETTINGS, settings, use_utc
 from meterline.sources import folders
 
 LOAD_COLUMN = "load_no"
 
-# Spark's default timestamp encoding has no min/max statistics, so filters on time skip nothing.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 logger = logging.getLogger(__name__)
 
 
@@ -40,6 +38,13 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class _Contents(NamedTuple):
+    """The numbers of a table's finished folders. A table has one kind or the other."""
+
+    versions: list[int]
+    loads: list[int]
+
+
 class Warehouse:
     """One catalog database and the folder that holds its tables."""
 
@@ -49,7 +54,7 @@ class Warehouse:
         self.root = folders.qualified(spark, root)
         self.database = _checked_name(database)
         self.reports: dict[str, dict] = {}
-        self._registered: dict[str, tuple[list[int], list[int]]] = {}
+        self._registered: dict[str, _Contents] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.root)}")
 
     @classmethod
@@ -82,20 +87,24 @@ class Warehouse:
         """Whether any write of the table has finished."""
         return any(self._contents(name))
 
-    def table(self, name: str) -> DataFrame:
-        """The table's current rows, read by name through the catalog."""
+    def current_name(self, name: str) -> str:
+        """The table's name in SQL, once the catalog knows of its newest finished write."""
         contents = self._contents(name)
         if not any(contents):
             raise LookupError(f"{self.full_name(name)} has not been published")
         if self._registered.get(name) != contents:
             self.register(name)
-        return self.spark.table(self.full_name(name))
+        return self.full_name(name)
+
+    def table(self, name: str) -> DataFrame:
+        """The table's current rows, read by name through the catalog."""
+        return self.spark.table(self.current_name(name))
 
     def table_names(self) -> list[str]:
         """The tables and lasting views that the catalog lists for this database."""
         for name in folders.child_names(self.spark, self.root):
             if name[0].isalpha() and self.exists(name):
-                self.table(name)
+                self.current_name(name)
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary")
         return sorted(row.tableName for row in listed.collect())
 
@@ -138,6 +147,8 @@ class Warehouse:
             return
         if load_no is None:
             load_no = max(loads, default=0) + 1
+        if load_no < max(loads, default=0):
+            raise ValueError(f"{self.full_name(name)} already has loads after number {load_no}")
         if loads:
             rows = self._with_stored_columns(name, rows)
         self._write(name, rows, f"{self.folder(name)}/{LOAD_COLUMN}={load_no}")
@@ -150,7 +161,11 @@ class Warehouse:
         logger.info("%s: %s", self.full_name(name), self.reports[name])
 
     def register(self, name: str, schema: StructType | None = None) -> None:
-        """Point the catalog at the table's finished folders; their files are not touched."""
+        """Point the catalog at the table's finished folders; their files are not touched.
+
+        While its columns stay the same, the catalog entry is changed in one step, so that readers
+        never miss the table.
+        """
         versions, loads = contents = self._contents(name)
         path = self.folder(name, max(versions, default=None))
         if schema is None:
@@ -158,28 +173,39 @@ class Warehouse:
             schema = self.spark.read.parquet(newest).schema
         if loads:
             schema = StructType([*schema, StructField(LOAD_COLUMN, IntegerType())])
+        partitions = folders.partition_columns(self.spark, path)
+
+        full_name, known = self.full_name(name), self._registered.get(name)
+        is_unchanged = known and self.spark.table(full_name).schema == schema.toNullable()
+        if is_unchanged and loads != known.loads:
+            added = " ".join(f"PARTITION ({LOAD_COLUMN} = {n})" for n in {*loads} - {*known.loads})
+            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {added}")
+        elif is_unchanged and not partitions:
+            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(path)}")
+        else:
+            self._define(full_name, schema, partitions, path)
+        self._registered[name] = contents
 
-        catalog, full_name = self.spark.catalog, self.full_name(name)
+    def _define(self, full_name: str, schema: StructType, partitions: list[str], path: str) -> None:
+        catalog = self.spark.catalog
         if catalog.tableExists(full_name):
             # Dropping a managed table would delete its files.
             if catalog.getTable(full_name).tableType != "EXTERNAL":
                 raise ValueError(f"{full_name} exists and does not belong to this warehouse")
             self.spark.sql(f"DROP TABLE {full_name}")
-        partitions = ", ".join(folders.partition_columns(self.spark, path))
-        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
-        columns = schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE {full_name} ({columns}) USING parquet {layout} LOCATION {_sql_text(path)}"
+            f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()})"
+            f" USING parquet {layout} LOCATION {_sql_text(path)}"
         )
         if partitions:
             catalog.recoverPartitions(full_name)
-        self._registered[name] = contents
 
-    def _contents(self, name: str) -> tuple[list[int], list[int]]:
+    def _contents(self, name: str) -> _Contents:
         listing = "\n".join(folders.child_names(self.spark, self.folder(name)))
         versions = re.findall(r"^v(\d+)$", listing, re.MULTILINE)
         loads = re.findall(rf"^{LOAD_COLUMN}=(\d+)$", listing, re.MULTILINE)
-        return sorted(map(int, versions)), sorted(map(int, loads))
+        return _Contents(sorted(map(int, versions)), sorted(map(int, loads)))
 
     def _with_stored_columns(self, name: str, rows: DataFrame) -> DataFrame:
         """Every load carries all columns so far, so the newest load's schema is the table's."""

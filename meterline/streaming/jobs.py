@@ -7,6 +7,7 @@ table it keeps. Called again with the same `warehouse`, it resumes with the file
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.bronze.revision_reports import key_outcomes
 from meterline.bronze.revisions import REVISED_TRIPS, RevisedTrips
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import DROPOFF, PICKUP
@@ -52,7 +53,7 @@ def stream_revisions_merge(
     revised = RevisedTrips(sink.warehouse).start(read_trips(spark, data_dir))
     arriving = stream_input(spark, data_dir, "trip_revisions")
     sink.for_each_batch(REVISED_TRIPS, arriving, lambda batch, _: revised.merge(batch))
-    return revised.outcomes()
+    return key_outcomes(revised)
 
 
 def stream_fact_trips(

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterline.session import settings
+from meterline.session import PARQUET_SETTINGS, settings
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.literals import literal_table
-from meterline.sources.warehouse import PARQUET_SETTINGS, Warehouse
+from meterline.sources.warehouse import Warehouse
 
 # Message ids add up to far more than a heap holds, so state lives in RocksDB.
 STATE_SETTINGS = {
@@ -50,8 +50,7 @@ class StreamSink:
 
     def read_keyed(self, table: KeyedTable, schema: StructType) -> DataFrame:
         """The table's rows; it is created empty if the stream has had no batch yet."""
-        if not table.version():
-            table.create(literal_table(self.warehouse.spark, [], schema.toDDL()))
+        table.create(literal_table(self.warehouse.spark, [], schema.toDDL()))
         return table.read()
 
     def for_each_batch(
