@@ -56,9 +56,7 @@ def _delivered(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def with_lineage(trips: DataFrame) -> DataFrame:
     """The 23 trip columns, stamped with the file that brought each row and when."""
-    return trips.select(
-        *TRIP_COLUMNS, F.col("sourceFile").alias("source_file"), F.col("landedAt").alias("landed_at")
-    )
+    return trips.select(*TRIP_COLUMNS, *DELIVERY).toDF(*TRIP_COLUMNS, "source_file", "landed_at")
 
 
 def load_new_trips(

@@ -10,7 +10,7 @@ from meterline.bronze.revision_reports import version_history
 from meterline.bronze.revisions import RevisedTrips
 from meterline.defaults import HISTORY_END
 from meterline.functions.trips import DROPOFF, PICKUP
-from meterline.quality.profiling import fill_counts
+from meterline.operators.counting import fill_counts
 from meterline.schemas import TRIP_COLUMNS
 from meterline.sources.exports import export_raw_trips, export_zone_file
 from meterline.sources.inputs import read_input, read_trips

@@ -1,4 +1,4 @@
-"""Untyped JSON-lines uploads of small operators: typing them, and following their changing fields."""
+"""Untyped JSON-lines uploads of small operators: typing them, and following their fields."""
 
 from collections import defaultdict
 
@@ -11,7 +11,7 @@ from meterline.functions.json_fields import (
     field_values,
     json_type,
     parse_object,
-    typed_value,
+    typed_values,
 )
 from meterline.operators.staging import written
 from meterline.schemas import TRIP, TRIP_COLUMNS
@@ -25,10 +25,16 @@ EVOLVING_TRIPS = "evolving_trips"
 MAX_ADDED_COLUMNS = 2000
 
 
+def _on_all_cores(uploads: DataFrame) -> DataFrame:
+    """Parsing a line costs far more than moving it, so the lines of a few files are spread out."""
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    return uploads.repartition(cores, "line_id") if len(uploads.inputFiles()) < cores else uploads
+
+
 def _objects(uploads: DataFrame) -> DataFrame:
     """The well-formed lines with their `fields`. A filter instead would parse each line twice."""
     parsed = F.array_compact(F.array(parse_object(F.col("payload"))))
-    return uploads.withColumn("fields", F.explode(parsed)).drop("payload")
+    return _on_all_cores(uploads).withColumn("fields", F.explode(parsed)).drop("payload")
 
 
 def _with_trip_columns(lines: DataFrame) -> DataFrame:
@@ -43,16 +49,12 @@ def _with_trip_columns(lines: DataFrame) -> DataFrame:
     for data_type, names in names_by_type.items():
         source, target = f"_given_{data_type.typeName()}", f"_typed_{data_type.typeName()}"
         given[source] = field_values(F.col("fields"), names)
-        typed[target] = F.transform(source, lambda value: typed_value(value, data_type))
+        typed[target] = typed_values(source, data_type)
         columns |= {name: f"{target}[{index}] AS {name}" for index, name in enumerate(names)}
         failures.append(f"size(array_compact({source})) - size(array_compact({target}))")
-    return (
-        lines.withColumns(given)
-        .withColumns(typed)
-        .selectExpr(
-            *lines.columns, *map(columns.get, TRIP_COLUMNS), " + ".join(failures) + " AS failed_fields"
-        )
-    )
+    failed_fields = " + ".join(failures) + " AS failed_fields"
+    converted = lines.withColumns(given).withColumns(typed)
+    return converted.selectExpr(*lines.columns, *map(columns.get, TRIP_COLUMNS), failed_fields)
 
 
 def load_uploads(bronze: Warehouse, uploads: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def load_uploads(bronze: Warehouse, uploads: DataFrame) -> DataFrame:
 
     Parsing is the dear part, so it is done once and both tables are cut from its stored result.
     """
-    lines = uploads.withColumn("fields", parse_object(F.col("payload")))
+    lines = _on_all_cores(uploads).withColumn("fields", parse_object(F.col("payload")))
     converted = written(
         _with_trip_columns(lines)
         .withColumn("is_object", F.col("fields").isNotNull())
@@ -111,10 +113,12 @@ def append_uploads(bronze: Warehouse, uploads: DataFrame, load_no: int) -> DataF
 
 def _undeclared_fields(fields: Column) -> Column:
     declared = [name.lower() for name in TRIP_COLUMNS]
-    return F.transform(
-        F.filter(field_entries(fields), lambda field: ~F.lower(field["name"]).isin(declared)),
-        lambda field: F.struct(F.lower(field["name"]).alias("name"), any_text(field.value).alias("text")),
-    )
+
+    def as_text(field: Column) -> Column:
+        return F.struct(F.lower(field["name"]).alias("name"), any_text(field.value).alias("text"))
+
+    others = F.filter(field_entries(fields), lambda field: ~F.lower(field["name"]).isin(declared))
+    return F.transform(others, as_text)
 
 
 def _added_column(name: str) -> Column:

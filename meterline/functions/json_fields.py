@@ -1,8 +1,9 @@
 """The top-level fields of a JSON object, with each value's JSON type and its text as written.
 
 Spark's JSON reader returns 1.50 and "1.5" as the same string. So before a line is parsed, a regular
-expression marks its tokens: the string "abc" becomes ":abc" and the number 1.50 becomes "1.50:".
-After one parse inside the JVM, a value's first character then tells its type.
+expression marks its tokens with a space: the string "abc" becomes " abc", and the number 1.50
+becomes "1.50 ". After one parse inside the JVM a value's first character tells its type, and since
+casts ignore outer spaces, it can be converted as it is.
 """
 
 from collections.abc import Sequence
@@ -16,18 +17,21 @@ from meterline.functions.numbers import is_plain_decimal
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _TOKEN = rf'(?s)"({_STRING_BODY})"?|(?<![0-9])({_NUMBER})(?=\s*+[,}}\]])'
-_MARKED_TOKEN = rf'(?s)("):({_STRING_BODY}")|"({_NUMBER}):"'
+_MARKED_TOKEN = rf'(?s)(") ({_STRING_BODY}")|"({_NUMBER}) "'
+_CLOCK_READING = r"\A [0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TYPE_BY_FIRST_CHARACTER = {":": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-_CLOCK_READING = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+_TYPE_BY_START = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+# A double holds any decimal number of this many digits without changing its whole part.
+_SAFE_DIGITS = 15
 
 
 def parse_object(line: Column) -> Column:
     """A map of marked names to marked values; null unless the line is exactly one JSON object."""
     # The reader ignores whatever follows the first value. Inside an array with a closing element,
     # such text breaks the parse instead.
-    wrapped = F.concat(F.lit("["), F.regexp_replace(line, _TOKEN, '"$2:$1"'), F.lit(',{"end":0}]'))
+    wrapped = F.concat(F.lit("["), F.regexp_replace(line, _TOKEN, '"$2 $1"'), F.lit(',{"end":0}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
 
     def first_if_closed(objects: Column) -> Column:
@@ -47,24 +51,21 @@ def field_entries(fields: Column) -> Column:
 
 def field_values(fields: Column, names: Sequence[str]) -> Column:
     """The marked values under exactly these names; null where one is absent or JSON null."""
-    return F.transform(F.lit([f":{name}" for name in names]), lambda key: fields[key])
+    return F.transform(F.lit([f" {name}" for name in names]), lambda key: fields[key])
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
     kind = F.when(value.isNull(), "null")
-    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+    for character, name in _TYPE_BY_START.items():
         kind = kind.when(value.startswith(character), name)
     return kind.otherwise("number")
 
 
 def scalar_text(value: Column) -> Column:
     """A string's content, or a number or boolean as written; null for objects and arrays."""
-    return (
-        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
-        .when(value.endswith(":"), F.substring_index(value, ":", 1))
-        .when(value.isin("true", "false"), value)
-    )
+    is_unquoted = value.endswith(" ") | value.isin("true", "false")
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2))).when(is_unquoted, F.trim(value))
 
 
 def any_text(value: Column) -> Column:
@@ -72,20 +73,38 @@ def any_text(value: Column) -> Column:
     return F.coalesce(scalar_text(value), F.regexp_replace(value, _MARKED_TOKEN, "$1$2$3"))
 
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """A marked value as the given type; null if it does not convert."""
-    text = scalar_text(value)
-    if isinstance(data_type, StringType):
-        return text
-    if isinstance(data_type, TimestampType):
-        return F.when(text.rlike(_CLOCK_READING), text.try_cast("timestamp"))
-
-    is_number = F.when(value.startswith(":"), is_plain_decimal(text)).otherwise(value.endswith(":"))
-    number = text.try_cast("double")
-    if isinstance(data_type, DoubleType):
-        return F.when(is_number & (F.abs(number) < float("inf")), number)
-    if isinstance(data_type, IntegerType):
-        # A long run of nines would round up as a double, so it is cut to one decimal first.
-        shortened = F.regexp_replace(text, r"(\.[0-9])[0-9]+ *\z", "$1").try_cast("double")
-        return F.when(is_number, F.when(F.length(value) > 16, shortened).otherwise(number)).try_cast("int")
+def typed_values(values: Column | str, data_type: DataType) -> Column:
+    """An array of marked values as the given type; one that does not convert becomes null."""
+    match data_type:
+        case StringType():
+            return F.transform(values, scalar_text)
+        case TimestampType():
+            return F.transform(values, _as_timestamp)
+        case DoubleType():
+            return F.transform(F.transform(values, _as_double), _if_finite)
+        case IntegerType():
+            return F.transform(values, _as_integer)
     raise TypeError(f"JSON values cannot be converted to {data_type.simpleString()}")
+
+
+def _is_number(value: Column) -> Column:
+    return F.when(value.startswith(" "), is_plain_decimal(value)).otherwise(value.endswith(" "))
+
+
+def _as_timestamp(value: Column) -> Column:
+    return F.when(value.rlike(_CLOCK_READING), value.try_cast("timestamp"))
+
+
+def _as_double(value: Column) -> Column:
+    return F.when(_is_number(value), value.try_cast("double"))
+
+
+def _if_finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def _as_integer(value: Column) -> Column:
+    # A long run of nines would round up as a double, so it is cut to one decimal first.
+    shortened = F.regexp_replace(value, r"(\.[0-9])[0-9]+ *\z", "$1")
+    digits = F.when(F.octet_length(value) > _SAFE_DIGITS, shortened).otherwise(value)
+    return F.when(_is_number(value), digits.try_cast("double").try_cast("int"))

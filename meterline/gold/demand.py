@@ -24,7 +24,8 @@ def hourly_net_flow(valid: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     counts = ends.groupBy("zone_id", "hour_of_day").agg(
-        F.count_if("is_pickup").alias("departures"), F.count_if(~F.col("is_pickup")).alias("arrivals")
+        F.count_if("is_pickup").alias("departures"),
+        F.count_if(~F.col("is_pickup")).alias("arrivals"),
     )
     since_midnight = Window.partitionBy("zone_id").orderBy("hour_of_day")
     return (

@@ -43,11 +43,12 @@ def flat_fare_audit(fact: DataFrame, dim_rate_code: DataFrame) -> DataFrame:
     rates = dim_rate_code.select(
         F.col("rate_code_id").alias("rate_code_key"), F.nullifzero("flat_fare_amount").alias("flat")
     )
-    airport = fact.where(F.col("rate_code_key").isin(*AIRPORT_RATE_CODES) & F.isnotnull("fare_amount"))
+    airport = fact.where(F.col("rate_code_key").isin(*AIRPORT_RATE_CODES))
     excess = F.col("fare_amount") - F.col("flat")
     month = F.trunc("pickup_datetime", "month").alias("month_start")
     return (
-        airport.join(rates, "rate_code_key")
+        airport.dropna(subset="fare_amount")
+        .join(rates, "rate_code_key")
         .groupBy("rate_code_key", "vendor_key", month)
         .agg(
             F.count("*").alias("trip_count"),

@@ -5,18 +5,24 @@ input, and so skip the numbering.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.functions.trips import with_measures
 from meterline.gold import demand, fares, patterns, restatement, rollups, routes, summaries
 from meterline.operators.reshape import as_metric_rows
 from meterline.operators.staging import checkpointed
 from meterline.silver.codes import RATE_CODES, code_dimension
-from meterline.silver.fact import trip_fact
+from meterline.silver.fact import FACT_TRIPS, fact_rows
 from meterline.silver.locations import location_dimension
 from meterline.sources.inputs import read_input, read_trips, read_valid_trips, read_zones
 from meterline.sources.warehouse import Warehouse
 
 
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance, amount and duration for every pickup date."""
+    return summaries.daily_summary(with_measures(read_valid_trips(spark, data_dir)))
+
+
 def latest_days_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean distance, amount and duration for the newest 30 days."""
     return summaries.newest_days(with_measures(read_valid_trips(spark, data_dir)))
@@ -37,9 +43,18 @@ def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_quality_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Nine figures on the whole fact in one row; `fact_metrics` gets them as (metric, value) rows."""
+    """Nine figures on the whole fact in one row, also published as (metric, value) rows.
+
+    They describe the warehouse's fact. If it has none, they describe the rows that it would have;
+    no figure depends on the order of ids, so these need not be sorted.
+    """
     gold = warehouse or Warehouse.scratch(spark)
-    fact = trip_fact(read_trips(spark, data_dir), location_dimension(read_zones(spark, data_dir)))
+    if gold.exists(FACT_TRIPS):
+        fact = gold.table(FACT_TRIPS)
+    else:
+        dim_location = location_dimension(read_zones(spark, data_dir))
+        rows = fact_rows(read_trips(spark, data_dir), dim_location)
+        fact = rows.withColumn("trip_id", F.monotonically_increasing_id())
     summary = checkpointed(summaries.fact_summary(fact))
     gold.replace("fact_metrics", as_metric_rows(summary))
     return summary
@@ -50,7 +65,8 @@ def gold_calendar_rollup(
 ) -> DataFrame:
     """Publish trips and revenue along year, quarter, month and day, with subtotals."""
     gold = warehouse or Warehouse.scratch(spark)
-    return gold.replace("calendar_rollup", rollups.calendar_rollup(read_valid_trips(spark, data_dir)))
+    valid = read_valid_trips(spark, data_dir)
+    return gold.replace("calendar_rollup", rollups.calendar_rollup(valid))
 
 
 def gold_geography_rollup(
@@ -71,7 +87,7 @@ def gold_kpi_cube(
 
 
 def gold_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's monthly revenue beside the month before, the year before and the year so far."""
+    """Each borough's monthly revenue beside a month ago, a year ago and the year so far."""
     return rollups.monthly_growth(read_valid_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
@@ -117,7 +133,8 @@ def approx_route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def airport_fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport-rate fares against the rate dimension's flat fare, per vendor and month."""
-    return fares.flat_fare_audit(read_valid_trips(spark, data_dir), code_dimension(spark, RATE_CODES))
+    dim_rate_code = code_dimension(spark, RATE_CODES)
+    return fares.flat_fare_audit(read_valid_trips(spark, data_dir), dim_rate_code)
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,8 @@ def frequent_patterns(
     expanded into their subsets; there are 2^attributes of them each, so keep attributes few.
     """
     names = list(attributes)
-    combinations, found = measured(
-        rows.groupBy(*[value.cast("long").alias(name) for name, value in attributes.items()]).count(),
-        total=F.sum("count"),
-    )
+    values = [value.cast("long").alias(name) for name, value in attributes.items()]
+    combinations, found = measured(rows.groupBy(*values).count(), total=F.sum("count"))
     total = found["total"] or 0
     recount = F.sum("count").alias("count")
     is_frequent = F.col("count") * 100 >= total * min_percent
@@ -67,7 +65,9 @@ def _subsets(combinations: DataFrame, names: list[str]) -> DataFrame:
     """Each row once per non-empty subset of its non-null values, the other values blanked."""
     blank_bits = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(names))
     mask = F.col("mask")
-    chosen = {name: F.when(mask.bitwiseAND(2**bit) > 0, F.col(name)) for bit, name in enumerate(names)}
+    chosen = {
+        name: F.when(mask.bitwiseAND(2**bit) > 0, F.col(name)) for bit, name in enumerate(names)
+    }
     return (
         combinations.repartition(shuffle_width(combinations.sparkSession), *names)
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(names) - 1))))

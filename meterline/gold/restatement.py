@@ -32,7 +32,8 @@ def restate(totals: KeyedTable, trips: DataFrame, revisions: DataFrame) -> int:
     """
     pickup_date = F.to_date(PICKUP).alias("trip_date")
     touched = revisions.select(pickup_date).dropna().distinct()
-    affected = trips.select("*", pickup_date).join(broadcast_if_small(touched), "trip_date", "left_semi")
+    dated = trips.select("*", pickup_date)
+    affected = dated.join(broadcast_if_small(touched), "trip_date", "left_semi")
     recomputed = touched.join(_totals(apply_revisions(affected, revisions)), "trip_date", "left")
     version = totals.version() + 1
     totals.upsert(recomputed.withColumn(DELETED, F.isnull("trips")), version)

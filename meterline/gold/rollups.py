@@ -31,7 +31,7 @@ def _level(finest_first: list[str]) -> Column:
 
 
 def calendar_rollup(valid: DataFrame) -> DataFrame:
-    """Trips, passengers, distance, revenue and tips per day, month, quarter and year, and in all."""
+    """Trips, passengers, distance, revenue and tips per day, month, quarter, year and in all."""
     measures = {
         "trip_count": F.lit(1),
         "passengers": "passenger_count",
@@ -56,13 +56,8 @@ def geography_rollup(valid: DataFrame, zones: DataFrame) -> DataFrame:
     measures = {"trip_count": F.lit(1), "distance": "trip_distance", "revenue": "total_amount"}
     ends = valid.select("*", cells((f"{role}_zone_id" for role in ROLES), "zone_id"))
     per_zone = ends.groupBy("position", "zone_id").agg(*_sums(**measures))
-    named = look_up(
-        per_zone.withColumn("role", name_at(ROLES)),
-        *("zone_id", zones, "LocationID"),
-        borough="Borough",
-        location_id="LocationID",
-        zone="Zone",
-    )
+    labels = {"borough": "Borough", "location_id": "LocationID", "zone": "Zone"}
+    named = look_up(per_zone, "zone_id", zones, "LocationID", **labels)
     keys = ["role", "borough", "location_id", "zone"]
     level = (
         F.when(F.grouping("borough") == 1, "all")
@@ -70,7 +65,8 @@ def geography_rollup(valid: DataFrame, zones: DataFrame) -> DataFrame:
         .otherwise("zone")
     )
     return (
-        named.groupingSets([keys, keys[:2], keys[:1]], *keys)
+        named.withColumn("role", name_at(ROLES))
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(level.alias("level"), *_summed_again(measures))
         .select("role", "level", *keys[1:], *measures)
     )
@@ -79,8 +75,8 @@ def geography_rollup(valid: DataFrame, zones: DataFrame) -> DataFrame:
 def kpi_cube(valid: DataFrame) -> DataFrame:
     """Key figures for all 16 subsets of vendor, payment type, period of the day and weekend.
 
-    `rolled_up` has a bit for each attribute left out, which tells it from a null code. Ratios divide
-    a group's sums, so they are right at every level.
+    `rolled_up` has a bit for each attribute left out, which tells it from a null code. Ratios
+    divide a group's sums, so they are right at every level.
     """
     has_fare = F.col("fare_amount") > 0
     measures = {

@@ -11,7 +11,7 @@ from meterline.silver.locations import in_listed_zones, with_pickup_borough
 
 
 def route_figures(valid: DataFrame) -> DataFrame:
-    """Per route: its trips and those back, its share of the origin, and usual time, miles and price."""
+    """Per route: its trips and those back, its share of the origin, its time, miles and price."""
     per_duration = (
         routed(valid)
         .groupBy(*ROUTE, "duration_seconds")
@@ -36,7 +36,9 @@ def route_figures(valid: DataFrame) -> DataFrame:
         trips,
         (trips / F.sum(trips).over(Window.partitionBy(origin))).alias("origin_share"),
         F.when(origin == destination, trips).otherwise(both_ways - trips).alias("return_trips"),
-        *("median_seconds", "avg_distance", "avg_amount"),
+        "median_seconds",
+        "avg_distance",
+        "avg_amount",
     )
 
 
@@ -54,7 +56,7 @@ def busiest_routes(valid: DataFrame, zones: DataFrame, count: int = 5) -> DataFr
 
 
 def heavy_routes(valid: DataFrame, share: float = 0.002) -> DataFrame:
-    """All routes with more than `share` of the trips and none with under half of that, estimated."""
+    """Estimates for all routes with over `share` of the trips, and none with under half of it."""
     heavy = heavy_hitters(routed(valid), F.concat_ws(">", *ROUTE), share)
     ends = F.split("item", ">")
     return heavy.select(
@@ -65,13 +67,12 @@ def heavy_routes(valid: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def trailing_route_variety(valid: DataFrame, days: int = 28) -> DataFrame:
-    """Per date with trips: the trips of the `days` days up to it, and about how many routes they used.
+    """Per date with trips: the trips of the last `days` days, and about how many routes they used.
 
     Each day is sketched once. Its sketch, and not its trips, is handed to the dates that follow.
     """
-    daily = routed(valid).groupBy(trip_date()).agg(
-        F.count("*").alias("trips"), distinct_sketch(*ROUTE).alias("routes")
-    )
+    by_date = routed(valid).groupBy(trip_date())
+    daily = by_date.agg(F.count("*").alias("trips"), distinct_sketch(*ROUTE).alias("routes"))
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("trip_date", "age").alias("trip_date"))

@@ -67,7 +67,8 @@ def with_anomaly_scores(trips: DataFrame, model: DataFrame) -> DataFrame:
     """
     model, scored, aspects = broadcast_if_small(model), trips, _aspects()
     for name, cell in aspects.items():
-        known = model.where(F.col("aspect") == name).select(*_CELL, F.col("surprise").alias(f"_{name}"))
+        surprise = F.col("surprise").alias(f"_{name}")
+        known = model.where(F.col("aspect") == name).select(*_CELL, surprise)
         scored = scored.withColumns(cell).join(known, _CELL, "left")
     surprises = {name: F.coalesce(f"_{name}", F.lit(ANOMALY_SCORE)) for name in aspects}
     score, greatest = sum(surprises.values()), F.greatest(*surprises.values())

@@ -52,7 +52,9 @@ def _zone_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     zone, weekday = Window.partitionBy("zone_id"), Window.partitionBy("weekday")
-    totals = counts.withColumns({f"zone_{name}": F.sum(name).over(zone) for name in ("long", "recent")})
+    totals = counts.withColumns(
+        {"zone_long": F.sum("long").over(zone), "zone_recent": F.sum("recent").over(zone)}
+    )
     long_share = F.try_divide("zone_long", F.sum("zone_long").over(weekday))
 
     def shrunk_ratio(observed: str) -> Column:
@@ -60,7 +62,8 @@ def _zone_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
         return (F.col(observed) + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
 
     raw = totals.withColumn("raw", long_share * shrunk_ratio("long") * shrunk_ratio("zone_recent"))
-    return raw.select("zone_id", "weekday", F.try_divide("raw", F.sum("raw").over(weekday)).alias("share"))
+    share = F.try_divide("raw", F.sum("raw").over(weekday))
+    return raw.select("zone_id", "weekday", share.alias("share"))
 
 
 def forecast_demand(valid: DataFrame, zones: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -73,13 +76,14 @@ def forecast_demand(valid: DataFrame, zones: DataFrame, start: date, days: int =
     )
     daily = checkpointed(pickups.groupBy("zone_id", "day").agg(F.count("*").alias("trips")))
     history = daily.where("day < 0")
-    last_week = history.where("day >= -7").select("zone_id", _weekday(), F.col("trips").alias("naive"))
+    last_week = history.where("day >= -7")
+    naive = last_week.select("zone_id", _weekday(), F.col("trips").alias("naive"))
     return (
         zone_ids(zones)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select("*", _weekday())
         .join(daily, ["zone_id", "day"], "left")
-        .join(last_week, ["zone_id", "weekday"], "left")
+        .join(naive, ["zone_id", "weekday"], "left")
         .join(_zone_shares(history, zones), ["zone_id", "weekday"], "left")
         .join(_city_demand(history), "weekday", "left")
         .select(

@@ -26,10 +26,15 @@ def fare_quote_model(
     history_end: datetime = HISTORY_END,
 ) -> DataFrame:
     """Learn to quote a fare before the ride, save that as `fare_model`, and quote later trips."""
-    models = warehouse or Warehouse.scratch(spark)
-    paid = read_valid_trips(spark, data_dir).where(F.col("fare_amount") > 0)
-    quoted = backtest(models, "fare_model", paid, "fare_amount", "quoted_fare", history_end)
-    return quoted.select(*TRIP_KEY, "rateCodeID", "tripDistance", "fareAmount", "quoted_fare")
+    return backtest(
+        warehouse or Warehouse.scratch(spark),
+        "fare_model",
+        read_valid_trips(spark, data_dir).where(F.col("fareAmount") > 0),
+        history_end,
+        target="fareAmount",
+        estimate="quoted_fare",
+        keep=[*TRIP_KEY, "rateCodeID", "tripDistance"],
+    )
 
 
 def trip_duration_model(
@@ -39,11 +44,15 @@ def trip_duration_model(
     history_end: datetime = HISTORY_END,
 ) -> DataFrame:
     """Learn to predict a duration at pickup, save that as `duration_model`, and try later trips."""
-    models = warehouse or Warehouse.scratch(spark)
-    valid = read_valid_trips(spark, data_dir).withColumnRenamed("duration_seconds", "actual_seconds")
-    seconds = ("actual_seconds", "predicted_seconds")
-    predicted = backtest(models, "duration_model", valid, *seconds, history_end)
-    return predicted.select("vendorID", PICKUP, "puLocationId", "doLocationId", "tripDistance", *seconds)
+    return backtest(
+        warehouse or Warehouse.scratch(spark),
+        "duration_model",
+        read_valid_trips(spark, data_dir).withColumnRenamed("duration_seconds", "actual_seconds"),
+        history_end,
+        target="actual_seconds",
+        estimate="predicted_seconds",
+        keep=["vendorID", PICKUP, "puLocationId", "doLocationId", "tripDistance"],
+    )
 
 
 def demand_forecast(
@@ -67,7 +76,7 @@ def zone_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip, valid or not, scored by how unusual it is, with the aspect that stands out most."""
+    """Every trip, valid or not, scored by how unusual it is, with the aspect that stands out."""
     judged = ("rateCodeID", "paymentType", "tripDistance", "fareAmount", "tipAmount")
     trips = read_trips(spark, data_dir).select(*TRIP_KEY, *judged)
     return anomalies.with_anomaly_scores(trips, anomalies.learn_normal_trips(trips))

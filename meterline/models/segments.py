@@ -1,13 +1,11 @@
 """Zones grouped by the shape of their demand over the day."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import is_weekend
+from meterline.functions.calendar import hour_slot
 from meterline.operators.staging import checkpointed
 from meterline.silver.locations import in_listed_zones
 
@@ -18,8 +16,8 @@ _MAX_STARTS = 50
 
 
 def demand_profiles(valid: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per listed zone with enough pickups: their shares by hour, weekdays first and then weekends."""
-    slot = F.hour("pickup_datetime") + is_weekend("pickup_datetime").cast("int") * 24
+    """Per listed zone with enough pickups: their shares by hour, weekdays before weekends."""
+    slot = hour_slot("pickup_datetime")
     counts = (
         in_listed_zones(valid, zones, "pickup_zone_id")
         .groupBy(F.col("pickup_zone_id").alias("zone_id"), slot.alias("slot"))
@@ -39,14 +37,15 @@ def demand_profiles(valid: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _best_k_means(profiles: DataFrame, segments: int) -> KMeansModel:
-    """The tightest of several runs to full convergence; a run that leaves a segment empty is void."""
+    """The tightest of several runs to full convergence; one with an empty segment is void."""
     models = []
-    for seed in count():
+    for seed in range(_MAX_STARTS):
         model = KMeans(k=segments, seed=seed, tol=0.0, maxIter=10_000).fit(profiles)
         if all(model.summary.clusterSizes):
             models.append(model)
-        if len(models) == STARTS or seed == _MAX_STARTS:
-            return min(models or [model], key=lambda fitted: fitted.summary.trainingCost)
+        if len(models) == STARTS:
+            break
+    return min(models or [model], key=lambda fitted: fitted.summary.trainingCost)
 
 
 def demand_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:

@@ -17,8 +17,10 @@ def quarterly_tariffs(valid: DataFrame) -> DataFrame:
     all quarters at once. Where the fit is not unique, its figures are null.
     """
     metered = valid.where((F.col("rate_code_key") == METERED_RATE) & (F.col("fare_amount") > 0))
-    miles, minutes, fare = F.col("trip_distance"), F.col("duration_seconds") / 60, F.col("fare_amount")
-    miles_var, minutes_var, joint = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
+    fare = F.col("fare_amount")
+    miles, minutes = F.col("trip_distance"), F.col("duration_seconds") / 60
+    miles_var, minutes_var = F.var_pop(miles), F.var_pop(minutes)
+    joint = F.covar_pop(miles, minutes)
     miles_fare, minutes_fare = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
 
     determinant = miles_var * minutes_var - joint * joint
@@ -29,6 +31,7 @@ def quarterly_tariffs(valid: DataFrame) -> DataFrame:
     )
     per_mile = F.when(is_unique, (miles_fare * minutes_var - minutes_fare * joint) / determinant)
     per_minute = F.when(is_unique, (minutes_fare * miles_var - miles_fare * joint) / determinant)
+    base_fare = F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)
     unexplained = F.var_pop(fare) - per_mile * miles_fare - per_minute * minutes_fare
     return (
         metered.groupBy(
@@ -36,7 +39,7 @@ def quarterly_tariffs(valid: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("trip_count"),
-            (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
+            base_fare.alias("base_fare"),
             per_mile.alias("per_mile"),
             per_minute.alias("per_minute"),
             F.sqrt(F.when(unexplained < 0, 0.0).otherwise(unexplained)).alias("rmse"),

@@ -7,13 +7,14 @@ over all trips. The model is a small table that is stored like any other, and sc
 that also works on a stream.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import is_weekend, utc_literal
+from meterline.functions.calendar import hour_slot, utc_literal
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.quantiles import exact_quantiles
 from meterline.operators.reshape import cells, name_at, union_all
@@ -28,7 +29,14 @@ STAGES = (
 )
 
 # An effect is shrunk towards zero as if this many more trips had shown none.
-PRIOR_TRIPS = {"overall": 1e-9, "rate": 2, "hour": 10, "distance": 5, "pickup_zone": 50, "dropoff_zone": 50}
+PRIOR_TRIPS = {
+    "overall": 0.0,
+    "rate": 2.0,
+    "hour": 10.0,
+    "distance": 5.0,
+    "pickup_zone": 50.0,
+    "dropoff_zone": 50.0,
+}
 
 # After the first stage a residual counts up to this size only, so wild meter readings pull little.
 RESIDUAL_LIMIT = 0.5
@@ -48,7 +56,7 @@ def _keys() -> dict[str, Column]:
     keys = {
         "overall": F.lit(0),
         "rate": F.col("rate_code_key"),
-        "hour": F.hour("pickup_datetime") + is_weekend("pickup_datetime").cast("int") * 24,
+        "hour": hour_slot("pickup_datetime"),
         "distance": F.floor(_log_miles() * 2),
         "pickup_zone": F.col("pickup_zone_id"),
         "dropoff_zone": F.col("dropoff_zone_id"),
@@ -56,11 +64,11 @@ def _keys() -> dict[str, Column]:
     return {name: key.cast("long") for name, key in keys.items()}
 
 
-def _add_stage(trips: DataFrame, lines: DataFrame, stage: int) -> DataFrame:
-    """Add one stage's effects to `_log_estimate`. A null or unseen key adds nothing."""
+def _add_effects(trips: DataFrame, lines: DataFrame, effects: Iterable[str]) -> DataFrame:
+    """Add the effects' lines to `_log_estimate`. A null or unseen key adds nothing."""
     keys = _keys()
-    for effect in STAGES[stage]:
-        own = lines.where((F.col("stage") == stage) & (F.col("effect") == effect))
+    for effect in effects:
+        own = lines.where(F.col("effect") == effect)
         line = own.select("key", "offset", "slope").toDF("_key", "_offset", "_slope")
         added = F.zeroifnull(F.col("_offset") + F.col("_slope") * _log_miles())
         trips = (
@@ -81,7 +89,7 @@ def _fit_stage(trips: DataFrame, stage: int) -> DataFrame:
     points = trips.select(
         _log_miles().alias("x"), residual.alias("y"), weight, cells(map(keys.get, effects), "key")
     )
-    prior = F.get(F.lit([float(PRIOR_TRIPS[effect]) for effect in effects]), "position")
+    prior = F.get(F.lit([PRIOR_TRIPS[effect] for effect in effects]), "position")
     total = F.sum(weight)
     mean_x, sum_y = F.sum(weight * x) / total, F.sum(weight * y)
     spread = F.sum(weight * x * x) - total * mean_x * mean_x
@@ -90,13 +98,13 @@ def _fit_stage(trips: DataFrame, stage: int) -> DataFrame:
         points.dropna(subset="key")
         .groupBy("position", "key")
         .agg((sum_y / (total + prior) - slope * mean_x).alias("offset"), slope.alias("slope"))
-        .select(F.lit(stage).alias("stage"), name_at(effects).alias("effect"), "key", "offset", "slope")
+        .select(name_at(effects).alias("effect"), "key", "offset", "slope")
     )
 
 
 @dataclass(frozen=True)
 class TripEstimator:
-    """A fitted model: one row per stage, effect and key, with that line's offset and slope."""
+    """A fitted model: one row per effect and key, with that line's offset and slope."""
 
     lines: DataFrame
 
@@ -112,10 +120,11 @@ class TripEstimator:
             }
         )
         fitted = []
-        for stage in range(len(STAGES)):
+        for stage, effects in enumerate(STAGES):
             fitted.append(broadcast_if_small(_fit_stage(trips, stage)))
-            trips = _add_stage(trips, fitted[-1], stage)
-        return cls(union_all(fitted))
+            trips = _add_effects(trips, fitted[-1], effects)
+        by_key = union_all(fitted).groupBy("effect", "key")
+        return cls(by_key.agg(F.sum("offset").alias("offset"), F.sum("slope").alias("slope")))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> "TripEstimator":
@@ -124,33 +133,40 @@ class TripEstimator:
 
     def save(self, warehouse: Warehouse, name: str) -> "TripEstimator":
         """Store the model as a table, and return it as stored."""
-        return TripEstimator(warehouse.replace(name, self.lines.hint("rebalance")))
+        return TripEstimator(warehouse.replace(name, self.lines))
 
     def estimate(self, valid: DataFrame, name: str) -> DataFrame:
         """Add the estimate, always finite and positive, as a column."""
-        trips = valid.withColumn("_log_estimate", F.lit(0.0))
-        for stage in range(len(STAGES)):
-            trips = _add_stage(trips, self.lines, stage)
+        trips = _add_effects(valid.withColumn("_log_estimate", F.lit(0.0)), self.lines, _keys())
         return trips.select(*valid.columns, F.exp("_log_estimate").alias(name))
 
 
 def backtest(
-    warehouse: Warehouse, name: str, valid: DataFrame, target: str, estimate: str, split: datetime
+    warehouse: Warehouse,
+    name: str,
+    valid: DataFrame,
+    split: datetime,
+    *,
+    target: str,
+    estimate: str,
+    keep: Sequence[str],
 ) -> DataFrame:
     """Fit on the trips before `split`, save the model as `name`, and estimate all later trips.
 
-    The report compares its mean absolute error with that of always giving the training median.
+    These are stored as `<name>_backtest`, with the columns `keep`, `target` and `estimate`. The
+    report compares the mean absolute error with that of always giving the training median.
     """
     is_training = F.col("pickup_datetime") < utc_literal(split)
     training = valid.where(is_training)
     model = TripEstimator.fit(training, target, split).save(warehouse, name)
     estimated = model.estimate(valid.where(~is_training), estimate)
+    tested = warehouse.replace(f"{name}_backtest", estimated.select(*keep, target, estimate))
 
     median = exact_quantiles(training, [], target, {"median": 0.5}).select("median").scalar()
-    errors = estimated.withColumn("_median", median).agg(
+    errors = tested.withColumn("_median", median).agg(
         F.count("*").alias("tested_trips"),
         F.avg(F.abs(F.col(target) - F.col(estimate))).alias("model_mae"),
         F.avg(F.abs(F.col(target) - F.col("_median"))).alias("baseline_mae"),
     )
     warehouse.report(name, errors)
-    return estimated
+    return tested

@@ -18,7 +18,7 @@ MIN_TRIPS_PER_LEG = 3
 
 
 def observed_legs(valid: DataFrame, zones: DataFrame) -> DataFrame:
-    """One-way edges between different zones with enough trips; `cost` is their low median seconds."""
+    """One-way edges between zones with enough trips; `cost` is their low median seconds."""
     between = in_listed_zones(valid, zones, *ROUTE).where("pickup_zone_id != dropoff_zone_id")
     medians = exact_quantiles(between, ROUTE, "duration_seconds", {"cost": 0.5}, interpolate=False)
     frequent = medians.where(F.col("value_count") >= MIN_TRIPS_PER_LEG)

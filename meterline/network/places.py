@@ -1,4 +1,4 @@
-"""Places found from pickup coordinates. Points meet in grid cells and are never compared in pairs."""
+"""Places found from pickup coordinates. Points meet in grid cells, and never in pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,12 @@ _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def _in_cells(trips: DataFrame, cells_per_degree: int) -> DataFrame:
     """The trips with their grid cell. A meter without a position sends nulls or zeros."""
     located = trips.where((F.col(COORDINATES[0]) != 0) & (F.col(COORDINATES[1]) != 0))
-    return located.withColumns(
-        {cell: F.floor(F.col(degrees) * cells_per_degree) for cell, degrees in zip(CELL, COORDINATES)}
-    )
+    x, y = (F.floor(F.col(degrees) * cells_per_degree) for degrees in COORDINATES)
+    return located.withColumns({"cell_x": x, "cell_y": y})
 
 
 def hotspots(valid: DataFrame, cells_per_degree: int = 500, density: float = 2) -> DataFrame:
-    """Each dense cell with its hotspot: all dense cells that it touches, directly or through others.
+    """Each dense cell with its hotspot: all dense cells it touches, directly or through others.
 
     A cell is dense with at least `density` times the mean trips of the cells that have any. A
     hotspot is named by its lowest cell.
@@ -40,7 +39,8 @@ def hotspots(valid: DataFrame, cells_per_degree: int = 500, density: float = 2)
         F.struct(*[F.try_add(name, F.lit(shift)).alias(name) for name, shift in zip(CELL, offset)])
         for offset in _NEIGHBOURS
     ]
-    touching = dense.select(F.struct(*CELL).alias("source"), F.explode(F.array(*around)).alias("target"))
+    neighbour = F.explode(F.array(*around))
+    touching = dense.select(F.struct(*CELL).alias("source"), neighbour.alias("target"))
     edges = touching.join(nodes.select(F.col("node").alias("target")), "target", "left_semi")
 
     members = checkpointed(connected_components(nodes, edges))

@@ -6,15 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import broadcast_if_small, broadcast_if_within_limit
+from meterline.operators.joins import broadcast_if_small
 from meterline.operators.running import with_sum_before
 from meterline.operators.staging import measured, written
 from meterline.session import shuffle_width
 
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 10_000_000
+
+_MIN_BUCKETS_PER_TASK = 4
 _BUCKETS_PER_BLOCK = 4096
-_OFFSET_ROW_BYTES = 32
+
+# `monotonically_increasing_id` counts a task's rows in this many low bits.
+_POSITION_BITS = 33
 
 
 def with_row_numbers(
@@ -27,71 +31,75 @@ def with_row_numbers(
 ) -> DataFrame:
     """Put a column in front that numbers the rows from `after + 1`, ascending with nulls first.
 
-    Ties in `order_by` are broken by the remaining columns, so the result depends on the rows alone.
-    `bucket` is a non-null integer that never falls along the order, such as the minute of a
-    leading timestamp.
+    Ties in `order_by` are broken by the remaining columns, so the result depends on the rows alone
+    and a task that is run again gives the same numbers. `bucket` is a non-null integer that never
+    falls along the order, such as the minute of a leading timestamp.
 
     A narrow first pass counts each bucket, which tells where its numbers start. The rows are then
     shuffled once, to equally loaded tasks that each hold a run of whole buckets. A bucket too large
     for one task is split further, even if all its rows are copies.
     """
     order = [*order_by, *(column for column in rows.columns if column not in order_by)]
-    bucketed = rows.withColumn("_bucket", bucket)
     sizes, found = measured(
-        bucketed.groupBy("_bucket").agg(F.count("*").alias("_size")),
-        buckets=F.count("*"),
+        rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_size")),
         total=F.sum("_size"),
         largest=F.max("_size"),
     )
-    total = found["total"] or 0
+    total, largest = found["total"] or 1, found["largest"] or 1
     if rows_per_task is None:
         even_share = math.ceil(total / shuffle_width(rows.sparkSession))
         rows_per_task = min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
-    tasks = max(math.ceil(total / rows_per_task), 1)
+    tasks = math.ceil(total / rows_per_task)
 
-    block = F.floor(F.col("_bucket") / _BUCKETS_PER_BLOCK)
-    offsets = with_sum_before(sizes, "_before", "_size", "_bucket", block)
-    offsets = broadcast_if_within_limit(offsets, found["buckets"] * _OFFSET_ROW_BYTES)
+    # Small neighbouring buckets are merged, which keeps the table of their places short.
+    merged_bits = int(math.log2(max(rows_per_task / (largest * _MIN_BUCKETS_PER_TASK), 1)))
+    places = broadcast_if_small(_bucket_places(sizes, merged_bits, rows_per_task))
+    bucketed = rows.withColumn("_bucket", F.shiftright(bucket, merged_bits))
     fits = F.col("_size") <= rows_per_task
+    output = [(F.col("_number") + after).alias(name), *rows.columns]
 
-    ranked = _rank_whole_buckets(
-        bucketed.join(offsets.where(fits), "_bucket"), order, rows_per_task, tasks
-    )
-    if (found["largest"] or 0) > rows_per_task:
-        crowded = bucketed.join(offsets.where(~fits), "_bucket")
-        ranked = ranked.unionByName(_rank_split_buckets(crowded, order, tasks))
-    return ranked.select((F.col("_before") + F.col("_rank") + after).alias(name), *rows.columns)
+    ordinary = bucketed.join(places.where(fits), "_bucket")
+    numbered = _number_whole_buckets(ordinary, order, tasks).select(*output)
+    if largest <= rows_per_task:
+        return numbered
+    crowded = bucketed.join(places.where(~fits), "_bucket")
+    return numbered.union(_number_split_buckets(crowded, order, tasks).select(*output))
 
 
-def _rank_whole_buckets(
-    rows: DataFrame, order: Sequence[str], rows_per_task: int, tasks: int
-) -> DataFrame:
-    in_bucket = Window.partitionBy("_bucket", "_task").orderBy(*order)
+def _bucket_places(sizes: DataFrame, merged_bits: int, rows_per_task: int) -> DataFrame:
+    """Per bucket: its size, the rows before it, its task, and the rows before that task."""
+    merged = sizes.groupBy(F.shiftright("_bucket", merged_bits).alias("_bucket")).agg(
+        F.sum("_size").alias("_size")
+    )
+    block = F.floor(F.col("_bucket") / _BUCKETS_PER_BLOCK)
     return (
-        rows.withColumn("_task", F.floor(F.col("_before") / rows_per_task).cast("int"))
-        .repartitionById(tasks, "_task")
-        .select(*rows.columns, F.row_number().over(in_bucket).cast("long").alias("_rank"))
+        with_sum_before(merged, "_before", "_size", "_bucket", block)
+        .withColumn("_task", F.floor(F.col("_before") / rows_per_task).cast("int"))
+        .withColumn("_before_task", F.min("_before").over(Window.partitionBy("_task")))
     )
 
 
-def _rank_split_buckets(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+def _position_in_task() -> Column:
+    return F.monotonically_increasing_id() % 2**_POSITION_BITS + 1
+
+
+def _number_whole_buckets(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    in_order = rows.repartitionById(tasks, "_task").sortWithinPartitions(*order)
+    return in_order.withColumn("_number", F.col("_before_task") + _position_in_task())
+
+
+def _number_split_buckets(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
     # Salted with the task that read them, copies can be parted by a range boundary, and a rerun of
     # a lost task gives the same salts. Boundaries are sampled, so ranges are stored, then counted.
     ranges = written(
         rows.withColumn("_salt", F.spark_partition_id())
         .repartitionByRange(tasks, *order, "_salt")
         .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
+        .withColumns({"_range": F.spark_partition_id(), "_position": _position_in_task()})
     )
-    earlier = Window.partitionBy("_bucket").orderBy("_range")
-    rows_through = F.sum(F.count("*")).over(earlier)
+    rows_through = F.sum(F.count("*")).over(Window.partitionBy("_bucket").orderBy("_range"))
     shifts = ranges.groupBy("_bucket", "_range").agg(
         (rows_through - F.max("_position")).alias("_shift")
     )
-    return ranges.join(broadcast_if_small(shifts), ["_bucket", "_range"]).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias("_rank")
-    )
+    shifted = ranges.join(broadcast_if_small(shifts), ["_bucket", "_range"])
+    return shifted.withColumn("_number", F.col("_before") + F.col("_shift") + F.col("_position"))

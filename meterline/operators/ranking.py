@@ -20,6 +20,5 @@ def top_per_group(
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the one row that is greatest in `order_by`. Null is a key like any other."""
-    others = [column for column in rows.columns if column not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+    latest_first = [F.desc(column) for column in order_by]
+    return top_per_group(rows, keys, latest_first, 1, "_rank").drop("_rank")

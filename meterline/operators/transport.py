@@ -19,8 +19,8 @@ def cheapest_transport(lanes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Move as many units as the lanes allow, at the least total cost, within each group.
 
     A lane has a `source` with its `supply`, a `target` with its `demand`, and an integer `cost` per
-    unit. The lanes that are used come back with their `units`. A group is solved in one task, so its
-    sources and targets must come from a bounded set, such as a lookup table.
+    unit. The lanes that are used come back with their `units`. A group is solved in one task, so
+    its sources and targets must come from a bounded set, such as a lookup table.
     """
     schema = StructType([*lanes.schema, StructField("units", LongType())])
     # Groups are small in bytes but slow to solve, so Spark must not merge their partitions.

@@ -33,4 +33,4 @@ def raw_to_daily_report(
     """Go from raw trip folders and the zone CSV through bronze and silver to the daily report."""
     tables = warehouse or Warehouse.scratch(spark)
     raw_dir, zone_csv = export_raw_trips(spark, data_dir), export_zone_file(spark, data_dir)
-    return run_nightly(DailyRun(tables, run_date), tables, raw_dir, zone_csv)
+    return run_nightly(DailyRun(tables, run_date), tables, raw_dir, zone_csv, validate=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.bronze.loads import TRIPS, ZONES, load_trips, load_zones
 from meterline.gold.summaries import daily_summary
 from meterline.plans.runs import DailyRun, Job
-from meterline.plans.silver_run import silver_jobs
+from meterline.plans.silver_run import star_jobs, validation_job
 from meterline.silver.fact import FACT_TRIPS
 from meterline.silver.locations import one_row_per_id
 from meterline.sources.warehouse import Warehouse
@@ -14,19 +14,20 @@ from meterline.sources.warehouse import Warehouse
 LANDING = 0
 
 
-def run_nightly(run: DailyRun, bronze: Warehouse, raw_dir: str, zone_csv: str) -> DataFrame:
+def run_nightly(
+    run: DailyRun, bronze: Warehouse, raw_dir: str, zone_csv: str, validate: bool = True
+) -> DataFrame:
     """Land both bronze tables, build and validate the star schema, and report on the stored fact.
 
     The report is the daily summary, with the number of trips whose pickup zone is known.
     """
-    run.run(
-        [
-            Job("bronze_trips", LANDING, lambda: load_trips(bronze, raw_dir)),
-            Job("bronze_zones", LANDING, lambda: load_zones(bronze, zone_csv)),
-            *silver_jobs(
-                run, lambda: bronze.table(TRIPS), lambda: one_row_per_id(bronze.table(ZONES))
-            ),
-        ]
-    )
+    jobs = [
+        Job("bronze_trips", LANDING, lambda: load_trips(bronze, raw_dir)),
+        Job("bronze_zones", LANDING, lambda: load_zones(bronze, zone_csv)),
+        *star_jobs(run, lambda: bronze.table(TRIPS), lambda: one_row_per_id(bronze.table(ZONES))),
+    ]
+    if validate:
+        jobs.append(validation_job(run))
+    run.run(jobs)
     located = F.count("pickup_location_key").alias("located_trips")
     return daily_summary(run.warehouse.table(FACT_TRIPS), located)

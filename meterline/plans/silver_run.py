@@ -25,7 +25,7 @@ TABLE_PHASES = {
 }
 
 
-def silver_jobs(
+def star_jobs(
     run: DailyRun, trips: Callable[[], DataFrame], zones: Callable[[], DataFrame]
 ) -> list[Job]:
     """The jobs that build the star schema in the run's warehouse.
@@ -38,13 +38,18 @@ def silver_jobs(
         Job("location_dimension", DIMENSIONS, lambda: publish_location_dimension(silver, zones())),
         Job("code_dimensions", DIMENSIONS, lambda: publish_code_dimensions(silver, run.run_date)),
         Job("fact", FACT, lambda: publish_fact(silver, trips())),
-        Job("validation", VALIDATION, lambda: publish_quality_report(silver, run.run_date)),
     ]
 
 
+def validation_job(run: DailyRun) -> Job:
+    """The job that checks the published star schema."""
+    silver = run.warehouse
+    return Job("validation", VALIDATION, lambda: publish_quality_report(silver, run.run_date))
+
+
 def build_silver(run: DailyRun, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Build and validate the star schema, and return each table's phase and stored row count."""
-    run.run(silver_jobs(run, lambda: trips, lambda: zones))
+    run.run([*star_jobs(run, lambda: trips, lambda: zones), validation_job(run)])
     return union_all(
         run.warehouse.table(table).agg(
             F.lit(table).alias("table_name"),

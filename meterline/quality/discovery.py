@@ -101,7 +101,9 @@ def key_inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:
     return sized.where("source != target").select(
         name_at(names, "source").alias("from_column"),
         name_at(names, "target").alias("to_column"),
-        *("from_values", "to_values", "shared_values"),
+        "from_values",
+        "to_values",
+        "shared_values",
         (F.col("shared_values") / F.col("from_values")).alias("match_share"),
         (F.col("shared_values") == F.col("from_values")).alias("is_included"),
     )

@@ -1,17 +1,13 @@
 """Whether the keys that rows hold exist in their dimensions."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import integer_from_text
-from meterline.operators.reshape import cells, name_at, union_all
+from meterline.operators.counting import Relationships, listed_keys, referring_columns
+from meterline.operators.reshape import cells, name_at
 from meterline.silver.codes import CODE_LISTS, code_dimension
 
-# For each group of referring columns, a one-column table with the integer keys they may hold.
-Relationships = Mapping[tuple[str, ...], DataFrame]
-
 LOCATION_COLUMNS = ("puLocationId", "doLocationId")
 
 
@@ -24,41 +20,9 @@ def trip_relationships(zones: DataFrame) -> Relationships:
     return relationships | {LOCATION_COLUMNS: zones.select("LocationID")}
 
 
-def _referring_columns(relationships: Relationships) -> list[str]:
-    return [column for columns in relationships for column in columns]
-
-
-def _listed_keys(relationships: Relationships) -> DataFrame:
-    names = _referring_columns(relationships)
-    return union_all(
-        keys.toDF("key").select(
-            F.explode(F.lit([names.index(column) for column in columns])).alias("position"),
-            F.col("key").cast("long"),
-        )
-        for columns, keys in relationships.items()
-    )
-
-
-def key_usage(rows: DataFrame, relationships: Relationships) -> DataFrame:
-    """Per `column_name` and `key` that is used or listed: its `rows`, and whether it `is_listed`.
-
-    Both sides go through one aggregation. So no dimension has to be small or have unique keys, and
-    a hot key is counted down to one row in each task.
-    """
-    names = _referring_columns(relationships)
-    used = rows.select(cells((F.col(name).cast("long") for name in names), "key"))
-    listed = _listed_keys(relationships).withColumn("is_listed", F.lit(True))
-    return (
-        union_all([used.withColumn("is_listed", F.lit(False)), listed])
-        .groupBy("position", "key")
-        .agg(F.count_if(~F.col("is_listed")).alias("rows"), F.max("is_listed").alias("is_listed"))
-        .select(name_at(names).alias("column_name"), "key", "rows", "is_listed")
-    )
-
-
 def orphans(trips: DataFrame, relationships: Relationships) -> DataFrame:
-    """Each non-null value without a dimension row, as it was sent, with its rows and landing times."""
-    names = _referring_columns(relationships)
+    """Each non-null value without a dimension row, as sent, with its rows and landing times."""
+    names = referring_columns(relationships)
     values = trips.select("landedAt", cells(F.col(name).cast("string") for name in names))
     seen = (
         values.dropna(subset="value")
@@ -71,10 +35,12 @@ def orphans(trips: DataFrame, relationships: Relationships) -> DataFrame:
         .withColumn("key", integer_from_text(F.col("value")))
     )
     # Spark would move an anti join below the aggregation, and parse every row's text for it.
-    listed = _listed_keys(relationships).withColumn("is_listed", F.lit(True))
+    listed = listed_keys(relationships).withColumn("is_listed", F.lit(True))
     unlisted = seen.join(listed, ["position", "key"], "left").where(F.isnull("is_listed"))
     return unlisted.select(
         name_at(names).alias("column_name"),
         F.col("value").alias("orphan_value"),
-        *("row_count", "first_landed", "last_landed"),
+        "row_count",
+        "first_landed",
+        "last_landed",
     )

@@ -96,7 +96,8 @@ def speed_outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare is far outside the usual range of their route."""
-    fares = routed(read_valid_trips(spark, data_dir)).select(*ROUTE, "pickup_datetime", "fare_amount")
+    trips = routed(read_valid_trips(spark, data_dir))
+    fares = trips.select(*ROUTE, "pickup_datetime", "fare_amount")
     return outliers.iqr_outliers(fares, ROUTE, "fare_amount")
 
 

@@ -38,8 +38,8 @@ def vendor_freshness(trips: DataFrame, as_of: datetime) -> DataFrame:
 def longest_silences(trips: DataFrame, count: int = 10) -> DataFrame:
     """Each vendor's longest gaps between pickups, leaving out pickups outside their folder's month.
 
-    One vendor has most of the trips, so its times are never sorted as a whole. Gaps are found within
-    each day, which has at most 86,400 distinct seconds, and then between the days' ends.
+    One vendor has most of the trips, so its times are never sorted as a whole. Gaps are found
+    within each day, which has at most 86,400 distinct seconds, and then between the days' ends.
     """
     in_own_folder = (F.year(PICKUP) == F.col("puYear")) & (F.month(PICKUP) == F.col("puMonth"))
     seconds = (

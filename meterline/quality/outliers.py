@@ -15,7 +15,9 @@ from meterline.operators.quantiles import exact_quantiles
 FENCE_TOLERANCE = 1e-6
 
 
-def zscore_outliers(rows: DataFrame, by: Sequence[str], value: str, limit: float = 3.0) -> DataFrame:
+def zscore_outliers(
+    rows: DataFrame, by: Sequence[str], value: str, limit: float = 3.0
+) -> DataFrame:
     """The rows more than `limit` sample standard deviations from their group's mean."""
     spread = (
         rows.groupBy(*by)

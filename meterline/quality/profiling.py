@@ -5,28 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.text import exact_column
 from meterline.operators.ranking import top_per_group
 from meterline.operators.reshape import cells, name_at, one_row_each, union_all
 from meterline.operators.staging import checkpointed
 
 
-def fill_counts(table: DataFrame) -> DataFrame:
-    """Per column, in one pass: its position from 1, its type, the rows and the non-null values."""
-    names, types = zip(*table.dtypes)
-    filled = F.array(*[F.count(exact_column(name)) for name in names])
-    counts = table.agg(F.count("*").alias("row_count"), filled.alias("filled")).select(
-        "row_count", F.posexplode("filled").alias("position", "non_null_count")
-    )
-    return counts.select(
-        name_at(names).alias("column_name"),
-        (F.col("position") + 1).alias("position"),
-        name_at(types).alias("data_type"),
-        "row_count",
-        "non_null_count",
-    )
-
-
 def completeness(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column: its rows, nulls and blank texts, and the share that is not null."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name in columns]
@@ -63,7 +46,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def top_values(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """Each column's most frequent values with their share of the rows; ties go by byte order."""
     counts = checkpointed(value_counts(rows, columns))
-    top = top_per_group(counts, ["column_name"], [F.desc("row_count"), "value"], count, "value_rank")
+    commonest_first = [F.desc("row_count"), "value"]
+    top = top_per_group(counts, ["column_name"], commonest_first, count, "value_rank")
     all_rows = counts.where(F.col("column_name") == columns[0]).agg(F.sum("row_count")).scalar()
     share = F.col("row_count") / all_rows
     return top.select("column_name", "value_rank", "value", "row_count", share.alias("share"))
@@ -89,15 +73,14 @@ def distribution_drift(rows: DataFrame, period: Sequence[str], columns: Sequence
     before = shares.where(F.isnotnull("following")).select(
         "following.*", "column_name", "value", share.alias("before")
     )
+    moved = F.abs(F.zeroifnull("now") - F.zeroifnull("before"))
     return (
         union_all([now, before])
         .groupBy(*period, "column_name", "value")
         .agg(F.max("now").alias("now"), F.max("before").alias("before"))
         .groupBy(*period, "column_name")
         .agg(
-            F.least(F.sum(F.abs(F.zeroifnull("now") - F.zeroifnull("before"))) / 2, F.lit(1.0)).alias(
-                "drift"
-            ),
+            F.least(F.sum(moved) / 2, F.lit(1.0)).alias("drift"),
             F.count_if(F.isnull("before")).alias("new_values"),
             F.count_if(F.isnull("now")).alias("lost_values"),
         )

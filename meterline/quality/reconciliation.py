@@ -1,10 +1,17 @@
 """Accounting for rows and money between the source files, bronze and the fact."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import cents, decimal_from_text, sum_or_zero
-from meterline.functions.trips import DEFAULT_LIMITS, TripLimits, broken_rules, is_valid, trip_date
+from meterline.functions.trips import (
+    DEFAULT_LIMITS,
+    PICKUP,
+    TripLimits,
+    broken_rules,
+    is_valid,
+    trip_date,
+)
 from meterline.operators.joins import possibly_matching
 from meterline.schemas import TRIP_KEY
 
@@ -22,23 +29,39 @@ REJECTION_COLUMNS = {
 CHARGES = ("fareAmount", "extra", "mtaTax", "tipAmount", "tollsAmount", "ehailFee")
 
 
+def _reasons(limits: TripLimits) -> list[Column]:
+    return [F.when(broken, rule) for rule, broken in broken_rules(limits).items()]
+
+
 def rejected_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
     """The whole rows that the fact leaves out, with every broken rule listed in `reasons`."""
-    reasons = [F.when(broken, rule) for rule, broken in broken_rules(limits).items()]
     rejected = trips.where(~is_valid(limits).eqNullSafe(True))
-    return rejected.withColumn("reasons", F.concat_ws(",", *reasons))
+    return rejected.withColumn("reasons", F.concat_ws(",", *_reasons(limits)))
+
+
+def file_contents(trips: DataFrame) -> DataFrame:
+    """Per source file: its rows, their range of pickups and their amount."""
+    return trips.groupBy("sourceFile").agg(
+        F.count("*").alias("row_count"),
+        F.min(PICKUP).alias("min_pickup"),
+        F.max(PICKUP).alias("max_pickup"),
+        sum_or_zero("totalAmount").alias("total_amount"),
+    )
 
 
 def file_reconciliation(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Per source file: its rows and amount, what reaches the fact, and which rule drops the rest."""
-    first_broken = F.coalesce(*[F.when(broken, rule) for rule, broken in broken_rules(limits).items()])
-    is_kept = F.isnull("rule")
+    """Per source file: its rows and amount, what reaches the fact and which rule drops the rest."""
+    first_broken = F.col("rule")
+    is_kept = first_broken.isNull()
+    rejected = [
+        F.count_if(first_broken == rule).alias(name) for rule, name in REJECTION_COLUMNS.items()
+    ]
     return (
-        trips.withColumn("rule", first_broken)
+        trips.withColumn("rule", F.coalesce(*_reasons(limits)))
         .groupBy("sourceFile")
         .agg(
             F.count("*").alias("bronze_rows"),
-            *[F.count_if(F.col("rule") == rule).alias(name) for rule, name in REJECTION_COLUMNS.items()],
+            *rejected,
             F.count_if(is_kept).alias("fact_rows"),
             sum_or_zero("totalAmount").alias("bronze_amount"),
             sum_or_zero(F.when(is_kept, F.col("totalAmount"))).alias("fact_amount"),

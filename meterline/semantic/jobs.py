@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.schemas import TRIP_COLUMNS
 from meterline.semantic import model, security, statistics
+from meterline.silver.star import publish_star_if_missing
 from meterline.sources.exports import export_raw_trips
 from meterline.sources.inputs import read_input, read_trips, read_valid_trips, read_zones
 from meterline.sources.raw_files import read_trip_folders
@@ -28,10 +29,25 @@ def model_relationship_statistics(spark: SparkSession, data_dir: str) -> DataFra
     return statistics.relationship_statistics(trips, zones)
 
 
+def model_hierarchy_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each level of the calendar and place hierarchies: its members, and how uneven they are."""
+    valid, zones = read_valid_trips(spark, data_dir), read_zones(spark, data_dir)
+    return statistics.hierarchy_statistics(valid, zones)
+
+
+def model_table_statistics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Each table's columns, rows, files and bytes. A missing star schema is published first."""
+    silver = warehouse or Warehouse.scratch(spark)
+    publish_star_if_missing(silver, read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return statistics.table_statistics({name: silver.table(name) for name in silver.stored_names()})
+
+
 def stored_partition_statistics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the trips in monthly folders, list their files in `raw_files`, and sum up each folder."""
+    """Store the trips in monthly folders, list their files in `raw_files`, sum up each folder."""
     bronze = warehouse or Warehouse.scratch(spark)
     stored = read_trip_folders(spark, export_raw_trips(spark, data_dir))
     files = bronze.replace("raw_files", statistics.file_statistics(stored))
@@ -41,13 +57,12 @@ def stored_partition_statistics(
 def secured_trips(spark: SparkSession, data_dir: str, principal: str = "analyst_001") -> DataFrame:
     """Only those valid trips that one principal may see."""
     grants = read_input(spark, data_dir, "zone_grants")
-    return security.visible_to(read_valid_trips(spark, data_dir), grants, principal).select(
-        F.col("pickup_zone_id").alias("zone_id"),
-        *("vendor_key", "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount"),
-    )
+    visible = security.visible_to(read_valid_trips(spark, data_dir), grants, principal)
+    shown = ("vendor_key", "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount")
+    return visible.select(F.col("pickup_zone_id").alias("zone_id"), *shown)
 
 
 def secured_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit of the grants: how many zones and trips, and how much revenue, each principal sees."""
+    """An audit of the grants: the zones, trips and revenue that each principal can see."""
     grants = read_input(spark, data_dir, "zone_grants")
     return security.visibility_audit(read_valid_trips(spark, data_dir), grants)

@@ -41,7 +41,7 @@ def expose_trips(trips: DataFrame, view: str = MODEL_VIEW) -> DataFrame:
 def default_summary(
     table: DataFrame, by: Sequence[str], aggregates: Mapping[str, str] = DEFAULT_AGGREGATES
 ) -> DataFrame:
-    """One row per slice, with a column `<aggregate>_<column>` each, grouped by kind of aggregate."""
+    """One row per slice, with columns `<aggregate>_<column>` ordered by kind of aggregate."""
     return table.groupBy(*by).agg(
         *[
             F.call_function(aggregates[column], column).alias(f"{aggregates[column]}_{column}")

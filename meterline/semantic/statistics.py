@@ -1,12 +1,17 @@
-"""What costs memory in the model: statistics of its columns, relationships and partitions."""
+"""What costs memory in the model: its tables, columns, hierarchies, relationships and folders."""
+
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import PICKUP, zone_id
+from meterline.gold.rollups import calendar_rollup, geography_rollup
+from meterline.operators.counting import key_usage
 from meterline.operators.reshape import cells, name_at, union_all
-from meterline.quality.integrity import LOCATION_COLUMNS, key_usage, trip_relationships
+from meterline.quality.integrity import LOCATION_COLUMNS, trip_relationships
 from meterline.schemas import FOLDER_COLUMNS
 from meterline.sources.literals import literal_table
 
@@ -46,33 +51,34 @@ def column_statistics(table: DataFrame) -> DataFrame:
     and only its distinct values are shuffled.
     """
     described = [(name, *_FAMILIES[kind]) for name, kind in table.dtypes]
-    columns = literal_table(table.sparkSession, described, "column_name string, family string, size int")
-    members = {
-        family: [name for name, own, _ in described if own == family] for family in _FAMILY_TYPES
-    }
-    found = union_all(
-        _family_statistics(table, family, names) for family, names in members.items() if names
-    )
-    ranges = [
-        (F.col(f"{end}_{family}") if members[family] else F.lit(None).cast(kind)).alias(f"{end}_{family}")
-        for family, kind in _FAMILY_TYPES.items()
-        for end in ("min", "max")
-    ]
+    members = defaultdict(list)
+    for name, family, _ in described:
+        members[family].append(name)
+    layout = "column_name string, family string, size int"
+    columns = literal_table(table.sparkSession, described, layout)
+    found = union_all(_family_statistics(table, family, names) for family, names in members.items())
+
+    def bound(end: str, family: str) -> Column:
+        name = f"{end}_{family}"
+        value = F.col(name) if family in members else F.lit(None)
+        return value.cast(_FAMILY_TYPES[family]).alias(name)
+
     row_count = table.agg(F.count("*")).scalar()
     plain_bytes = F.coalesce(F.col("size") * F.col("filled"), F.col("text_bytes"), F.lit(0))
+    table_bytes = F.sum(plain_bytes).over(Window.partitionBy())
     return columns.join(found, "column_name", "left").select(
         "column_name",
         row_count.alias("row_count"),
         (row_count - F.zeroifnull("filled")).alias("null_count"),
         F.zeroifnull("distinct_count").alias("distinct_count"),
-        *ranges,
+        *[bound(end, family) for family in _FAMILY_TYPES for end in ("min", "max")],
         plain_bytes.alias("plain_bytes"),
-        F.try_divide(plain_bytes, F.sum(plain_bytes).over(Window.partitionBy())).alias("byte_share"),
+        F.try_divide(plain_bytes, table_bytes).alias("byte_share"),
     )
 
 
 def relationship_statistics(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per relationship from trips to a dimension: used, missing and unused keys, and the heaviest."""
+    """Per column that refers to a dimension: used, missing and unused keys, and the heaviest."""
     relationships = trip_relationships(zones)
     usage = key_usage(
         trips.withColumns({name: zone_id(name) for name in LOCATION_COLUMNS}), relationships
@@ -100,8 +106,43 @@ def relationship_statistics(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def hierarchy_statistics(valid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per hierarchy and level: its members with trips, and the lightest and heaviest of them."""
+    calendar = calendar_rollup(valid).withColumn("hierarchy", F.lit("calendar"))
+    places = geography_rollup(valid, zones).withColumnRenamed("role", "hierarchy")
+    members = union_all([calendar, places]).where(F.col("level") != "all")
+    return members.groupBy("hierarchy", "level").agg(
+        F.count("*").alias("members"),
+        F.min("trip_count").alias("min_trips"),
+        F.max("trip_count").alias("max_trips"),
+        (F.max("trip_count") / F.sum("trip_count")).alias("heaviest_share"),
+    )
+
+
+def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stored table: its columns and rows, the files that hold rows, and their bytes."""
+
+    def sizes(name: str, table: DataFrame) -> DataFrame:
+        files = table.groupBy("_metadata.file_path", "_metadata.file_size").count()
+        return files.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(len(table.columns)).alias("column_count"),
+            sum_or_zero("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            sum_or_zero("file_size").alias("stored_bytes"),
+        )
+
+    all_bytes = F.sum("stored_bytes").over(Window.partitionBy())
+    return union_all(sizes(name, table) for name, table in tables.items()).withColumns(
+        {
+            "bytes_per_row": F.try_divide("stored_bytes", "row_count"),
+            "byte_share": F.try_divide("stored_bytes", all_bytes),
+        }
+    )
+
+
 def file_statistics(trip_folders: DataFrame) -> DataFrame:
-    """Per stored file: its bytes, its rows, their pickup range and how many are in the wrong folder."""
+    """Per stored file: its bytes and rows, their pickup range and how many are misfiled."""
     is_misfiled = (F.year(PICKUP) != F.col("puYear")) | (F.month(PICKUP) != F.col("puMonth"))
     file = [F.col(f"_metadata.{name}").alias(name) for name in ("file_name", "file_size")]
     return trip_folders.groupBy(*FOLDER_COLUMNS, *file).agg(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.counting import fill_counts
 from meterline.operators.reshape import union_all
-from meterline.quality.profiling import fill_counts
 from meterline.sources.warehouse import Warehouse
 
 

@@ -94,6 +94,9 @@ AIRPORT_RATE_CODES = (2, 3)
 
 CODE_LISTS = (PAYMENT_TYPES, VENDORS, RATE_CODES, TRIP_TYPES)
 
+# What a dimension's text columns are called when all four are listed together.
+_COMMON_LABELS = ("name", "detail", "category")
+
 
 def code_dimension(spark: SparkSession, codes: CodeList, run_date: date | None = None) -> DataFrame:
     """The list as a dimension with its audit columns; `run_date` is today by default."""
@@ -116,7 +119,7 @@ def publish_code_dimensions(silver: Warehouse, run_date: date | None = None) ->
 
 
 def code_usage(silver: Warehouse, trips: DataFrame) -> DataFrame:
-    """The published code dimensions as one list, with the number of trip rows that use each code."""
+    """The published code dimensions as one list, with how many trip rows use each code."""
     listed = union_all(_in_common_shape(silver.table(codes.table), codes) for codes in CODE_LISTS)
     used = trips.select(
         one_row_each(
@@ -124,15 +127,14 @@ def code_usage(silver: Warehouse, trips: DataFrame) -> DataFrame:
         )
     )
     counts = used.groupBy("dimension", "id").count()
+    others = ("flat_fare_amount", "created_date", "is_active", "is_airport_rate")
     return listed.join(counts, ["dimension", "id"], "left").select(
-        *("dimension", "id", "name", "detail", "category", "flat_fare_amount"),
-        *("created_date", "is_active", "is_airport_rate"),
-        F.zeroifnull("count").alias("trip_rows"),
+        "dimension", "id", *_COMMON_LABELS, *others, F.zeroifnull("count").alias("trip_rows")
     )
 
 
 def _in_common_shape(dimension: DataFrame, codes: CodeList) -> DataFrame:
     labels = [name for name, kind in dimension.dtypes if kind == "string"]
-    names = dict(zip(labels, ("name", "detail", "category"), strict=False))
+    names = dict(zip(labels, _COMMON_LABELS, strict=False))
     names[codes.id_column] = "id"
     return dimension.withColumnsRenamed(names).withColumn("dimension", F.lit(codes.name))

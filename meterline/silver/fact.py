@@ -169,7 +169,10 @@ def labelled_trips(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
         fact = look_up(fact, f"{role}_location_key", dim_location, "location_key", **added)
         labels += added
     return fact.select(
-        *("trip_id", "pickup_datetime", "total_amount", *labels),
+        "trip_id",
+        "pickup_datetime",
+        "total_amount",
+        *labels,
         time_period("pickup_datetime").alias("time_period"),
         is_holiday("pickup_datetime").alias("is_holiday"),
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from meterline.bronze.loads import parse_zone_lines
 from meterline.defaults import HISTORY_END, RUN_DATE
 from meterline.functions.calendar import utc_literal
-from meterline.session import side_by_side
-from meterline.silver import catalog, codes, fact, layouts, locations, times, validation
+from meterline.silver import catalog, codes, fact, layouts, locations, star, times, validation
 from meterline.sources.inputs import read_input, read_trips, read_zones
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
@@ -95,12 +94,7 @@ def fact_trips_build(
 ) -> DataFrame:
     """Publish the time and location dimensions, and then `fact_trips` with its keys from them."""
     silver = warehouse or Warehouse.scratch(spark)
-    side_by_side(
-        spark,
-        lambda: dim_time_build(spark, data_dir, silver),
-        lambda: dim_location_build(spark, data_dir, silver),
-    )
-    return fact.publish_fact(silver, read_trips(spark, data_dir))
+    return star.publish_star(silver, read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def fact_trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,20 +147,18 @@ def silver_quality_report(
     warehouse: Warehouse | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Publish the star schema, and then `quality_report` with its 24 checks."""
+    """Publish `quality_report`, 24 checks of the star schema. A missing one is built first."""
     silver = warehouse or Warehouse.scratch(spark)
-    side_by_side(
-        spark,
-        lambda: codes.publish_code_dimensions(silver, run_date),
-        lambda: fact_trips_build(spark, data_dir, silver),
-    )
+    star.publish_star_if_missing(silver, read_trips(spark, data_dir), read_zones(spark, data_dir))
+    if not all(silver.exists(code_list.table) for code_list in codes.CODE_LISTS):
+        codes.publish_code_dimensions(silver, run_date)
     return validation.publish_quality_report(silver, run_date)
 
 
 def silver_catalog(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the fact with its time and location dimensions, and describe every column."""
+    """Describe every column of every published table. A missing star schema is built first."""
     silver = warehouse or Warehouse.scratch(spark)
-    fact_trips_build(spark, data_dir, silver)
+    star.publish_star_if_missing(silver, read_trips(spark, data_dir), read_zones(spark, data_dir))
     return catalog.describe_tables(silver)

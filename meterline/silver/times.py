@@ -74,7 +74,7 @@ def with_time_keys(rows: DataFrame, dim_time: DataFrame, /, **moments: str) -> D
     for name, moment in moments.items():
         timed = rows.withColumn("_hour", epoch_period(moment, HOUR))
         found = look_up(timed, "_hour", hours, "number", _first_key="first_key", _minutes="minutes")
-        minute = F.minute(moment)
+        minute = F.pmod(epoch_period(moment, MINUTE), 60)
         key = F.when(F.getbit("_minutes", minute) == 1, F.col("_first_key") + minute)
         rows = found.select(*rows.columns, key.alias(name))
     return rows

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import ROLES
 from meterline.operators.bitsets import repeated_values
+from meterline.operators.counting import key_usage
 from meterline.operators.reshape import one_row_each, union_all
-from meterline.quality.integrity import key_usage
 from meterline.silver.codes import CODE_LISTS
 from meterline.silver.fact import FACT_TRIPS, TIME_KEYS
 from meterline.silver.locations import DIM_LOCATION

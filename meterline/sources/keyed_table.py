@@ -9,6 +9,9 @@ from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 DELETED = "is_deleted"
 
+# The stored changes name their key columns in the metadata of `is_deleted`.
+_KEYS = "keys"
+
 
 class KeyedTable:
     """A snapshot `<name>_base`, numbered batches in `<name>_changes`, and a view `<name>` on both.
@@ -28,6 +31,17 @@ class KeyedTable:
         self._changes = f"{name}_changes"
         self._view_query: str | None = None
 
+    @classmethod
+    def restore_views(cls, warehouse: Warehouse) -> None:
+        """Define the view of every stored keyed table, for a session without a metastore."""
+        parts = [name for name in warehouse.stored_names() if name.endswith(("_base", "_changes"))]
+        for name in {part.rpartition("_")[0] for part in parts}:
+            table = cls(warehouse, name, keys=[])
+            if loads := warehouse.loads(table._changes):
+                first = warehouse.load_folder(table._changes, loads[0])
+                table.keys = warehouse.spark.read.parquet(first).schema[DELETED].metadata[_KEYS]
+            table._publish_view()
+
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0, unless the table already exists."""
         if not (self.warehouse.exists(self._base) or self.version()):
@@ -46,7 +60,8 @@ class KeyedTable:
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self.warehouse.append(self._changes, changes, version)
+        described = changes.withMetadata(DELETED, {_KEYS: self.keys})
+        self.warehouse.append(self._changes, described, version)
         if version - max(self.warehouse.versions(self._base), default=0) >= self.fold_every:
             self.fold()
         else:

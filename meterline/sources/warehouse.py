@@ -25,11 +25,13 @@ from meterline.sources import folders
 
 LOAD_COLUMN = "load_no"
 
+_NAME = re.compile(r"[a-z][a-z0-9_]*")
+
 logger = logging.getLogger(__name__)
 
 
 def _checked_name(name: str) -> str:
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a lower-case table or database name")
     return name
 
@@ -38,6 +40,10 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_types(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
 class _Contents(NamedTuple):
     """The numbers of a table's finished folders. A table has one kind or the other."""
 
@@ -71,17 +77,21 @@ class Warehouse:
         table_folder = f"{self.root}/{_checked_name(name)}"
         return table_folder if version is None else f"{table_folder}/v{version}"
 
+    def load_folder(self, name: str, load_no: int) -> str:
+        """Where one load of the table lies."""
+        return f"{self.folder(name)}/{LOAD_COLUMN}={load_no}"
+
     def current_folder(self, name: str) -> str:
         """Where the table's current rows lie."""
         return self.folder(name, max(self.versions(name), default=None))
 
     def versions(self, name: str) -> list[int]:
         """Numbers of the table's finished replacements, oldest first."""
-        return self._contents(name)[0]
+        return self._contents(name).versions
 
     def loads(self, name: str) -> list[int]:
         """Numbers of the table's finished appends, oldest first."""
-        return self._contents(name)[1]
+        return self._contents(name).loads
 
     def exists(self, name: str) -> bool:
         """Whether any write of the table has finished."""
@@ -100,11 +110,15 @@ class Warehouse:
         """The table's current rows, read by name through the catalog."""
         return self.spark.table(self.current_name(name))
 
+    def stored_names(self) -> list[str]:
+        """The tables that have a finished write, whether or not the catalog knows of them yet."""
+        names = folders.child_names(self.spark, self.root)
+        return sorted(name for name in names if _NAME.fullmatch(name) and self.exists(name))
+
     def table_names(self) -> list[str]:
-        """The tables and lasting views that the catalog lists for this database."""
-        for name in folders.child_names(self.spark, self.root):
-            if name[0].isalpha() and self.exists(name):
-                self.current_name(name)
+        """The tables and lasting views that the catalog lists, once it knows every stored table."""
+        for name in self.stored_names():
+            self.current_name(name)
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary")
         return sorted(row.tableName for row in listed.collect())
 
@@ -151,7 +165,7 @@ class Warehouse:
             raise ValueError(f"{self.full_name(name)} already has loads after number {load_no}")
         if loads:
             rows = self._with_stored_columns(name, rows)
-        self._write(name, rows, f"{self.folder(name)}/{LOAD_COLUMN}={load_no}")
+        self._write(name, rows, self.load_folder(name, load_no))
         self.register(name, rows.schema)
 
     def report(self, name: str, figures: DataFrame) -> None:
@@ -169,37 +183,45 @@ class Warehouse:
         versions, loads = contents = self._contents(name)
         path = self.folder(name, max(versions, default=None))
         if schema is None:
-            newest = f"{path}/{LOAD_COLUMN}={loads[-1]}" if loads else path
+            newest = self.load_folder(name, loads[-1]) if loads else path
             schema = self.spark.read.parquet(newest).schema
         if loads:
             schema = StructType([*schema, StructField(LOAD_COLUMN, IntegerType())])
         partitions = folders.partition_columns(self.spark, path)
 
         full_name, known = self.full_name(name), self._registered.get(name)
-        is_unchanged = known and self.spark.table(full_name).schema == schema.toNullable()
-        if is_unchanged and loads != known.loads:
+        is_listed = self._is_listed(full_name)
+        has_columns = is_listed and self.spark.table(full_name).dtypes == _column_types(schema)
+        if has_columns and known and loads != known.loads:
             added = " ".join(f"PARTITION ({LOAD_COLUMN} = {n})" for n in {*loads} - {*known.loads})
             self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {added}")
-        elif is_unchanged and not partitions:
+        elif has_columns and not (partitions or self._is_partitioned(full_name)):
             self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(path)}")
         else:
+            if is_listed:
+                self.spark.sql(f"DROP TABLE {full_name}")
             self._define(full_name, schema, partitions, path)
         self._registered[name] = contents
 
+    def _is_listed(self, full_name: str) -> bool:
+        if not self.spark.catalog.tableExists(full_name):
+            return False
+        # Dropping a managed table would delete its files.
+        if self.spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} exists and does not belong to this warehouse")
+        return True
+
+    def _is_partitioned(self, full_name: str) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(full_name))
+
     def _define(self, full_name: str, schema: StructType, partitions: list[str], path: str) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(full_name):
-            # Dropping a managed table would delete its files.
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                raise ValueError(f"{full_name} exists and does not belong to this warehouse")
-            self.spark.sql(f"DROP TABLE {full_name}")
         layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()})"
             f" USING parquet {layout} LOCATION {_sql_text(path)}"
         )
         if partitions:
-            catalog.recoverPartitions(full_name)
+            self.spark.catalog.recoverPartitions(full_name)
 
     def _contents(self, name: str) -> _Contents:
         listing = "\n".join(folders.child_names(self.spark, self.folder(name)))

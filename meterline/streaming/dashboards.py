@@ -1,4 +1,4 @@
-"""Running aggregates of the live feed. Each has one row of state per row of its result."""
+"""Running aggregates of the live feed, for update mode: one row of state per row of the result."""
 
 from datetime import timedelta
 
@@ -9,15 +9,22 @@ from meterline.functions.trips import valid_trips
 from meterline.silver.locations import with_pickup_borough
 from meterline.streaming.feed import first_deliveries
 
-HOUR_CLOSES_AFTER = timedelta(hours=2)
+# From its start, an hour takes messages for its own length and two hours more.
+HOUR_OPEN_FOR = timedelta(hours=3)
+
+
+def _pickups(messages: DataFrame) -> DataFrame:
+    trip_columns = ("pickup_zone_id", "pickup_datetime", "trip_distance", "total_amount")
+    return valid_trips(messages).select("message_id", "received_at", *trip_columns)
 
 
 def live_pickups(messages: DataFrame, max_disorder: timedelta | None = None) -> DataFrame:
     """Each valid message once, cut down to the few columns that aggregates need."""
-    pickups = valid_trips(messages).select(
-        "message_id", "received_at", "pickup_zone_id", "pickup_datetime", "trip_distance", "total_amount"
-    )
-    return first_deliveries(pickups, max_disorder)
+    return first_deliveries(_pickups(messages), max_disorder)
+
+
+def _zone() -> Column:
+    return F.col("pickup_zone_id").alias("zone_id")
 
 
 def _totals() -> list[Column]:
@@ -30,21 +37,23 @@ def _with_bounds(windows: DataFrame) -> DataFrame:
     return windows.select(key, *bounds, *figures)
 
 
-def zone_hours(pickups: DataFrame) -> DataFrame:
+def zone_hours(messages: DataFrame, max_disorder: timedelta | None = None) -> DataFrame:
     """Trips and revenue per zone and clock hour, counting only messages that came in time.
 
-    Lateness is judged by each message's own `received_at`. A watermark would make it depend on where
-    the batches happen to be cut.
+    Lateness is judged by each message's own `received_at`, so it does not depend on where batches
+    are cut. What passes has a pickup shortly before its receipt. With `max_disorder` the watermark
+    can therefore follow the pickups, and frees the state of closed hours as well as old ids.
     """
     received, pickup = F.col("received_at"), F.col("pickup_datetime")
-    closes = F.date_trunc("hour", pickup) + (timedelta(hours=1) + HOUR_CLOSES_AFTER)
-    on_time = pickups.where((received >= pickup) & (received < closes))
-    by_hour = on_time.groupBy(F.col("pickup_zone_id").alias("zone_id"), F.window(pickup, "1 hour"))
-    return _with_bounds(by_hour.agg(*_totals()))
+    closes = F.date_trunc("hour", pickup) + HOUR_OPEN_FOR
+    on_time = _pickups(messages).where((received >= pickup) & (received < closes))
+    pickup_disorder = None if max_disorder is None else max_disorder + HOUR_OPEN_FOR
+    delivered = first_deliveries(on_time, pickup_disorder, clock="pickup_datetime")
+    return _with_bounds(delivered.groupBy(_zone(), F.window(pickup, "1 hour")).agg(*_totals()))
 
 
 def borough_windows(pickups: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each borough's trips, revenue and mean distance in hour-long windows, one every 15 minutes."""
+    """Each borough's trips, revenue and mean distance in hour-long windows, every 15 minutes."""
     window = F.window("pickup_datetime", "60 minutes", "15 minutes")
     by_window = with_pickup_borough(pickups, zones).groupBy("borough", window)
     return _with_bounds(by_window.agg(*_totals(), F.avg("trip_distance").alias("avg_distance")))
@@ -53,7 +62,7 @@ def borough_windows(pickups: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_board(pickups: DataFrame) -> DataFrame:
     """Each zone's running totals, and the trip that the gateway received last."""
     last = F.max(F.struct("received_at", "message_id", "total_amount"))
-    by_zone = pickups.dropna(subset="pickup_zone_id").groupBy(F.col("pickup_zone_id").alias("zone_id"))
+    by_zone = pickups.dropna(subset="pickup_zone_id").groupBy(_zone())
     return by_zone.agg(
         *_totals(),
         last.message_id.alias("last_message_id"),

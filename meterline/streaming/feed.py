@@ -1,4 +1,4 @@
-"""Row-by-row work on the live trip feed: dropping redeliveries, fact rows and fare alerts.
+"""Row-by-row work on the live trip feed: dropping redeliveries, fact rows and alerts.
 
 Filters come before the removal of redeliveries, so only the ids of rows that matter are remembered.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.trips import is_valid, valid_trips
+from meterline.models.anomalies import with_anomaly_scores
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.quantiles import exact_quantiles
 from meterline.silver.fact import fact_rows
@@ -19,18 +20,20 @@ ALERT_FACTOR = 2
 ALERT_TOLERANCE = 0.001
 
 
-def first_deliveries(messages: DataFrame, max_disorder: timedelta | None = None) -> DataFrame:
+def first_deliveries(
+    messages: DataFrame, max_disorder: timedelta | None = None, clock: str = "received_at"
+) -> DataFrame:
     """Each `message_id` once.
 
     By default every id is remembered, so nothing is lost in whatever order messages are read. Pass
     `max_disorder` if the source never delivers a message further than that behind the newest
-    `received_at`; older ids are then forgotten. The watermark follows the gateway's clock, so a
-    meter's wrong clock cannot push it ahead.
+    `clock`; older ids are then forgotten. The usual clock is the gateway's, which a meter with a
+    wrong date cannot push ahead.
     """
     if max_disorder is None:
         return messages.dropDuplicates(["message_id"])
     delay = f"{int(max_disorder.total_seconds()) + 1} seconds"
-    return messages.withWatermark("received_at", delay).dropDuplicates(["message_id", "received_at"])
+    return messages.withWatermark(clock, delay).dropDuplicates(["message_id", clock])
 
 
 def live_fact_rows(
@@ -61,3 +64,11 @@ def fare_alerts(
     columns = ["message_id", *FARE_BAND, "total_amount", "usual_amount"]
     alerts = compared.where(excess > ALERT_TOLERANCE).select(*columns, "received_at")
     return first_deliveries(alerts, max_disorder).select(*columns)
+
+
+def anomaly_alerts(
+    messages: DataFrame, model: DataFrame, max_disorder: timedelta | None = None
+) -> DataFrame:
+    """Each whole message, valid or not, that the model of normal trips flags, with its score."""
+    flagged = with_anomaly_scores(messages, model).where("is_anomaly").drop("is_anomaly")
+    return first_deliveries(flagged, max_disorder)

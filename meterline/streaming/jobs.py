@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder.
 
-Each reads its input as a stream of files, takes in everything that has arrived, and returns the
-table it keeps. Called again with the same `warehouse`, it resumes with the files that are new.
+Each reads its input as a stream of files and returns the table that it keeps. Called again with the
+same `warehouse`, it resumes with the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,106 +9,146 @@ from pyspark.sql import functions as F
 
 from meterline.bronze.revision_reports import key_outcomes
 from meterline.bronze.revisions import REVISED_TRIPS, RevisedTrips
-from meterline.functions.numbers import sum_or_zero
-from meterline.functions.trips import DROPOFF, PICKUP
+from meterline.functions.trips import DROPOFF
+from meterline.models.anomalies import learn_normal_trips
+from meterline.quality.reconciliation import file_contents
 from meterline.schemas import TRIP_COLUMNS
 from meterline.silver.locations import location_dimension
 from meterline.sources.inputs import read_trips, read_zones, stream_input
 from meterline.sources.warehouse import Warehouse
 from meterline.streaming import dashboards, feed, lateness, sessions
+from meterline.streaming.options import ANY_ORDER, RECEIPT_ORDER, StreamOptions
 from meterline.streaming.sinks import StreamSink
 
 
-def _sink(spark: SparkSession, warehouse: Warehouse | None) -> StreamSink:
-    return StreamSink(warehouse or Warehouse.scratch(spark))
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_input(spark, data_dir, "trip_feed")
-
-
-def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.live_pickups(_messages(spark, data_dir))
+def _connect(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    warehouse: Warehouse | None,
+    options: StreamOptions,
+) -> tuple[DataFrame, StreamSink]:
+    arriving = stream_input(spark, data_dir, source, options.files_per_batch)
+    return arriving, StreamSink(warehouse or Warehouse.scratch(spark), options.interval)
 
 
 def stream_bronze_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Append trip files to bronze as they land, and report each source file's stored rows."""
-    arriving = stream_input(spark, data_dir, "green_trips").select(*TRIP_COLUMNS, "sourceFile")
-    stored = _sink(spark, warehouse).append("streamed_trips", arriving)
-    return stored.groupBy("sourceFile").agg(
-        F.count("*").alias("row_count"),
-        F.min(PICKUP).alias("min_pickup"),
-        F.max(PICKUP).alias("max_pickup"),
-        sum_or_zero("totalAmount").alias("total_amount"),
-    )
+    trips, sink = _connect(spark, data_dir, "green_trips", warehouse, options)
+    return file_contents(sink.append("streamed_trips", trips.select(*TRIP_COLUMNS, "sourceFile")))
 
 
 def stream_revisions_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Merge revisions into the stored bronze trips as they arrive, and report each revised key."""
-    sink = _sink(spark, warehouse)
+    revisions, sink = _connect(spark, data_dir, "trip_revisions", warehouse, options)
     revised = RevisedTrips(sink.warehouse).start(read_trips(spark, data_dir))
-    arriving = stream_input(spark, data_dir, "trip_revisions")
-    sink.for_each_batch(REVISED_TRIPS, arriving, lambda batch, _: revised.merge(batch))
+    sink.for_each_batch(REVISED_TRIPS, revisions, lambda batch, _: revised.merge(batch))
     return key_outcomes(revised)
 
 
 def stream_fact_trips(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Turn each valid message of the live feed into one appended fact row."""
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
     dim_location = location_dimension(read_zones(spark, data_dir))
-    rows = feed.live_fact_rows(_messages(spark, data_dir), dim_location)
-    return _sink(spark, warehouse).append("live_fact_trips", rows)
+    rows = feed.live_fact_rows(messages, dim_location, options.max_disorder)
+    return sink.append("live_fact_trips", rows)
 
 
 def stream_fare_alerts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Append an alert when a live trip costs more than twice what similar past trips did."""
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
     usual = feed.usual_amounts(read_trips(spark, data_dir))
-    alerts = feed.fare_alerts(_messages(spark, data_dir), usual)
-    return _sink(spark, warehouse).append("fare_alerts", alerts)
+    return sink.append("fare_alerts", feed.fare_alerts(messages, usual, options.max_disorder))
+
+
+def stream_anomaly_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
+) -> DataFrame:
+    """Append each live trip that is very unlike past trips, with the aspect that stands out."""
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
+    model = learn_normal_trips(read_trips(spark, data_dir))
+    return sink.append("anomaly_alerts", feed.anomaly_alerts(messages, model, options.max_disorder))
 
 
 def stream_zone_hourly(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = RECEIPT_ORDER,
 ) -> DataFrame:
     """Count live trips per zone and clock hour; an hour closes two hours after its end."""
-    hours = dashboards.zone_hours(_pickups(spark, data_dir))
-    return _sink(spark, warehouse).upsert("zone_hours", hours, ["zone_id", "window_start"])
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
+    hours = dashboards.zone_hours(messages, options.max_disorder)
+    return sink.upsert("zone_hours", hours, ["zone_id", "window_start"])
 
 
 def stream_borough_sliding(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Keep each borough's trips and revenue over the last hour, every 15 minutes."""
-    windows = dashboards.borough_windows(_pickups(spark, data_dir), read_zones(spark, data_dir))
-    return _sink(spark, warehouse).upsert("borough_windows", windows, ["borough", "window_start"])
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
+    pickups = dashboards.live_pickups(messages, options.max_disorder)
+    windows = dashboards.borough_windows(pickups, read_zones(spark, data_dir))
+    return sink.upsert("borough_windows", windows, ["borough", "window_start"])
 
 
 def stream_zone_board(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Keep a board with each zone's running totals and its most recently received trip."""
-    board = dashboards.zone_board(_pickups(spark, data_dir))
-    return _sink(spark, warehouse).upsert("zone_board", board, ["zone_id"])
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
+    pickups = dashboards.live_pickups(messages, options.max_disorder)
+    return sink.upsert("zone_board", dashboards.zone_board(pickups), ["zone_id"])
 
 
 def stream_zone_sessions(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = ANY_ORDER,
 ) -> DataFrame:
     """Keep each zone's spells of pickups that are never more than 15 minutes apart."""
-    return sessions.track_sessions(_sink(spark, warehouse), _pickups(spark, data_dir))
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
+    return sessions.track_sessions(sink, dashboards.live_pickups(messages, options.max_disorder))
 
 
 def stream_late_trips(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: StreamOptions = RECEIPT_ORDER,
 ) -> DataFrame:
     """Divert the messages that are more than an hour behind the feed's newest trip."""
-    late = lateness.divert_late_messages(_sink(spark, warehouse), _messages(spark, data_dir))
+    messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
+    late = lateness.divert_late_messages(sink, messages, max_disorder=options.max_disorder)
     dropoff = F.col(DROPOFF).alias("dropoff_datetime")
     return late.select("message_id", "received_at", dropoff, "frontier", "seconds_behind")

@@ -48,8 +48,10 @@ def frontiers(messages: DataFrame, position: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, instants: DataFrame, allowed_lag: timedelta) -> DataFrame:
     """The whole messages that are too far behind their frontier, and by how many seconds."""
     micros_behind = F.unix_micros("frontier") - F.unix_micros(DROPOFF)
+    # A frontier lies before the receipt, so the many prompt messages need not be joined.
+    delayed = messages.where(F.col(DROPOFF) < F.col("received_at") - allowed_lag)
     return (
-        messages.join(instants, "received_at")
+        delayed.join(instants, "received_at")
         .where(F.col(DROPOFF) < F.col("frontier") - allowed_lag)
         .select(*messages.columns, "frontier", F.floor(micros_behind / 1e6).alias("seconds_behind"))
     )
@@ -87,7 +89,8 @@ def divert_late_messages(
         warehouse.append(FEED_POSITION, instants.orderBy(F.desc("received_at")).limit(1), batch_no)
 
     credible = messages.where(F.col(DROPOFF) <= F.col("received_at"))
-    sink.for_each_batch(LATE_MESSAGES, first_deliveries(credible, max_disorder), divert, last_stored)
+    delivered = first_deliveries(credible, max_disorder)
+    sink.for_each_batch(LATE_MESSAGES, delivered, divert, last_stored)
     if not last_stored():
         no_messages = literal_table(warehouse.spark, [], messages.schema.toDDL())
         return late_messages(no_messages, _position(warehouse, 0), allowed_lag)

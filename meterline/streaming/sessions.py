@@ -41,7 +41,8 @@ def activity_slots(pickups: DataFrame, pause: timedelta) -> DataFrame:
 def session_changes(stored: DataFrame, slots: DataFrame, pause: timedelta) -> DataFrame:
     """The sessions that new slots start or extend, and deletions of the stored ones they absorb."""
     earliest = slots.groupBy("zone_id").agg(F.min("first_pickup").alias("earliest"))
-    in_reach = stored.join(earliest, "zone_id").where(F.col("last_pickup") + pause >= F.col("earliest"))
+    is_in_reach = F.col("last_pickup") + pause >= F.col("earliest")
+    in_reach = stored.join(earliest, "zone_id").where(is_in_reach)
     pieces = union_all(
         [
             in_reach.drop("earliest").withColumn("is_new", F.lit(False)),
@@ -72,7 +73,9 @@ def session_changes(stored: DataFrame, slots: DataFrame, pause: timedelta) -> Da
     )
 
 
-def track_sessions(sink: StreamSink, pickups: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+def track_sessions(
+    sink: StreamSink, pickups: DataFrame, pause: timedelta = LONGEST_PAUSE
+) -> DataFrame:
     """Keep `zone_sessions` up to date. A longer pause ends a session; a late trip may unite two."""
     table = KeyedTable(sink.warehouse, ZONE_SESSIONS, SESSION_KEY)
 

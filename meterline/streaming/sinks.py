@@ -18,8 +18,13 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so freeing state can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stateful stream turns this off, but the joins that store a batch need it to split hot keys.
+BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -43,7 +48,7 @@ class StreamSink:
         return self.warehouse.table(name)
 
     def upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a streaming aggregation in a table, writing only the rows that each batch changed."""
+        """Keep a streaming aggregation in a table, writing only the rows that a batch changed."""
         table = KeyedTable(self.warehouse, name, keys)
         self.for_each_batch(name, aggregates, table.upsert, table.version, "update")
         return self.read_keyed(table, aggregates.schema)
@@ -65,9 +70,10 @@ class StreamSink:
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id + 1 > last_stored():
-                store(batch, batch_id + 1)
+                with settings(batch.sparkSession, BATCH_SETTINGS):
+                    store(batch, batch_id + 1)
             else:
-                # A batch that is replayed after a stop must still run, to rebuild the stream's state.
+                # A batch that is replayed after a stop must still run, to rebuild the state.
                 batch.write.format("noop").mode("append").save()
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_once)

@@ -50,7 +50,9 @@ def zone(location_id: int | None, borough: str | None = "North", name: str | Non
     return {"LocationID": location_id, "Borough": borough, "Zone": name, "service_zone": "Hail"}
 
 
-def revision(revision_id: int, issued_hour: int, day: int = 4, deleted: bool = False, **changes) -> dict:
+def revision(
+    revision_id: int, issued_hour: int, day: int = 4, deleted: bool = False, **changes
+) -> dict:
     return trip(**changes) | {
         "revision_id": revision_id,
         "batch_date": date(2017, 4, day),
@@ -65,7 +67,7 @@ def message(message_id: int, received_at: datetime, **changes) -> dict:
 
 def upload_lines(payloads: list[str | None]) -> list[dict]:
     return [
-        {"line_id": n, "upload_id": n // 7, "uploaded_at": NOON + timedelta(n // 7), "payload": text}
+        dict(line_id=n, upload_id=n // 7, uploaded_at=NOON + timedelta(n // 7), payload=text)
         for n, text in enumerate(payloads)
     ]
 
@@ -102,7 +104,8 @@ def write_inputs(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
-_ODD_LOCATIONS = [None, " 2", "0003", "+5", "3.0", "N/A", "", "-1", "999", "9" * 25, "\t2", "2\n", "zöne"]
+_UNREADABLE_LOCATIONS = ["3.0", "N/A", "", "9" * 25, "\t2", "2\n", "zöne"]
+_ODD_LOCATIONS = [None, " 2", "0003", "+5", "-1", "999", *_UNREADABLE_LOCATIONS]
 _ODD_VALUES = {
     "vendorID": [None, 0, 6],
     "passengerCount": [None, 0, 9],
@@ -139,7 +142,8 @@ _ODD_PAYLOADS = [
     '{"puLocationId":7,"doLocationId":"","storeAndFwdFlag":false,"improvementSurcharge":0.3}',
     '{"lpepPickupDatetime":"2016-02-30 10:00:00","lpepDropoffDatetime":"2016-02-29T10:00:00.25"}',
     '{"lpepPickupDatetime":1456740000,"lpepDropoffDatetime":"2016-02-29 24:00:00"}',
-    '{"VendorID":4,"Note":null,"note":"said \\"12, then 3}\\"","odd name.é":{"a":[1.5,"x"]},"x`y":null}',
+    '{"VendorID":4,"Note":null,"note":"said \\"12, then 3}\\""}',
+    '{"odd name.é":{"a":[1.5,"x"]},"x`y":null}',
     '{"tags":["app"],"puLocationId":"[1]","storeAndFwdFlag":"true","doLocationId":"a:"}',
 ]
 _ODD_ZONE_LINES = [
@@ -190,12 +194,13 @@ def _odd_trip(rng: random.Random, start: datetime, span: timedelta) -> dict:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All input tables, full of nulls, ties, wrong clocks and bad text; one trip is a third of all."""
+    """All inputs, full of nulls, ties, wrong clocks and bad text; one trip is a third of all."""
     rng = random.Random(seed)
     trips = [_odd_trip(rng, datetime(2016, 2, 20), timedelta(400)) for _ in range(900)]
     trips += [row | {"sourceFile": "resent.parquet"} for row in trips[:30]]
     trips += [row | {"tipAmount": 7.0} for row in trips[20:40]]
-    trips += [row | {"totalAmount": -row["totalAmount"]} for row in trips[10:50] * 2 if row["totalAmount"]]
+    charged = [row for row in trips[10:50] if row["totalAmount"]]
+    trips += [row | {"totalAmount": -row["totalAmount"]} for row in charged * 2]
     trips += [trip() | dict.fromkeys(TRIP_COLUMNS)] * 3 + [trip()] * 500
     rng.shuffle(trips)
 
@@ -219,7 +224,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     messages += messages[:25]
     rng.shuffle(messages)
 
-    payloads = [json.dumps({name: row[name] for name in TRIP_COLUMNS}, default=str) for row in trips[:60]]
+    uploaded = [{name: row[name] for name in TRIP_COLUMNS} for row in trips[:60]]
+    payloads = [json.dumps(fields, default=str) for fields in uploaded]
+    zones = [zone(8, "South"), zone(1), zone(2), zone(3, None, None), zone(5, " Île"), zone(30)]
     grants = [("analyst_001", 1), ("analyst_001", 1), ("analyst_001", 999), ("analyst_001", None)]
     grants += [("Analyst_001", 2), ("analyst_001 ", 3), (None, 5), ("nobody", None), ("7", 77)]
     return {
@@ -227,7 +234,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "trip_revisions": revisions,
         "trip_feed": messages,
         "trip_uploads": upload_lines(payloads + _ODD_PAYLOADS),
-        "taxi_zones": [zone(8, "South"), zone(1), zone(2), zone(3, None, None), zone(5, " Île"), zone(30)],
+        "taxi_zones": zones,
         "zone_file_lines": file_lines(_ODD_ZONE_LINES),
         "zone_grants": [{"principal": name, "location_id": place} for name, place in grants],
     }

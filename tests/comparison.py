@@ -53,7 +53,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def _in_fixed_order(table: pa.Table) -> list[tuple]:
-    # Doubles may differ in their last digits, so they decide the order only where nothing else does.
+    # Doubles may differ in their last digits, so they are the last to decide the order.
     names = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
     return list(zip(*table.sort_by([(name, "ascending") for name in names]).to_pydict().values()))
 
@@ -74,8 +74,9 @@ def _same(value, wanted) -> bool:
     return value == wanted
 
 
-def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
+    table = as_arrow(result) if isinstance(result, DataFrame) else result
     sql = sql_definition(name)
     nudges = ("1e-9 + ", "-1e-9 + ") if name in ROUNDED_MEANS else ("",)
     variants = [sql.replace("round(favg(", f"round({nudge}favg(") for nudge in nudges]
-    assert_same_table(as_arrow(result), *[run_sql(data_dir, variant) for variant in variants])
+    assert_same_table(table, *[run_sql(data_dir, variant) for variant in variants])
