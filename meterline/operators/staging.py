@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from meterline.session import PARQUET_SETTINGS, settings
+from meterline.session import WRITE_SETTINGS, settings
 from meterline.sources import folders
 
 
@@ -23,6 +23,6 @@ def written(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a scratch Parquet table. Suits many or wide rows."""
     spark = rows.sparkSession
     path = f"{folders.scratch_folder(spark)}/rows"
-    with settings(spark, PARQUET_SETTINGS):
+    with settings(spark, WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

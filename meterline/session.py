@@ -20,8 +20,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Spark's default timestamp encoding has no min/max statistics, so filters on time skip nothing.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# In force while a table is written or defined.
+WRITE_SETTINGS = {
+    # The default timestamp encoding has no min/max statistics, so filters on time skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Column names can come from uploads, and one like ${env:HOME} must stay as it is.
+    "spark.sql.variable.substitute": "false",
+}
 
 
 def build_session(
@@ -66,6 +71,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     The steps stay in the caller's job group. If one fails, its error is raised once all have ended.
     """
     # Held around all steps, or the first write to finish would take the settings from the others.
-    with settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor() as pool:
+    with settings(spark, WRITE_SETTINGS), ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.schemas import FOLDER_COLUMNS, LANDED_TRIP, TRIP
-from meterline.session import PARQUET_SETTINGS, settings, use_utc
+from meterline.session import WRITE_SETTINGS, settings, use_utc
 from meterline.sources import folders
 
 
 def write_trip_folders(trips: DataFrame, raw_dir: str) -> None:
     """Export landed trips as `green/puYear=Y/puMonth=M/*.parquet`. The tree must be new."""
-    with settings(trips.sparkSession, PARQUET_SETTINGS):
+    with settings(trips.sparkSession, WRITE_SETTINGS):
         trips.write.partitionBy(*FOLDER_COLUMNS).parquet(f"{raw_dir}/green", compression="snappy")
 
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from meterline.session import PARQUET_SETTINGS, settings, use_utc
+from meterline.session import WRITE_SETTINGS, settings, use_utc
 from meterline.sources import folders
 
 LOAD_COLUMN = "load_no"
@@ -146,7 +146,7 @@ class Warehouse:
         """
         columns = [other for other in self.table(name).columns if other != column]
         target = f"{self.full_name(name)} PARTITION ({column} = {_sql_text(value)})"
-        with settings(self.spark, PARQUET_SETTINGS):
+        with settings(self.spark, WRITE_SETTINGS):
             self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=rows.select(*columns))
 
     def append(self, name: str, rows: DataFrame, load_no: int | None = None) -> None:
@@ -216,10 +216,11 @@ class Warehouse:
 
     def _define(self, full_name: str, schema: StructType, partitions: list[str], path: str) -> None:
         layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        self.spark.sql(
-            f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()})"
-            f" USING parquet {layout} LOCATION {_sql_text(path)}"
-        )
+        with settings(self.spark, WRITE_SETTINGS):
+            self.spark.sql(
+                f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()})"
+                f" USING parquet {layout} LOCATION {_sql_text(path)}"
+            )
         if partitions:
             self.spark.catalog.recoverPartitions(full_name)
 
@@ -241,6 +242,6 @@ class Warehouse:
         self, name: str, rows: DataFrame, target: str, partition_by: Sequence[str] = ()
     ) -> None:
         hidden = f"{self.folder(name)}/_writing-{uuid.uuid4().hex}"
-        with settings(rows.sparkSession, PARQUET_SETTINGS):
+        with settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.parquet(hidden, partitionBy=list(partition_by) or None)
         folders.rename(self.spark, hidden, target)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterline.session import PARQUET_SETTINGS, settings
+from meterline.session import WRITE_SETTINGS, settings
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.literals import literal_table
 from meterline.sources.warehouse import Warehouse
@@ -83,5 +83,5 @@ class StreamSink:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
         # A stream copies the session's settings when it starts.
-        with settings(self.warehouse.spark, STATE_SETTINGS | PARQUET_SETTINGS):
+        with settings(self.warehouse.spark, STATE_SETTINGS | WRITE_SETTINGS):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
