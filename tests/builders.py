@@ -1,7 +1,9 @@
 """Small input tables. Every row here is made up for the tests, the garbled texts included."""
 
 import json
+import os
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterline.functions.trips import valid_trips
 from meterline.schemas import TRIP_COLUMNS
 from meterline.sources.inputs import INPUT_SCHEMAS
 
@@ -89,11 +92,18 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def valid_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return valid_trips(frame(spark, "green_trips", list(rows)))
+
+
 def deliver(data_dir: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file to an input table's folder."""
+    """Add one file to an input table's folder, clearly newer than those before it."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):04}.parquet")
+    number = len(list(folder.iterdir()))
+    path = folder / f"{number:04}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    os.utime(path, (path.stat().st_mtime + number,) * 2)
 
 
 def write_inputs(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:

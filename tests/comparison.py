@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -31,8 +32,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined_rows(data_dir: str, name: str) -> list[dict]:
-    return run_sql(data_dir, sql_definition(name)).to_pylist()
+def defined_rows(data_dir: str, name: str, *columns: str) -> list[dict]:
+    """The rows of a SQL definition, with the named columns or else all."""
+    table = run_sql(data_dir, sql_definition(name))
+    return table.select(columns or table.column_names).to_pylist()
+
+
+def stored_files(table: DataFrame) -> set[tuple[str, int]]:
+    """The path of each file behind a table, and when it was last written."""
+    paths = [unquote(urlsplit(name).path) for name in table.inputFiles()]
+    return {(path, Path(path).stat().st_mtime_ns) for path in paths}
 
 
 def as_arrow(result: DataFrame) -> pa.Table:
