@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_literal
+from meterline.operators.staging import checkpointed
 from meterline.schemas import TRIP_COLUMNS
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
@@ -30,14 +31,17 @@ def load_new_deliveries(
 ) -> None:
     """Append `prepare` of the rows that landed before `cutoff` and that no earlier load took.
 
-    `load_no` defaults to the next free number. Repeating a finished load does nothing.
+    `load_no` defaults to the next free number. Repeating a finished load does nothing, and a later
+    load that finds nothing new leaves no trace.
     """
     ledger = f"{table}_deliveries"
     landed = trips if cutoff is None else trips.where(F.col("landedAt") < utc_literal(cutoff))
     unclaimed = landed.select(*DELIVERY).distinct()
-    if warehouse.exists(ledger):
-        unclaimed = unclaimed.join(warehouse.table(ledger), DELIVERY, "left_anti")
-    warehouse.append(ledger, unclaimed, load_no)
+    is_first = not warehouse.exists(ledger)
+    if not is_first:
+        unclaimed = checkpointed(unclaimed.join(warehouse.table(ledger), DELIVERY, "left_anti"))
+    if is_first or not unclaimed.isEmpty():
+        warehouse.append(ledger, unclaimed, load_no)
 
     for unfinished in sorted(set(warehouse.loads(ledger)) - set(warehouse.loads(table))):
         deliveries = warehouse.table(ledger).where(F.col(LOAD_COLUMN) == unfinished)

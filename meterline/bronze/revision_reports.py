@@ -44,6 +44,7 @@ def version_history(revised: RevisedTrips) -> DataFrame:
     original = revised.read(0)
     start = original.agg(F.lit(0).alias("version_no"), *_totals())
     was_present, is_present = F.col("was_present"), F.col("is_present")
+    # This window sees one row per version.
     so_far = Window.orderBy("version_no")
     return (
         union_all([start, _steps(original, revised.changes()), revised.batches()])

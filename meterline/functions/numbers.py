@@ -13,7 +13,14 @@ _PLAIN_DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 def integer_from_text(text: Column) -> Column:
     """A 64-bit integer with optional sign and outer spaces; anything else ('7.0') is null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    # The cast judges text between two digits rightly, which spares nearly all rows the pattern.
+    is_plain = _starts_with_digit(text) & _starts_with_digit(F.reverse(text)) & ~text.contains(".")
+    return F.when(is_plain | text.rlike(_INTEGER), text.try_cast("long"))
+
+
+def _starts_with_digit(text: Column) -> Column:
+    """In byte order, the colon follows the nine."""
+    return (text >= "0") & (text < ":")
 
 
 def is_plain_decimal(text: Column) -> Column:

@@ -12,7 +12,7 @@ from meterline.gold import demand, fares, patterns, restatement, rollups, routes
 from meterline.operators.reshape import as_metric_rows
 from meterline.operators.staging import checkpointed
 from meterline.silver.codes import RATE_CODES, code_dimension
-from meterline.silver.fact import FACT_TRIPS, fact_rows
+from meterline.silver.fact import FACT_TRIPS, core_rows, with_derived_columns
 from meterline.silver.locations import location_dimension
 from meterline.sources.inputs import read_input, read_trips, read_valid_trips, read_zones
 from meterline.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def fact_quality_summary(
         fact = gold.table(FACT_TRIPS)
     else:
         dim_location = location_dimension(read_zones(spark, data_dir))
-        rows = fact_rows(read_trips(spark, data_dir), dim_location)
+        rows = with_derived_columns(core_rows(read_trips(spark, data_dir), dim_location))
         fact = rows.withColumn("trip_id", F.monotonically_increasing_id())
     summary = checkpointed(summaries.fact_summary(fact))
     gold.replace("fact_metrics", as_metric_rows(summary))

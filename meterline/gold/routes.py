@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.functions.calendar import time_period
 from meterline.functions.trips import ROUTE, routed, trip_date
 from meterline.operators.ranking import top_per_group
-from meterline.operators.sketches import distinct_sketch, heavy_hitters
+from meterline.operators.sketches import distinct_sketch, heavy_hitters, sketch_item
 from meterline.silver.locations import in_listed_zones, with_pickup_borough
 
 
@@ -71,8 +71,8 @@ def trailing_route_variety(valid: DataFrame, days: int = 28) -> DataFrame:
 
     Each day is sketched once. Its sketch, and not its trips, is handed to the dates that follow.
     """
-    by_date = routed(valid).groupBy(trip_date())
-    daily = by_date.agg(F.count("*").alias("trips"), distinct_sketch(*ROUTE).alias("routes"))
+    routes = distinct_sketch(sketch_item(*ROUTE)).alias("routes")
+    daily = routed(valid).groupBy(trip_date()).agg(F.count("*").alias("trips"), routes)
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("trip_date", "age").alias("trip_date"))

@@ -14,6 +14,10 @@ from meterline.functions.calendar import HOUR, is_weekend
 from meterline.functions.trips import PICKUP, duration_seconds
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.reshape import one_row_each
+from meterline.schemas import TRIP_KEY
+
+# The columns that name a trip, and those that its score depends on.
+JUDGED_COLUMNS = (*TRIP_KEY, "rateCodeID", "paymentType", "tripDistance", "fareAmount", "tipAmount")
 
 # A trip is flagged when it is about 20,000 times rarer than the most ordinary one.
 ANOMALY_SCORE = 10.0

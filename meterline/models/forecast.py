@@ -1,7 +1,8 @@
 """A forecast of each zone's daily trips, as the city's demand times the zone's share of it.
 
 Storms and festivals move the whole city at once. They leave the shares alone, and the city's demand
-is estimated by medians, so they bend neither part.
+is estimated by medians, so they bend neither part. A day that is flooded, say by copies of one
+record, is left out of the shares.
 """
 
 from datetime import date
@@ -22,21 +23,35 @@ SHARE_HALF_LIFE_DAYS = 180
 # A zone departs from the common pattern only as far as its trips outweigh this many.
 PRIOR_TRIPS = 100
 
+# Likewise, the level follows the latest week only as far as its trips outweigh this many.
+LEVEL_PRIOR_TRIPS = 20_000
+
+# A day with more than this many times the median day's trips is flooded.
+FLOOD_FACTOR = 2
+
 
 def _weekday() -> Column:
     """The weekday, counted from that of the first forecast day."""
     return F.pmod("day", F.lit(7)).alias("weekday")
 
 
-def _city_demand(history: DataFrame) -> DataFrame:
+def _city_demand(totals: DataFrame) -> DataFrame:
     """Per weekday: its typical trips of half a year, scaled to the level of the last weeks."""
-    days = history.groupBy("day").agg(F.sum("trips").alias("trips"))
-    typical = days.where(F.col("day") >= -PATTERN_DAYS).groupBy(_weekday())
+    typical = totals.where(F.col("day") >= -PATTERN_DAYS).groupBy(_weekday())
     pattern = typical.agg(F.median("trips").alias("typical"))
     latest = F.sequence(F.col("weekday") - LEVEL_DAYS, F.col("weekday") - 7, F.lit(7))
-    recent = pattern.withColumn("day", F.explode(latest)).join(days, "day", "left")
-    level = recent.agg(F.median(F.zeroifnull("trips") / F.col("typical"))).scalar()
-    return pattern.select("weekday", (F.col("typical") * level).alias("city_trips"))
+    recent = pattern.withColumn("day", F.explode(latest)).join(totals, "day", "left")
+
+    ratio, is_latest_week = F.zeroifnull("trips") / F.col("typical"), F.col("day") >= -7
+    steady, newest = F.median(ratio), F.median(F.when(is_latest_week, ratio))
+    evidence = sum_or_zero(F.when(is_latest_week, F.col("trips")))
+    level = recent.agg(steady + (newest - steady) * evidence / (evidence + LEVEL_PRIOR_TRIPS))
+    return pattern.select("weekday", (F.col("typical") * level.scalar()).alias("city_trips"))
+
+
+def _without_flooded_days(history: DataFrame, totals: DataFrame) -> DataFrame:
+    median = totals.where(F.col("day") >= -PATTERN_DAYS).agg(F.median("trips")).scalar()
+    return history.join(totals.where(F.col("trips") > median * FLOOD_FACTOR), "day", "left_anti")
 
 
 def _zone_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
@@ -76,6 +91,8 @@ def forecast_demand(valid: DataFrame, zones: DataFrame, start: date, days: int =
     )
     daily = checkpointed(pickups.groupBy("zone_id", "day").agg(F.count("*").alias("trips")))
     history = daily.where("day < 0")
+    totals = checkpointed(history.groupBy("day").agg(F.sum("trips").alias("trips")))
+    shares = _zone_shares(_without_flooded_days(history, totals), zones)
     last_week = history.where("day >= -7")
     naive = last_week.select("zone_id", _weekday(), F.col("trips").alias("naive"))
     return (
@@ -84,8 +101,8 @@ def forecast_demand(valid: DataFrame, zones: DataFrame, start: date, days: int =
         .select("*", _weekday())
         .join(daily, ["zone_id", "day"], "left")
         .join(naive, ["zone_id", "weekday"], "left")
-        .join(_zone_shares(history, zones), ["zone_id", "weekday"], "left")
-        .join(_city_demand(history), "weekday", "left")
+        .join(shares, ["zone_id", "weekday"], "left")
+        .join(_city_demand(totals), "weekday", "left")
         .select(
             "zone_id",
             F.date_add(F.lit(start), "day").alias("forecast_date"),

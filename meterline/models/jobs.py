@@ -77,6 +77,5 @@ def zone_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, valid or not, scored by how unusual it is, with the aspect that stands out."""
-    judged = ("rateCodeID", "paymentType", "tripDistance", "fareAmount", "tipAmount")
-    trips = read_trips(spark, data_dir).select(*TRIP_KEY, *judged)
+    trips = read_trips(spark, data_dir).select(*anomalies.JUDGED_COLUMNS)
     return anomalies.with_anomaly_scores(trips, anomalies.learn_normal_trips(trips))

@@ -69,5 +69,6 @@ def demand_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
         .groupBy("zone_id", "trip_count", "lowest_zone")
         .agg(F.sqrt(F.sum(F.col("gap") ** 2)).alias("distance"))
     )
+    # This window sees one row per listed zone.
     segment = F.dense_rank().over(Window.orderBy("lowest_zone"))
     return distances.select("zone_id", "trip_count", segment.alias("segment"), "distance")

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.running import with_sum_before
 from meterline.operators.staging import measured, written
-from meterline.session import shuffle_width
-
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 10_000_000
+from meterline.session import task_share
 
 _MIN_BUCKETS_PER_TASK = 4
 _BUCKETS_PER_BLOCK = 4096
@@ -46,21 +43,23 @@ def with_row_numbers(
         largest=F.max("_size"),
     )
     total, largest = found["total"] or 1, found["largest"] or 1
-    if rows_per_task is None:
-        even_share = math.ceil(total / shuffle_width(rows.sparkSession))
-        rows_per_task = min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    rows_per_task = rows_per_task or task_share(rows.sparkSession, total)
     tasks = math.ceil(total / rows_per_task)
 
+    fits = F.col("_size") <= rows_per_task
+    all_fit = largest <= rows_per_task
+    if not all_fit:
+        largest = sizes.where(fits).agg(F.max("_size")).first()[0] or rows_per_task
+
     # Small neighbouring buckets are merged, which keeps the table of their places short.
     merged_bits = int(math.log2(max(rows_per_task / (largest * _MIN_BUCKETS_PER_TASK), 1)))
     places = broadcast_if_small(_bucket_places(sizes, merged_bits, rows_per_task))
     bucketed = rows.withColumn("_bucket", F.shiftright(bucket, merged_bits))
-    fits = F.col("_size") <= rows_per_task
     output = [(F.col("_number") + after).alias(name), *rows.columns]
 
     ordinary = bucketed.join(places.where(fits), "_bucket")
     numbered = _number_whole_buckets(ordinary, order, tasks).select(*output)
-    if largest <= rows_per_task:
+    if all_fit:
         return numbered
     crowded = bucketed.join(places.where(~fits), "_bucket")
     return numbered.union(_number_split_buckets(crowded, order, tasks).select(*output))

@@ -27,7 +27,7 @@ def _within_and_carried(
 def with_sum_before(rows: DataFrame, name: str, value: str, order: str, block: Column) -> DataFrame:
     """Add the sum of `value` over all earlier rows, 0 for the first.
 
-    `order` must be unique, and `block` must be non-null and never fall as `order` rises.
+    Ties in `order` may fall either way. `block` must be non-null and never fall as `order` rises.
     """
     parts = _within_and_carried(rows, F.sum, value, order, block)
     total = F.zeroifnull("_within") + F.zeroifnull("_carried")

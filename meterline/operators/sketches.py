@@ -21,16 +21,21 @@ def _lane() -> Column:
     return F.pmod(F.spark_partition_id(), _MERGE_LANES)
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the columns' combinations, where the first is not null."""
+def sketch_item(*columns: str) -> Column:
+    """What a sketch counts for a combination of columns; nothing where the first is null."""
     # The sketch takes no doubles or times and skips empty text; a hash has none of these problems.
-    hashed = F.when(F.isnotnull(columns[0]), F.xxhash64(*columns))
-    return F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS)
+    return F.when(F.isnotnull(columns[0]), F.xxhash64(*columns))
+
+
+def distinct_sketch(item: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the values of a `sketch_item`."""
+    return F.hll_sketch_agg(item, HLL_LOG_REGISTERS)
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact number of values, and about how many of them are distinct."""
-    by_lane = rows.select(_lane().alias("_lane"), *columns).groupBy("_lane")
+    items = [sketch_item(name).alias(name) for name in columns]
+    by_lane = rows.select(_lane().alias("_lane"), *items).groupBy("_lane")
     lanes = by_lane.agg(
         *[F.count(name).alias(f"count_{name}") for name in columns],
         *[distinct_sketch(name).alias(f"sketch_{name}") for name in columns],

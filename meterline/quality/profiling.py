@@ -59,6 +59,7 @@ def distribution_drift(rows: DataFrame, period: Sequence[str], columns: Sequence
     `drift` is the total variation distance, from 0 for equal shares to 1 for no value in common.
     """
     counts = checkpointed(value_counts(rows, columns, by=period))
+    # This window sees one row per period.
     in_order = Window.orderBy(*period)
     periods = (
         counts.where(F.col("column_name") == columns[0])

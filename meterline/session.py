@@ -1,5 +1,6 @@
 """Spark session settings that the jobs depend on."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a long-running stream would fill the shared folder with its checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A nightly run generates more classes than the default of 100, and many recur between jobs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression makes wide plans slow to build.
@@ -28,6 +31,9 @@ WRITE_SETTINGS = {
     "spark.sql.variable.substitute": "false",
 }
 
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 10_000_000
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -44,9 +50,21 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks for a shuffle whose partitions Spark will not merge; locally, one per core."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
+def task_share(spark: SparkSession, rows: int) -> int:
+    """How many of so many rows each task should sort and write."""
+    even_share = math.ceil(rows / shuffle_width(spark))
+    return min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
 
 
 @contextmanager

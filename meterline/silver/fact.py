@@ -71,10 +71,16 @@ _CODE_LABELS = {
 }
 
 
-def _core_rows(
-    trips: DataFrame, dim_location: DataFrame, limits: TripLimits, keep: Sequence[str] = ()
+def core_rows(
+    trips: DataFrame,
+    dim_location: DataFrame,
+    limits: TripLimits = DEFAULT_LIMITS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The valid trips with their location keys. One in an unknown zone stays, with a null key."""
+    """The valid trips of a batch or stream: `keep`, their location keys and the copied columns.
+
+    A trip in an unknown zone stays, with a null key.
+    """
     rows = valid_trips(trips, limits)
     # Grouping proves to Spark that ids are unique, so it skips the lookup where no key is read.
     keys = dim_location.groupBy("location_id").agg(F.min("location_key").alias("key"))
@@ -84,7 +90,8 @@ def _core_rows(
     return rows.select(*keep, *_CORE_COLUMNS)
 
 
-def _completed(core: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
+def with_derived_columns(core: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
+    """Add the measures and the time keys, which are looked up in `dim_time` or else computed."""
     if dim_time is None:
         keyed = core.withColumns({key: time_key(moment) for key, moment in TIME_KEYS.items()})
     else:
@@ -92,12 +99,6 @@ def _completed(core: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
     return with_measures(keyed)
 
 
-def fact_rows(trips: DataFrame, dim_location: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The valid trips of a batch or stream as the `keep` columns and the fact's, without an id."""
-    core = _core_rows(trips, dim_location, DEFAULT_LIMITS, keep)
-    return _completed(core).select(*keep, *FACT_COLUMNS)
-
-
 def trip_fact(
     trips: DataFrame,
     dim_location: DataFrame,
@@ -107,13 +108,12 @@ def trip_fact(
 ) -> DataFrame:
     """The fact, numbered from `after + 1` in pickup order, without publishing it.
 
-    Time keys are looked up in `dim_time`, or computed if none is given. They and the measures are
-    added after the numbering, which keeps six columns out of its shuffle.
+    The derived columns are added after the numbering, which keeps them out of its shuffle.
     """
-    core = _core_rows(trips, dim_location, limits)
+    core = core_rows(trips, dim_location, limits)
     minute = epoch_period("pickup_datetime", MINUTE)
     numbered = with_row_numbers(core, "trip_id", TRIP_ORDER, minute, after)
-    return _completed(numbered, dim_time).select("trip_id", *FACT_COLUMNS)
+    return with_derived_columns(numbered, dim_time).select("trip_id", *FACT_COLUMNS)
 
 
 def publish_fact(

@@ -135,8 +135,8 @@ def fact_clustered_layout(
 ) -> DataFrame:
     """Store the fact in Z-order of its locations with a list of its files; report each route."""
     silver = warehouse or Warehouse.scratch(spark)
-    trip_fact = fact.trip_fact(read_trips(spark, data_dir), _dim_location(spark, data_dir))
-    stored = layouts.publish_by_location(silver, trip_fact)
+    trips, dim_location = read_trips(spark, data_dir), _dim_location(spark, data_dir)
+    stored = layouts.publish_by_location(silver, trips, dim_location)
     silver.replace(f"{layouts.FACT_BY_LOCATION}_files", layouts.file_ranges(stored))
     return layouts.route_placement(stored)
 

@@ -1,13 +1,18 @@
 """Two physical layouts of the fact that let selective reads skip most files."""
 
-from datetime import UTC, date, datetime, time, timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import PICKUP, is_valid
-from meterline.session import shuffle_width
-from meterline.silver.fact import trip_fact
+from meterline.operators.joins import broadcast_if_small, join_null_safe
+from meterline.operators.running import with_sum_before
+from meterline.operators.staging import measured
+from meterline.session import task_share
+from meterline.silver.fact import core_rows, trip_fact
 from meterline.sources import folders
 from meterline.sources.warehouse import Warehouse
 
@@ -45,7 +50,7 @@ def reload_date(silver: Warehouse, trips: DataFrame, dim_location: DataFrame, da
     The date is numbered from its old first id. If it has outgrown its ids, it is numbered after the
     table's last id instead, so that ids stay unique.
     """
-    start = datetime.combine(day, time(), UTC)
+    start = F.to_timestamp(F.lit(day.isoformat()))
     on_day = (F.col(PICKUP) >= start) & (F.col(PICKUP) < start + timedelta(days=1))
     valid = trips.where(on_day & is_valid())
     stored_rows, first_id = read_dates(silver, day, day).agg(F.count("*"), F.min("trip_id")).first()
@@ -77,14 +82,30 @@ def z_value(*columns: str) -> Column:
     return F.expr(" | ".join(moved_bits))
 
 
-def publish_by_location(silver: Warehouse, fact: DataFrame, files: int | None = None) -> DataFrame:
-    """Store the fact in Z-order of its two location keys, each file covering one range.
+def publish_by_location(
+    silver: Warehouse, trips: DataFrame, dim_location: DataFrame, rows_per_file: int | None = None
+) -> DataFrame:
+    """Build the fact and store it in Z-order of its location keys, each file covering one range.
 
-    `trip_id` is the second range key, so a very busy route is spread over several files.
+    A count of each route tells which stretch of the order its trips fill, and each trip takes
+    a place in it by its id. So files are equally large, a very busy route is spread over several,
+    and the numbered fact is not computed a second time to sample it.
     """
+    routes = core_rows(trips, dim_location).groupBy(*LOCATION_KEYS).count()
+    counts, found = measured(
+        routes.withColumn("z_value", z_value(*LOCATION_KEYS)), total=sum_or_zero("count")
+    )
+    rows_per_file = rows_per_file or task_share(silver.spark, found["total"])
+    files = max(math.ceil(found["total"] / rows_per_file), 1)
+    block = F.shiftright("z_value", Z_ORDER_BITS)
+    stretches = with_sum_before(counts, "before", "count", "z_value", block)
+
+    fact = trip_fact(trips, dim_location)
+    place = F.col("before") + F.pmod(F.xxhash64("trip_id"), F.col("count"))
     clustered = (
-        fact.withColumn("z_value", z_value(*LOCATION_KEYS))
-        .repartitionByRange(files or shuffle_width(silver.spark), "z_value", "trip_id")
+        join_null_safe(fact, broadcast_if_small(stretches), LOCATION_KEYS)
+        .repartitionById(files, F.floor(place / rows_per_file).cast("int"))
+        .select(*fact.columns, "z_value")
         .sortWithinPartitions("z_value", "trip_id")
     )
     return silver.replace(FACT_BY_LOCATION, clustered)

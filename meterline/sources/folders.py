@@ -6,6 +6,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from meterline.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +34,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    entries = file_system.listStatus(location)
+    # Joined inside the JVM, since a call for each entry is slow in a folder of thousands.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
@@ -61,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="meterline-")
     if context.getCheckpointDir() is None:

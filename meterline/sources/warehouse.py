@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterline.session import WRITE_SETTINGS, settings, use_utc
 from meterline.sources import folders
+from meterline.sources.catalog import CatalogEntry, create_database
 
 LOAD_COLUMN = "load_no"
 
@@ -36,14 +37,6 @@ def _checked_name(name: str) -> str:
     return name
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _column_types(schema: StructType) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in schema]
-
-
 class _Contents(NamedTuple):
     """The numbers of a table's finished folders. A table has one kind or the other."""
 
@@ -61,7 +54,7 @@ class Warehouse:
         self.database = _checked_name(database)
         self.reports: dict[str, dict] = {}
         self._registered: dict[str, _Contents] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.root)}")
+        create_database(spark, database, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -135,19 +128,24 @@ class Warehouse:
             raise ValueError(f"{self.full_name(name)} grows by appends and cannot be replaced")
         if version is None:
             version = max(versions, default=0) + 1
-        self._write(name, rows, self.folder(name, version), partition_by)
+        finished = self._write_hidden(name, rows, partition_by)
+        folders.rename(self.spark, finished, self.folder(name, version))
         self.register(name, rows.schema)
         return self.table(name)
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
-        """Overwrite one partition of the current version in place; the others are not touched.
+        """Swap in new rows for one partition of the current version; the others are not touched.
 
-        This is the one write that a reader may see unfinished. Repeat it if it was stopped.
+        The old folder is set aside only once the new one is complete. A job that stops between
+        those two renames leaves the partition missing until it is repeated.
         """
         columns = [other for other in self.table(name).columns if other != column]
-        target = f"{self.full_name(name)} PARTITION ({column} = {_sql_text(value)})"
-        with settings(self.spark, WRITE_SETTINGS):
-            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=rows.select(*columns))
+        finished = self._write_hidden(name, rows.select(*columns))
+        parent, partition = self.current_folder(name), f"{column}={value}"
+        if partition in folders.child_names(self.spark, parent):
+            folders.rename(self.spark, f"{parent}/{partition}", self._hidden(name, "superseded"))
+        folders.rename(self.spark, finished, f"{parent}/{partition}")
+        self._entry(name).add_partitions(column, [value])
 
     def append(self, name: str, rows: DataFrame, load_no: int | None = None) -> None:
         """Add rows as a numbered load, by default the next. A stored number is not written again.
@@ -165,7 +163,7 @@ class Warehouse:
             raise ValueError(f"{self.full_name(name)} already has loads after number {load_no}")
         if loads:
             rows = self._with_stored_columns(name, rows)
-        self._write(name, rows, self.load_folder(name, load_no))
+        folders.rename(self.spark, self._write_hidden(name, rows), self.load_folder(name, load_no))
         self.register(name, rows.schema)
 
     def report(self, name: str, figures: DataFrame) -> None:
@@ -175,11 +173,7 @@ class Warehouse:
         logger.info("%s: %s", self.full_name(name), self.reports[name])
 
     def register(self, name: str, schema: StructType | None = None) -> None:
-        """Point the catalog at the table's finished folders; their files are not touched.
-
-        While its columns stay the same, the catalog entry is changed in one step, so that readers
-        never miss the table.
-        """
+        """Point the catalog at the table's finished folders; their files are not touched."""
         versions, loads = contents = self._contents(name)
         path = self.folder(name, max(versions, default=None))
         if schema is None:
@@ -187,42 +181,16 @@ class Warehouse:
             schema = self.spark.read.parquet(newest).schema
         if loads:
             schema = StructType([*schema, StructField(LOAD_COLUMN, IntegerType())])
-        partitions = folders.partition_columns(self.spark, path)
-
-        full_name, known = self.full_name(name), self._registered.get(name)
-        is_listed = self._is_listed(full_name)
-        has_columns = is_listed and self.spark.table(full_name).dtypes == _column_types(schema)
-        if has_columns and known and loads != known.loads:
-            added = " ".join(f"PARTITION ({LOAD_COLUMN} = {n})" for n in {*loads} - {*known.loads})
-            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {added}")
-        elif has_columns and not (partitions or self._is_partitioned(full_name)):
-            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(path)}")
+
+        entry, known = self._entry(name), self._registered.get(name)
+        if known and loads != known.loads and entry.has_columns(schema):
+            entry.add_partitions(LOAD_COLUMN, set(loads) - set(known.loads))
         else:
-            if is_listed:
-                self.spark.sql(f"DROP TABLE {full_name}")
-            self._define(full_name, schema, partitions, path)
+            entry.point_at(path, schema, folders.partition_columns(self.spark, path))
         self._registered[name] = contents
 
-    def _is_listed(self, full_name: str) -> bool:
-        if not self.spark.catalog.tableExists(full_name):
-            return False
-        # Dropping a managed table would delete its files.
-        if self.spark.catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and does not belong to this warehouse")
-        return True
-
-    def _is_partitioned(self, full_name: str) -> bool:
-        return any(column.isPartition for column in self.spark.catalog.listColumns(full_name))
-
-    def _define(self, full_name: str, schema: StructType, partitions: list[str], path: str) -> None:
-        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        with settings(self.spark, WRITE_SETTINGS):
-            self.spark.sql(
-                f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()})"
-                f" USING parquet {layout} LOCATION {_sql_text(path)}"
-            )
-        if partitions:
-            self.spark.catalog.recoverPartitions(full_name)
+    def _entry(self, name: str) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.full_name(name))
 
     def _contents(self, name: str) -> _Contents:
         listing = "\n".join(folders.child_names(self.spark, self.folder(name)))
@@ -238,10 +206,11 @@ class Warehouse:
             raise TypeError(f"a load may not change the type of {retyped} in {name}")
         return widened
 
-    def _write(
-        self, name: str, rows: DataFrame, target: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        hidden = f"{self.folder(name)}/_writing-{uuid.uuid4().hex}"
+    def _hidden(self, name: str, state: str) -> str:
+        return f"{self.folder(name)}/_{state}-{uuid.uuid4().hex}"
+
+    def _write_hidden(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        hidden = self._hidden(name, "writing")
         with settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.parquet(hidden, partitionBy=list(partition_by) or None)
-        folders.rename(self.spark, hidden, target)
+        return hidden

@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.trips import is_valid, valid_trips
-from meterline.models.anomalies import with_anomaly_scores
+from meterline.functions.trips import valid_trips
+from meterline.models.anomalies import JUDGED_COLUMNS, with_anomaly_scores
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.quantiles import exact_quantiles
-from meterline.silver.fact import fact_rows
+from meterline.silver.fact import FACT_COLUMNS, core_rows, with_derived_columns
 
 FARE_BAND = ["rate_code_key", "whole_miles"]
 MIN_TRIPS_PER_BAND = 5
@@ -40,8 +40,9 @@ def live_fact_rows(
     messages: DataFrame, dim_location: DataFrame, max_disorder: timedelta | None = None
 ) -> DataFrame:
     """One fact row per valid message, with `message_id` in the place of the trip id."""
-    delivered = first_deliveries(messages.where(is_valid()), max_disorder)
-    return fact_rows(delivered, dim_location, keep=["message_id"])
+    core = core_rows(messages, dim_location, keep=["message_id", "received_at"])
+    delivered = first_deliveries(core, max_disorder)
+    return with_derived_columns(delivered).select("message_id", *FACT_COLUMNS)
 
 
 def _banded(trips: DataFrame) -> DataFrame:
@@ -69,6 +70,7 @@ def fare_alerts(
 def anomaly_alerts(
     messages: DataFrame, model: DataFrame, max_disorder: timedelta | None = None
 ) -> DataFrame:
-    """Each whole message, valid or not, that the model of normal trips flags, with its score."""
-    flagged = with_anomaly_scores(messages, model).where("is_anomaly").drop("is_anomaly")
+    """Each message, valid or not, that the model of normal trips flags, with its score."""
+    judged = messages.select("message_id", "received_at", *JUDGED_COLUMNS)
+    flagged = with_anomaly_scores(judged, model).where("is_anomaly").drop("is_anomaly")
     return first_deliveries(flagged, max_disorder)

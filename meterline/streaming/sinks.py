@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterline.session import WRITE_SETTINGS, settings
+from meterline.session import WRITE_SETTINGS, settings, shuffle_width
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.literals import literal_table
 from meterline.sources.warehouse import Warehouse
@@ -18,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state would cost one more lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for a watermark, so freeing state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -82,6 +84,8 @@ class StreamSink:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
+        spark = self.warehouse.spark
+        state_stores = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         # A stream copies the session's settings when it starts.
-        with settings(self.warehouse.spark, STATE_SETTINGS | WRITE_SETTINGS):
+        with settings(spark, STATE_SETTINGS | WRITE_SETTINGS | state_stores):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

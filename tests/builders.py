@@ -101,9 +101,10 @@ def deliver(data_dir: Path | str, name: str, rows: list[dict]) -> None:
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number:04}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (path.stat().st_mtime + number,) * 2)
+    hidden = folder / "_arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
+    os.utime(hidden, (hidden.stat().st_mtime + number,) * 2)
+    hidden.rename(folder / f"{number:04}.parquet")
 
 
 def write_inputs(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:
@@ -134,10 +135,12 @@ _ODD_VALUES = {
     "totalAmount": [None, 0.0, -13.3, 1000.0, 999.99, 0.125],
     "tripType": [None, 3],
 }
-_ODD_SECONDS = [None, 0, -300, 0.4, 1, 28799, 28800, 86400]
+_ODD_SECONDS = [None, 0, -300, 0.4, 1, 28799, 28800, 86399]
 _ODD_PICKUPS = [
     None,
+    datetime(1969, 12, 31, 23, 55, 0, 500_000),
     datetime(2008, 12, 31, 23, 55),
+    datetime(9999, 12, 31),
     datetime(2041, 8, 11, 18),
     datetime(2021, 1, 3, 5, 59, 59, 999_999),
     datetime(2016, 5, 30, 23, 50),

@@ -66,7 +66,7 @@ def test_a_literal_without_a_zone_means_utc(spark):
 def test_only_plain_integers_are_read_from_text(evaluate):
     readable = {"58": 58, " 58 ": 58, "0058": 58, "+5": 5, "-1": -1, str(2**63 - 1): 2**63 - 1}
     unreadable = dict.fromkeys(["58.0", "N/A", "", " ", "5 8", "\t5", "5\n", "1e2", "٣"])
-    unreadable[str(2**63)] = None
+    unreadable |= dict.fromkeys([str(2**63), "5\x7f", "5\t ", "5-8"])
     assert evaluate(numbers.integer_from_text, readable | unreadable) == readable | unreadable
 
 

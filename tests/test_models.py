@@ -77,6 +77,16 @@ def test_the_forecast_beats_repeating_last_week(spark, warehouse, scale):
     assert list(warehouse.reports["demand_forecast"].values()) == pytest.approx(errors)
 
 
+@pytest.mark.parametrize("day", [datetime(2016, 11, 15), datetime(2017, 2, 20)])
+def test_a_flood_of_copies_does_not_bend_the_forecast(spark, sample_dir, day):
+    valid, zones = read_valid_trips(spark, sample_dir), read_zones(spark, sample_dir)
+    copy = trip(day, puLocationId=str(zones.first().LocationID))
+    flooded = valid.union(valid_frame(spark, [copy] * (valid.count() // 2)))
+    errors = forecast.forecast_errors(forecast.forecast_demand(flooded, zones, FORECAST_START))
+    model_error, naive_error = errors.first()
+    assert model_error < naive_error
+
+
 def test_the_forecast_ignores_the_days_it_is_tested_on(spark, odd_dir):
     def predicted(valid):
         rows = rows_of(forecast.forecast_demand(valid, read_zones(spark, odd_dir), FORECAST_START))

@@ -4,6 +4,7 @@ import itertools
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterline.silver import codes, fact, jobs, layouts, locations, times, validation
@@ -32,6 +33,20 @@ def test_publishing_reports_its_counts_and_names_its_tables(spark, warehouse, zo
     assert rows_of(stored) == [(1, 201606011200), (2, 201606011210), (3, 201606011210)]
 
 
+def test_tasks_that_die_halfway_change_no_row_or_id(spark, warehouse, sample_dir):
+    def die_in_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    dim_location = jobs.dim_location_build(spark, sample_dir, warehouse)
+    trips = read_trips(spark, sample_dir)
+    built = fact.trip_fact(trips.mapInArrow(die_in_first_attempt, trips.schema), dim_location)
+    stored = warehouse.replace("fact", built.mapInArrow(die_in_first_attempt, built.schema))
+    assert_matches_definition(stored, sample_dir, "fact_trips_build")
+
+
 def test_a_minute_that_the_time_dimension_lacks_gives_no_key(spark, zones):
     dim_time = times.time_dimension(frame(spark, "green_trips", [trip(seconds=60)]))
     trips = frame(spark, "green_trips", [trip(seconds=120)])
@@ -106,13 +121,20 @@ def test_a_date_range_read_does_not_open_other_dates(spark, warehouse, zones):
     assert rows_of(found.select("trip_id")) == [(1,), (2,)]
 
 
-def test_z_ordered_files_cover_separate_ranges_and_split_hot_routes(spark, warehouse, data_dir):
+def test_the_z_ordered_fact_loses_and_changes_nothing(spark, warehouse, data_dir):
     report = jobs.fact_clustered_layout(spark, data_dir, warehouse)
     assert_matches_definition(report.drop("file_count"), data_dir, "route_z_values")
     stored = warehouse.table(layouts.FACT_BY_LOCATION)
     assert_matches_definition(stored.drop("z_value"), data_dir, "fact_trips_build")
-
     files = warehouse.table(f"{layouts.FACT_BY_LOCATION}_files")
+    assert sum(file.row_count for file in files.collect()) == stored.count()
+
+
+def test_z_ordered_files_cover_separate_ranges_and_split_hot_routes(spark, warehouse, data_dir):
+    dim_location = jobs.dim_location_build(spark, data_dir, warehouse)
+    trips = read_trips(spark, data_dir)
+    stored = layouts.publish_by_location(warehouse, trips, dim_location, trips.count() // 8)
+    files = layouts.file_ranges(stored)
     ranges = rows_of(files.select("min_z_value", "max_z_value", "row_count"))
     assert all(earlier[1] <= later[0] for earlier, later in itertools.pairwise(ranges))
     assert max(rows for *_, rows in ranges) < stored.count() / 4

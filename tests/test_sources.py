@@ -40,6 +40,16 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, warehouse):
     assert warehouse.table("grown").count() == 5
 
 
+def test_one_partition_is_replaced_only_by_a_finished_write(spark, warehouse):
+    warehouse.replace("things", spark.range(2).withColumn("day", F.col("id")), partition_by=["day"])
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace_partition("things", failing_rows(spark), "day", "1")
+    assert rows_of(warehouse.table("things")) == [(0, 0), (1, 1)]
+    for day in ("1", "2"):
+        warehouse.replace_partition("things", spark.range(7, 8), "day", day)
+    assert rows_of(warehouse.table("things")) == [(0, 0), (7, 1), (7, 2)]
+
+
 def test_appends_widen_the_table_and_are_written_once(spark, warehouse):
     warehouse.append("things", spark.range(1), load_no=1)
     first_load = stored_files(warehouse.table("things"))

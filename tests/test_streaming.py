@@ -1,11 +1,13 @@
 """Streams that are cut, reordered, stopped and restarted must give the same tables."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
 
 from meterline.bronze.revisions import RevisedTrips
-from meterline.models.anomalies import learn_normal_trips, with_anomaly_scores
+from meterline.models.anomalies import JUDGED_COLUMNS, learn_normal_trips, with_anomaly_scores
 from meterline.sources.inputs import read_input, read_trips, stream_input
 from meterline.sources.warehouse import Warehouse
 from meterline.streaming import dashboards, jobs
@@ -85,10 +87,32 @@ def test_live_anomalies_equal_those_of_a_batch(spark, warehouse, tmp_path):
     job, rows = jobs.stream_anomaly_alerts, odd_tables()["trip_feed"]
     result, data_dir = run_with_a_crash(job, warehouse, tmp_path, "trip_feed", rows)
     model = learn_normal_trips(read_trips(spark, data_dir))
-    scored = with_anomaly_scores(read_input(spark, data_dir, "trip_feed").distinct(), model)
+    messages = read_input(spark, data_dir, "trip_feed").distinct()
+    judged = messages.select("message_id", "received_at", *JUDGED_COLUMNS)
+    scored = with_anomaly_scores(judged, model)
     assert rows_of(result) == rows_of(scored.where("is_anomaly").drop("is_anomaly")) != []
 
 
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, warehouse, tmp_path):
+    rows, data_dir = odd_tables()["trip_feed"], str(tmp_path)
+    deliver(data_dir, "trip_feed", rows[:200])
+    with ThreadPoolExecutor() as pool:
+        options = StreamOptions(interval="1 second")
+        running = pool.submit(jobs.stream_zone_board, spark, data_dir, warehouse, options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(data_dir, "trip_feed", rows[200:])
+            query.processAllAvailable()
+            board = spark.table(warehouse.full_name("zone_board"))
+            assert_matches_definition(board, data_dir, "stream_zone_board")
+        finally:
+            query.stop()
+    assert_matches_definition(running.result(), data_dir, "stream_zone_board")
+
+
 def test_messages_of_one_instant_do_not_judge_each_other(spark, tmp_path):
     evening = NOON.replace(hour=20)
     deliver(tmp_path, "trip_feed", [message(1, evening, pickup=NOON.replace(hour=19))])
