@@ -69,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="meterline-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -77,7 +77,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/meterline-{uuid.uuid4().hex}"
+    return _new_folder(spark, shared_folder(spark))
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/meterline-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

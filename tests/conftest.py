@@ -21,6 +21,9 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("managed")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             # Thousands of tiny queries end before the optimising compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
