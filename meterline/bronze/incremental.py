@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_literal
+from meterline.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
 from meterline.operators.staging import checkpointed
 from meterline.schemas import TRIP_COLUMNS
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
@@ -49,13 +50,19 @@ def load_new_deliveries(
 
 
 def _delivered(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
-    landed = F.unix_micros("landedAt")
-    earliest, latest = deliveries.agg(F.min(landed), F.max(landed)).first()
+    """The rows of these deliveries, found without shuffling them wherever that is possible."""
+    landed, size = F.unix_micros("landedAt"), F.sum(row_bytes(deliveries))
+    earliest, latest, size_bytes = deliveries.agg(F.min(landed), F.max(landed), size).first()
     if earliest is None:
         return trips.limit(0)
     # As literals the bounds reach the scan, which then skips the files of other loads.
     bounds = [F.timestamp_micros(F.lit(micros)) for micros in (earliest, latest)]
-    return trips.where(F.col("landedAt").between(*bounds)).join(deliveries, DELIVERY, "left_semi")
+    period = trips.where(F.col("landedAt").between(*bounds))
+    if fits_broadcast(trips.sparkSession, size_bytes):
+        return period.join(F.broadcast(deliveries), DELIVERY, "left_semi")
+    # A load of millions of files takes nearly all of its period, so the others are the short list.
+    others = period.select(*DELIVERY).distinct().join(deliveries, DELIVERY, "left_anti")
+    return period.join(broadcast_if_small(others), DELIVERY, "left_anti")
 
 
 def with_lineage(trips: DataFrame) -> DataFrame:

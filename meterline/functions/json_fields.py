@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Tim
 
 from meterline.functions.numbers import is_plain_decimal
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _TOKEN = rf'(?s)"({_STRING_BODY})"?|(?<![0-9])({_NUMBER})(?=\s*+[,}}\]])'
 _MARKED_TOKEN = rf'(?s)(") ({_STRING_BODY}")|"({_NUMBER}) "'

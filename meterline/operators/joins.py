@@ -25,10 +25,11 @@ def row_bytes(table: DataFrame) -> Column:
     return sum((F.zeroifnull(F.octet_length(name)) for name in texts), words)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast; never if the session forbids broadcasts."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return False
+    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_within_limit(table: DataFrame, size_bytes: int) -> DataFrame:
@@ -36,7 +37,7 @@ def broadcast_if_within_limit(table: DataFrame, size_bytes: int) -> DataFrame:
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys over many tasks.
     """
-    return F.broadcast(table) if size_bytes <= _broadcast_limit(table.sparkSession) else table
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size_bytes) else table
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

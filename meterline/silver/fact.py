@@ -99,6 +99,18 @@ def with_derived_columns(core: DataFrame, dim_time: DataFrame | None = None) ->
     return with_measures(keyed)
 
 
+def numbered_rows(
+    trips: DataFrame, dim_location: DataFrame, limits: TripLimits = DEFAULT_LIMITS, after: int = 0
+) -> DataFrame:
+    """The core rows with a `trip_id` from `after + 1`, in pickup order.
+
+    The derived columns are added afterwards, which keeps them out of the numbering's shuffle.
+    """
+    core = core_rows(trips, dim_location, limits)
+    minute = epoch_period("pickup_datetime", MINUTE)
+    return with_row_numbers(core, "trip_id", TRIP_ORDER, minute, after)
+
+
 def trip_fact(
     trips: DataFrame,
     dim_location: DataFrame,
@@ -106,13 +118,8 @@ def trip_fact(
     limits: TripLimits = DEFAULT_LIMITS,
     after: int = 0,
 ) -> DataFrame:
-    """The fact, numbered from `after + 1` in pickup order, without publishing it.
-
-    The derived columns are added after the numbering, which keeps them out of its shuffle.
-    """
-    core = core_rows(trips, dim_location, limits)
-    minute = epoch_period("pickup_datetime", MINUTE)
-    numbered = with_row_numbers(core, "trip_id", TRIP_ORDER, minute, after)
+    """The whole fact, numbered from `after + 1`, without publishing it."""
+    numbered = numbered_rows(trips, dim_location, limits, after)
     return with_derived_columns(numbered, dim_time).select("trip_id", *FACT_COLUMNS)
 
 
@@ -120,7 +127,12 @@ def publish_fact(
     silver: Warehouse, trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Replace `fact_trips` using the published dimensions, and report the rows before and after."""
-    fact = trip_fact(trips, silver.table(DIM_LOCATION), silver.table(DIM_TIME), limits)
+    return publish_numbered(silver, trips, numbered_rows(trips, silver.table(DIM_LOCATION), limits))
+
+
+def publish_numbered(silver: Warehouse, trips: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The second half of `publish_fact`, and the only one that needs `dim_time`."""
+    fact = with_derived_columns(numbered, silver.table(DIM_TIME)).select("trip_id", *FACT_COLUMNS)
     stored = silver.replace(FACT_TRIPS, fact)
     bronze_rows = trips.agg(F.count("*")).scalar().alias("bronze_rows")
     silver.report(FACT_TRIPS, stored.agg(F.count("*").alias("fact_rows")).select(bronze_rows, "*"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meterline.bronze import incremental, jobs, loads, uploads
 from meterline.bronze.revision_reports import version_history
 from meterline.bronze.revisions import RevisedTrips, apply_revisions
+from meterline.operators.joins import BROADCAST_SETTING
 from meterline.schemas import TRIP_COLUMNS
+from meterline.session import settings
 from meterline.sources.inputs import read_input, read_trips
 from tests.builders import frame, revision, trip, upload_lines
 from tests.comparison import assert_matches_definition, rows_of, stored_files
@@ -33,11 +35,13 @@ def landed(spark, *days):
     return frame(spark, "green_trips", rows)
 
 
-def test_a_file_that_turns_up_after_newer_ones_is_loaded_once(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_file_that_turns_up_after_newer_ones_is_loaded_once(spark, warehouse, broadcast_bytes):
     first_load = stored_files(incremental.load_new_trips(warehouse, landed(spark, 1, 1, 9)))
-    for _ in range(2):
-        table = incremental.load_new_trips(warehouse, landed(spark, 1, 1, 5, 9))
-    expected = [("day1", 1), ("day1", 1), ("day5", 2), ("day9", 1)]
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        for _ in range(2):
+            table = incremental.load_new_trips(warehouse, landed(spark, 1, 1, 5, 9, 10))
+    expected = [("day1", 1), ("day1", 1), ("day10", 2), ("day5", 2), ("day9", 1)]
     assert rows_of(table.select("source_file", "load_no")) == expected
     assert first_load < stored_files(table)
 

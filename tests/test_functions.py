@@ -132,6 +132,15 @@ def test_json_values_convert_by_their_json_type(evaluate, data_type):
     assert evaluate(convert, JSON_CONVERSIONS[data_type]) == JSON_CONVERSIONS[data_type]
 
 
+def test_a_very_long_string_full_of_escapes_is_read_whole(evaluate):
+    def note(line):
+        fields = json_fields.parse_object(line)
+        return json_fields.scalar_text(json_fields.field_values(fields, ["note"])[0])
+
+    text = 'said "12}",\n\\ é ' * 20_000
+    assert list(evaluate(note, [json.dumps({"note": text})]).values()) == [text]
+
+
 def test_damaged_json_is_accepted_exactly_where_a_strict_parser_accepts_it(evaluate):
     def strict_fields(line):
         try:

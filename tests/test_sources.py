@@ -14,7 +14,7 @@ from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.literals import literal_table
 from meterline.sources.raw_files import read_trip_files
 from meterline.sources.warehouse import Warehouse
-from tests.builders import arrow_table, trip
+from tests.builders import NOON, arrow_table, trip
 from tests.comparison import rows_of, stored_files
 
 
@@ -138,6 +138,16 @@ def test_only_files_directly_in_month_folders_are_read(spark, tmp_path):
     assert rows_of(trips.select("vendorID")) == [(0,), (1,)]
 
 
+def test_raw_files_may_use_the_legacy_timestamp_encoding(spark, tmp_path):
+    folder, pickup = tmp_path / "green/puYear=2016/puMonth=6", NOON.replace(microsecond=7)
+    folder.mkdir(parents=True)
+    rows = arrow_table("green_trips", [trip(pickup)])
+    pq.write_table(rows, folder / "old.parquet", use_deprecated_int96_timestamps=True)
+    pq.write_table(rows, folder / "new.parquet")
+    trips = read_trip_files(spark, str(tmp_path))
+    assert rows_of(trips.select("lpepPickupDatetime")) == [(pickup,), (pickup,)]
+
+
 def test_scratch_data_lies_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(folders.CHECKPOINT_SETTING)).as_uri()
     assert all(name.startswith(shared) for name in written(spark.range(3)).inputFiles())
