@@ -17,8 +17,13 @@ DISTINCT_COUNTS = {
 }
 
 
+def _rounded(mean: Column) -> Column:
+    """Two decimals. The first rounding keeps the order of summation from deciding a tie."""
+    return F.round(F.round(mean, 9), 2)
+
+
 def _means(**columns: str) -> list[Column]:
-    return [F.round(F.avg(column), 2).alias(name) for name, column in columns.items()]
+    return [_rounded(F.avg(column)).alias(name) for name, column in columns.items()]
 
 
 def daily_summary(fact: DataFrame, *extra: Column) -> DataFrame:
@@ -68,6 +73,6 @@ def fact_summary(fact: DataFrame) -> DataFrame:
         *[total("values", position).alias(name) for position, name in enumerate(DISTINCT_COUNTS)],
         F.min("earliest").alias("earliest_trip"),
         F.max("latest").alias("latest_trip"),
-        F.round(F.try_divide(total("miles"), total("trips")), 2).alias("avg_trip_distance"),
-        F.round(F.try_divide(total("amount"), total("trips")), 2).alias("avg_trip_amount"),
+        _rounded(F.try_divide(total("miles"), total("trips"))).alias("avg_trip_distance"),
+        _rounded(F.try_divide(total("amount"), total("trips"))).alias("avg_trip_amount"),
     )

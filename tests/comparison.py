@@ -11,16 +11,6 @@ from pyspark.sql import DataFrame
 from meterline.definitions import sql_definition
 from meterline.sources.inputs import INPUT_SCHEMAS
 
-# A mean that is rounded to cents may go either way when it lies exactly between two of them.
-ROUNDED_MEANS = {
-    "daily_summary",
-    "latest_days_summary",
-    "payment_type_summary",
-    "vendor_summary",
-    "fact_quality_summary",
-    "raw_to_daily_report",
-}
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -67,14 +57,13 @@ def _in_fixed_order(table: pa.Table) -> list[tuple]:
     return list(zip(*table.sort_by([(name, "ascending") for name in names]).to_pydict().values()))
 
 
-def assert_same_table(actual: pa.Table, *accepted: pa.Table) -> None:
-    """Equal names, types and rows, in any order; each value may come from any accepted table."""
-    assert actual.column_names == accepted[0].column_names
-    assert actual.schema.types == accepted[0].schema.types
-    assert actual.num_rows == accepted[0].num_rows
-    for found, *wanted in zip(*map(_in_fixed_order, (actual, *accepted))):
-        for value, *options in zip(found, *wanted):
-            assert any(_same(value, option) for option in options), f"{found} != {wanted[0]}"
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Equal names, types and rows, in any order."""
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+    for found, wanted in zip(_in_fixed_order(actual), _in_fixed_order(expected)):
+        assert all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
 def _same(value, wanted) -> bool:
@@ -85,7 +74,4 @@ def _same(value, wanted) -> bool:
 
 def assert_matches_definition(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     table = as_arrow(result) if isinstance(result, DataFrame) else result
-    sql = sql_definition(name)
-    nudges = ("1e-9 + ", "-1e-9 + ") if name in ROUNDED_MEANS else ("",)
-    variants = [sql.replace("round(favg(", f"round({nudge}favg(") for nudge in nudges]
-    assert_same_table(table, *[run_sql(data_dir, variant) for variant in variants])
+    assert_same_table(table, run_sql(data_dir, sql_definition(name)))
