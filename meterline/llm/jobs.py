@@ -1,15 +1,32 @@
 """Each corpus operator applied to a whole table of a data folder, with one report row per item."""
 
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import toxicity, training
+from meterline.llm.chat_template import masked_texts, parsed_turns
+from meterline.llm.decontamination import find_leaks, with_leaks
+from meterline.llm.embedding_dedup import near_duplicate_vectors
 from meterline.llm.inputs import read_corpus_table
+from meterline.llm.jaccard_join import near_duplicate_classes
 from meterline.llm.language import with_language
+from meterline.llm.mixing import damped_weights, with_schedule
 from meterline.llm.quality import with_quality
+from meterline.llm.repeats import with_repeats_removed
+from meterline.llm.reply_trees import as_reply_chains, format_reply_trees
+from meterline.llm.scratch import stored
+from meterline.llm.token_store import read_token_store, write_token_store
+from meterline.sources import folders
 
 # Losing a good document costs more than keeping a doubtful one.
 LEAST_QUALITY = 0.3
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +43,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, F.col("quality.score"), LEAST_QUALITY)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is repeated text, and a digest of what is left of it."""
+    cleaned = with_repeats_removed(read_corpus_table(spark, data_dir, "documents"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language, and whether it is too far from that to be trusted."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -38,6 +73,73 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop("digest")
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a stream that mixes the sources, with dominant ones damped."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
+    return with_schedule(docs, damped_weights(docs))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids in the order of their ids, and report what is stored."""
+    return store_and_audit_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return with_leaks(docs, leaks).drop("text")
+
+
+def store_and_audit_tokens(
+    docs: DataFrame, path: str | None = None, tokenizer_file: str | None = None, **options
+) -> DataFrame:
+    """Write a token store, and read each document's place, length and CRC-32 back from its files.
+
+    By default the store lies in scratch space, and the tokenizer in the folder `TOKENIZER_DIR`.
+    """
+
+    @F.arrow_udf("long")
+    def checksum(documents: pa.Array) -> pa.Array:
+        sums = [zlib.crc32(np.asarray(ids.values).astype("<u4")) for ids in documents]
+        return pa.array(sums, pa.int64())
+
+    path = path or folders.scratch_folder(docs.sparkSession)
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_store(docs, path, tokenizer_file, END_ID, **options)
+    return read_token_store(docs.sparkSession, path).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        checksum("ids").alias("ids_crc32"),
+    )
+
+
+def format_and_audit_chats(turns: DataFrame) -> DataFrame:
+    """Store the conversations as formatted text, and report on each from that text alone."""
+    formatted = F.col("formatted")
+    chats = stored(format_reply_trees(as_reply_chains(turns))).withColumns(
+        {
+            "turns": parsed_turns(formatted),
+            "learnt": F.concat_ws("", masked_texts(formatted, F.col("loss_spans"))),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
 def _predictions(scored: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",

@@ -92,7 +92,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Its fields are the `nearest` language, the `cosine` with that centroid, whether the text is
     `rejected` as too far from it, and the `accepted` language, which is then `und`. A null text
-    or one without a letter is `und` in both, with cosine 0. A tie goes to the first language by name.
+    or one without a letter is `und` in both, with cosine 0. Ties go to the first by name.
     """
     return docs.withColumn("language", per_text(model.identify, _VERDICT))
 
