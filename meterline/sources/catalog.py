@@ -39,8 +39,14 @@ class CatalogEntry:
         columns = [(field.name, field.dataType.simpleString()) for field in schema]
         return self.exists() and self.spark.table(self.name).dtypes == columns
 
-    def point_at(self, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        """Make the folder the table's contents.
+    def schema(self) -> StructType | None:
+        """The table's columns, if it is listed."""
+        return self.spark.table(self.name).schema if self.exists() else None
+
+    def point_at(
+        self, path: str, schema: StructType, partition_by: Sequence[str], nested: bool = False
+    ) -> None:
+        """Make the folder the table's contents; if `nested`, with its plain subfolders.
 
         An unpartitioned table whose columns stay is changed in one step, so no reader misses it.
         """
@@ -50,6 +56,8 @@ class CatalogEntry:
         if self.exists():
             self.spark.sql(f"DROP TABLE {self.name}")
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if nested:
+            layout = "OPTIONS (recursiveFileLookup true)"
         with settings(self.spark, WRITE_SETTINGS):
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()})"

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,11 +51,37 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
     return []
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The relative paths of the visible files in a folder and its `column=value` subfolders."""
+    found = []
+    for name in child_names(spark, path):
+        if "=" in name:
+            found += [f"{name}/{inner}" for inner in data_files(spark, f"{path}/{name}")]
+        elif name[0] not in "._":
+            found.append(name)
+    return found
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a short list as a new text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write("\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The list that `write_lines` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is still free."""
+    """Give a file or folder a name that is still free."""
     file_system, destination = _locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
     if not file_system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")
 

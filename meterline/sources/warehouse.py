@@ -5,6 +5,8 @@ catalog learn of it:
 
     <root>/<table>/v3/           the third full replacement of a table
     <root>/<table>/load_no=2/    the second load of a table that grows by appends
+    <root>/<table>/load2/        the same, where the table does not show the number as a column
+    <root>/<table>/_swap-v3/     finished files that are being moved into a version
 
 The folders are the lasting record, so a new session finds every table again without a metastore.
 Superseded versions stay on disk for readers that still use them. Each table has one writer at a
@@ -14,10 +16,11 @@ time, on a file system that renames folders atomically.
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterline.session import WRITE_SETTINGS, settings, use_utc
@@ -26,6 +29,9 @@ from meterline.sources.catalog import CatalogEntry, create_database
 
 LOAD_COLUMN = "load_no"
 
+_PLAIN_LOAD = "load"
+_EMPTY_ROWS = "_empty"
+_SWAP_PLAN = "_plan.txt"
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 logger = logging.getLogger(__name__)
@@ -38,10 +44,20 @@ def _checked_name(name: str) -> str:
 
 
 class _Contents(NamedTuple):
-    """The numbers of a table's finished folders. A table has one kind or the other."""
+    """A table's folders, and the numbers of its finished ones. It has one kind or the other."""
 
     versions: list[int]
     loads: list[int]
+    names: frozenset[str]
+
+    @property
+    def exists(self) -> bool:
+        return bool(self.versions or self.loads)
+
+    @property
+    def swap(self) -> str:
+        """The folder in which new files for the current version wait."""
+        return f"_swap-v{max(self.versions, default=0)}"
 
 
 class Warehouse:
@@ -70,9 +86,10 @@ class Warehouse:
         table_folder = f"{self.root}/{_checked_name(name)}"
         return table_folder if version is None else f"{table_folder}/v{version}"
 
-    def load_folder(self, name: str, load_no: int) -> str:
+    def load_folder(self, name: str, load_no: int, shows_load_no: bool = True) -> str:
         """Where one load of the table lies."""
-        return f"{self.folder(name)}/{LOAD_COLUMN}={load_no}"
+        prefix = f"{LOAD_COLUMN}=" if shows_load_no else _PLAIN_LOAD
+        return f"{self.folder(name)}/{prefix}{load_no}"
 
     def current_folder(self, name: str) -> str:
         """Where the table's current rows lie."""
@@ -88,13 +105,15 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether any write of the table has finished."""
-        return any(self._contents(name))
+        return self._contents(name).exists
 
     def current_name(self, name: str) -> str:
         """The table's name in SQL, once the catalog knows of its newest finished write."""
         contents = self._contents(name)
-        if not any(contents):
+        if not contents.exists:
             raise LookupError(f"{self.full_name(name)} has not been published")
+        if contents.swap in contents.names:
+            raise RuntimeError(f"{self.full_name(name)} is being updated; repeat a stopped update")
         if self._registered.get(name) != contents:
             self.register(name)
         return self.full_name(name)
@@ -123,7 +142,7 @@ class Warehouse:
         version: int | None = None,
     ) -> DataFrame:
         """Make these rows, with their schema, the whole table, and return it as stored."""
-        versions, loads = self._contents(name)
+        versions, loads, _ = self._contents(name)
         if loads:
             raise ValueError(f"{self.full_name(name)} grows by appends and cannot be replaced")
         if version is None:
@@ -134,25 +153,66 @@ class Warehouse:
         return self.table(name)
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
-        """Swap in new rows for one partition of the current version; the others are not touched.
-
-        The old folder is set aside only once the new one is complete. A job that stops between
-        those two renames leaves the partition missing until it is repeated.
+        """Swap in new rows for one partition of the current version; the others are not touched."""
+        self.finish_swap(name)
+        partition = f"{column}={value}"
+        old = folders.data_files(self.spark, f"{self.current_folder(name)}/{partition}")
+        retired = [f"{partition}/{file}" for file in old]
+        self.swap_files(name, rows.withColumn(column, F.lit(value)), retired, partition_by=[column])
+
+    def swap_files(
+        self,
+        name: str,
+        rows: DataFrame,
+        retired: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        label: str | None = None,
+        check: Callable[[str], None] | None = None,
+    ) -> None:
+        """Add rows to the current version and set its `retired` files aside; the others stay.
+
+        `retired` are paths within the version. `check` is given the folder of the new files, and
+        may refuse them by raising. From then on the swap can only go forward: if the job stops,
+        the table refuses readers until `finish_swap`. `is_swapped` remembers the `label`.
         """
-        columns = [other for other in self.table(name).columns if other != column]
-        finished = self._write_hidden(name, rows.select(*columns))
-        parent, partition = self.current_folder(name), f"{column}={value}"
-        if partition in folders.child_names(self.spark, parent):
-            folders.rename(self.spark, f"{parent}/{partition}", self._hidden(name, "superseded"))
-        folders.rename(self.spark, finished, f"{parent}/{partition}")
-        self._entry(name).add_partitions(column, [value])
-
-    def append(self, name: str, rows: DataFrame, load_no: int | None = None) -> None:
+        finished = self._write_hidden(name, rows.select(*self.table(name).columns), partition_by)
+        if check:
+            check(finished)
+        label = label or uuid.uuid4().hex
+        folders.write_lines(self.spark, f"{finished}/{_SWAP_PLAN}", [label, *retired])
+        folders.rename(self.spark, finished, f"{self.folder(name)}/{self._contents(name).swap}")
+        self.finish_swap(name)
+
+    def finish_swap(self, name: str) -> None:
+        """Complete a swap of files, if one has begun. Only the table's writer may call this."""
+        contents = self._contents(name)
+        if contents.swap not in contents.names:
+            return
+        waiting, current = f"{self.folder(name)}/{contents.swap}", self.current_folder(name)
+        label, *retired = folders.read_lines(self.spark, f"{waiting}/{_SWAP_PLAN}")
+        for file in retired:
+            if folders.is_file(self.spark, f"{current}/{file}"):
+                folders.rename(self.spark, f"{current}/{file}", f"{waiting}/_retired/{file}")
+        for file in folders.data_files(self.spark, waiting):
+            folders.rename(self.spark, f"{waiting}/{file}", f"{current}/{file}")
+        folders.rename(self.spark, waiting, f"{waiting}-{label}")
+        self.register(name, self._entry(name).schema())
+
+    def is_swapped(self, name: str, label: str) -> bool:
+        """Whether the current version has had the swap with this label, once any is finished."""
+        self.finish_swap(name)
+        contents = self._contents(name)
+        return f"{contents.swap}-{label}" in contents.names
+
+    def append(
+        self, name: str, rows: DataFrame, load_no: int | None = None, shows_load_no: bool = True
+    ) -> None:
         """Add rows as a numbered load, by default the next. A stored number is not written again.
 
-        New columns widen the table. Earlier loads are not rewritten and read them as null.
+        New columns widen the table. Earlier loads are not rewritten and read them as null. Without
+        `shows_load_no` the table has no column but those of its rows, so any name is free for them.
         """
-        versions, loads = self._contents(name)
+        versions, loads, _ = self._contents(name)
         if versions:
             raise ValueError(f"{self.full_name(name)} is replaced whole and takes no appends")
         if load_no in loads:
@@ -162,10 +222,15 @@ class Warehouse:
         if load_no < max(loads, default=0):
             raise ValueError(f"{self.full_name(name)} already has loads after number {load_no}")
         if loads:
-            rows = self._with_stored_columns(name, rows)
-        folders.rename(self.spark, self._write_hidden(name, rows), self.load_folder(name, load_no))
+            rows = self._with_stored_columns(name, rows, shows_load_no)
+        finished = self._write_hidden(name, rows)
+        folders.rename(self.spark, finished, self.load_folder(name, load_no, shows_load_no))
         self.register(name, rows.schema)
 
+    def load(self, name: str, load_no: int) -> DataFrame:
+        """The rows of one load, without its number."""
+        return self.table(name).where(F.col(LOAD_COLUMN) == load_no).drop(LOAD_COLUMN)
+
     def report(self, name: str, figures: DataFrame) -> None:
         """Log a one-row report on a table, and keep it in `reports` for the caller."""
         (row,) = figures.collect()
@@ -174,43 +239,48 @@ class Warehouse:
 
     def register(self, name: str, schema: StructType | None = None) -> None:
         """Point the catalog at the table's finished folders; their files are not touched."""
-        versions, loads = contents = self._contents(name)
+        versions, loads, names = contents = self._contents(name)
         path = self.folder(name, max(versions, default=None))
+        shows_load_no = bool(loads) and f"{LOAD_COLUMN}={loads[-1]}" in names
         if schema is None:
-            newest = self.load_folder(name, loads[-1]) if loads else path
+            newest = self.load_folder(name, loads[-1], shows_load_no) if loads else path
+            if _EMPTY_ROWS in folders.child_names(self.spark, newest):
+                newest = f"{newest}/{_EMPTY_ROWS}/rows"
             schema = self.spark.read.parquet(newest).schema
-        if loads:
+        if shows_load_no:
             schema = StructType([*schema, StructField(LOAD_COLUMN, IntegerType())])
 
         entry, known = self._entry(name), self._registered.get(name)
-        if known and loads != known.loads and entry.has_columns(schema):
+        if shows_load_no and known and loads != known.loads and entry.has_columns(schema):
             entry.add_partitions(LOAD_COLUMN, set(loads) - set(known.loads))
         else:
-            entry.point_at(path, schema, folders.partition_columns(self.spark, path))
+            layout = folders.partition_columns(self.spark, path)
+            entry.point_at(path, schema, layout, nested=bool(loads) and not shows_load_no)
         self._registered[name] = contents
 
     def _entry(self, name: str) -> CatalogEntry:
         return CatalogEntry(self.spark, self.full_name(name))
 
     def _contents(self, name: str) -> _Contents:
-        listing = "\n".join(folders.child_names(self.spark, self.folder(name)))
+        names = folders.child_names(self.spark, self.folder(name))
+        listing = "\n".join(names)
         versions = re.findall(r"^v(\d+)$", listing, re.MULTILINE)
-        loads = re.findall(rf"^{LOAD_COLUMN}=(\d+)$", listing, re.MULTILINE)
-        return _Contents(sorted(map(int, versions)), sorted(map(int, loads)))
+        loads = re.findall(rf"^(?:{LOAD_COLUMN}=|{_PLAIN_LOAD})(\d+)$", listing, re.MULTILINE)
+        return _Contents(sorted(map(int, versions)), sorted(map(int, loads)), frozenset(names))
 
-    def _with_stored_columns(self, name: str, rows: DataFrame) -> DataFrame:
+    def _with_stored_columns(self, name: str, rows: DataFrame, shows_load_no: bool) -> DataFrame:
         """Every load carries all columns so far, so the newest load's schema is the table's."""
-        stored = self.table(name).drop(LOAD_COLUMN)
+        stored = self.table(name).drop(LOAD_COLUMN) if shows_load_no else self.table(name)
         widened = stored.limit(0).unionByName(rows, allowMissingColumns=True)
         if retyped := sorted(column for column, _ in set(stored.dtypes) - set(widened.dtypes)):
             raise TypeError(f"a load may not change the type of {retyped} in {name}")
         return widened
 
-    def _hidden(self, name: str, state: str) -> str:
-        return f"{self.folder(name)}/_{state}-{uuid.uuid4().hex}"
-
     def _write_hidden(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        hidden = self._hidden(name, "writing")
+        hidden = f"{self.folder(name)}/_writing-{uuid.uuid4().hex}"
         with settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.parquet(hidden, partitionBy=list(partition_by) or None)
+            if partition_by and not folders.partition_columns(self.spark, hidden):
+                # No rows make no partitions, and so no file that would keep the schema.
+                rows.limit(0).write.parquet(f"{hidden}/{_EMPTY_ROWS}/rows")
         return hidden

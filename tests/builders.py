@@ -107,6 +107,13 @@ def deliver(data_dir: Path | str, name: str, rows: list[dict]) -> None:
     hidden.rename(folder / f"{number:04}.parquet")
 
 
+def spoil(path: Path | str) -> None:
+    """Corrupt a file on purpose, keeping its size and time, so that only opening it can tell."""
+    found = os.stat(path)
+    Path(path).write_bytes(bytes(found.st_size))
+    os.utime(path, ns=(found.st_atime_ns, found.st_mtime_ns))
+
+
 def write_inputs(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:
     """A data folder with all input tables; those not given are empty."""
     for name in INPUT_SCHEMAS:

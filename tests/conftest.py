@@ -34,9 +34,17 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def tables_root() -> Path:
+    """The folder with the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_root) -> str:
     """Realistic tables with about 22,000 trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(tables_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
