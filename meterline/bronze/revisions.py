@@ -10,17 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.trips import PICKUP
 from meterline.operators.joins import broadcast_if_small, join_null_safe, possibly_matching
 from meterline.operators.ranking import latest_per_key
 from meterline.operators.reshape import union_all
 from meterline.operators.staging import checkpointed, measured
 from meterline.schemas import TRIP_COLUMNS, TRIP_KEY, TRIP_REVISION
-from meterline.sources.keyed_table import DELETED, KeyedTable
+from meterline.sources.keyed_table import DELETED, KeyedTable, month_of
 from meterline.sources.literals import literal_table
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 REVISED_TRIPS = "revised_trips"
 PRECEDENCE = ("issued_at", "revision_id")
+FOLD_EVERY = 10
 
 # What a revised row has beside the 23 trip columns.
 REVISION_COLUMNS = ("congestionSurcharge", "revision_id", "issued_at")
@@ -46,12 +48,13 @@ class RevisedTrips:
     """The stored bronze trips with their revisions; every merge makes a numbered version.
 
     Only revisions that win are stored. Deletions are kept too, so that an older revision which
-    arrives later cannot bring a trip back.
+    arrives later cannot bring a trip back. Months without a new revision are neither joined nor
+    written again.
     """
 
     def __init__(self, bronze: Warehouse, name: str = REVISED_TRIPS):
         self.bronze = bronze
-        self.table = KeyedTable(bronze, name, TRIP_KEY)
+        self.table = KeyedTable(bronze, name, TRIP_KEY, FOLD_EVERY, period=month_of(PICKUP))
         self._batches = f"{name}_batches"
 
     def start(self, trips: DataFrame) -> "RevisedTrips":

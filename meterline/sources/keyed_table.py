@@ -1,51 +1,71 @@
 """A table that takes upserts and deletions by key without being rewritten each time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.sources import folders
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 DELETED = "is_deleted"
 
-# The stored changes name their key columns in the metadata of `is_deleted`.
-_KEYS = "keys"
+_PERIOD = "key_period"
+
+
+def month_of(moment: str) -> str:
+    """A `period` for a timestamp key: the number yyyyMM, and 0 for a null."""
+    return f"coalesce(year({moment}) * 100 + month({moment}), 0)"
 
 
 class KeyedTable:
-    """A snapshot `<name>_base`, numbered batches in `<name>_changes`, and a view `<name>` on both.
+    """Snapshots `<name>_base`, numbered batches in `<name>_changes`, and a view `<name>` on both.
+
+    An upsert writes only its own rows, and every earlier version stays readable. Keys compare with
+    null equal to null. The first snapshot may repeat a key; a change replaces all of its rows.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table, and every
-    earlier version stays readable. After `fold_every` batches the view's rows become the next
-    snapshot, which keeps reads cheap. Keys compare with null equal to null. The first snapshot may
-    repeat a key; a change replaces all of that key's rows.
+    Snapshots are partitioned by `period`, the SQL of an integer that follows from the key and takes
+    few values. A read joins only the periods that have pending changes. After `fold_every` batches
+    those periods, and no others, are written again as the next snapshot.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], fold_every: int = 50):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        fold_every: int = 50,
+        period: str = "0",
+    ):
         self.warehouse = warehouse
         self.name = name
         self.keys = list(keys)
         self.fold_every = fold_every
+        self.period = period
         self._base = f"{name}_base"
         self._changes = f"{name}_changes"
-        self._view_query: str | None = None
+        self._batch_periods: dict[int, set[int]] = {}
+        self._snapshot_columns: dict[int, list[str]] = {}
 
     @classmethod
     def restore_views(cls, warehouse: Warehouse) -> None:
         """Define the view of every stored keyed table, for a session without a metastore."""
         parts = [name for name in warehouse.stored_names() if name.endswith(("_base", "_changes"))]
         for name in {part.rpartition("_")[0] for part in parts}:
-            table = cls(warehouse, name, keys=[])
-            if loads := warehouse.loads(table._changes):
-                first = warehouse.load_folder(table._changes, loads[0])
-                table.keys = warehouse.spark.read.parquet(first).schema[DELETED].metadata[_KEYS]
-            table._publish_view()
+            described = {"keys": []}
+            if loads := warehouse.loads(f"{name}_changes"):
+                first = warehouse.load_folder(f"{name}_changes", loads[0])
+                described = warehouse.spark.read.parquet(first).schema[DELETED].metadata
+            cls(warehouse, name, **described)._publish_view()
+
+    def exists(self) -> bool:
+        """Whether the table has been created or changed."""
+        return self.warehouse.exists(self._base) or self.version() > 0
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0, unless the table already exists."""
-        if not (self.warehouse.exists(self._base) or self.version()):
-            self.warehouse.replace(self._base, rows, version=0)
+        if not self.exists():
+            self._write_snapshot(rows.withColumn(DELETED, F.lit(False)), 0)
         self._publish_view()
 
     def version(self) -> int:
@@ -60,18 +80,20 @@ class KeyedTable:
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        described = changes.withMetadata(DELETED, {_KEYS: self.keys})
+        described = changes.withMetadata(DELETED, {"keys": self.keys, "period": self.period})
         self.warehouse.append(self._changes, described, version)
-        if version - max(self.warehouse.versions(self._base), default=0) >= self.fold_every:
+        if version - self._folded(version) >= self.fold_every:
             self.fold()
         else:
             self._publish_view()
 
     def fold(self) -> None:
-        """Write the current rows as a snapshot, so that reads need no join."""
+        """Write the changed periods as a snapshot, so that reads need no join."""
         version = self.version()
-        if version not in self.warehouse.versions(self._base):
-            self.warehouse.replace(self._base, self.read(), version=version)
+        if self._pending_periods(version):
+            # The deletions are written too, so that an emptied period still gets its folder.
+            _, changed = self._parts(version)
+            self._write_snapshot(self.warehouse.spark.sql(" UNION ALL ".join(changed)), version)
         self._publish_view()
 
     def changes(self) -> DataFrame:
@@ -85,46 +107,72 @@ class KeyedTable:
             raise LookupError(f"{self.name} has no version {version}")
         return self.warehouse.spark.sql(self._query(newest if version is None else version))
 
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        in_periods = rows.withColumn(_PERIOD, F.expr(self.period))
+        self.warehouse.replace(self._base, in_periods, [_PERIOD], version)
+        self._snapshot_columns[version] = rows.columns
+
     def _publish_view(self) -> None:
-        query = self._query(self.version(), and_later=True)
-        if query != self._view_query:
-            view = self.warehouse.full_name(self.name)
-            self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-            self._view_query = query
-
-    def _snapshot(self, version: int) -> tuple[int, str | None]:
-        """The newest snapshot up to a version: its number and, if there is one, its name in SQL."""
-        stored = self.warehouse.versions(self._base)
-        usable = [number for number in stored if number <= version]
-        if not usable:
-            return 0, None
-        if usable != stored:
-            return usable[-1], f"parquet.`{self.warehouse.folder(self._base, usable[-1])}`"
-        return usable[-1], self.warehouse.current_name(self._base)
-
-    def _query(self, version: int, and_later: bool = False) -> str:
+        view = self.warehouse.full_name(self.name)
+        self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._query(self.version())}")
+
+    def _folded(self, version: int) -> int:
+        return max([0, *(own for own in self.warehouse.versions(self._base) if own <= version)])
+
+    def _pending_periods(self, version: int) -> set[int]:
+        """The periods that the batches after the last snapshot change. A batch is read once."""
+        folded = self._folded(version)
+        pending = [own for own in self.warehouse.loads(self._changes) if folded < own <= version]
+        if unread := [number for number in pending if number not in self._batch_periods]:
+            batches = self.changes().where(F.col(LOAD_COLUMN).isin(unread)).groupBy(LOAD_COLUMN)
+            found = dict(batches.agg(F.collect_set(F.expr(self.period))).collect())
+            self._batch_periods |= {number: set(found.get(number, ())) for number in unread}
+        return set().union(*map(self._batch_periods.get, pending))
+
+    def _snapshots(self, version: int) -> Iterator[tuple[str, list[str], set[int]]]:
+        """Each snapshot in use at a version: its name in SQL, its columns and its periods."""
+        spark, covered = self.warehouse.spark, set()
+        for number in reversed(self.warehouse.versions(self._base)):
+            folder = self.warehouse.folder(self._base, number)
+            names = folders.child_names(spark, folder) if number <= version else []
+            if periods := {int(name.split("=")[1]) for name in names if "=" in name} - covered:
+                if number not in self._snapshot_columns:
+                    self._snapshot_columns[number] = spark.read.parquet(folder).columns[:-1]
+                yield f"parquet.`{folder}`", self._snapshot_columns[number], periods
+                covered |= periods
+
+    def _query(self, version: int) -> str:
         """The SQL of one version; text, because a lasting view needs it."""
-        folded, snapshot = self._snapshot(version)
-        if folded == version:
-            return f"SELECT * FROM {snapshot}"
-
-        columns = self.changes().drop(DELETED, LOAD_COLUMN).columns
-        batches = f"> {folded}" if and_later else f"BETWEEN {folded + 1} AND {version}"
-        changes = self.warehouse.full_name(self._changes)
-        pending = f"(SELECT * FROM {changes} WHERE {LOAD_COLUMN} {batches})"
-        is_one_batch = version == folded + 1 and not and_later
+        rows = " UNION ALL ".join(sum(self._parts(version), []))
+        return f"SELECT * EXCEPT ({DELETED}) FROM ({rows}) WHERE NOT {DELETED}"
+
+    def _parts(self, version: int) -> tuple[list[str], list[str]]:
+        """Queries for the rows of the periods without pending changes, and of those with some."""
+        widest = self.warehouse.current_name(self._changes if self.version() else self._base)
+        columns = self.warehouse.spark.table(widest).drop(LOAD_COLUMN, _PERIOD).columns
+        touched = self._pending_periods(version)
+        batches = f"{LOAD_COLUMN} BETWEEN {self._folded(version) + 1} AND {version}"
+        pending = f"(SELECT * FROM {widest} WHERE {batches if touched else 'false'})"
+        is_one_batch = not touched or version == self._folded(version) + 1
         latest = pending if is_one_batch else self._latest_per_key(pending)
-        upserted = f"SELECT {', '.join(columns)} FROM {latest} WHERE NOT {DELETED}"
-        if snapshot is None:
-            return upserted
-
-        old_columns = self.warehouse.spark.sql(f"SELECT * FROM {snapshot}").columns
-        padded = ", ".join(name if name in old_columns else f"NULL AS {name}" for name in columns)
         same_key = " AND ".join(f"kept.{key} <=> changed.{key}" for key in self.keys)
-        kept = f"SELECT {padded} FROM {snapshot} kept ANTI JOIN {pending} changed ON {same_key}"
-        return f"{kept} UNION ALL {upserted}"
+
+        settled, changed = [], [f"SELECT {', '.join(columns)} FROM {latest}"]
+        for snapshot, stored, periods in self._snapshots(version):
+            padded = ", ".join(name if name in stored else f"NULL AS {name}" for name in columns)
+            rows = f"SELECT {padded} FROM {snapshot} WHERE NOT {DELETED} AND {_PERIOD} IN"
+            if periods - touched:
+                settled.append(f"{rows} {_listed(periods - touched)}")
+            if periods & touched:
+                kept = f"({rows} {_listed(periods & touched)}) kept"
+                changed.append(f"SELECT * FROM {kept} ANTI JOIN {pending} changed ON {same_key}")
+        return settled, changed
 
     def _latest_per_key(self, changes: str) -> str:
         latest = f"max_by(struct(*), {LOAD_COLUMN}) AS latest"
         keys = ", ".join(self.keys)
         return f"(SELECT latest.* FROM (SELECT {latest} FROM {changes} GROUP BY {keys}))"
+
+
+def _listed(numbers: Iterable[int]) -> str:
+    return f"({', '.join(map(str, sorted(numbers)))})"
