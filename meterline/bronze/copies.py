@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import broadcast_if_small, join_null_safe
-from meterline.operators.staging import checkpointed
+from meterline.operators.staging import written
 from meterline.schemas import TRIP_COLUMNS, TRIP_KEY
 
 DISTINCT_TRIPS = "distinct_trips"
@@ -16,28 +16,16 @@ def without_copies(trips: DataFrame) -> DataFrame:
     `key_variants` counts the distinct trips that share the row's trip key. Refunds and amended
     trips differ from the original in their amounts, so they stay and can be found by it.
 
-    Nearly every trip has a key hash of its own and needs no comparing. Only the few others are
-    grouped by all 23 columns.
+    The whole rows are aggregated once. Only the few keys with several variants are joined back.
     """
-    hashed = trips.withColumn("key_hash", F.xxhash64(*TRIP_KEY))
-    shared = broadcast_if_small(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
-    one = F.lit(1).cast("long")
-    single = hashed.join(shared, "key_hash", "left_anti").select(
-        *TRIP_COLUMNS, one, "landedAt", "sourceFile", one
-    )
-    return _compared(hashed.join(shared, "key_hash", "left_semi")).union(single)
-
-
-def _compared(trips: DataFrame) -> DataFrame:
-    # Copies are first counted within their delivery, which Spark can do without sorting them.
-    deliveries = trips.groupBy(*TRIP_COLUMNS, "landedAt", "sourceFile").count()
     first = F.min(F.struct("landedAt", "sourceFile"))
-    variants = checkpointed(
-        deliveries.groupBy(*TRIP_COLUMNS).agg(
-            F.sum("count").alias("copies"),
+    variants = written(
+        trips.groupBy(*TRIP_COLUMNS).agg(
+            F.count("*").alias("copies"),
             first.landedAt.alias("first_landed"),
             first.sourceFile.alias("first_file"),
         )
     )
     per_key = variants.groupBy(*TRIP_KEY).agg(F.count("*").alias("key_variants"))
-    return join_null_safe(variants, per_key, TRIP_KEY)
+    several = broadcast_if_small(per_key.where("key_variants > 1"))
+    return join_null_safe(variants, several, TRIP_KEY, "left").fillna(1, ["key_variants"])
