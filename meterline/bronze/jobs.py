@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.bronze import copies, incremental, loads, uploads
+from meterline.bronze import compaction, copies, incremental, loads, uploads
 from meterline.bronze.revision_reports import version_history
 from meterline.bronze.revisions import RevisedTrips
 from meterline.defaults import HISTORY_END
@@ -14,7 +14,7 @@ from meterline.operators.counting import fill_counts
 from meterline.schemas import TRIP_COLUMNS
 from meterline.sources.exports import export_raw_trips, export_zone_file
 from meterline.sources.inputs import read_input, read_trips
-from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
+from meterline.sources.warehouse import Warehouse
 
 
 def bronze_trips_load(
@@ -72,7 +72,7 @@ def bronze_schema_evolution(
     uploads.start_evolving_table(bronze, read_trips(spark, data_dir))
     widened = uploads.append_uploads(bronze, read_input(spark, data_dir, "trip_uploads"), load_no=2)
     is_added = ~F.col("column_name").isin(*TRIP_COLUMNS)
-    return fill_counts(widened.drop(LOAD_COLUMN)).select(
+    return fill_counts(widened).select(
         "column_name", is_added.alias("is_added"), "row_count", "non_null_count"
     )
 
@@ -101,3 +101,17 @@ def trips_deduplicate(
     """Store the trips without their resent copies, flagging keys that still have several rows."""
     bronze = warehouse or Warehouse.scratch(spark)
     return bronze.replace(copies.DISTINCT_TRIPS, copies.without_copies(read_trips(spark, data_dir)))
+
+
+def bronze_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    target_bytes: int = compaction.TARGET_BYTES,
+) -> DataFrame:
+    """Store the trips file by file in monthly folders, merge the small files, and compare."""
+    bronze = warehouse or Warehouse.scratch(spark)
+    loaded = compaction.store_as_loaded(bronze, read_trips(spark, data_dir))
+    before = compaction.folder_sizes(loaded, "before")
+    compacted = compaction.compact(bronze, compaction.MONTHLY_TRIPS, target_bytes)
+    return compaction.compaction_report(before, compacted)

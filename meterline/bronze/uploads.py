@@ -15,15 +15,12 @@ from meterline.functions.json_fields import (
 )
 from meterline.operators.staging import written
 from meterline.schemas import TRIP, TRIP_COLUMNS
-from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
+from meterline.sources.warehouse import Warehouse
 
 UPLOADED_TRIPS = "uploaded_trips"
 UNREADABLE_UPLOADS = "unreadable_uploads"
 EVOLVING_TRIPS = "evolving_trips"
 
-# More stray names than this means that a sender puts data into field names. The load then fails.
-MAX_ADDED_COLUMNS = 2000
-
 
 def _on_all_cores(uploads: DataFrame) -> DataFrame:
     """Parsing a line costs far more than moving it, so the lines of a few files are spread out."""
@@ -57,8 +54,8 @@ def _with_trip_columns(lines: DataFrame) -> DataFrame:
     return converted.selectExpr(*lines.columns, *map(columns.get, TRIP_COLUMNS), failed_fields)
 
 
-def load_uploads(bronze: Warehouse, uploads: DataFrame) -> DataFrame:
-    """Replace the table of typed uploads, and the quarantine of lines that are no JSON object.
+def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the lines that are JSON objects, and the other lines unchanged.
 
     Parsing is the dear part, so it is done once and both tables are cut from its stored result.
     """
@@ -69,8 +66,14 @@ def load_uploads(bronze: Warehouse, uploads: DataFrame) -> DataFrame:
         .withColumn("payload", F.when(~F.col("is_object"), F.col("payload")))
         .drop("fields")
     )
-    bronze.replace(UNREADABLE_UPLOADS, converted.where("NOT is_object").select(*uploads.columns))
     typed = converted.where("is_object").select("line_id", *TRIP_COLUMNS, "failed_fields")
+    return typed, converted.where("NOT is_object").select(*uploads.columns)
+
+
+def load_uploads(bronze: Warehouse, uploads: DataFrame) -> DataFrame:
+    """Replace the table of typed uploads, and the quarantine of lines that are no JSON object."""
+    typed, unreadable = split_uploads(uploads)
+    bronze.replace(UNREADABLE_UPLOADS, unreadable)
     return bronze.replace(UPLOADED_TRIPS, typed)
 
 
@@ -93,21 +96,25 @@ def field_usage(uploads: DataFrame) -> DataFrame:
 
 def start_evolving_table(bronze: Warehouse, trips: DataFrame) -> None:
     """Store trips under the 23 declared columns, as load 1 of the table that uploads widen."""
-    bronze.append(EVOLVING_TRIPS, trips.select(*TRIP_COLUMNS), load_no=1)
+    bronze.append(EVOLVING_TRIPS, trips.select(*TRIP_COLUMNS), load_no=1, shows_load_no=False)
 
 
 def append_uploads(bronze: Warehouse, uploads: DataFrame, load_no: int) -> DataFrame:
-    """Append typed uploads; every undeclared field becomes a text column, named in lower case."""
+    """Append typed uploads; every undeclared field becomes a text column, named in lower case.
+
+    The table has no column of its own making, so no field name is taken.
+    """
     lines = written(
         _with_trip_columns(_objects(uploads)).select(
             *TRIP_COLUMNS, _undeclared_fields(F.col("fields")).alias("undeclared")
         )
     )
-    found = lines.select(F.explode("undeclared.name")).distinct()
-    names = sorted(name for (name,) in found.take(MAX_ADDED_COLUMNS + 1))
-    if len(names) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"the uploads carry more than {MAX_ADDED_COLUMNS} undeclared fields")
-    bronze.append(EVOLVING_TRIPS, lines.select(*TRIP_COLUMNS, *map(_added_column, names)), load_no)
+    names = sorted(lines.select(F.explode("undeclared.name")).distinct().collect())
+    filled = F.filter("undeclared", lambda field: field.text.isNotNull())
+    in_arrays = lines.withColumns({"names": filled["name"], "texts": filled.text})
+    added = [F.get("texts", F.array_position("names", name) - 1).alias(name) for (name,) in names]
+    widened = in_arrays.select(*TRIP_COLUMNS, *added)
+    bronze.append(EVOLVING_TRIPS, widened, load_no, shows_load_no=False)
     return bronze.table(EVOLVING_TRIPS)
 
 
@@ -119,8 +126,3 @@ def _undeclared_fields(fields: Column) -> Column:
 
     others = F.filter(field_entries(fields), lambda field: ~F.lower(field["name"]).isin(declared))
     return F.transform(others, as_text)
-
-
-def _added_column(name: str) -> Column:
-    filled = F.filter("undeclared", lambda field: (field["name"] == name) & field.text.isNotNull())
-    return F.get(filled, 0).text.alias(f"uploaded_{name}" if name == LOAD_COLUMN else name)

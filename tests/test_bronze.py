@@ -1,5 +1,6 @@
 """Bronze loads and merges when they are repeated, reordered or stopped."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from meterline.operators.joins import BROADCAST_SETTING
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import settings
 from meterline.sources.inputs import read_input, read_trips
-from tests.builders import frame, revision, trip, upload_lines
+from tests.builders import frame, revision, trip, upload_lines, write_inputs
 from tests.comparison import assert_matches_definition, rows_of, stored_files
 
 
@@ -110,3 +111,13 @@ def test_each_version_equals_the_revisions_delivered_until_then(spark, warehouse
     for batch_date, version in revised.batches().collect():
         expected = apply_revisions(trips, revisions.where(F.col("batch_date") <= batch_date))
         assert rows_of(revised.read(version).select(*TRIP_COLUMNS)) == rows_of(expected)
+
+
+def test_any_number_of_fields_load_under_their_own_names(spark, warehouse, tmp_path):
+    # These uploads are made up for the test.
+    stray = {f"field{number}": number for number in range(2001)}
+    payloads = [json.dumps(stray), '{"load_no":1,"uploaded_load_no":2}', '{"load_no":3}']
+    data_dir = write_inputs(tmp_path, green_trips=[trip()], trip_uploads=upload_lines(payloads))
+    added = jobs.bronze_schema_evolution(spark, data_dir, warehouse).where("is_added")
+    filled = dict(rows_of(added.select("column_name", "non_null_count")))
+    assert filled == dict.fromkeys(stray, 1) | {"load_no": 2, "uploaded_load_no": 1}
