@@ -1,68 +1,118 @@
-"""Loads that take each delivered file exactly once.
+"""Loads that take each delivery exactly once.
 
-A ledger beside the table lists the deliveries, a file name and its landing time, that belong to
-each load. The ledger entry is written first and the rows second, so a load that was stopped in
-between is finished by the next one. Unlike a high-water mark, the ledger also catches a file that
-turns up after newer ones have been loaded.
+A ledger beside the table lists the deliveries, such as a file name and its landing time, that
+belong to each load. The ledger entry is written first and the rows second, so a load that was
+stopped in between is finished by the next one. Unlike a high-water mark, the ledger also catches a
+file that turns up after newer ones have been loaded. Lastly the input files that are now loaded in
+full are recorded, and no later load opens them.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_literal
 from meterline.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
-from meterline.operators.staging import checkpointed
+from meterline.operators.staging import measured
 from meterline.schemas import TRIP_COLUMNS
-from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
+from meterline.sources.table_files import file_id, file_ids, without_files
+from meterline.sources.warehouse import Warehouse
+
+
+class Delivery(NamedTuple):
+    """The two columns, never null, that say with which delivery a row came and when."""
+
+    name: str
+    arrival: str
+
 
 LANDED_TRIPS = "landed_trips"
-DELIVERY = ["sourceFile", "landedAt"]
+DELIVERY = Delivery("sourceFile", "landedAt")
+
+
+def ledger_of(table: str) -> str:
+    """The table that records which deliveries each load of a table took."""
+    return f"{table}_deliveries"
 
 
 def load_new_deliveries(
     warehouse: Warehouse,
     table: str,
-    trips: DataFrame,
+    rows: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
     cutoff: datetime | None = None,
     load_no: int | None = None,
+    delivery: Delivery = DELIVERY,
 ) -> None:
-    """Append `prepare` of the rows that landed before `cutoff` and that no earlier load took.
+    """Append `prepare` of the rows that arrived before `cutoff` and that no earlier load took.
 
-    `load_no` defaults to the next free number. Repeating a finished load does nothing, and a later
-    load that finds nothing new leaves no trace.
+    Repeating a finished `load_no` does nothing. Without one the load takes the next free number,
+    and unless it is the first, leaves no trace if it finds nothing new.
     """
-    ledger = f"{table}_deliveries"
-    landed = trips if cutoff is None else trips.where(F.col("landedAt") < utc_literal(cutoff))
-    unclaimed = landed.select(*DELIVERY).distinct()
-    is_first = not warehouse.exists(ledger)
-    if not is_first:
-        unclaimed = checkpointed(unclaimed.join(warehouse.table(ledger), DELIVERY, "left_anti"))
-    if is_first or not unclaimed.isEmpty():
-        warehouse.append(ledger, unclaimed, load_no)
+    ledger, loaded_files = ledger_of(table), f"{table}_loaded_files"
+    if warehouse.exists(loaded_files):
+        rows = without_files(rows, file_ids(warehouse.table(loaded_files)))
+    is_claimed = load_no in warehouse.loads(ledger)
+    complete = None if is_claimed else _claim(warehouse, ledger, rows, delivery, cutoff, load_no)
 
     for unfinished in sorted(set(warehouse.loads(ledger)) - set(warehouse.loads(table))):
-        deliveries = warehouse.table(ledger).where(F.col(LOAD_COLUMN) == unfinished)
-        warehouse.append(table, prepare(_delivered(trips, deliveries)), unfinished)
+        delivered = _delivered(rows, warehouse.load(ledger, unfinished), delivery)
+        warehouse.append(table, prepare(delivered.select(*rows.columns)), unfinished)
+    if complete is not None:
+        warehouse.append(loaded_files, complete)
+
+
+def _claim(
+    warehouse: Warehouse,
+    ledger: str,
+    rows: DataFrame,
+    delivery: Delivery,
+    cutoff: datetime | None,
+    load_no: int | None,
+) -> DataFrame | None:
+    """Enter the new deliveries in the ledger. If any are due, return the files that they use up."""
+    is_due = F.lit(True) if cutoff is None else F.col(delivery.arrival) < utc_literal(cutoff)
+    found, figures = measured(
+        rows.select(*delivery, file_id(rows)).distinct(),
+        due=F.count_if(is_due),
+        **_arrival_bounds(delivery),
+    )
+    unclaimed, is_first = found.where(is_due).select(*delivery).distinct(), True
+    if warehouse.exists(ledger):
+        claimed = warehouse.table(ledger).where(_arrived_within(delivery, figures))
+        unclaimed, is_first = unclaimed.join(claimed, list(delivery), "left_anti"), False
+    if is_first or load_no or (figures["due"] and not unclaimed.isEmpty()):
+        warehouse.append(ledger, unclaimed, load_no)
+    if not figures["due"]:
+        return None
+    by_file = found.groupBy("file_id").agg(F.every(is_due).alias("is_used_up"))
+    return by_file.where("is_used_up").select("file_id")
+
+
+def _arrival_bounds(delivery: Delivery) -> dict[str, Column]:
+    micros = F.unix_micros(F.col(delivery.arrival).cast("timestamp"))
+    return {"earliest": F.min(micros), "latest": F.max(micros)}
+
+
+def _arrived_within(delivery: Delivery, bounds: dict) -> Column:
+    """As literals the bounds reach the scan, which then skips the files of other loads."""
+    ends = (F.timestamp_micros(F.lit(bounds[end]).cast("long")) for end in ("earliest", "latest"))
+    return F.col(delivery.arrival).between(*ends)
 
 
-def _delivered(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _delivered(rows: DataFrame, deliveries: DataFrame, delivery: Delivery) -> DataFrame:
     """The rows of these deliveries, found without shuffling them wherever that is possible."""
-    landed, size = F.unix_micros("landedAt"), F.sum(row_bytes(deliveries))
-    earliest, latest, size_bytes = deliveries.agg(F.min(landed), F.max(landed), size).first()
-    if earliest is None:
-        return trips.limit(0)
-    # As literals the bounds reach the scan, which then skips the files of other loads.
-    bounds = [F.timestamp_micros(F.lit(micros)) for micros in (earliest, latest)]
-    period = trips.where(F.col("landedAt").between(*bounds))
-    if fits_broadcast(trips.sparkSession, size_bytes):
-        return period.join(F.broadcast(deliveries), DELIVERY, "left_semi")
+    wanted = _arrival_bounds(delivery) | {"bytes": F.sum(row_bytes(deliveries))}
+    figures = deliveries.agg(*[value.alias(name) for name, value in wanted.items()]).first()
+    period, keys = rows.where(_arrived_within(delivery, figures)), list(delivery)
+    if fits_broadcast(rows.sparkSession, figures["bytes"] or 0):
+        return period.join(F.broadcast(deliveries), keys, "left_semi")
     # A load of millions of files takes nearly all of its period, so the others are the short list.
-    others = period.select(*DELIVERY).distinct().join(deliveries, DELIVERY, "left_anti")
-    return period.join(broadcast_if_small(others), DELIVERY, "left_anti")
+    others = period.select(*keys).distinct().join(deliveries, keys, "left_anti")
+    return period.join(broadcast_if_small(others), keys, "left_anti")
 
 
 def with_lineage(trips: DataFrame) -> DataFrame:
