@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import broadcast_if_within_limit, row_bytes
+from meterline.operators.joins import broadcast_if_small, broadcast_if_within_limit
 from meterline.operators.reshape import one_row_each
 from meterline.operators.staging import measured
 from meterline.session import shuffle_width
@@ -17,9 +17,6 @@ _HOP_BITS = 20
 _PATH_ROW_BYTES = 32
 _STEPS_PER_PASS = 6
 
-# Up to this many edges, steps are quicker in one partition, where they need no shuffle.
-SMALL_GRAPH_EDGES = 100_000
-
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For all connected pairs of different nodes: the least total `cost` and its fewest `hops`.
@@ -107,13 +104,9 @@ def page_rank(
     bring. That is iterated until no node's visits move by more than `tolerance`, which bounds the
     relative error of every score by twice as much.
     """
-    moves = _moves(nodes, edges, damping)
-    moves, size = measured(moves, edges=F.count("*"), bytes=F.sum(row_bytes(moves)))
-    moves = broadcast_if_within_limit(moves, size["bytes"] or 0)
+    moves = broadcast_if_small(_moves(nodes, edges, damping))
     visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
     while True:
-        if size["edges"] <= SMALL_GRAPH_EDGES:
-            visits = visits.coalesce(1)
         for _ in range(_STEPS_PER_PASS):
             visits = _step(visits, moves)
         growth = F.col("visits") - F.col("before")

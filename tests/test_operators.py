@@ -142,9 +142,8 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
     assert sorted(nodes for _, nodes in members.collect()) == [[*chain], [*star], [400], [401]]
 
 
-@pytest.mark.parametrize("size_limit", [0, 100_000], ids=["shuffled", "small"])
-def test_page_rank_with_a_cycle_a_trap_and_dead_ends(spark, monkeypatch, size_limit):
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_EDGES", size_limit)
+@pytest.mark.parametrize("size_limit", [0, 100_000], ids=["shuffled", "broadcast"])
+def test_page_rank_with_a_cycle_a_trap_and_dead_ends(spark, size_limit):
     edges = {(0, 1): 1, (1, 0): 9, (2, 0): 1, (2, 3): 5, (3, 3): 2, (4, 5): 1}
     rows = [(*ends, weight) for ends, weight in edges.items()]
     table = literal_table(spark, rows, "source long, target long, weight long")
