@@ -14,3 +14,9 @@ HISTORY_END = datetime(2017, 1, 1, tzinfo=UTC)
 
 # The first of the days that the demand forecast is tested on.
 FORECAST_START = date(2017, 3, 4)
+
+# The last day of pickups before the run, whose trips are the likeliest to be still landing.
+RELOAD_DATE = date(2017, 3, 31)
+
+# The incremental runs that take in the history, and then the revisions in two steps.
+INCREMENTAL_RUN_DATES = (date(2017, 4, 1), date(2017, 4, 6), date(2017, 4, 10))

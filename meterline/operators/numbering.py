@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import broadcast_if_small
+from meterline.operators.joins import broadcast_if_small, join_null_safe
 from meterline.operators.running import with_sum_before
 from meterline.operators.staging import measured, written
 from meterline.session import task_share
 
 _MIN_BUCKETS_PER_TASK = 4
 _BUCKETS_PER_BLOCK = 4096
+_ID_BLOCK_BITS = 20
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _POSITION_BITS = 33
@@ -65,6 +66,19 @@ def with_row_numbers(
     return numbered.union(_number_split_buckets(crowded, order, tasks).select(*output))
 
 
+def with_copy_numbers(rows: DataFrame, name: str, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Number the rows with equal keys from 1, by a unique integer id. Null equals null.
+
+    Rows are ranked within blocks of ids, so no task sorts all the copies of a hot key.
+    """
+    blocked = rows.withColumn("_block", F.shiftright(row_id, _ID_BLOCK_BITS))
+    rows_through = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_block"))
+    blocks = blocked.groupBy(*keys, "_block").agg((rows_through - F.count("*")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(row_id))
+    placed = join_null_safe(blocked, blocks, [*keys, "_block"])
+    return placed.select(*rows.columns, (F.col("_before") + within).alias(name))
+
+
 def _bucket_places(sizes: DataFrame, merged_bits: int, rows_per_task: int) -> DataFrame:
     """Per bucket: its size, the rows before it, its task, and the rows before that task."""
     merged = sizes.groupBy(F.shiftright("_bucket", merged_bits).alias("_bucket")).agg(

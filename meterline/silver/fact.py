@@ -21,7 +21,7 @@ from meterline.operators.numbering import with_row_numbers
 from meterline.silver.codes import PAYMENT_TYPES, RATE_CODES, TRIP_TYPES, VENDORS, code_dimension
 from meterline.silver.locations import DIM_LOCATION
 from meterline.silver.times import DIM_TIME, with_time_keys
-from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
+from meterline.sources.warehouse import Warehouse
 
 FACT_TRIPS = "fact_trips"
 GROWING_FACT = "fact_trips_incremental"
@@ -59,8 +59,10 @@ TRIP_ORDER = ("pickup_datetime", "dropoff_datetime", "pickup_location_key")
 # Each time key, and the timestamp that it stands for.
 TIME_KEYS = {f"{role}_time_key": f"{role}_datetime" for role in ROLES}
 
+LOCATION_KEYS = tuple(f"{role}_location_key" for role in ROLES)
+
 # Time keys and measures follow from these columns, so they never decide the order of two trips.
-_CORE_COLUMNS = [name for name in FACT_COLUMNS if name not in TIME_KEYS | MEASURES]
+CORE_COLUMNS = [name for name in FACT_COLUMNS if name not in TIME_KEYS | MEASURES]
 
 # The labels that reports take from each code dimension.
 _CODE_LABELS = {
@@ -87,7 +89,7 @@ def core_rows(
     for role in ROLES:
         added = {f"{role}_location_key": "key"}
         rows = look_up(rows, f"{role}_zone_id", keys, "location_id", **added)
-    return rows.select(*keep, *_CORE_COLUMNS)
+    return rows.select(*keep, *CORE_COLUMNS)
 
 
 def with_derived_columns(core: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
@@ -158,12 +160,20 @@ def append_new_trips(
 def _last_trip_id(silver: Warehouse) -> int:
     """Ids rise from load to load, so only the newest load that has rows is read."""
     for load_no in reversed(silver.loads(GROWING_FACT)):
-        load = silver.table(GROWING_FACT).where(F.col(LOAD_COLUMN) == load_no)
-        if last_id := load.agg(F.max("trip_id")).first()[0]:
+        if last_id := silver.load(GROWING_FACT, load_no).agg(F.max("trip_id")).first()[0]:
             return last_id
     return 0
 
 
+def as_valid_trips(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """A stored fact with the zone ids and seconds that reports on valid trips expect."""
+    for role in ROLES:
+        added = {f"{role}_zone_id": "location_id"}
+        fact = look_up(fact, f"{role}_location_key", dim_location, "location_key", **added)
+    seconds = F.unix_seconds("dropoff_datetime") - F.unix_seconds("pickup_datetime")
+    return fact.withColumn("duration_seconds", seconds)
+
+
 def labelled_trips(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Each fact row with readable labels; a null or unknown key gives null labels.
 

@@ -5,11 +5,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.bronze.loads import parse_zone_lines
-from meterline.defaults import HISTORY_END, RUN_DATE
+from meterline.bronze.loads import load_zones, parse_zone_lines
+from meterline.defaults import HISTORY_END, RELOAD_DATE, RUN_DATE
 from meterline.functions.calendar import utc_literal
-from meterline.silver import catalog, codes, fact, layouts, locations, star, times, validation
+from meterline.silver import (
+    catalog,
+    codes,
+    fact,
+    layouts,
+    locations,
+    rekeying,
+    star,
+    times,
+    validation,
+)
+from meterline.sources.exports import export_zone_file
 from meterline.sources.inputs import read_input, read_trips, read_zones
+from meterline.sources.raw_files import read_lookup_file
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 
@@ -33,13 +45,21 @@ def dim_time_minute_grain(
     return silver.replace(times.DIM_MINUTE, times.minute_dimension(read_trips(spark, data_dir)))
 
 
-def dim_time_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension's size, null times, repeated time keys and range."""
+def dim_time_checks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Size, null times, repeated time keys and range of the published or else a new `dim_time`."""
+    if warehouse and warehouse.exists(times.DIM_TIME):
+        return times.time_checks(warehouse.table(times.DIM_TIME))
     return times.time_checks(times.time_dimension(read_trips(spark, data_dir)))
 
 
-def dim_time_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest rows of the time dimension."""
+def dim_time_latest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The ten newest rows of the published or else a new `dim_time`."""
+    if warehouse and warehouse.exists(times.DIM_TIME):
+        return times.newest_rows(warehouse.table(times.DIM_TIME))
     return times.newest_times(read_trips(spark, data_dir))
 
 
@@ -53,7 +73,7 @@ def dim_time_merge(
     silver = warehouse or Warehouse.scratch(spark)
     trips = read_trips(spark, data_dir)
     is_history = F.col("landedAt") < utc_literal(history_end)
-    times.merge_times(silver, trips.where(is_history))
+    times.merge_times(silver, trips.where(is_history), load_no=1)
     merged = times.merge_times(silver, trips.where(~is_history))
     return merged.select("datetime", "time_key", LOAD_COLUMN)
 
@@ -77,6 +97,19 @@ def dim_location_merge(
     return locations.merge_zone_edition(silver, edition)
 
 
+def zone_edition_rollout(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Carry the zone file's new edition into the stored fact. A missing star is built first."""
+    tables, zone_csv = warehouse or Warehouse.scratch(spark), export_zone_file(spark, data_dir)
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    star.publish_star_if_missing(tables, trips, zones)
+    load_zones(tables, zone_csv)
+    locations.merge_zone_edition(tables, parse_zone_lines(read_lookup_file(spark, zone_csv)))
+    rekeying.fill_location_keys(tables, trips)
+    return rekeying.rollout_report(tables, zones)
+
+
 def reference_dims_build(
     spark: SparkSession,
     data_dir: str,
@@ -112,21 +145,25 @@ def fact_incremental_append(
 ) -> DataFrame:
     """Store the fact of the history, then append later trips without renumbering any row."""
     silver = warehouse or Warehouse.scratch(spark)
-    trips, dim_location = read_trips(spark, data_dir), _dim_location(spark, data_dir)
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    dim_location = locations.extend_location_dimension(
+        silver, zones, locations.GROWING_DIM_LOCATION
+    )
     fact.append_new_trips(silver, trips, dim_location, history_end)
     return fact.append_new_trips(silver, trips, dim_location)
 
 
 def fact_partitioned_by_date(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    reload_date: date = RELOAD_DATE,
 ) -> DataFrame:
-    """Store the fact by pickup date, refresh its newest date, and report each stored date."""
+    """Store the fact by pickup date, load one date again, and report each stored date."""
     silver = warehouse or Warehouse.scratch(spark)
     dim_location = _dim_location(spark, data_dir)
     layouts.publish_by_date(silver, fact.trip_fact(read_trips(spark, data_dir), dim_location))
-    # Trips of the newest date may have landed during the long write.
-    if dates := layouts.stored_dates(silver):
-        layouts.reload_date(silver, read_trips(spark, data_dir), dim_location, dates[-1])
+    layouts.reload_date(silver, read_trips(spark, data_dir), dim_location, reload_date)
     return layouts.date_partitions(silver.table(layouts.FACT_BY_DATE))
 
 

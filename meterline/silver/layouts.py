@@ -12,14 +12,12 @@ from meterline.operators.joins import broadcast_if_small, join_null_safe
 from meterline.operators.running import with_sum_before
 from meterline.operators.staging import measured
 from meterline.session import task_share
-from meterline.silver.fact import core_rows, trip_fact
-from meterline.sources import folders
+from meterline.silver.fact import LOCATION_KEYS, core_rows, trip_fact
 from meterline.sources.warehouse import Warehouse
 
 FACT_BY_DATE = "fact_trips_by_date"
 FACT_BY_LOCATION = "fact_trips_by_location"
 
-LOCATION_KEYS = ("pickup_location_key", "dropoff_location_key")
 Z_ORDER_BITS = 16
 
 
@@ -33,12 +31,6 @@ def publish_by_date(silver: Warehouse, fact: DataFrame) -> DataFrame:
     return silver.replace(FACT_BY_DATE, dated, partition_by=["pickup_date"])
 
 
-def stored_dates(silver: Warehouse) -> list[date]:
-    """The dates that have a folder, oldest first. No file is opened."""
-    names = folders.child_names(silver.spark, silver.current_folder(FACT_BY_DATE))
-    return sorted(date.fromisoformat(name.split("=")[1]) for name in names if "=" in name)
-
-
 def read_dates(silver: Warehouse, first: date, last: date) -> DataFrame:
     """The trips of a range of dates, both included. Other dates' folders are not opened."""
     return silver.table(FACT_BY_DATE).where(F.col("pickup_date").between(first, last))
@@ -48,8 +40,9 @@ def reload_date(silver: Warehouse, trips: DataFrame, dim_location: DataFrame, da
     """Rebuild one date from bronze, leaving the other folders alone.
 
     The date is numbered from its old first id. If it has outgrown its ids, it is numbered after the
-    table's last id instead, so that ids stay unique.
+    table's last id instead, so that ids stay unique. A reload that was stopped is finished first.
     """
+    silver.finish_swap(FACT_BY_DATE)
     start = F.to_timestamp(F.lit(day.isoformat()))
     on_day = (F.col(PICKUP) >= start) & (F.col(PICKUP) < start + timedelta(days=1))
     valid = trips.where(on_day & is_valid())

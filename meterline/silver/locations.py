@@ -1,6 +1,9 @@
 """The location dimension: the zone lookup with a surrogate key.
 
 A city has a few hundred zones however many trips it sees, so keys are handed out in one window.
+
+A full build ranks the zones anew, and replaces the dimension together with its fact. Whatever keeps
+stored fact rows extends its dimension instead, so that a key never changes its meaning.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,10 +11,12 @@ from pyspark.sql import functions as F
 
 from meterline.operators.joins import look_up
 from meterline.operators.ranking import latest_per_key
+from meterline.operators.staging import checkpointed
 from meterline.schemas import ZONE
 from meterline.sources.warehouse import Warehouse
 
 DIM_LOCATION = "dim_location"
+GROWING_DIM_LOCATION = "dim_location_incremental"
 UNUSABLE_ZONE_LINES = "unusable_zone_lines"
 
 LABELS = ("borough", "zone", "service_zone")
@@ -54,12 +59,31 @@ def one_row_per_id(zones: DataFrame) -> DataFrame:
     return latest_per_key(zones.dropna(subset="LocationID"), ["LocationID"], precedence)
 
 
-def publish_location_dimension(silver: Warehouse, zones: DataFrame) -> DataFrame:
-    """Replace `dim_location`. A null or repeated id is refused, as it would multiply fact rows."""
+def _checked(zones: DataFrame) -> DataFrame:
     rows, ids = zones.agg(F.count("*"), F.count_distinct("LocationID")).first()
     if rows != ids:
         raise ValueError(f"{rows - ids} of {rows} zones have a null or repeated LocationID")
-    return silver.replace(DIM_LOCATION, location_dimension(zones))
+    return zones
+
+
+def publish_location_dimension(silver: Warehouse, zones: DataFrame) -> DataFrame:
+    """Replace `dim_location`. A null or repeated id is refused, as it would multiply fact rows."""
+    return silver.replace(DIM_LOCATION, location_dimension(_checked(zones)))
+
+
+def extend_location_dimension(
+    silver: Warehouse, zones: DataFrame, name: str = DIM_LOCATION
+) -> DataFrame:
+    """Merge the zones into a stored dimension, whose keys stay. A missing one is started."""
+    if not silver.exists(name):
+        return silver.replace(name, location_dimension(_checked(zones)))
+    merged = merged_locations(silver.table(name), _checked(zones))
+    return silver.replace(name, merged.drop("status"))
+
+
+def as_zones(dim_location: DataFrame) -> DataFrame:
+    """The dimension in the shape of the zone lookup."""
+    return dim_location.select("location_id", *LABELS).toDF(*ZONE.names)
 
 
 def merged_locations(dim_location: DataFrame, edition: DataFrame) -> DataFrame:
@@ -86,7 +110,12 @@ def merged_locations(dim_location: DataFrame, edition: DataFrame) -> DataFrame:
 
 
 def merge_zone_edition(silver: Warehouse, zone_records: DataFrame) -> DataFrame:
-    """Upsert parsed lookup lines into the stored dimension; lines without an id are set aside."""
+    """Upsert parsed lookup lines into the stored dimension, and return it with each `status`.
+
+    Lines without an id are set aside.
+    """
     silver.replace(UNUSABLE_ZONE_LINES, zone_records.where(F.isnull("LocationID")))
-    merged = merged_locations(silver.table(DIM_LOCATION), one_row_per_id(zone_records))
-    return silver.replace(DIM_LOCATION, merged)
+    edition = one_row_per_id(zone_records)
+    merged = checkpointed(merged_locations(silver.table(DIM_LOCATION), edition))
+    silver.replace(DIM_LOCATION, merged.drop("status"))
+    return merged

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from meterline.functions.trips import DEFAULT_LIMITS, TripLimits
 from meterline.session import side_by_side
 from meterline.silver.fact import FACT_TRIPS, numbered_rows, publish_numbered
-from meterline.silver.locations import DIM_LOCATION, publish_location_dimension
+from meterline.silver.locations import publish_location_dimension
 from meterline.silver.times import publish_time_dimension
 from meterline.sources.warehouse import Warehouse
 
@@ -13,16 +13,13 @@ from meterline.sources.warehouse import Warehouse
 def publish_star(
     silver: Warehouse, trips: DataFrame, zones: DataFrame, limits: TripLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Replace `dim_time` and then `fact_trips`, and return the stored fact.
+    """Replace `dim_time`, `dim_location` and then `fact_trips`, and return the stored fact.
 
-    `dim_location` is built only if it is missing, because other tables may refer to its keys. The
-    trips are counted for their numbering while `dim_time` is being written.
+    The trips are counted for their numbering while `dim_time` is being written.
     """
 
     def number_trips() -> DataFrame:
-        if not silver.exists(DIM_LOCATION):
-            publish_location_dimension(silver, zones)
-        return numbered_rows(trips, silver.table(DIM_LOCATION), limits)
+        return numbered_rows(trips, publish_location_dimension(silver, zones), limits)
 
     _, numbered = side_by_side(
         silver.spark, lambda: publish_time_dimension(silver, trips), number_trips

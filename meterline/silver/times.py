@@ -7,6 +7,7 @@ from meterline.functions.calendar import HOUR, MINUTE, calendar_attributes, epoc
 from meterline.functions.numbers import sum_or_zero
 from meterline.functions.trips import DROPOFF, PICKUP
 from meterline.operators.bitsets import word_bits
+from meterline.operators.date_ranges import DateRanges
 from meterline.operators.joins import broadcast_if_small, look_up
 from meterline.operators.staging import checkpointed
 from meterline.sources.warehouse import Warehouse
@@ -101,6 +102,11 @@ def newest_times(trips: DataFrame, count: int = 10) -> DataFrame:
     return newest.withColumns(calendar_attributes("datetime"))
 
 
+def newest_rows(dim_time: DataFrame, count: int = 10) -> DataFrame:
+    """The newest rows of a stored time dimension, newest first."""
+    return dim_time.orderBy(F.desc("datetime")).limit(count)
+
+
 def time_checks(dim_time: DataFrame) -> DataFrame:
     """One row: the dimension's size, null times, repeated time keys and the range it covers."""
     per_key = dim_time.groupBy("time_key").agg(
@@ -125,17 +131,24 @@ def publish_time_dimension(silver: Warehouse, trips: DataFrame) -> DataFrame:
     return stored
 
 
-def merge_times(silver: Warehouse, new_trips: DataFrame) -> DataFrame:
-    """Append the times that the growing dimension still lacks; stored rows are not touched."""
-    missing = _second_sets(_moments(new_trips))
-    if silver.exists(GROWING_DIM_TIME):
-        missing = checkpointed(missing)
-        # Only the stored times of the dates in this load need to be shuffled.
-        dates = missing.select(F.to_date("minute_start").alias("date")).distinct()
-        nearby = silver.table(GROWING_DIM_TIME).join(broadcast_if_small(dates), "date", "left_semi")
-        stored = _second_sets(nearby).withColumnRenamed("seconds", "stored")
-        missing = missing.join(stored, ["minute_start", "fraction"], "left").withColumn(
-            "seconds", F.expr("seconds & ~coalesce(stored, 0)")
-        )
-    silver.append(GROWING_DIM_TIME, _dimension_rows(missing))
+def missing_times(dim_time: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows for the trips' times that the dimension lacks. Only their dates are read from it."""
+    wanted = checkpointed(_second_sets(_moments(trips)))
+    nearby = dim_time.where(DateRanges.of(wanted, "minute_start").hold("datetime"))
+    stored = _second_sets(nearby).withColumnRenamed("seconds", "stored")
+    compared = wanted.join(stored, ["minute_start", "fraction"], "left")
+    return _dimension_rows(compared.withColumn("seconds", F.expr("seconds & ~coalesce(stored, 0)")))
+
+
+def merge_times(silver: Warehouse, new_trips: DataFrame, load_no: int | None = None) -> DataFrame:
+    """Append the times that the growing dimension still lacks; stored rows are not touched.
+
+    Repeating a stored `load_no` does nothing. Without one, a load that adds nothing is left out.
+    """
+    if not silver.exists(GROWING_DIM_TIME):
+        silver.append(GROWING_DIM_TIME, time_dimension(new_trips), load_no)
+    elif load_no not in silver.loads(GROWING_DIM_TIME):
+        missing = missing_times(silver.table(GROWING_DIM_TIME), new_trips)
+        if load_no or not missing.isEmpty():
+            silver.append(GROWING_DIM_TIME, missing, load_no)
     return silver.table(GROWING_DIM_TIME)
