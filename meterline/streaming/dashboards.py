@@ -1,71 +1,109 @@
-"""Running aggregates of the live feed, for update mode: one row of state per row of the result."""
+"""Running aggregates of the live feed. A batch is summed up and added to the rows it touches.
 
+Each trip is first put in the shape of a row of its dashboard, so the same aggregates add up trips
+and stored rows alike.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.trips import valid_trips
+from meterline.operators.date_ranges import DateRanges
+from meterline.operators.joins import join_null_safe
+from meterline.operators.staging import checkpointed
 from meterline.silver.locations import with_pickup_borough
-from meterline.streaming.feed import first_deliveries
+from meterline.sources.keyed_table import KeyedTable, month_of
+from meterline.streaming.sinks import StreamSink
 
 # From its start, an hour takes messages for its own length and two hours more.
 HOUR_OPEN_FOR = timedelta(hours=3)
 
+_WINDOW = ["window_start", "window_end"]
+_LAST_TRIP = "max(struct(last_received_at, last_message_id, last_amount))"
+
+# How each figure of several rows makes one. A dashboard's other columns are its key.
+_COMBINED = {
+    "trip_count": "sum(trip_count)",
+    "revenue": "sum(revenue)",
+    "avg_distance": "sum(avg_distance * trip_count) / sum(trip_count)",
+    "last_message_id": f"{_LAST_TRIP}.last_message_id",
+    "last_received_at": f"{_LAST_TRIP}.last_received_at",
+    "last_amount": f"{_LAST_TRIP}.last_amount",
+}
+
 
-def _pickups(messages: DataFrame) -> DataFrame:
+def live_pickups(messages: DataFrame) -> DataFrame:
+    """The valid messages, cut down to the few columns that aggregates need."""
     trip_columns = ("pickup_zone_id", "pickup_datetime", "trip_distance", "total_amount")
     return valid_trips(messages).select("message_id", "received_at", *trip_columns)
 
 
-def live_pickups(messages: DataFrame, max_disorder: timedelta | None = None) -> DataFrame:
-    """Each valid message once, cut down to the few columns that aggregates need."""
-    return first_deliveries(_pickups(messages), max_disorder)
+def zone_hours(pickups: DataFrame) -> DataFrame:
+    """Each trip under its zone and clock hour, if its message came in time.
 
+    Lateness is judged by the message's own `received_at`, so it does not depend on when it is read.
+    """
+    received, pickup = F.col("received_at"), F.col("pickup_datetime")
+    closes = F.date_trunc("hour", pickup) + HOUR_OPEN_FOR
+    on_time = pickups.where((received >= pickup) & (received < closes))
+    return _in_windows(on_time, "1 hour", "1 hour").select(_zone(), *_WINDOW, *_totals())
 
-def _zone() -> Column:
-    return F.col("pickup_zone_id").alias("zone_id")
 
+def borough_windows(pickups: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each trip under its borough in four hour-long windows, which start every 15 minutes."""
+    windows = _in_windows(with_pickup_borough(pickups, zones), "60 minutes", "15 minutes")
+    distance = F.col("trip_distance").alias("avg_distance")
+    return windows.select("borough", *_WINDOW, *_totals(), distance)
 
-def _totals() -> list[Column]:
-    return [F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue")]
 
+def zone_board(pickups: DataFrame) -> DataFrame:
+    """Each trip under its zone, also as a candidate for the one that the gateway received last."""
+    return pickups.dropna(subset="pickup_zone_id").select(
+        _zone(),
+        *_totals(),
+        F.col("message_id").alias("last_message_id"),
+        F.col("received_at").alias("last_received_at"),
+        F.col("total_amount").alias("last_amount"),
+    )
 
-def _with_bounds(windows: DataFrame) -> DataFrame:
-    key, _, *figures = windows.columns
-    bounds = [F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
-    return windows.select(key, *bounds, *figures)
 
+def keep_dashboard(
+    sink: StreamSink, name: str, pickups: DataFrame, shape: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep a table of the combined `shape` of all pickups, and return it."""
+    empty = shape(sink.no_rows(pickups))
+    keys = [column for column in empty.columns if column not in _COMBINED]
+    figures = [F.expr(_COMBINED[column]).alias(column) for column in empty.columns[len(keys) :]]
+    is_windowed = "window_start" in keys
+    period = month_of("window_start") if is_windowed else "0"
+    table = KeyedTable(sink.warehouse, name, keys, period=period)
+
+    def add(batch: DataFrame, version: int) -> None:
+        changed = checkpointed(shape(batch).groupBy(keys).agg(*figures))
+        if table.version():
+            stored = table.read()
+            if is_windowed:
+                stored = stored.where(DateRanges.of(changed, "window_start").hold("window_start"))
+            touched = join_null_safe(stored, changed.select(keys), keys, "left_semi")
+            changed = changed.unionByName(touched).groupBy(keys).agg(*figures)
+        table.upsert(changed, version)
+
+    sink.for_new_messages(name, pickups, add, table.version)
+    table.create(empty)
+    return table.read()
 
-def zone_hours(messages: DataFrame, max_disorder: timedelta | None = None) -> DataFrame:
-    """Trips and revenue per zone and clock hour, counting only messages that came in time.
 
-    Lateness is judged by each message's own `received_at`, so it does not depend on where batches
-    are cut. What passes has a pickup shortly before its receipt. With `max_disorder` the watermark
-    can therefore follow the pickups, and frees the state of closed hours as well as old ids.
-    """
-    received, pickup = F.col("received_at"), F.col("pickup_datetime")
-    closes = F.date_trunc("hour", pickup) + HOUR_OPEN_FOR
-    on_time = _pickups(messages).where((received >= pickup) & (received < closes))
-    pickup_disorder = None if max_disorder is None else max_disorder + HOUR_OPEN_FOR
-    delivered = first_deliveries(on_time, pickup_disorder, clock="pickup_datetime")
-    return _with_bounds(delivered.groupBy(_zone(), F.window(pickup, "1 hour")).agg(*_totals()))
+def _zone() -> Column:
+    return F.col("pickup_zone_id").alias("zone_id")
 
 
-def borough_windows(pickups: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each borough's trips, revenue and mean distance in hour-long windows, every 15 minutes."""
-    window = F.window("pickup_datetime", "60 minutes", "15 minutes")
-    by_window = with_pickup_borough(pickups, zones).groupBy("borough", window)
-    return _with_bounds(by_window.agg(*_totals(), F.avg("trip_distance").alias("avg_distance")))
+def _totals() -> list[Column]:
+    return [F.lit(1).cast("long").alias("trip_count"), F.col("total_amount").alias("revenue")]
 
 
-def zone_board(pickups: DataFrame) -> DataFrame:
-    """Each zone's running totals, and the trip that the gateway received last."""
-    last = F.max(F.struct("received_at", "message_id", "total_amount"))
-    by_zone = pickups.dropna(subset="pickup_zone_id").groupBy(_zone())
-    return by_zone.agg(
-        *_totals(),
-        last.message_id.alias("last_message_id"),
-        last.received_at.alias("last_received_at"),
-        last.total_amount.alias("last_amount"),
-    )
+def _in_windows(pickups: DataFrame, length: str, step: str) -> DataFrame:
+    windowed = pickups.withColumn("window", F.window("pickup_datetime", length, step))
+    return windowed.selectExpr("*", "window.start AS window_start", "window.end AS window_end")

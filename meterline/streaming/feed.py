@@ -1,10 +1,9 @@
-"""Row-by-row work on the live trip feed: dropping redeliveries, fact rows and alerts.
+"""Row-by-row work on the live trip feed: fact rows and alerts.
 
-Filters come before the removal of redeliveries, so only the ids of rows that matter are remembered.
+Each keeps `message_id` and `received_at`, by which the sink then drops redeliveries. Filtering
+first means that only the ids of rows that matter are recorded.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,35 +13,19 @@ from meterline.operators.joins import broadcast_if_small
 from meterline.operators.quantiles import exact_quantiles
 from meterline.silver.fact import FACT_COLUMNS, core_rows, with_derived_columns
 
+LIVE_FACT = "live_fact_trips"
+LIVE_DIM_LOCATION = "live_dim_location"
+
 FARE_BAND = ["rate_code_key", "whole_miles"]
 MIN_TRIPS_PER_BAND = 5
 ALERT_FACTOR = 2
 ALERT_TOLERANCE = 0.001
 
 
-def first_deliveries(
-    messages: DataFrame, max_disorder: timedelta | None = None, clock: str = "received_at"
-) -> DataFrame:
-    """Each `message_id` once.
-
-    By default every id is remembered, so nothing is lost in whatever order messages are read. Pass
-    `max_disorder` if the source never delivers a message further than that behind the newest
-    `clock`; older ids are then forgotten. The usual clock is the gateway's, which a meter with a
-    wrong date cannot push ahead.
-    """
-    if max_disorder is None:
-        return messages.dropDuplicates(["message_id"])
-    delay = f"{int(max_disorder.total_seconds()) + 1} seconds"
-    return messages.withWatermark(clock, delay).dropDuplicates(["message_id", clock])
-
-
-def live_fact_rows(
-    messages: DataFrame, dim_location: DataFrame, max_disorder: timedelta | None = None
-) -> DataFrame:
+def live_fact_rows(messages: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One fact row per valid message, with `message_id` in the place of the trip id."""
     core = core_rows(messages, dim_location, keep=["message_id", "received_at"])
-    delivered = first_deliveries(core, max_disorder)
-    return with_derived_columns(delivered).select("message_id", *FACT_COLUMNS)
+    return with_derived_columns(core).select("message_id", *FACT_COLUMNS, "received_at")
 
 
 def _banded(trips: DataFrame) -> DataFrame:
@@ -56,21 +39,15 @@ def usual_amounts(past_trips: DataFrame) -> DataFrame:
     return medians.where(F.col("value_count") >= MIN_TRIPS_PER_BAND).drop("value_count")
 
 
-def fare_alerts(
-    messages: DataFrame, usual: DataFrame, max_disorder: timedelta | None = None
-) -> DataFrame:
+def fare_alerts(messages: DataFrame, usual: DataFrame) -> DataFrame:
     """One alert per valid message that costs more than twice the usual amount of its band."""
     compared = _banded(messages).join(broadcast_if_small(usual), FARE_BAND)
     excess = F.col("total_amount") - F.col("usual_amount") * ALERT_FACTOR
-    columns = ["message_id", *FARE_BAND, "total_amount", "usual_amount"]
-    alerts = compared.where(excess > ALERT_TOLERANCE).select(*columns, "received_at")
-    return first_deliveries(alerts, max_disorder).select(*columns)
+    alerts = compared.where(excess > ALERT_TOLERANCE)
+    return alerts.select("message_id", *FARE_BAND, "total_amount", "usual_amount", "received_at")
 
 
-def anomaly_alerts(
-    messages: DataFrame, model: DataFrame, max_disorder: timedelta | None = None
-) -> DataFrame:
+def anomaly_alerts(messages: DataFrame, model: DataFrame) -> DataFrame:
     """Each message, valid or not, that the model of normal trips flags, with its score."""
     judged = messages.select("message_id", "received_at", *JUDGED_COLUMNS)
-    flagged = with_anomaly_scores(judged, model).where("is_anomaly").drop("is_anomaly")
-    return first_deliveries(flagged, max_disorder)
+    return with_anomaly_scores(judged, model).where("is_anomaly").drop("is_anomaly")

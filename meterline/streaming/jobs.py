@@ -4,6 +4,8 @@ Each reads its input as a stream of files and returns the table that it keeps. C
 same `warehouse`, it resumes with the files that are new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from meterline.functions.trips import DROPOFF
 from meterline.models.anomalies import learn_normal_trips
 from meterline.quality.reconciliation import file_contents
 from meterline.schemas import TRIP_COLUMNS
-from meterline.silver.locations import location_dimension
+from meterline.silver.locations import extend_location_dimension
 from meterline.sources.inputs import read_trips, read_zones, stream_input
 from meterline.sources.warehouse import Warehouse
 from meterline.streaming import dashboards, feed, lateness, sessions
-from meterline.streaming.options import ANY_ORDER, RECEIPT_ORDER, StreamOptions
+from meterline.streaming.options import CATCH_UP, StreamOptions
 from meterline.streaming.sinks import StreamSink
 
 
@@ -36,7 +38,7 @@ def stream_bronze_ingest(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Append trip files to bronze as they land, and report each source file's stored rows."""
     trips, sink = _connect(spark, data_dir, "green_trips", warehouse, options)
@@ -47,7 +49,7 @@ def stream_revisions_merge(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Merge revisions into the stored bronze trips as they arrive, and report each revised key."""
     revisions, sink = _connect(spark, data_dir, "trip_revisions", warehouse, options)
@@ -60,95 +62,96 @@ def stream_fact_trips(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Turn each valid message of the live feed into one appended fact row."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    dim_location = location_dimension(read_zones(spark, data_dir))
-    rows = feed.live_fact_rows(messages, dim_location, options.max_disorder)
-    return sink.append("live_fact_trips", rows)
+    zones = read_zones(spark, data_dir)
+    dim_location = extend_location_dimension(sink.warehouse, zones, feed.LIVE_DIM_LOCATION)
+    rows = feed.live_fact_rows(messages, dim_location)
+    return sink.append_messages(feed.LIVE_FACT, rows).drop("received_at")
 
 
 def stream_fare_alerts(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Append an alert when a live trip costs more than twice what similar past trips did."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    usual = feed.usual_amounts(read_trips(spark, data_dir))
-    return sink.append("fare_alerts", feed.fare_alerts(messages, usual, options.max_disorder))
+    alerts = feed.fare_alerts(messages, feed.usual_amounts(read_trips(spark, data_dir)))
+    return sink.append_messages("fare_alerts", alerts).drop("received_at")
 
 
 def stream_anomaly_alerts(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Append each live trip that is very unlike past trips, with the aspect that stands out."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
     model = learn_normal_trips(read_trips(spark, data_dir))
-    return sink.append("anomaly_alerts", feed.anomaly_alerts(messages, model, options.max_disorder))
+    return sink.append_messages("anomaly_alerts", feed.anomaly_alerts(messages, model))
 
 
 def stream_zone_hourly(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = RECEIPT_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Count live trips per zone and clock hour; an hour closes two hours after its end."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    hours = dashboards.zone_hours(messages, options.max_disorder)
-    return sink.upsert("zone_hours", hours, ["zone_id", "window_start"])
+    pickups = dashboards.live_pickups(messages)
+    return dashboards.keep_dashboard(sink, "zone_hours", pickups, dashboards.zone_hours)
 
 
 def stream_borough_sliding(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep each borough's trips and revenue over the last hour, every 15 minutes."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    pickups = dashboards.live_pickups(messages, options.max_disorder)
-    windows = dashboards.borough_windows(pickups, read_zones(spark, data_dir))
-    return sink.upsert("borough_windows", windows, ["borough", "window_start"])
+    pickups = dashboards.live_pickups(messages)
+    windows = partial(dashboards.borough_windows, zones=read_zones(spark, data_dir))
+    return dashboards.keep_dashboard(sink, "borough_windows", pickups, windows)
 
 
 def stream_zone_board(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep a board with each zone's running totals and its most recently received trip."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    pickups = dashboards.live_pickups(messages, options.max_disorder)
-    return sink.upsert("zone_board", dashboards.zone_board(pickups), ["zone_id"])
+    pickups = dashboards.live_pickups(messages)
+    return dashboards.keep_dashboard(sink, "zone_board", pickups, dashboards.zone_board)
 
 
 def stream_zone_sessions(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = ANY_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep each zone's spells of pickups that are never more than 15 minutes apart."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    return sessions.track_sessions(sink, dashboards.live_pickups(messages, options.max_disorder))
+    return sessions.track_sessions(sink, dashboards.live_pickups(messages))
 
 
 def stream_late_trips(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    options: StreamOptions = RECEIPT_ORDER,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Divert the messages that are more than an hour behind the feed's newest trip."""
     messages, sink = _connect(spark, data_dir, "trip_feed", warehouse, options)
-    late = lateness.divert_late_messages(sink, messages, max_disorder=options.max_disorder)
+    late = lateness.divert_late_messages(sink, messages)
     dropoff = F.col(DROPOFF).alias("dropoff_datetime")
     return late.select("message_id", "received_at", dropoff, "frontier", "seconds_behind")

@@ -17,7 +17,6 @@ from meterline.operators.running import with_max_before
 from meterline.operators.staging import checkpointed, measured
 from meterline.sources.literals import literal_table
 from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
-from meterline.streaming.feed import first_deliveries
 from meterline.streaming.sinks import StreamSink
 
 LATE_MESSAGES = "late_messages"
@@ -60,19 +59,17 @@ def late_messages(messages: DataFrame, instants: DataFrame, allowed_lag: timedel
 def _position(warehouse: Warehouse, batch_no: int) -> DataFrame:
     if not batch_no:
         return literal_table(warehouse.spark, [], _POSITION_COLUMNS)
-    return warehouse.table(FEED_POSITION).where(F.col(LOAD_COLUMN) == batch_no).drop(LOAD_COLUMN)
+    return warehouse.load(FEED_POSITION, batch_no)
 
 
 def divert_late_messages(
-    sink: StreamSink,
-    messages: DataFrame,
-    allowed_lag: timedelta = ALLOWED_LAG,
-    max_disorder: timedelta | None = None,
+    sink: StreamSink, messages: DataFrame, allowed_lag: timedelta = ALLOWED_LAG
 ) -> DataFrame:
     """Append late messages to `late_messages`. Batches must follow each other in `received_at`.
 
     A message without a dropoff, or with one after its own receipt, is ignored, so that a clock
-    which runs ahead cannot make all others late.
+    which runs ahead cannot make all others late. A redelivery is ignored however late it comes. A
+    new message from before an earlier batch fails the job, as it could overturn stored verdicts.
     """
     warehouse = sink.warehouse
 
@@ -89,9 +86,7 @@ def divert_late_messages(
         warehouse.append(FEED_POSITION, instants.orderBy(F.desc("received_at")).limit(1), batch_no)
 
     credible = messages.where(F.col(DROPOFF) <= F.col("received_at"))
-    delivered = first_deliveries(credible, max_disorder)
-    sink.for_each_batch(LATE_MESSAGES, delivered, divert, last_stored)
+    sink.for_new_messages(LATE_MESSAGES, credible, divert, last_stored)
     if not last_stored():
-        no_messages = literal_table(warehouse.spark, [], messages.schema.toDDL())
-        return late_messages(no_messages, _position(warehouse, 0), allowed_lag)
+        return late_messages(sink.no_rows(messages), _position(warehouse, 0), allowed_lag)
     return warehouse.table(LATE_MESSAGES).drop(LOAD_COLUMN)

@@ -1,29 +1,20 @@
-"""How a streaming job is paced, and how much it has to remember."""
+"""How a streaming job is paced."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """The settings of one streaming job.
+    """The settings of one streaming job. Neither changes its result.
 
     Attributes:
         interval: Time between batches, such as '1 minute'; the job then runs until it is stopped.
             Without one it takes in everything that has arrived, and returns.
         files_per_batch: The most files in one batch, to work off a backlog in steps.
-        max_disorder: How far behind the newest `received_at` the source may still deliver. Older
-            state is freed, and older messages are dropped. Without it every message id is kept.
-            Whether it is set cannot change between restarts.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    max_disorder: timedelta | None = None
 
 
-# For jobs that must count a message however late or out of order it is read.
-ANY_ORDER = StreamOptions()
-
-# For jobs that follow the order of receipt, and so can let go of the distant past.
-RECEIPT_ORDER = StreamOptions(max_disorder=timedelta(days=30))
+CATCH_UP = StreamOptions()

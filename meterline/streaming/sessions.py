@@ -3,7 +3,7 @@
 Spark's session window either drops late trips at a watermark or rewrites every session in every
 batch, and it brings all trips of a busy zone into one task. Here each batch is first reduced to
 slots as long as the pause. No session can end inside a slot, so a zone has at most 96 rows a day to
-sort, and these are merged with the stored sessions.
+sort, and these are merged with the stored sessions around the batch's dates.
 """
 
 from datetime import timedelta
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import epoch_period
+from meterline.operators.date_ranges import DateRanges
 from meterline.operators.reshape import union_all
 from meterline.operators.staging import checkpointed
-from meterline.sources.keyed_table import DELETED, KeyedTable
+from meterline.sources.keyed_table import DELETED, KeyedTable, month_of
 from meterline.streaming.sinks import StreamSink
 
 ZONE_SESSIONS = "zone_sessions"
@@ -77,12 +78,16 @@ def track_sessions(
     sink: StreamSink, pickups: DataFrame, pause: timedelta = LONGEST_PAUSE
 ) -> DataFrame:
     """Keep `zone_sessions` up to date. A longer pause ends a session; a late trip may unite two."""
-    table = KeyedTable(sink.warehouse, ZONE_SESSIONS, SESSION_KEY)
+    table = KeyedTable(sink.warehouse, ZONE_SESSIONS, SESSION_KEY, period=month_of("first_pickup"))
 
     def merge(batch: DataFrame, version: int) -> None:
         slots = checkpointed(activity_slots(batch, pause))
-        stored = table.read() if table.version() else slots.limit(0)
+        stored = slots.limit(0)
+        if table.version():
+            dates = DateRanges.of(batch, "pickup_datetime")
+            stored = table.read().where(dates.meet("first_pickup", "last_pickup", pause))
         table.upsert(session_changes(stored, slots, pause), version)
 
-    sink.for_each_batch(ZONE_SESSIONS, pickups, merge, table.version)
-    return sink.read_keyed(table, activity_slots(pickups, pause).schema)
+    sink.for_new_messages(ZONE_SESSIONS, pickups, merge, table.version)
+    table.create(activity_slots(sink.no_rows(pickups), pause))
+    return table.read()

@@ -1,32 +1,25 @@
-"""Running a stream into a warehouse table, exactly once."""
+"""Running a stream into a warehouse table, exactly once.
 
-from collections.abc import Callable, Sequence
+All state lies in tables, so a stream needs neither a watermark nor a state store, and no message
+is too late to count.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from meterline.session import WRITE_SETTINGS, settings, shuffle_width
-from meterline.sources.keyed_table import KeyedTable
+from meterline.session import WRITE_SETTINGS, settings
 from meterline.sources.literals import literal_table
-from meterline.sources.warehouse import Warehouse
-
-# Message ids add up to far more than a heap holds, so state lives in RocksDB.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of state would cost one more lookup for every row written.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for a watermark, so freeing state can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-# A stateful stream turns this off, but the joins that store a batch need it to split hot keys.
+from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
+from meterline.streaming.redeliveries import first_deliveries
+
+# The joins that store a batch need this to split hot keys.
 BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
+Store = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -41,7 +34,7 @@ class StreamSink:
     interval: str | None = None
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows to a table. Spark's file sink shows readers only its finished batches."""
+        """Append all rows to a table. Spark's file sink shows readers only its finished batches."""
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.folder(name, 1))
         query = self._start(name, writer)
         self.warehouse.register(name, rows.schema)
@@ -49,24 +42,32 @@ class StreamSink:
         self.warehouse.spark.catalog.refreshTable(self.warehouse.full_name(name))
         return self.warehouse.table(name)
 
-    def upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a streaming aggregation in a table, writing only the rows that a batch changed."""
-        table = KeyedTable(self.warehouse, name, keys)
-        self.for_each_batch(name, aggregates, table.upsert, table.version, "update")
-        return self.read_keyed(table, aggregates.schema)
+    def append_messages(self, name: str, messages: DataFrame) -> DataFrame:
+        """Append each message once to a table, with one load per batch."""
+        warehouse = self.warehouse
+        self.for_new_messages(
+            name,
+            messages,
+            lambda batch, batch_no: warehouse.append(name, batch, batch_no),
+            lambda: max(warehouse.loads(name), default=0),
+        )
+        if not warehouse.exists(name):
+            warehouse.append(name, self.no_rows(messages), load_no=0)
+        return warehouse.table(name).drop(LOAD_COLUMN)
+
+    def for_new_messages(
+        self, name: str, messages: DataFrame, store: Store, last_stored: Callable[[], int]
+    ) -> None:
+        """As `for_each_batch`, without redeliveries. Rows need `message_id` and `received_at`."""
+        seen_folder = f"{self.warehouse.root}/_seen/{name}"
+
+        def store_new(batch: DataFrame, batch_no: int) -> None:
+            store(first_deliveries(batch, seen_folder, batch_no), batch_no)
 
-    def read_keyed(self, table: KeyedTable, schema: StructType) -> DataFrame:
-        """The table's rows; it is created empty if the stream has had no batch yet."""
-        table.create(literal_table(self.warehouse.spark, [], schema.toDDL()))
-        return table.read()
+        self.for_each_batch(name, messages, store_new, last_stored)
 
     def for_each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        store: Callable[[DataFrame, int], None],
-        last_stored: Callable[[], int] = lambda: 0,
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, store: Store, last_stored: Callable[[], int] = lambda: 0
     ) -> None:
         """Call `store` with each batch and its number, from 1, unless that is already stored."""
 
@@ -74,18 +75,16 @@ class StreamSink:
             if batch_id + 1 > last_stored():
                 with settings(batch.sparkSession, BATCH_SETTINGS):
                     store(batch, batch_id + 1)
-            else:
-                # A batch that is replayed after a stop must still run, to rebuild the state.
-                batch.write.format("noop").mode("append").save()
 
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_once)
-        self._start(name, writer).awaitTermination()
+        self._start(name, rows.writeStream.foreachBatch(store_once)).awaitTermination()
+
+    def no_rows(self, stream: DataFrame) -> DataFrame:
+        """An empty batch of the stream, to create a table before the first real one."""
+        return literal_table(self.warehouse.spark, [], stream.schema.toNullable().toDDL())
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
-        spark = self.warehouse.spark
-        state_stores = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         # A stream copies the session's settings when it starts.
-        with settings(spark, STATE_SETTINGS | WRITE_SETTINGS | state_stores):
+        with settings(self.warehouse.spark, WRITE_SETTINGS):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

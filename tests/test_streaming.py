@@ -8,11 +8,11 @@ import pytest
 
 from meterline.bronze.revisions import RevisedTrips
 from meterline.models.anomalies import JUDGED_COLUMNS, learn_normal_trips, with_anomaly_scores
-from meterline.sources.inputs import read_input, read_trips, stream_input
+from meterline.sources.inputs import read_input, read_trips
 from meterline.sources.warehouse import Warehouse
-from meterline.streaming import dashboards, jobs
+from meterline.streaming import jobs
 from meterline.streaming.options import StreamOptions
-from tests.builders import NOON, deliver, message, odd_tables, write_inputs
+from tests.builders import NOON, deliver, message, odd_tables, spoil, write_inputs
 from tests.comparison import assert_matches_definition, rows_of
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
@@ -20,7 +20,7 @@ FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
 @pytest.fixture(scope="module")
 def spark(spark):
-    """Every batch commits a state store per partition, so two partitions keep the tests short."""
+    """Every batch is several small shuffles, so two partitions keep the tests short."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     return session
@@ -140,20 +140,36 @@ def test_a_late_trip_unites_two_sessions(spark, warehouse, tmp_path):
     assert sessions_after(-15, 40) == [6]
 
 
-def test_closed_hours_leave_the_state_and_a_wrong_clock_closes_none(spark, tmp_path):
-    for day in range(1, 7):
-        pickup = NOON.replace(day=day)
-        received = pickup + timedelta(minutes=11)
-        ahead = message(100 + day, received, pickup=datetime(2041, 1, 1))
-        deliver(tmp_path, "trip_feed", [ahead, *[message(day, received, pickup=pickup)] * 2])
-
-    messages = stream_input(spark, str(tmp_path), "trip_feed", files_per_batch=1)
-    hours = dashboards.zone_hours(messages, max_disorder=timedelta(hours=1))
-    writer = hours.writeStream.format("memory").queryName("open_hours").outputMode("update")
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state"))
-    query.awaitTermination()
-    assert rows_of(spark.table("open_hours").select("trip_count")) == [(1,)] * 6
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+def on_day(message_id: int, days: int) -> dict:
+    pickup = NOON + timedelta(days)
+    return message(message_id, pickup + timedelta(minutes=11), pickup=pickup)
+
+
+def test_no_message_is_too_old_to_count_once_and_no_state_store_grows(spark, warehouse, tmp_path):
+    ahead = message(9, NOON, pickup=datetime(2041, 1, 1))
+    resent = on_day(1, 45)
+    for file in ([resent, ahead], [on_day(2, 200)], [on_day(3, 0)], [on_day(4, 0), resent]):
+        deliver(tmp_path, "trip_feed", file)
+    hours = jobs.stream_zone_hourly(spark, str(tmp_path), warehouse, FILE_BY_FILE)
+    counted = [(NOON, 2), (NOON + timedelta(45), 1), (NOON + timedelta(200), 1)]
+    assert rows_of(hours.select("window_start", "trip_count")) == counted
+    assert not list(tmp_path.glob("tables/_checkpoints/*/state"))
+
+
+def test_a_batch_reads_only_the_seen_ids_of_its_own_dates(spark, warehouse, tmp_path):
+    deliver(tmp_path, "trip_feed", [on_day(1, 0), on_day(2, 1)])
+    jobs.stream_zone_board(spark, str(tmp_path), warehouse)
+    (other_date,) = tmp_path.glob(f"tables/_seen/*/received_date={NOON.date()}/*/*.parquet")
+    spoil(other_date)
+    deliver(tmp_path, "trip_feed", [on_day(2, 1), on_day(3, 1)])
+    assert jobs.stream_zone_board(spark, str(tmp_path), warehouse).first().trip_count == 3
+
+
+def test_lateness_refuses_a_message_however_far_back_it_reaches(spark, tmp_path):
+    for message_id, days in enumerate([45, 46, 47, 0]):
+        deliver(tmp_path, "trip_feed", [on_day(message_id, days)])
+    with pytest.raises(Exception, match="already judged"):
+        jobs.stream_late_trips(spark, str(tmp_path), options=FILE_BY_FILE)
 
 
 @pytest.mark.parametrize(
