@@ -1,60 +1,67 @@
 """Gold jobs over a data folder. Those that publish write to `warehouse`, by default a scratch one.
 
-The rows of the fact are the valid trips. Reports that need no trip id read those straight from the
+The rows of the fact are the valid trips. The five summaries describe the warehouse's published
+fact if it has one. Otherwise, reports that need no trip id read the valid trips straight from the
 input, and so skip the numbering.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.functions.trips import with_measures
 from meterline.gold import demand, fares, patterns, restatement, rollups, routes, summaries
 from meterline.operators.reshape import as_metric_rows
 from meterline.operators.staging import checkpointed
 from meterline.silver.codes import RATE_CODES, code_dimension
-from meterline.silver.fact import FACT_TRIPS, core_rows, with_derived_columns
+from meterline.silver.fact import FACT_TRIPS, trip_fact
 from meterline.silver.locations import location_dimension
 from meterline.sources.inputs import read_input, read_trips, read_valid_trips, read_zones
 from meterline.sources.warehouse import Warehouse
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    if warehouse and warehouse.exists(FACT_TRIPS):
+        return warehouse.table(FACT_TRIPS)
+    return with_measures(read_valid_trips(spark, data_dir))
+
+
+def daily_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trips and mean distance, amount and duration for every pickup date."""
-    return summaries.daily_summary(with_measures(read_valid_trips(spark, data_dir)))
+    return summaries.daily_summary(_fact_rows(spark, data_dir, warehouse))
 
 
-def latest_days_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_days_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trips and mean distance, amount and duration for the newest 30 days."""
-    return summaries.newest_days(with_measures(read_valid_trips(spark, data_dir)))
+    return summaries.newest_days(_fact_rows(spark, data_dir, warehouse))
 
 
-def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_type_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trips and mean amount per payment type."""
-    valid = read_valid_trips(spark, data_dir)
-    return summaries.summary_by(valid, "payment_type_key", avg_amount="total_amount")
+    return summaries.by_payment_type(_fact_rows(spark, data_dir, warehouse))
 
 
-def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trips and mean distance per vendor."""
-    valid = read_valid_trips(spark, data_dir)
-    return summaries.summary_by(valid, "vendor_key", avg_distance="trip_distance")
+    return summaries.by_vendor(_fact_rows(spark, data_dir, warehouse))
 
 
 def fact_quality_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Nine figures on the whole fact in one row, also published as (metric, value) rows.
-
-    They describe the warehouse's fact. If it has none, they describe the rows that it would have;
-    no figure depends on the order of ids, so these need not be sorted.
-    """
+    """Nine figures on the whole fact in one row, also published as (metric, value) rows."""
     gold = warehouse or Warehouse.scratch(spark)
     if gold.exists(FACT_TRIPS):
         fact = gold.table(FACT_TRIPS)
     else:
         dim_location = location_dimension(read_zones(spark, data_dir))
-        rows = with_derived_columns(core_rows(read_trips(spark, data_dir), dim_location))
-        fact = rows.withColumn("trip_id", F.monotonically_increasing_id())
+        fact = trip_fact(read_trips(spark, data_dir), dim_location)
     summary = checkpointed(summaries.fact_summary(fact))
     gold.replace("fact_metrics", as_metric_rows(summary))
     return summary
@@ -66,7 +73,7 @@ def gold_calendar_rollup(
     """Publish trips and revenue along year, quarter, month and day, with subtotals."""
     gold = warehouse or Warehouse.scratch(spark)
     valid = read_valid_trips(spark, data_dir)
-    return gold.replace("calendar_rollup", rollups.calendar_rollup(valid))
+    return gold.replace(rollups.CALENDAR_ROLLUP, rollups.calendar_rollup(valid))
 
 
 def gold_geography_rollup(
@@ -75,7 +82,7 @@ def gold_geography_rollup(
     """Publish trips and revenue along borough and zone, for both trip ends, with subtotals."""
     gold = warehouse or Warehouse.scratch(spark)
     valid, zones = read_valid_trips(spark, data_dir), read_zones(spark, data_dir)
-    return gold.replace("geography_rollup", rollups.geography_rollup(valid, zones))
+    return gold.replace(rollups.GEOGRAPHY_ROLLUP, rollups.geography_rollup(valid, zones))
 
 
 def gold_kpi_cube(
@@ -83,7 +90,7 @@ def gold_kpi_cube(
 ) -> DataFrame:
     """Publish the key figures for every mix of vendor, payment type, day period and weekend."""
     gold = warehouse or Warehouse.scratch(spark)
-    return gold.replace("kpi_cube", rollups.kpi_cube(read_valid_trips(spark, data_dir)))
+    return gold.replace(rollups.KPI_CUBE, rollups.kpi_cube(read_valid_trips(spark, data_dir)))
 
 
 def gold_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +104,8 @@ def daily_totals_restate(
     """Store daily totals, restate the days that revisions touch, and compare before with after."""
     trips = read_trips(spark, data_dir)
     totals = restatement.store_daily_totals(warehouse or Warehouse.scratch(spark), trips)
-    version = restatement.restate(totals, trips, read_input(spark, data_dir, "trip_revisions"))
-    return restatement.restatement_report(totals, version)
+    restatement.restate(totals, trips, read_input(spark, data_dir, "trip_revisions"))
+    return restatement.restatement_report(totals)
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,53 +5,77 @@ from pyspark.sql import functions as F
 
 from meterline.bronze.revisions import apply_revisions
 from meterline.functions.trips import PICKUP, trip_date, valid_trips
-from meterline.operators.joins import broadcast_if_small
+from meterline.operators.date_ranges import DateRanges
+from meterline.operators.staging import checkpointed, measured
 from meterline.sources.keyed_table import DELETED, KeyedTable
-from meterline.sources.warehouse import LOAD_COLUMN, Warehouse
+from meterline.sources.table_files import file_id, file_ids, without_files
+from meterline.sources.warehouse import Warehouse
 
 DAILY_TOTALS = "daily_totals"
+TOTALLED_FILES = "daily_totals_files"
 
+# Sums of the same amounts in another order differ by less than this share.
+_SUMMING_NOISE = 1e-12
 
-def _totals(trips: DataFrame) -> DataFrame:
-    by_date = valid_trips(trips).groupBy(trip_date())
+
+def _totals(trips: DataFrame, *also_by: str) -> DataFrame:
+    by_date = valid_trips(trips).groupBy(trip_date(), *also_by)
     return by_date.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"))
 
 
 def store_daily_totals(gold: Warehouse, trips: DataFrame) -> KeyedTable:
-    """The table of valid trips and their amount per date, created from `trips` if it is missing."""
+    """The table of valid trips and their amount per date, created from `trips` if it is missing.
+
+    The same pass notes which input files hold which dates, so that `restate` can skip the others.
+    """
     totals = KeyedTable(gold, DAILY_TOTALS, ["trip_date"])
-    totals.create(_totals(trips))
+    if not totals.exists():
+        gold.replace(TOTALLED_FILES, _totals(trips.select("*", file_id(trips)), "file_id"))
+    by_date = gold.table(TOTALLED_FILES).groupBy("trip_date")
+    totals.create(by_date.agg(F.sum("trips").alias("trips"), F.sum("amount").alias("amount")))
     return totals
 
 
-def restate(totals: KeyedTable, trips: DataFrame, revisions: DataFrame) -> int:
-    """Recompute the dates that the revisions name, and return the version this makes.
+def restate(totals: KeyedTable, trips: DataFrame, revisions: DataFrame) -> None:
+    """Recompute the dates that the revisions name. If nothing is new, no version is made.
 
-    The pickup time is part of the trip key, so a revision cannot affect any other date. A date that
-    has lost all of its trips is removed.
+    The pickup time is part of the trip key, so a revision cannot affect any other date. Files known
+    to hold none of these dates are not opened. A date that has lost all of its trips is removed.
     """
-    pickup_date = F.to_date(PICKUP).alias("trip_date")
-    touched = revisions.select(pickup_date).dropna().distinct()
-    dated = trips.select("*", pickup_date)
-    affected = dated.join(broadcast_if_small(touched), "trip_date", "left_semi")
+    dates = revisions.select(F.to_date(PICKUP).alias("trip_date"))
+    touched = checkpointed(dates.dropna().distinct())
+    files = totals.warehouse.table(TOTALLED_FILES)
+    unrelated = file_ids(files) - file_ids(files.join(touched, "trip_date"))
+    affected = without_files(trips, unrelated).where(DateRanges.of(revisions, PICKUP).hold(PICKUP))
     recomputed = touched.join(_totals(apply_revisions(affected, revisions)), "trip_date", "left")
-    version = totals.version() + 1
-    totals.upsert(recomputed.withColumn(DELETED, F.isnull("trips")), version)
-    return version
 
+    stored = _restated_dates(totals).join(totals.read(), "trip_date", "left")
+    is_stored = F.expr(
+        "new.trip_date = old.trip_date AND new.trips <=> old.trips"
+        f" AND (abs(new.amount / old.amount - 1) > {_SUMMING_NOISE}) IS NOT TRUE"
+    )
+    news = recomputed.alias("new").join(stored.alias("old"), is_stored, "left_anti")
+    changes, found = measured(news, dates=F.count("*"))
+    if found["dates"]:
+        totals.upsert(changes.withColumn(DELETED, F.isnull("trips")), totals.version() + 1)
 
-def restatement_report(totals: KeyedTable, version: int) -> DataFrame:
-    """Each date's stored totals before and after a version, and whether that version touched it."""
-    before = totals.read(version - 1).toDF("trip_date", "trips_before", "amount_before")
-    after = totals.read(version).toDF("trip_date", "trips_after", "amount_after")
-    changed = totals.changes().where(F.col(LOAD_COLUMN) == version)
+
+def restatement_report(totals: KeyedTable) -> DataFrame:
+    """Each date's totals as first stored and as they are now, and whether it has been restated."""
+    before = totals.read(0).toDF("trip_date", "trips_before", "amount_before")
+    after = totals.read().toDF("trip_date", "trips_after", "amount_after")
     figures = ("trips_before", "trips_after", "amount_before", "amount_after")
     return (
         before.join(after, "trip_date", "full")
-        .join(changed.select("trip_date", LOAD_COLUMN), "trip_date", "left")
+        .join(_restated_dates(totals).withColumn("restated", F.lit(True)), "trip_date", "left")
         .select(
             "trip_date",
             *[F.zeroifnull(name).alias(name) for name in figures],
-            F.isnotnull(LOAD_COLUMN).alias("is_touched"),
+            F.isnotnull("restated").alias("is_touched"),
         )
     )
+
+
+def _restated_dates(totals: KeyedTable) -> DataFrame:
+    changes = totals.changes() if totals.version() else totals.read().limit(0)
+    return changes.select("trip_date").distinct()

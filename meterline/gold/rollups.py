@@ -14,6 +14,11 @@ from meterline.operators.joins import look_up
 from meterline.operators.reshape import cells, name_at
 from meterline.silver.locations import with_pickup_borough
 
+CALENDAR_ROLLUP = "gold_calendar_rollup"
+GEOGRAPHY_ROLLUP = "gold_geography_rollup"
+KPI_CUBE = "gold_kpi_cube"
+MONTHLY_GROWTH = "gold_monthly_growth"
+
 CALENDAR_LEVELS = ("year", "quarter", "month", "day")
 KPI_ATTRIBUTES = ("vendor_key", "payment_type_key", "time_period", "is_weekend")
 

@@ -47,6 +47,16 @@ def summary_by(fact: DataFrame, key: str, **means: str) -> DataFrame:
     return summary.orderBy(F.desc("trip_count"), key)
 
 
+def by_payment_type(fact: DataFrame) -> DataFrame:
+    """Trips and mean amount per payment type, the most frequent first."""
+    return summary_by(fact, "payment_type_key", avg_amount="total_amount")
+
+
+def by_vendor(fact: DataFrame) -> DataFrame:
+    """Trips and mean distance per vendor, the most frequent first."""
+    return summary_by(fact, "vendor_key", avg_distance="trip_distance")
+
+
 def fact_summary(fact: DataFrame) -> DataFrame:
     """One row on the whole fact: its size, four exact distinct counts, time range and means.
 
