@@ -1,15 +1,17 @@
-"""The command line: the nightly run, SQL on a warehouse, and every ready-made job."""
+"""The command line: the daily runs, SQL on a warehouse, and every ready-made job."""
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.gold.published import build_gold, standard_reports
+from meterline.plans.incremental_run import Arrivals, run_incremental
 from meterline.plans.nightly import run_nightly
 from meterline.plans.runs import DailyRun, today
 from meterline.registry import all_jobs
@@ -19,7 +21,7 @@ from meterline.sources.warehouse import Warehouse
 from meterline.streaming.options import StreamOptions
 
 # How a job's parameter is read from text, by its declared type.
-_READERS = {str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,6 +42,23 @@ def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_nightly(run, Warehouse(spark, args.bronze, "bronze"), args.raw, args.zones)
 
 
+def _incremental(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry only new files, uploads and revisions into the star schema, and report each day."""
+    run = DailyRun(Warehouse(spark, args.silver, "silver"), args.run_date)
+    bronze = Warehouse(spark, args.bronze, "bronze")
+    return run_incremental(run, bronze, Arrivals.in_folder(spark, args.data))
+
+
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on a published star schema: newest days, payment types, vendors and newest times."""
+    return standard_reports(Warehouse(spark, args.silver, "silver"))
+
+
+def _gold(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the gold tables of a published star schema, each reconciled with the fact."""
+    return build_gold(Warehouse(spark, args.silver, "silver"), Warehouse(spark, args.gold, "gold"))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement on the tables of a warehouse."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
@@ -76,12 +95,21 @@ def _parser() -> ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
         return command
 
-    nightly = add_command("nightly", _nightly.__doc__, _nightly)
+    def add_run(name: str, run: Callable, *layers: str) -> ArgumentParser:
+        command = add_command(name, run.__doc__, run)
+        for layer in layers:
+            command.add_argument(f"--{layer}", required=True, help=f"folder of the {layer} tables")
+        return command
+
+    nightly = add_run("nightly", _nightly, "bronze", "silver")
     nightly.add_argument("--raw", required=True, help="folder with green/puYear=*/puMonth=*")
     nightly.add_argument("--zones", required=True, help="the zone lookup's CSV file")
-    nightly.add_argument("--bronze", required=True, help="folder of the bronze tables")
-    nightly.add_argument("--silver", required=True, help="folder of the silver tables")
-    nightly.add_argument("--run-date", type=_READERS[date], default=today(), help="default: today")
+    incremental = add_run("incremental", _incremental, "bronze", "silver")
+    incremental.add_argument("--data", required=True, help="folder of the input tables")
+    for run in (nightly, incremental):
+        run.add_argument("--run-date", type=_READERS[date], default=today(), help="default: today")
+    add_run("reports", _reports, "silver")
+    add_run("gold", _gold, "silver", "gold")
 
     sql = add_command("sql", _sql.__doc__, _sql)
     sql.add_argument("statement")
@@ -110,11 +138,5 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
 
 
 def _add_stream_options(command: ArgumentParser) -> None:
-    def hours(text: str) -> timedelta:
-        return timedelta(hours=float(text))
-
     command.add_argument("--interval", help="keep running, with a batch this often: '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
-    command.add_argument(
-        "--max-disorder", type=hours, metavar="HOURS", help="free the state of older messages"
-    )

@@ -4,10 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.defaults import RUN_DATE
+from meterline.defaults import INCREMENTAL_RUN_DATES, RUN_DATE
+from meterline.gold.published import build_gold, standard_reports
+from meterline.operators.reshape import union_all
+from meterline.plans.incremental_run import Arrivals, run_incremental
 from meterline.plans.nightly import run_nightly
 from meterline.plans.runs import DailyRun
 from meterline.plans.silver_run import build_silver
+from meterline.silver.fact import FACT_TRIPS
 from meterline.sources.exports import export_raw_trips, export_zone_file
 from meterline.sources.inputs import read_trips, read_zones
 from meterline.sources.warehouse import Warehouse
@@ -34,3 +38,33 @@ def raw_to_daily_report(
     tables = warehouse or Warehouse.scratch(spark)
     raw_dir, zone_csv = export_raw_trips(spark, data_dir), export_zone_file(spark, data_dir)
     return run_nightly(DailyRun(tables, run_date), tables, raw_dir, zone_csv, validate=False)
+
+
+def incremental_daily_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Three daily runs that each take only new files, uploads and revisions, and their reports."""
+    tables, arrivals = warehouse or Warehouse.scratch(spark), Arrivals.in_folder(spark, data_dir)
+    *earlier, last = (DailyRun(tables, run_date) for run_date in INCREMENTAL_RUN_DATES)
+    reports = [run_incremental(run, tables, arrivals) for run in earlier]
+    return union_all([*reports, run_incremental(last, tables, arrivals, cutoff=None)])
+
+
+def _published_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    silver = warehouse or Warehouse.scratch(spark)
+    if not silver.exists(FACT_TRIPS):
+        silver_build(spark, data_dir, silver)
+    return silver
+
+
+def published_reports(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The four standard reports on the published star schema. A missing one is built first."""
+    return standard_reports(_published_silver(spark, data_dir, warehouse))
+
+
+def gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish and reconcile the four gold tables. A missing star schema is built first."""
+    tables = _published_silver(spark, data_dir, warehouse)
+    return build_gold(tables, tables)

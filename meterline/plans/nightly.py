@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from meterline.bronze.loads import TRIPS, ZONES, load_trips, load_zones
 from meterline.gold.summaries import daily_summary
+from meterline.operators.joins import look_up
 from meterline.plans.runs import DailyRun, Job
 from meterline.plans.silver_run import star_jobs, validation_job
 from meterline.silver.fact import FACT_TRIPS
-from meterline.silver.locations import one_row_per_id
+from meterline.silver.locations import (
+    DIM_LOCATION,
+    extend_location_dimension,
+    in_listed_zones,
+    one_row_per_id,
+)
 from meterline.sources.warehouse import Warehouse
 
 LANDING = 0
@@ -19,15 +25,24 @@ def run_nightly(
 ) -> DataFrame:
     """Land both bronze tables, build and validate the star schema, and report on the stored fact.
 
-    The report is the daily summary, with the number of trips whose pickup zone is known.
+    The zone file is merged into `dim_location`, so stored keys stay. The report is the daily
+    summary, with the number of trips whose pickup zone is in that file.
     """
+    silver = run.warehouse
+
+    def merge_locations() -> None:
+        extend_location_dimension(silver, one_row_per_id(bronze.table(ZONES)))
+
     jobs = [
         Job("bronze_trips", LANDING, lambda: load_trips(bronze, raw_dir)),
         Job("bronze_zones", LANDING, lambda: load_zones(bronze, zone_csv)),
-        *star_jobs(run, lambda: bronze.table(TRIPS), lambda: one_row_per_id(bronze.table(ZONES))),
+        *star_jobs(run, lambda: bronze.table(TRIPS), merge_locations),
     ]
     if validate:
         jobs.append(validation_job(run))
-    run.run(jobs)
-    located = F.count("pickup_location_key").alias("located_trips")
-    return daily_summary(run.warehouse.table(FACT_TRIPS), located)
+    run.run("nightly", jobs)
+    listed = in_listed_zones(silver.table(DIM_LOCATION), bronze.table(ZONES), "location_id")
+    fact = look_up(
+        silver.table(FACT_TRIPS), "pickup_location_key", listed, "location_key", zone="location_id"
+    )
+    return daily_summary(fact, F.count("zone").alias("located_trips"))

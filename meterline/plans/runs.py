@@ -1,8 +1,8 @@
 """Running jobs phase by phase, with a retry, a log and a restart after a stop.
 
 Jobs hand over nothing but published tables, and each attempt is recorded in the table `run_log`.
-An unfinished run that is started again for the same date continues where it stopped. A finished
-one is done anew.
+If the last run is unfinished, the same plan for the same date continues where it stopped. A
+finished run, or one of another plan or date, is never taken for a stopped one.
 """
 
 import logging
@@ -15,14 +15,15 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from meterline.operators.reshape import union_all
 from meterline.session import side_by_side
 from meterline.sources.literals import literal_table
 from meterline.sources.warehouse import Warehouse
 
 RUN_LOG = "run_log"
 _RUN_LOG_COLUMNS = (
-    "run_no int, run_date date, phase int, job string, attempt int,"
-    " started_at timestamp, seconds double, succeeded boolean, error string"
+    "run_no int, plan string, run_date date, phase int, job string, attempt int,"
+    " started_at timestamp, seconds double, succeeded boolean, error string, ends_run boolean"
 )
 
 logger = logging.getLogger(__name__)
@@ -52,49 +53,55 @@ class DailyRun:
     retry_seconds: float = 30
     _log_lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
-    def run(self, jobs: Sequence[Job]) -> None:
-        """Run the jobs that are due, those of one phase side by side.
+    def run(self, plan: str, jobs: Sequence[Job]) -> None:
+        """Run the jobs of the named plan that are due, those of one phase side by side.
 
         A job that still fails after its retries raises its error, and no later phase starts.
         """
-        run_no, due = self._due(jobs)
+        run_no, due = self._due(plan, jobs)
+        unfinished = {job.name for job in due}
         for phase in sorted({job.phase for job in due}):
-            steps = [partial(self._run_job, run_no, job) for job in due if job.phase == phase]
+            run_job = partial(self._run_job, (run_no, plan, self.run_date, phase), unfinished)
+            steps = [partial(run_job, job) for job in due if job.phase == phase]
             side_by_side(self.warehouse.spark, *steps)
 
-    def _due(self, jobs: Sequence[Job]) -> tuple[int, Sequence[Job]]:
+    def _due(self, plan: str, jobs: Sequence[Job]) -> tuple[int, Sequence[Job]]:
         """The number of this run, and the jobs that it has yet to finish."""
         if not self.warehouse.exists(RUN_LOG):
             return 1, jobs
-        finished = F.collect_set(F.when(F.col("succeeded"), F.col("job"))).alias("finished")
-        runs = self.warehouse.table(RUN_LOG).groupBy("run_no", "run_date").agg(finished)
-        last = runs.orderBy(F.desc("run_no")).first()
-        left = [job for job in jobs if job.name not in last.finished]
-        if not left or last.run_date != self.run_date:
-            return last.run_no + 1, jobs
+        all_columns = literal_table(self.warehouse.spark, [], _RUN_LOG_COLUMNS)
+        log = union_all([all_columns, self.warehouse.table(RUN_LOG)])
+        last = log.where(F.col("run_no") == log.agg(F.max("run_no")).scalar()).collect()
+        finished = {attempt.job for attempt in last if attempt.succeeded}
+        left = [job for job in jobs if job.name not in finished]
+        is_same = (last[0].plan, last[0].run_date) == (plan, self.run_date)
+        if not is_same or not left or any(attempt.ends_run for attempt in last):
+            return last[0].run_no + 1, jobs
         stopped_in = min(job.phase for job in left)
-        return last.run_no, [job for job in jobs if job in left or job.phase > stopped_in]
+        return last[0].run_no, [job for job in jobs if job in left or job.phase > stopped_in]
 
-    def _run_job(self, run_no: int, job: Job) -> None:
+    def _run_job(self, heading: tuple, unfinished: set[str], job: Job) -> None:
         for attempt in range(1, self.retries + 2):
-            entry = (run_no, self.run_date, job.phase, job.name, attempt)
-            started_at = datetime.now(UTC)
+            record = partial(self._record, (*heading, job.name, attempt), datetime.now(UTC))
             try:
                 job.publish()
             except Exception as error:
                 logger.exception("%s failed in attempt %d", job.name, attempt)
-                self._record(entry, started_at, f"{type(error).__name__}: {error}")
+                with self._log_lock:
+                    record(error=f"{type(error).__name__}: {error}")
                 if attempt > self.retries:
                     raise
                 time.sleep(self.retry_seconds)
             else:
                 logger.info("%s succeeded in attempt %d", job.name, attempt)
-                self._record(entry, started_at)
+                with self._log_lock:
+                    unfinished.remove(job.name)
+                    record(ends_run=not unfinished)
                 return
 
-    def _record(self, entry: tuple, started_at: datetime, error: str | None = None) -> None:
+    def _record(
+        self, entry: tuple, started_at: datetime, error: str | None = None, ends_run: bool = False
+    ) -> None:
         seconds = (datetime.now(UTC) - started_at).total_seconds()
-        row = (*entry, started_at, seconds, error is None, error)
-        outcome = literal_table(self.warehouse.spark, [row], _RUN_LOG_COLUMNS)
-        with self._log_lock:
-            self.warehouse.append(RUN_LOG, outcome)
+        row = (*entry, started_at, seconds, error is None, error, ends_run)
+        self.warehouse.append(RUN_LOG, literal_table(self.warehouse.spark, [row], _RUN_LOG_COLUMNS))

@@ -26,16 +26,16 @@ TABLE_PHASES = {
 
 
 def star_jobs(
-    run: DailyRun, trips: Callable[[], DataFrame], zones: Callable[[], DataFrame]
+    run: DailyRun, trips: Callable[[], DataFrame], publish_locations: Callable[[], object]
 ) -> list[Job]:
     """The jobs that build the star schema in the run's warehouse.
 
-    The inputs are opened only when a job starts, so an earlier phase can publish them.
+    The trips are opened only when a job starts, so an earlier phase can publish them.
     """
     silver = run.warehouse
     return [
         Job("time_dimension", DIMENSIONS, lambda: publish_time_dimension(silver, trips())),
-        Job("location_dimension", DIMENSIONS, lambda: publish_location_dimension(silver, zones())),
+        Job("location_dimension", DIMENSIONS, publish_locations),
         Job("code_dimensions", DIMENSIONS, lambda: publish_code_dimensions(silver, run.run_date)),
         Job("fact", FACT, lambda: publish_fact(silver, trips())),
     ]
@@ -49,7 +49,8 @@ def validation_job(run: DailyRun) -> Job:
 
 def build_silver(run: DailyRun, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Build and validate the star schema, and return each table's phase and stored row count."""
-    run.run([*star_jobs(run, lambda: trips, lambda: zones), validation_job(run)])
+    jobs = star_jobs(run, lambda: trips, lambda: publish_location_dimension(run.warehouse, zones))
+    run.run("silver", [*jobs, validation_job(run)])
     return union_all(
         run.warehouse.table(table).agg(
             F.lit(table).alias("table_name"),

@@ -49,7 +49,7 @@ def test_a_job_takes_its_own_parameters(run, odd_dir):
 
 
 def test_a_streamed_table_can_be_queried_by_another_command(run, odd_dir, tmp_path):
-    run("stream_zone_board", data=odd_dir, warehouse=tmp_path, files_per_batch=2, max_disorder=99)
+    run("stream_zone_board", data=odd_dir, warehouse=tmp_path, files_per_batch=2)
     board = run("sql", "SELECT * FROM zone_board", warehouse=tmp_path, database="reader")
     assert_matches_definition(board, odd_dir, "stream_zone_board")
     assert len(list(tmp_path.glob("zone_board_changes/load_no=*"))) == 2

@@ -26,7 +26,7 @@ def run_jobs(warehouse, run_date=RUN_DATE, **failures: int) -> list[str]:
 
     try:
         run = DailyRun(warehouse, run_date, retry_seconds=0)
-        run.run([job("checks", 3), job("times", 1), job("fact", 2)])
+        run.run("three phases", [job("checks", 3), job("times", 1), job("fact", 2)])
     except ConnectionError:
         attempts.append("stopped")
     return attempts
