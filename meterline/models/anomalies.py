@@ -1,30 +1,48 @@
-"""Scoring trips by how rare their time, distance, speed, fare and tip are in their circumstances.
+"""Scoring trips by how unusual their time, distance, speed, fare and tip are in their context.
 
 Each aspect is cut into bands, and the model is the number of trips in each band, given its context:
-a fare is judged among trips of the same rate and about the same distance. An aspect's surprise is
-the logarithm of how much rarer the trip's band is than the commonest one. Counts assume no shape of
-distribution, cannot be distorted by the outliers they are to find, and treat a missing value as one
-more band.
+a fare is judged among trips of the same rate and about the same distance. A context with too few
+trips gives way to a coarser one, and the codes that make contexts are aspects themselves.
+
+An aspect's surprise has two parts. One is the logarithm of how much rarer the trip's band is than
+the commonest, up to a ceiling that a small table reaches too. The other grows with the bands by
+which a measure lies outside the middle nine tenths of its context. Neither depends on the size of
+the table, nor can it be distorted by the outliers it is to find. A missing value is one more band.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import HOUR, is_weekend
 from meterline.functions.trips import PICKUP, duration_seconds
-from meterline.operators.joins import broadcast_if_small
+from meterline.operators.joins import broadcast_if_within_limit, look_up
 from meterline.operators.reshape import one_row_each
+from meterline.operators.staging import measured
 from meterline.schemas import TRIP_KEY
 
 # The columns that name a trip, and those that its score depends on.
 JUDGED_COLUMNS = (*TRIP_KEY, "rateCodeID", "paymentType", "tripDistance", "fareAmount", "tipAmount")
 
-# A trip is flagged when it is about 20,000 times rarer than the most ordinary one.
-ANOMALY_SCORE = 10.0
+# No single rare value reaches this, but one that is some seven times the usual highest does.
+ANOMALY_SCORE = 12.0
 
 _BANDS_PER_LOG_UNIT = 3
+_MIN_CONTEXT_TRIPS = 30
+_RAREST = 1 / 300
+_TAIL_SHARE = 0.05
+_SURPRISE_PER_BAND = 1.5
 _MISSING = -(2**31)
-_CELL = ["context", "band"]
+_CELL_BYTES = 64
+
+
+class _Aspect(NamedTuple):
+    """A band, and the circumstances within which it is judged, the first to be given up first."""
+
+    band: Column
+    circumstances: list[Column]
+    is_measure: bool = True
 
 
 def _band(value: Column) -> Column:
@@ -36,45 +54,68 @@ def _code(value: Column) -> Column:
     return F.coalesce(value.try_cast("int"), F.lit(_MISSING))
 
 
-def _aspects() -> dict[str, dict[str, Column]]:
-    """Each aspect's band, and a hash of the circumstances within which it is judged."""
-    miles, fare, rate = F.col("tripDistance"), F.col("fareAmount"), F.col("rateCodeID")
+def _aspects() -> dict[str, _Aspect]:
+    miles, fare = F.col("tripDistance"), F.col("fareAmount")
+    rate, payment = F.col("rateCodeID"), F.col("paymentType")
     mph = F.try_divide(miles * HOUR, duration_seconds())
     tenths_tipped = F.try_divide(F.col("tipAmount") * 10, fare)
-    aspects = {
-        "time": (F.hour(PICKUP), [is_weekend(PICKUP).eqNullSafe(True)]),
-        "distance": (_band(miles), [rate]),
-        "speed": (_band(mph), [F.floor(F.hour(PICKUP) / 6)]),
-        "fare": (_band(fare), [rate, _band(miles)]),
-        "tip": (_band(tenths_tipped), [F.col("paymentType")]),
-    }
     return {
-        name: {"context": F.xxhash64(*map(_code, context)), "band": _code(band)}
-        for name, (band, context) in aspects.items()
+        "time": _Aspect(F.hour(PICKUP), [is_weekend(PICKUP).eqNullSafe(True)], is_measure=False),
+        "distance": _Aspect(_band(miles), [rate]),
+        "speed": _Aspect(_band(mph), [F.floor(F.hour(PICKUP) / 6)]),
+        "fare": _Aspect(_band(fare), [rate, _band(miles)]),
+        "tip": _Aspect(_band(tenths_tipped), [payment]),
+        "rate": _Aspect(rate, [], is_measure=False),
+        "payment": _Aspect(payment, [], is_measure=False),
     }
 
 
+def _contexts(name: str, aspect: _Aspect) -> list[Column]:
+    """A hash of each of the aspect's contexts, from the finest to that of all trips."""
+    codes = [_code(value) for value in aspect.circumstances]
+    return [F.xxhash64(F.lit(f"{name} {n}"), *codes[n:]) for n in range(len(codes) + 1)]
+
+
 def learn_normal_trips(trips: DataFrame) -> DataFrame:
-    """The model, from one pass: per aspect, context and band, its `trips` and its `surprise`."""
+    """The model, from one pass: each `context`'s `norm`, its usual bands and each band's rarity."""
     banded = trips.select(
-        one_row_each({"aspect": F.lit(name), **cell} for name, cell in _aspects().items())
+        one_row_each(
+            {"context": context, "is_coarsest": F.lit(not finer), "band": _code(aspect.band)}
+            for name, aspect in _aspects().items()
+            for finer, context in enumerate(reversed(_contexts(name, aspect)))
+        )
+    )
+    band, count, context = F.col("band"), F.col("count"), Window.partitionBy("context")
+    given = F.sum(F.when(band != _MISSING, count))
+    counts = banded.groupBy("context", "is_coarsest", band).count()
+    cells = counts.withColumns(
+        {
+            "rarity": -F.log(F.greatest(count / F.max(count).over(context), F.lit(_RAREST))),
+            "reached": given.over(context.orderBy(band)) / given.over(context),
+            "is_usable": F.col("is_coarsest") | (F.sum(count).over(context) >= _MIN_CONTEXT_TRIPS),
+        }
     )
-    counts = banded.groupBy("aspect", *_CELL).agg(F.count("*").alias("trips"))
-    commonest = F.max("trips").over(Window.partitionBy("aspect", "context"))
-    return counts.withColumn("surprise", F.log(commonest / F.col("trips")))
+    norm = F.struct(
+        F.min(F.when(F.col("reached") > _TAIL_SHARE, band)).alias("low"),
+        F.min(F.when(F.col("reached") >= 1 - _TAIL_SHARE, band)).alias("high"),
+        F.map_from_entries(F.collect_list(F.struct(band, "rarity"))).alias("rarity"),
+    )
+    return cells.where("is_usable").groupBy("context").agg(norm.alias("norm"))
 
 
 def with_anomaly_scores(trips: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `anomaly_score`, the sum of the surprises; the `main_reason` for it; and `is_anomaly`.
-
-    A band that the model has never seen is enough to flag a trip.
-    """
-    model, scored, aspects = broadcast_if_small(model), trips, _aspects()
-    for name, cell in aspects.items():
-        surprise = F.col("surprise").alias(f"_{name}")
-        known = model.where(F.col("aspect") == name).select(*_CELL, surprise)
-        scored = scored.withColumns(cell).join(known, _CELL, "left")
-    surprises = {name: F.coalesce(f"_{name}", F.lit(ANOMALY_SCORE)) for name in aspects}
+    """Add `anomaly_score`, the sum of the surprises; the `main_reason` for it; and `is_anomaly`."""
+    model, size = measured(model, cells=F.sum(F.size("norm.rarity")))
+    model = broadcast_if_within_limit(model, (size["cells"] or 0) * _CELL_BYTES)
+    scored, surprises = trips, {}
+    for name, aspect in _aspects().items():
+        columns, norms = scored.columns, []
+        for context in _contexts(name, aspect):
+            norms.append(f"_norm{len(norms)}")
+            placed = scored.withColumn("_context", context)
+            scored = look_up(placed, "_context", model, "context", **{norms[-1]: "norm"})
+        scored = scored.select(*columns, _surprise(aspect, F.coalesce(*norms)).alias(f"_{name}"))
+        surprises[name] = F.col(f"_{name}")
     score, greatest = sum(surprises.values()), F.greatest(*surprises.values())
     reason = F.coalesce(*[F.when(value == greatest, name) for name, value in surprises.items()])
     return scored.select(
@@ -83,3 +124,12 @@ def with_anomaly_scores(trips: DataFrame, model: DataFrame) -> DataFrame:
         F.when(score > 0, reason).alias("main_reason"),
         (score >= ANOMALY_SCORE).alias("is_anomaly"),
     )
+
+
+def _surprise(aspect: _Aspect, norm: Column) -> Column:
+    rarity = F.coalesce(norm.rarity[_code(aspect.band)], -F.log(F.lit(_RAREST)))
+    if not aspect.is_measure:
+        return rarity
+    # The band next to the usual ones still costs nothing more than its rarity.
+    beyond = F.greatest(norm.low - aspect.band - 1, aspect.band - norm.high - 1, F.lit(0))
+    return rarity + beyond * _SURPRISE_PER_BAND

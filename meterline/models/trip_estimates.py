@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import hour_slot, utc_literal
+from meterline.functions.trips import ROUTE
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.quantiles import exact_quantiles
 from meterline.operators.reshape import cells, name_at, union_all
+from meterline.operators.staging import written
 from meterline.sources.warehouse import Warehouse
 
+FEATURES = ("pickup_datetime", "trip_distance", "rate_code_key", *ROUTE)
+
 # The keys fitted in each stage. Those of one stage share a pass, and are close to independent.
 STAGES = (
     ("overall",),
@@ -157,7 +161,8 @@ def backtest(
     report compares the mean absolute error with that of always giving the training median.
     """
     is_training = F.col("pickup_datetime") < utc_literal(split)
-    training = valid.where(is_training)
+    # Every stage is a pass, so the few columns that it needs are filtered and parsed only once.
+    training = written(valid.where(is_training).select(*FEATURES, target))
     model = TripEstimator.fit(training, target, split).save(warehouse, name)
     estimated = model.estimate(valid.where(~is_training), estimate)
     tested = warehouse.replace(f"{name}_backtest", estimated.select(*keep, target, estimate))

@@ -1,11 +1,9 @@
 """Models by their accuracy on held-out trips, and by what they may and may not depend on."""
 
 import math
-import os
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -61,8 +59,8 @@ def test_a_saved_model_uses_only_what_is_known_at_pickup(
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_the_forecast_beats_repeating_last_week(spark, warehouse, scale):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"], scale))
+def test_the_forecast_beats_repeating_last_week(spark, warehouse, tables_root, scale):
+    data_dir = str(tables_root / scale)
     pickups = defined_rows(data_dir, "valid_trips", "pickup_zone_id", "trip_date")
     demand = Counter(tuple(row.values()) for row in pickups)
     rows = jobs.demand_forecast(spark, data_dir, warehouse).collect()
@@ -167,3 +165,22 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     assert len(scored) == read_trips(spark, data_dir).count()
     assert all(0 <= row.anomaly_score < math.inf for row in scored)
     assert 0 < sum(row.is_anomaly for row in scored) < len(scored)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_only_absurd_trips_are_flagged_whatever_the_size(spark, tables_root, scale):
+    planted = [
+        trip(sourceFile="absurd", fareAmount=900.0),
+        trip(sourceFile="absurd", fareAmount=9000.0, rateCodeID=42),
+        trip(sourceFile="absurd", tipAmount=500.0, paymentType=77),
+        trip(sourceFile="absurd", seconds=4),
+        trip(sourceFile="ordinary"),
+        trip(sourceFile="ordinary", paymentType=2, tipAmount=0.0),
+        trip(sourceFile="ordinary", rateCodeID=42),
+    ]
+    trips = read_trips(spark, str(tables_root / scale)).union(frame(spark, "green_trips", planted))
+    scored = anomalies.with_anomaly_scores(trips, anomalies.learn_normal_trips(trips))
+    kind = F.when(F.col("sourceFile").isin("absurd", "ordinary"), F.col("sourceFile"))
+    shares = dict(scored.groupBy(kind).agg(F.avg(F.col("is_anomaly").cast("int"))).collect())
+    assert (shares["absurd"], shares["ordinary"]) == (1, 0)
+    assert 0.005 < shares[None] < 0.06
