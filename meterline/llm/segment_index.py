@@ -18,7 +18,6 @@ from meterline.llm.arrays import (
     as_lists,
     as_structs,
     flat_values,
-    mixed,
     run_offsets,
     slices_within,
     whole_groups,

@@ -12,7 +12,8 @@ ODD_TEXTS = [None, "", " \t\n", "!?", "a", "\x00", "😀 漢字 İß", "x" * 300
 
 
 def prose(chance: random.Random, words: int, syllables: list[str] = SYLLABLES) -> str:
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def reworded(chance: random.Random, text: str, changes: int) -> str:

@@ -24,7 +24,8 @@ def fewest_edits(passage: str, text: str) -> int:
     across, chars = np.arange(len(text) + 1), np.array([*map(ord, text)])
     costs = np.zeros(len(text) + 1, int)
     for char in passage:
-        costs = np.append(costs[0] + 1, np.minimum(costs[:-1] + (chars != ord(char)), costs[1:] + 1))
+        diagonal = costs[:-1] + (chars != ord(char))
+        costs = np.append(costs[0] + 1, np.minimum(diagonal, costs[1:] + 1))
         costs = np.minimum.accumulate(costs - across) + across
     return costs.min()
 

@@ -28,7 +28,8 @@ def clustered(dimensions: int, seed: int = 0) -> np.ndarray:
 
 def by_matrix(points: np.ndarray, threshold: float) -> tuple[list, list]:
     linked = (points @ points.T >= threshold) & ~np.eye(len(points), dtype=bool)
-    return linked.sum(axis=1).tolist(), smallest_reachable(len(points), np.argwhere(linked).tolist())
+    pairs = np.argwhere(linked).tolist()
+    return linked.sum(axis=1).tolist(), smallest_reachable(len(points), pairs)
 
 
 @pytest.mark.parametrize(("dimensions", "threshold"), [(3, 0.99), (32, 0.9)])
@@ -70,8 +71,8 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0] * 4, [1, None, 0, 0], [1, math.nan, 0, 0], [math.inf, 0, 0, 0]] * 2
     rows = [(20, [1e300, 0, 0, 0]), (21, [9, 3, 3, 1]), (22, [9, -3, -3, -1.01]), (23, [1, 0])]
     rows += [(None, [0, 0, 1e-300]), (24, [0, 0, 2]), (24, [0, 0, 2])]
-    table = literal_table(spark, [*enumerate(unusable), *rows], COLUMNS).withColumn("node", F.lit(1))
-    assert rows_of(near_duplicate_vectors(table)) == [
+    table = literal_table(spark, [*enumerate(unusable), *rows], COLUMNS)
+    assert rows_of(near_duplicate_vectors(table.withColumn("node", F.lit(1)))) == [
         *[(vector, 0, vector, True) for vector in range(len(unusable))],
         *[(20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True), (23, 0, 23, True)],
         *[(24, 2, 24, True), (24, 2, 24, True), (None, 2, 24, False)],

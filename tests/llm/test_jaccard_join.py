@@ -33,7 +33,7 @@ def similar_pairs(sets: list[set], percent: int) -> list[tuple[int, int]]:
 
 def families(chance: random.Random) -> list[str | None]:
     """Variants on both sides of the threshold, chains, a crowd, boilerplate and odd texts."""
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One  two", "one\tTWO", "one two three", "É", "é", "a\xa0b", "a b"]
+    texts = [*ODD_TEXTS * 2, "One  two", "one\tTWO", "one two three", "É", "é", "a\xa0b", "a b"]
     for words in (5, 8, 9, 14, 20, 36, 68, 70, 130, 135, 260, 600):
         original = prose(chance, words)
         texts += [reworded(chance, original, chance.randint(0, 1 + words // 25)) for _ in range(9)]

@@ -18,13 +18,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, reworded
 
 def by_counting(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
     contents = [(text or "").encode() for text in texts]
-    windows = [[data[at : at + window] for at in range(len(data) - window + 1)] for data in contents]
+    windows = [[raw[at : at + window] for at in range(len(raw) - window + 1)] for raw in contents]
     counts, results = Counter(found for own in windows for found in own), []
     for data, own in zip(contents, windows):
         gone = np.zeros(len(data), bool)
         for at, found in enumerate(own):
             gone[at : at + window] |= counts[found] > 1
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(data)), gone.__getitem__) if cut]
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
@@ -53,7 +53,7 @@ def test_a_crowded_anchor_loses_no_repeat(spark):
     def noise() -> str:
         return "".join(chance.choices("ab", k=chance.randrange(30)))
 
-    shared = ["a notice that very many texts hold", "a longer notice that fills more than one window"]
+    shared = ["a notice that very many texts hold", "a longer notice that overfills a whole window"]
     texts = [f"{noise()}{chance.choice(shared)}{noise()}" for _ in range(150)]
     assert_as_counted(spark, texts, 42, group_bytes=1000)
 
@@ -64,7 +64,7 @@ def test_rows_keep_their_columns_and_a_split_character_is_replaced(spark):
         {"spans": F.lit("mine"), "Kept_Text": F.lit(0)}
     )
     cleaned = with_repeats_removed(docs, window=8)
-    assert cleaned.columns == ["doc_id", "text", "spans", "removed_spans", "kept_bytes", "kept_text"]
+    assert cleaned.columns == [*docs.columns[:3], "removed_spans", "kept_bytes", "kept_text"]
     found = Counter((row.doc_id, row.spans, row.kept_text) for row in cleaned.collect())
     assert found == {(None, "mine", "�"): 1, (1, "mine", "�"): 1, (1, "mine", ""): 2}
 
@@ -79,7 +79,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_suffixes_are_sorted_even_if_hashes_collide(modulus, text):
     data, half = text.encode(), len(text) // 2
     starts, groups = np.arange(len(data)), np.array([0, half, len(data)])
-    found = sort_suffixes(np.frombuffer(data, np.uint8), starts, len(data) - starts, groups, modulus)
+    lengths = len(data) - starts
+    found = sort_suffixes(np.frombuffer(data, np.uint8), starts, lengths, groups, modulus)
     order = sorted(starts, key=lambda start: (start >= half, data[start:]))
     assert list(found.order) == order
     assert list(found.common) == [

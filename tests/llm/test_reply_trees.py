@@ -21,9 +21,9 @@ TURN = "conv_id long, turn long, role string, text string"
 def test_the_best_branches_are_those_of_a_walk_from_each_leaf(spark):
     chance, messages, wanted = random.Random(1), [], []
     for conv, (size, reach) in enumerate([(1, 1), (2, 1), (17, 1), (30, 3), (60, 60), (40, 5)]):
-        parents = [chance.randrange(max(own - reach, 0), own) if own else None for own in range(size)]
+        parents = [None, *(chance.randrange(max(own - reach, 0), own) for own in range(1, size))]
         scores = [float(chance.randrange(3)) for _ in range(size)]
-        messages += [(conv, own, parents[own], "user", str(own), scores[own]) for own in range(size)]
+        messages += [(conv, n, parents[n], "user", str(n), scores[n]) for n in range(size)]
         paths = [[leaf] for leaf in range(size) if leaf not in parents]
         for path in paths:
             while path[0]:
@@ -68,7 +68,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(5)] for _ in range(200)
     ]
     chats.append([("assistant", "<" + "\\" * 200_000 + "|")])
-    rows = [(conv, turn, *said) for conv, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    rows = [(conv, n, *said) for conv, chat in enumerate(chats) for n, said in enumerate(chat)]
     formatted = F.col("formatted")
     read_back = format_conversations(literal_table(spark, rows, TURN), ["conv_id"]).withColumns(
         {"turns": parsed_turns(formatted), "learnt": masked_texts(formatted, F.col("loss_spans"))}

@@ -51,7 +51,8 @@ def test_a_store_gives_back_every_document(spark, tmp_path, end_id, id_type):
     manifest = write_token_store(docs.repartition(4), str(folder), tokenizer_file(), end_id)
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    wanted = [tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id] for text in texts]
+    encoded = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+    wanted = [[*encoding.ids, end_id] for encoding in encoded]
     shards = [np.fromfile(path, id_type) for path in sorted(folder.glob("tokens-*.bin"))]
     assert np.concatenate(shards).tolist() == [token for ids in wanted for token in ids]
     assert (manifest.id_type, manifest.shard_tokens) == (id_type, [*map(len, shards)])
