@@ -1,8 +1,6 @@
 """Token stores against the tokenizer itself, read by Spark, by key and as plain files."""
 
-import os
 import random
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +14,11 @@ from meterline.llm.encoding import Encoder
 from meterline.llm.perfect_hash import KEY, buckets_of, find_pilots, slots_of
 from meterline.llm.token_files import TokenReader
 from meterline.llm.token_store import read_token_store, write_token_store
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file
 
 FRAGMENTS = [*" \n\t.,'aZ7é漢\xa0\x85 　", "'s", "'ll", "  ", "the", "...", "<|endoftext|>"]
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request) -> Encoder:
     found = Encoder.from_file(tokenizer_file(request.param))
@@ -69,7 +63,7 @@ def test_a_store_gives_back_every_document(spark, tmp_path, end_id, id_type):
 def test_an_empty_table_is_an_empty_store_and_a_store_is_never_overwritten(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(), 0)
     assert read_token_store(spark, str(tmp_path)).count() == 0
-    assert TokenReader(Path(tmp_path).as_uri()).get(1) is None
+    assert TokenReader(tmp_path.as_uri()).get(1) is None
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, ["more"]), str(tmp_path), tokenizer_file(), 0)
 
