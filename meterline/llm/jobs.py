@@ -96,6 +96,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_leaks(docs, leaks).drop("text")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans of it that a model is to learn."""
+    chains = as_reply_chains(read_corpus_table(spark, data_dir, "conversations"))
+    return format_reply_trees(chains).select("conv_id", "formatted", "loss_spans")
+
+
 def store_and_audit_tokens(
     docs: DataFrame, path: str | None = None, tokenizer_file: str | None = None, **options
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from meterline.definitions import sql_definition
 from meterline.llm import jobs
+from meterline.llm.__main__ import main
 from meterline.llm.inputs import TABLE_COLUMNS, read_corpus_table
 from meterline.llm.scratch import stored
 from meterline.llm.token_files import TokenReader
@@ -119,3 +120,11 @@ def test_each_stage_takes_effect_on_odd_rows_though_tasks_die(spark, sample_dir,
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     empty = {name: pq.read_table(f"{sample_dir}/{name}.parquet")[:0] for name in TABLE_COLUMNS}
     assert corpus_pipeline.run(spark, with_other_tables(sample_dir, tmp_path, **empty)).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["benchmark_leaks", f"--data={sample_dir}", f"--output={tmp_path}/leaks"])
+    flagged = spark.read.parquet(f"{tmp_path}/leaks").where("contaminated").select("doc_id")
+    docs, items = (read_corpus_table(spark, sample_dir, own) for own in ("documents", "benchmark"))
+    verbatim = docs.join(items, F.lower(docs.text).contains(F.lower(items.text)), "left_semi")
+    assert rows_of(flagged) == rows_of(verbatim.select("doc_id")) != []
