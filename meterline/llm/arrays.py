@@ -86,6 +86,13 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(values))
 
 
+def as_binaries(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of so many values."""
+    offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct for each position of the named arrays."""
     return pa.record_batch(fields).to_struct_array()

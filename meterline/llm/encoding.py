@@ -1,17 +1,33 @@
 """Encoding many texts with a tokenizer file of the `tokenizers` library."""
 
 import json
+import os
 import re
 import string
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from meterline.llm.arrays import as_lists, flat_bytes, offsets_of, run_offsets, text_slices
+from meterline.llm.arrays import (
+    as_lists,
+    flat_bytes,
+    flat_values,
+    mixed,
+    offsets_of,
+    run_offsets,
+    text_slices,
+)
 
-_PIECES_PER_STRING = 256
+_WORDS_PER_STRING = 256
+
+# A row of the cache is a word's bytes and length as four integers, then its ids, padded with -1.
+_KEY_BYTES = 16
+_KEY_INTEGERS = _KEY_BYTES // 4
+_CACHED_IDS = 8
+_CACHED_WORDS = 2**20
 
 
 def _is_one_of(members: bytes) -> bytes:
@@ -30,13 +46,15 @@ class Encoder(NamedTuple):
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives.
 
     Byte-level BPE splits a text into words before it merges, and most words recur. With such a
-    tokenizer, each distinct word of a chunk of texts is encoded only once. Truncation and padding
+    tokenizer, only the words that a cache of fixed size lacks are encoded. Truncation and padding
     are switched off.
     """
 
     tokenizer: Tokenizer
     by_word: bool
     token_bytes: np.ndarray
+    # Empty until the first use, so that the cache is made in the process that needs it.
+    cache: list[np.ndarray]
 
     @classmethod
     def from_file(cls, path: str) -> "Encoder":
@@ -48,7 +66,7 @@ class Encoder(NamedTuple):
         # Byte-level tokens are spelt with one character for each byte.
         token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return cls(tokenizer, _splits_into_words(json.loads(tokenizer.to_str())), token_bytes)
+        return cls(tokenizer, _splits_into_words(json.loads(tokenizer.to_str())), token_bytes, [])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
@@ -59,21 +77,44 @@ class Encoder(NamedTuple):
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         words = _strings(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._through_cache(words.dictionary).take(words.indices)
         return np.asarray(ids.values), np.asarray(ids.offsets)[np.searchsorted(cuts, offsets)]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.zeros(0, np.uint32)]
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = [np.zeros(0, np.int32)]
         for part in text_slices(texts):
             found = self.tokenizer.encode_batch_fast(texts[part].tolist(), add_special_tokens=False)
-            encoded += [np.array(encoding.ids, np.uint32) for encoding in found]
+            encoded += [np.array(encoding.ids, np.int32) for encoding in found]
         return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
 
+    def _through_cache(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Each has one place in the cache, which the last comer gets."""
+        if not self.cache:
+            self.cache.append(np.zeros((_CACHED_WORDS, _KEY_INTEGERS + _CACHED_IDS), np.int32))
+        (cache,), (keys, is_whole) = self.cache, _keys(words)
+        front, back = keys.view(np.uint64).T
+        places = mixed(front ^ mixed(back)).view(np.int64) & (_CACHED_WORDS - 1)
+        cached_keys, cached_ids = np.hsplit(cache.take(places, axis=0), [_KEY_INTEGERS])
+        is_known = (cached_keys == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        filled = cached_ids[known] >= 0
+        recalled = as_lists(cached_ids[known][filled], filled.sum(axis=1))
+
+        encoded = self._encode_words(words.take(new))
+        fits = is_whole[new] & (flat_values(encoded)[1] <= _CACHED_IDS)
+        ids, counts = flat_values(encoded.filter(fits))
+        padded = np.full((len(counts), _CACHED_IDS), -1, np.int32)
+        padded[np.arange(_CACHED_IDS) < counts[:, None]] = ids
+        cache[places[new[fits]]] = np.hstack([keys[new[fits]], padded])
+        return pa.concat_arrays([recalled, encoded]).take(np.argsort(np.append(known, new)))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words are strung together wherever the tokenizer is sure to part them again."""
         data, offsets = flat_bytes(words)
         apart = ~_word_starts(data)[offsets]
-        apart[run_offsets(np.arange(len(words)) // _PIECES_PER_STRING)] = True
+        apart[run_offsets(np.arange(len(words)) // _WORDS_PER_STRING)] = True
         ids, _ = self._encode_whole(_strings(data, offsets[apart]))
         return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)))
 
@@ -96,6 +137,16 @@ def _splits_into_words(definition: dict) -> bool:
     )
 
 
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first bytes and its length, and whether that is all of the word."""
+    data, offsets = flat_bytes(words)
+    lengths = np.diff(offsets)
+    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+    keys *= np.arange(_KEY_BYTES) < lengths[:, None]
+    keys[:, -1] = np.minimum(lengths, _KEY_BYTES)
+    return keys.view(np.int32), lengths < _KEY_BYTES
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks some of the offsets at which byte-level splitting always parts a text."""
     raw = data.tobytes()

@@ -1,10 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with one report row per item."""
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,20 +106,14 @@ def store_and_audit_tokens(
 
     By default the store lies in scratch space, and the tokenizer in the folder `TOKENIZER_DIR`.
     """
-
-    @F.arrow_udf("long")
-    def checksum(documents: pa.Array) -> pa.Array:
-        sums = [zlib.crc32(np.asarray(ids.values).astype("<u4")) for ids in documents]
-        return pa.array(sums, pa.int64())
-
     path = path or folders.scratch_folder(docs.sparkSession)
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_token_store(docs, path, tokenizer_file, END_ID, **options)
     return read_token_store(docs.sparkSession, path).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

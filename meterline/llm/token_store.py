@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.arrays import (
-    as_lists,
+    as_binaries,
     flat_bytes,
     offsets_of,
     run_offsets,
@@ -32,7 +32,7 @@ from meterline.sources import folders
 
 KEYS_PER_INDEX_FILE = 2**20
 
-_ENCODE_BYTES = 12 * 2**20
+_ENCODE_BYTES = 2**20
 _READ_TOKENS = 2**20
 _PLACE_COLUMNS = "shard int, offset long, length int"
 
@@ -98,7 +98,8 @@ def write_token_store(
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Every document's `doc_id`, `copy`, `shard`, `ids`, and `start`: the ids of all before it.
 
-    Each key is looked up in the index, and its ids are read from where that points.
+    Each key is looked up in the index, and its ids are read from where that points. They come as
+    the bytes of little-endian unsigned 32-bit integers, whatever their width in the files.
     """
     files = _files(spark, path)
     id_type, shard_tokens, index_keys = files.read_manifest()
@@ -118,7 +119,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     places = zip(offsets[part], lengths[part])
                     ids = np.concatenate([read_values(stream, id_type, *at) for at in places])
                     found = {name: rows[name][part] for name in ("doc_id", "copy", "shard")}
-                    found["ids"] = as_lists(ids.astype(np.int32), lengths[part])
+                    found["ids"] = as_binaries(ids.astype("<u4"), lengths[part])
                     found["start"] = shard_starts[shard] + offsets[part]
                     yield pa.record_batch(found)
 
@@ -128,7 +129,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         .mapInArrow(locate, f"{key_columns}, {_PLACE_COLUMNS}")
         .repartitionById(len(shard_tokens), "shard")
         .sortWithinPartitions("shard", "offset")
-        .mapInArrow(read, f"{key_columns}, shard int, ids array<int>, start long")
+        .mapInArrow(read, f"{key_columns}, shard int, ids binary, start long")
     )
 
 

@@ -16,7 +16,7 @@ from meterline.llm.token_files import TokenReader
 from meterline.llm.token_store import read_token_store, write_token_store
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file
 
-FRAGMENTS = [*" \n\t.,'aZ7é漢\xa0\x85 　", "'s", "'ll", "  ", "the", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\0.,'aZ7é漢\xa0\x85 　", "'s", "'ll", "  ", "the", "...", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -52,7 +52,8 @@ def test_a_store_gives_back_every_document(spark, tmp_path, end_id, id_type):
     assert (manifest.id_type, manifest.shard_tokens) == (id_type, [*map(len, shards)])
 
     rows = read_token_store(spark, str(folder)).orderBy("start").collect()
-    assert [((row.doc_id, row.copy), row.ids) for row in rows] == list(zip(keys, wanted))
+    assert [(row.doc_id, row.copy) for row in rows] == keys
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == wanted
     assert [row.start for row in rows] == np.cumsum([0, *map(len, wanted)])[:-1].tolist()
 
     reader = TokenReader(folder.as_uri())
