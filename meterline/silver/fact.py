@@ -20,7 +20,7 @@ from meterline.operators.joins import look_up
 from meterline.operators.numbering import with_row_numbers
 from meterline.silver.codes import PAYMENT_TYPES, RATE_CODES, TRIP_TYPES, VENDORS, code_dimension
 from meterline.silver.locations import DIM_LOCATION
-from meterline.silver.times import DIM_TIME, with_time_keys
+from meterline.silver.times import DIM_TIME, keys_by_hour, with_time_keys
 from meterline.sources.warehouse import Warehouse
 
 FACT_TRIPS = "fact_trips"
@@ -92,12 +92,12 @@ def core_rows(
     return rows.select(*keep, *CORE_COLUMNS)
 
 
-def with_derived_columns(core: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
-    """Add the measures and the time keys, which are looked up in `dim_time` or else computed."""
-    if dim_time is None:
+def with_derived_columns(core: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+    """Add the measures and the time keys, which come from `keys_by_hour` or else are computed."""
+    if hours is None:
         keyed = core.withColumns({key: time_key(moment) for key, moment in TIME_KEYS.items()})
     else:
-        keyed = with_time_keys(core, dim_time, **TIME_KEYS)
+        keyed = with_time_keys(core, hours, **TIME_KEYS)
     return with_measures(keyed)
 
 
@@ -122,19 +122,23 @@ def trip_fact(
 ) -> DataFrame:
     """The whole fact, numbered from `after + 1`, without publishing it."""
     numbered = numbered_rows(trips, dim_location, limits, after)
-    return with_derived_columns(numbered, dim_time).select("trip_id", *FACT_COLUMNS)
+    hours = None if dim_time is None else keys_by_hour(dim_time)
+    return with_derived_columns(numbered, hours).select("trip_id", *FACT_COLUMNS)
 
 
 def publish_fact(
     silver: Warehouse, trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Replace `fact_trips` using the published dimensions, and report the rows before and after."""
-    return publish_numbered(silver, trips, numbered_rows(trips, silver.table(DIM_LOCATION), limits))
+    numbered = numbered_rows(trips, silver.table(DIM_LOCATION), limits)
+    return publish_numbered(silver, trips, numbered, keys_by_hour(silver.table(DIM_TIME)))
 
 
-def publish_numbered(silver: Warehouse, trips: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The second half of `publish_fact`, and the only one that needs `dim_time`."""
-    fact = with_derived_columns(numbered, silver.table(DIM_TIME)).select("trip_id", *FACT_COLUMNS)
+def publish_numbered(
+    silver: Warehouse, trips: DataFrame, numbered: DataFrame, hours: DataFrame
+) -> DataFrame:
+    """The second half of `publish_fact`, and the only one that needs the time keys."""
+    fact = with_derived_columns(numbered, hours).select("trip_id", *FACT_COLUMNS)
     stored = silver.replace(FACT_TRIPS, fact)
     bronze_rows = trips.agg(F.count("*")).scalar().alias("bronze_rows")
     silver.report(FACT_TRIPS, stored.agg(F.count("*").alias("fact_rows")).select(bronze_rows, "*"))

@@ -6,7 +6,7 @@ from meterline.functions.trips import DEFAULT_LIMITS, TripLimits
 from meterline.session import side_by_side
 from meterline.silver.fact import FACT_TRIPS, numbered_rows, publish_numbered
 from meterline.silver.locations import publish_location_dimension
-from meterline.silver.times import publish_time_dimension
+from meterline.silver.times import publish_time_keys
 from meterline.sources.warehouse import Warehouse
 
 
@@ -21,10 +21,10 @@ def publish_star(
     def number_trips() -> DataFrame:
         return numbered_rows(trips, publish_location_dimension(silver, zones), limits)
 
-    _, numbered = side_by_side(
-        silver.spark, lambda: publish_time_dimension(silver, trips), number_trips
+    hours, numbered = side_by_side(
+        silver.spark, lambda: publish_time_keys(silver, trips), number_trips
     )
-    return publish_numbered(silver, trips, numbered)
+    return publish_numbered(silver, trips, numbered, hours)
 
 
 def publish_star_if_missing(silver: Warehouse, trips: DataFrame, zones: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """The time dimension: one row per instant at which some trip starts or ends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import HOUR, MINUTE, calendar_attributes, epoch_period
@@ -61,17 +61,23 @@ def time_dimension(trips: DataFrame, fiscal_first_month: int = 1) -> DataFrame:
     return _dimension_rows(_second_sets(_moments(trips)), fiscal_first_month)
 
 
-def with_time_keys(rows: DataFrame, dim_time: DataFrame, /, **moments: str) -> DataFrame:
-    """Add, under each given name, the dimension's key of a timestamp column; null if it has none.
+def keys_by_hour(dim_time: DataFrame) -> DataFrame:
+    """Per hour `number`: the dimension's keys, as a bit per minute, and its part of the checks.
 
-    The dimension grows with the trips, but its keys only with the calendar. They are packed into
-    one row per hour, a bit per minute, so that even decades of them can be broadcast.
+    The dimension grows with the trips, but this only with the calendar, so that even decades of it
+    can be broadcast.
     """
-    hours = dim_time.groupBy(epoch_period("datetime", HOUR).alias("number")).agg(
+    minutes = _checks_by_key(dim_time).withColumn("minute", F.minute("min_datetime"))
+    hours = minutes.groupBy(epoch_period("min_datetime", HOUR).alias("number")).agg(
         F.min(F.col("time_key") - F.col("minute")).alias("first_key"),
         word_bits("minute").alias("minutes"),
+        *_combined_checks(),
     )
-    hours = broadcast_if_small(hours)
+    return broadcast_if_small(hours)
+
+
+def with_time_keys(rows: DataFrame, hours: DataFrame, /, **moments: str) -> DataFrame:
+    """Add, under each name, a timestamp column's key from `keys_by_hour`; null if it has none."""
     for name, moment in moments.items():
         timed = rows.withColumn("_hour", epoch_period(moment, HOUR))
         found = look_up(timed, "_hour", hours, "number", _first_key="first_key", _minutes="minutes")
@@ -109,21 +115,28 @@ def newest_rows(dim_time: DataFrame, count: int = 10) -> DataFrame:
 
 def time_checks(dim_time: DataFrame) -> DataFrame:
     """One row: the dimension's size, null times, repeated time keys and the range it covers."""
-    per_key = dim_time.groupBy("time_key").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.isnull("datetime")).alias("nulls"),
-        F.min("datetime").alias("earliest"),
-        F.max("datetime").alias("latest"),
-    )
-    return per_key.agg(
-        sum_or_zero("rows").alias("row_count"),
-        sum_or_zero("nulls").alias("null_datetimes"),
-        F.count_if(F.col("rows") > 1).alias("duplicate_time_keys"),
-        F.min("earliest").alias("min_datetime"),
-        F.max("latest").alias("max_datetime"),
+    return _checks_by_key(dim_time).agg(*_combined_checks())
+
+
+def _checks_by_key(dim_time: DataFrame) -> DataFrame:
+    return dim_time.groupBy("time_key").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("datetime")).alias("null_datetimes"),
+        (F.count("*") > 1).cast("long").alias("duplicate_time_keys"),
+        F.min("datetime").alias("min_datetime"),
+        F.max("datetime").alias("max_datetime"),
     )
 
 
+def _combined_checks() -> list[Column]:
+    counts = ("row_count", "null_datetimes", "duplicate_time_keys")
+    return [
+        *(sum_or_zero(name).alias(name) for name in counts),
+        F.min("min_datetime").alias("min_datetime"),
+        F.max("max_datetime").alias("max_datetime"),
+    ]
+
+
 def publish_time_dimension(silver: Warehouse, trips: DataFrame) -> DataFrame:
     """Replace `dim_time`, and report the checks of what was stored."""
     stored = silver.replace(DIM_TIME, time_dimension(trips))
@@ -131,6 +144,13 @@ def publish_time_dimension(silver: Warehouse, trips: DataFrame) -> DataFrame:
     return stored
 
 
+def publish_time_keys(silver: Warehouse, trips: DataFrame) -> DataFrame:
+    """As `publish_time_dimension`, but return `keys_by_hour`. One scan gives keys and checks."""
+    hours = keys_by_hour(silver.replace(DIM_TIME, time_dimension(trips)))
+    silver.report(DIM_TIME, hours.agg(*_combined_checks()))
+    return hours
+
+
 def missing_times(dim_time: DataFrame, trips: DataFrame) -> DataFrame:
     """The rows for the trips' times that the dimension lacks. Only their dates are read from it."""
     wanted = checkpointed(_second_sets(_moments(trips)))
