@@ -52,11 +52,12 @@ def location_dimension(zones: DataFrame) -> DataFrame:
 def one_row_per_id(zones: DataFrame) -> DataFrame:
     """A raw lookup without null or repeated ids.
 
-    The last line of an id wins. If line numbers are no longer known, the greatest labels do, which
-    is arbitrary but the same in every run.
+    The last line of an id wins. The bronze lookup has no line numbers, but is one file in their
+    order.
     """
-    precedence = ["line_no"] if "line_no" in zones.columns else ZONE.names[1:]
-    return latest_per_key(zones.dropna(subset="LocationID"), ["LocationID"], precedence)
+    if "line_no" not in zones.columns:
+        zones = zones.withColumn("line_no", F.monotonically_increasing_id())
+    return latest_per_key(zones.dropna(subset="LocationID"), ["LocationID"], ["line_no"])
 
 
 def _checked(zones: DataFrame) -> DataFrame:
