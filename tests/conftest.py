@@ -6,11 +6,20 @@ from pyspark.sql import SparkSession
 
 from meterline.session import build_session
 from meterline.sources.warehouse import Warehouse
+from tests import side_by_side
 from tests.builders import odd_tables, write_inputs
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def pytest_addoption(parser):
+    side_by_side.add_options(parser)
+
+
+def pytest_runtestloop(session):
+    return side_by_side.run_modules(session)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A local session that, like a cluster, runs a failed task again."""

@@ -31,6 +31,8 @@ from tests.builders import (
 from tests.comparison import assert_matches_definition, rows_of, stored_files
 from tests.faults import stop_at_rename
 
+pytestmark = pytest.mark.slow
+
 JOBS = all_jobs()
 JULY = NOON + timedelta(days=30)
 

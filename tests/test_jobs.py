@@ -8,6 +8,8 @@ from meterline.definitions import has_definition
 from meterline.registry import all_jobs
 from tests.comparison import as_arrow, assert_matches_definition
 
+pytestmark = pytest.mark.slow
+
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 OPEN_ENDED = [name for name in JOBS if not has_definition(name)]

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.gold import jobs as gold
 from meterline.gold import restatement
@@ -33,6 +34,14 @@ def test_the_summary_of_a_published_fact_shows_repeated_ids(spark, warehouse, od
     assert len(metrics) == 9 and metrics["total_trips"] == str(summary.total_trips)
 
 
+def test_the_summary_of_an_unpublished_fact_counts_its_real_ids(spark, odd_dir, monkeypatch):
+    def all_numbered_one(rows, name, *_):
+        return rows.withColumn(name, F.lit(1).cast("long"))
+
+    monkeypatch.setattr("meterline.silver.fact.with_row_numbers", all_numbered_one)
+    assert gold.fact_quality_summary(spark, odd_dir).first().unique_trips == 1
+
+
 def test_restating_writes_only_touched_dates_and_removes_an_emptied_one(spark, warehouse):
     days = [datetime(2016, 6, day, 12) for day in (1, 2, 3)]
     trips = frame(spark, "green_trips", [trip(day) for day in days])

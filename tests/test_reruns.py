@@ -19,6 +19,8 @@ from tests.builders import NOON, deliver, frame, message, trip, write_inputs, zo
 from tests.comparison import as_arrow, assert_matches_definition, rows_of
 from tests.faults import stop_at_rename
 
+pytestmark = pytest.mark.slow
+
 JOBS = all_jobs()
 STORING = [
     name

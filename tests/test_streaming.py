@@ -15,6 +15,8 @@ from meterline.streaming.options import StreamOptions
 from tests.builders import NOON, deliver, message, odd_tables, spoil, write_inputs
 from tests.comparison import assert_matches_definition, rows_of
 
+pytestmark = pytest.mark.slow
+
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
 
