@@ -32,11 +32,12 @@ Weights = Mapping[str | None, float]
 
 
 def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Weights that keep a dominant source from drowning the rest, and use the rest in full.
+    """Weights that keep a dominant source from drowning the rest, and use nearly all of the rest.
 
     A source of up to the mean size weighs its documents. A larger one weighs the mean, times its
     ratio to the mean raised to `exponent`. Sources under 0.2% of the documents are pooled as
-    `OTHERS`, so at most 501 counts are collected.
+    `OTHERS`, so at most 501 counts are collected. Rounding costs a source at most one part in
+    `LONGEST_PERIOD` of the mixture.
     """
     least = docs.count() * _LEAST_NAMED_SHARE
     named = F.when(F.col("count") >= least, F.col("source"))
