@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. All but the last return rows of `d
 unchanged, and odd rows fare as the docstring of the stage's operator says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.llm.decontamination import find_leaks, without_leaks
@@ -58,8 +60,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The token store goes to the new folder `output`, or else to scratch space.
     """
+    stages = dict(STAGES)
+    if output:
+        stages["token_ids"] = partial(write_tokens, output=output)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *selections, (_, encode) = STAGES
-    for _, select in selections:
-        docs = stored(select(spark, docs, sf_dir))
-    return encode(spark, docs, sf_dir, output)
+    for stage in stages.values():
+        docs = stored(stage(spark, docs, sf_dir))
+    return docs
