@@ -14,6 +14,7 @@ from meterline.functions.numbers import sum_or_zero
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.staging import checkpointed
 from meterline.schemas import FOLDER_COLUMNS
+from meterline.session import task_share
 from meterline.sources import folders
 from meterline.sources.table_files import file_id, only_files, path_in_table
 from meterline.sources.warehouse import Warehouse
@@ -24,10 +25,15 @@ TARGET_BYTES = 128 * 2**20
 
 def store_as_loaded(bronze: Warehouse, trips: DataFrame) -> DataFrame:
     """Store trips by year and month as file-by-file loads would: no file mixes two source files."""
-    # This window sees one row per source file.
-    task = F.row_number().over(Window.orderBy("sourceFile"))
-    tasks = broadcast_if_small(trips.select("sourceFile").distinct().withColumn("task", task))
-    dealt = trips.join(tasks, "sourceFile").repartitionById(max(tasks.count(), 1), "task")
+    # Each source file gets tasks of its own, a large one several. The window sees one row per file.
+    share = F.ceil(F.count("*") / task_share(trips.sparkSession, trips.count()))
+    last_task = F.sum(share).over(Window.orderBy("sourceFile"))
+    shares = trips.groupBy("sourceFile").agg(share.alias("tasks"), last_task.alias("last_task"))
+    shares = broadcast_if_small(shares)
+    task = (F.col("last_task") - F.spark_partition_id() % F.col("tasks")).cast("int")
+    (tasks,) = shares.agg(F.max("last_task")).first()
+    placed = trips.join(shares, "sourceFile").withColumn("task", task)
+    dealt = placed.repartitionById(tasks or 1, "task")
     return bronze.replace(MONTHLY_TRIPS, dealt.select(*trips.columns), FOLDER_COLUMNS)
 
 
