@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.arrays import as_lists, flat_values, owners_of
+from meterline.llm.arrays import as_lists, flat_values
 from meterline.llm.columns import per_text
 from meterline.llm.learning import Adam, SampleBounds, labelled_sample, sigmoid
 from meterline.llm.words import distinct_per_text, folding, split_words
@@ -93,7 +93,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _sampled_terms(docs: DataFrame, chosen: DataFrame, sample: SampleBounds) -> tuple:
     texts = labelled_sample(docs, chosen.select("doc_id", F.lit(1).alias("label")), sample)
     terms = per_text(lambda chunk: as_lists(*_terms(chunk)), "array<int>").alias("terms")
-    return flat_values(texts.select("doc_id", terms).toArrow().sort_by("doc_id")["terms"])
+    collected = texts.select("doc_id", terms).toArrow().sort_by("doc_id")
+    copied = tuple(values.copy() for values in flat_values(collected["terms"]))
+    # Arrow would hold on to the sample's memory for as long as the application runs.
+    del collected
+    pa.default_memory_pool().release_unused()
+    return copied
 
 
 def _choose_cues(toxic: tuple, unlabelled: tuple) -> np.ndarray:
@@ -111,9 +116,10 @@ def _choose_cues(toxic: tuple, unlabelled: tuple) -> np.ndarray:
 
 
 def _find_cues(cues: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> _Cues:
-    numbers = np.asarray(pc.index_in(terms, pa.array(cues)).fill_null(-1))
-    known = numbers >= 0
-    return _Cues(owners_of(counts)[known], numbers[known], np.log1p(counts / 256))
+    listed = pa.array(cues)
+    found = np.flatnonzero(pc.is_in(terms, listed))
+    texts = np.searchsorted(np.cumsum(counts), found, "right")
+    return _Cues(texts, np.asarray(pc.index_in(terms[found], listed)), np.log1p(counts / 256))
 
 
 def _scores(parameters: dict[str, np.ndarray], found: _Cues) -> np.ndarray:
