@@ -14,13 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.arrays import as_structs, gram_buckets, owners_of, text_slices
 from meterline.llm.columns import chunks, per_text, valid_text
 from meterline.llm.learning import SampleBounds, labelled_sample
+from meterline.llm.scratch import stored
 from meterline.llm.words import SPACE, folded_bytes, folding
+from meterline.sources.literals import literal_table
 
 UNDETERMINED = "und"
 SAMPLE = SampleBounds(rows=4_000, text_bytes=32 * 2**20)
@@ -62,7 +64,7 @@ def train_language(
 
     Document frequencies and rejection distances come from all of these rows: about
     `rejected_share` of each language's lie beyond its distance. Only the clustering works on a
-    sample, with equally many documents of each language, within `sample`. Rows without a `doc_id`
+    sample, with about as many documents of each language, within `sample`. Rows without a `doc_id`
     are not drawn for it. A model that has seen no language calls every text undetermined.
     """
     known = docs.select("doc_id", valid_text().alias("text"), "lang").where(
@@ -141,11 +143,13 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
 def _sampled_vectors(
     known: DataFrame, idf: np.ndarray, sample: SampleBounds
 ) -> dict[str, np.ndarray]:
-    # The languages take turns, so that a rare one is drawn as well as a common one.
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-    labels = known.select("doc_id", F.col("lang").alias("label")).dropna().withColumn("turn", turn)
-    most = min(sample.rows, 1000)
-    even = labels.where(F.col("turn") <= most).orderBy("turn", "label").limit(sample.rows)
+    # Each language is thinned to an equal share, so a rare one is drawn as well as a common one.
+    labels = stored(known.select("doc_id", F.col("lang").alias("label")).dropna())
+    sizes = dict(labels.groupBy("label").count().collect())
+    shares = [(language, sample.rows / len(sizes) / size) for language, size in sizes.items()]
+    shares = literal_table(known.sparkSession, shares, "label string, share double")
+    draw = F.pmod(F.xxhash64("label", "doc_id"), 2**52) / 2**52
+    even = labels.join(F.broadcast(shares), "label").where(draw < F.col("share"))
     table = labelled_sample(known, even, sample).toArrow()
     table = table.sort_by([(name, "ascending") for name in ("label", "doc_id", "text")])
 
