@@ -31,7 +31,7 @@ _FOLDING = folding(string.punctuation)
 _STEM_BYTES = 6
 _MAX_CUES = 4096
 _MIN_EXAMPLES = 3
-_MIN_EVIDENCE = 3.0
+_MIN_EVIDENCE = 4.0
 _STEPS = 400
 _RATE = 0.2
 _CORRECTION_RATE = 0.5
