@@ -77,8 +77,8 @@ def _work(session: pytest.Session, folder: Path) -> bool:
         except FileExistsError:
             continue
         reports = []
-        # With a test of another module to follow, the session's fixtures stay up.
-        for item, following in zip(items, [*items[1:], modules[number - 1][0]]):
+        # With the session itself to follow, only its own fixtures stay up for the next module.
+        for item, following in zip(items, [*items[1:], session]):
             for own in runtestprotocol(item, log=False, nextitem=following):
                 reports.append(config.hook.pytest_report_to_serializable(config=config, report=own))
         (claim / "partial").write_bytes(pickle.dumps(reports))
