@@ -1,16 +1,21 @@
 """Exact quantiles per group that never hold a group's values in one task."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import join_null_safe
+from meterline.operators.joins import broadcast_if_within_limit, join_null_safe, row_bytes
+from meterline.operators.staging import checkpointed, measured
+
+MAX_BAND_VALUES = 1_000_000
 
 # Bands are about 1.5% wide, so even the full range of doubles has fewer than 100,000 of them.
 _BANDS_PER_LOG_UNIT = 64
+_PARTS_PER_CUT = 4096
 
 
 def exact_quantiles(
@@ -19,50 +24,75 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     interpolate: bool = True,
+    band_values: int = MAX_BAND_VALUES,
 ) -> DataFrame:
     """One row per group: its keys, `value_count` and a column per named quantile.
 
     Quantile p lies at position p * (n - 1) of the n sorted non-null values, counted from 0. Between
     two values it is interpolated linearly, or is the lower one if `interpolate` is false.
 
-    Equal values are counted before the shuffle. A histogram over logarithmic bands then shows which
-    bands hold the wanted positions, and only those bands are sorted, each on its own.
+    Equal values are counted before the shuffle. Only the bands of values that hold the wanted
+    positions are sorted, each on its own, and none has more than `band_values` distinct values.
     """
     number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    counts = (
-        rows.where(number.isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_band", band)
-    )
+    counts = rows.where(number.isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_count"))
     positions = {name: (F.col("value_count") - 1) * float(p) for name, p in quantiles.items()}
-
-    def covers(position: Column) -> Column:
-        return position.between(F.col("_first"), F.col("_first") + F.col("_count") - 1)
-
-    group = Window.partitionBy(*by)
-    wanted = [covers(end(position)) for position in positions.values() for end in (F.floor, F.ceil)]
-    bands = (
-        counts.groupBy(*by, "_band")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_first", F.sum("_count").over(group.orderBy("_band")) - F.col("_count"))
-        .withColumn("value_count", F.sum("_count").over(group))
-        .where(reduce(or_, wanted))
-        .drop("_count")
-    )
-    through = F.sum("_count").over(Window.partitionBy(*by, "_band").orderBy(value))
-    placed = join_null_safe(counts, bands, [*by, "_band"]).withColumn(
-        "_first", F.col("_first") + through - F.col("_count")
-    )
+    near = _values_near(counts, by, value, positions.values(), band_values)
+    through = F.sum("_count").over(Window.partitionBy(*by, "_start").orderBy(value))
+    placed = near.withColumn("_first", F.col("_start") + through - F.col("_count"))
 
     def quantile(position: Column) -> Column:
-        lower = F.max(F.when(covers(F.floor(position)), number))
+        lower = F.max(F.when(_covers(F.floor(position)), number))
         if not interpolate:
             return lower
-        upper = F.max(F.when(covers(F.ceil(position)), number))
+        upper = F.max(F.when(_covers(F.ceil(position)), number))
         return lower + (upper - lower) * (position - F.floor(position))
 
     return placed.groupBy(*by, "value_count").agg(
         *[quantile(position).alias(name) for name, position in positions.items()]
     )
+
+
+def _covers(position: Column) -> Column:
+    return position.between(F.col("_first"), F.col("_first") + F.col("_count") - 1)
+
+
+def _values_near(
+    counts: DataFrame, by: Sequence[str], value: str, positions: Iterable[Column], band_values: int
+) -> DataFrame:
+    """The counts in the bands that hold a position, with `value_count` and each band's `_start`.
+
+    The first histogram is over logarithmic bands. While a wanted band is crowded, the next is over
+    equal parts of the wanted bands. A band's least and greatest value always part, so that ends.
+    """
+    number = F.nanvl(F.col(value).cast("double"), F.lit(math.inf))
+    wanted = reduce(or_, [_covers(end(at)) for at in positions for end in (F.floor, F.ceil)])
+    count, low, high = F.col("_count"), F.col("_low"), F.col("_high")
+    span = Window.partitionBy(*by, "_start")
+    first = F.col("_start") + F.sum(count).over(span.orderBy("_band")) - count
+
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+    keys = [*by, "_start", "_band"]
+    figures = {"_first": first, "value_count": F.sum(count).over(span)}
+    counts = counts.withColumn("_start", F.lit(0).cast("long"))
+    while True:
+        counts = checkpointed(counts.withColumn("_band", band).drop("_low", "_high"))
+        histogram = counts.groupBy(*keys).agg(
+            F.sum(count).alias("_count"),
+            F.count("*").alias("_values"),
+            F.min(number).alias("_low"),
+            F.max(number).alias("_high"),
+        )
+        bands = histogram.withColumns(figures).where(wanted).drop("_count")
+        bands, size = measured(
+            bands,
+            total=F.sum(row_bytes(bands)),
+            crowded=F.count_if((F.col("_values") > band_values) & (low < high)),
+        )
+        bands = broadcast_if_within_limit(bands.drop("_values"), size["total"] or 0)
+        counts = join_null_safe(counts, bands, keys).drop("_start")
+        counts = counts.withColumnRenamed("_first", "_start")
+        if not size["crowded"]:
+            return counts
+        band = F.floor(F.try_divide(number - low, high - low) * _PARTS_PER_CUT)
+        keys, figures = [*by, "value_count", "_start", "_band"], {"_first": first}

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from meterline.operators import graphs, joins
 from meterline.operators.bitsets import repeated_values
 from meterline.operators.numbering import with_row_numbers
-from meterline.operators.quantiles import exact_quantiles
+from meterline.operators.quantiles import MAX_BAND_VALUES, _values_near, exact_quantiles
 from meterline.operators.ranking import latest_per_key
 from meterline.operators.reshape import as_metric_rows, conform
 from meterline.operators.running import with_max_before, with_sum_before
@@ -54,8 +54,9 @@ def test_row_numbers_survive_later_filters_and_repartitioning(spark):
         assert found == [(time + 1, time) for time in range(7, 20_000, 1000)]
 
 
+@pytest.mark.parametrize("band_values", [1, MAX_BAND_VALUES])
 @pytest.mark.parametrize("method", ["linear", "lower"])
-def test_exact_quantiles_equal_numpy(spark, method):
+def test_exact_quantiles_equal_numpy(spark, method, band_values):
     rng = random.Random(4)
     groups = {
         None: [rng.gauss(0, 50) for _ in range(501)],
@@ -66,7 +67,7 @@ def test_exact_quantiles_equal_numpy(spark, method):
     rows = [(key, value) for key, values in groups.items() for value in values] + [(4, None)]
     wanted = {"low": 0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1}
     table = literal_table(spark, rows, "key int, value double")
-    found = exact_quantiles(table, ["key"], "value", wanted, interpolate=method == "linear")
+    found = exact_quantiles(table, ["key"], "value", wanted, method == "linear", band_values)
     assert {key: figures for key, *figures in found.collect()} == {
         key: pytest.approx(
             [len(values), *np.quantile(values, list(wanted.values()), method=method)], rel=1e-12
@@ -75,6 +76,14 @@ def test_exact_quantiles_equal_numpy(spark, method):
     }
 
 
+def test_a_crowded_band_is_cut_until_few_values_are_left_to_sort(spark):
+    values = [10 + n / 1e12 for n in range(2000)] + [10.001, float("inf"), float("nan")]
+    counts = literal_table(spark, [(value, 1) for value in values], "value double, _count long")
+    near = _values_near(counts, [], "value", [F.lit(700)], 5).orderBy("value").collect()
+    assert len(near) <= 5 and near[0].value_count == len(values)
+    assert near[700 - near[0]["_start"]].value == values[700]
+
+
 def test_running_aggregates_carry_across_blocks(spark):
     rng = random.Random(5)
     places = sorted(rng.sample(range(-500, 500), 200))
