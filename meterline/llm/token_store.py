@@ -50,6 +50,7 @@ def write_token_store(
     partition, and ids take two bytes if all fit. A null text is empty, and a special token's
     string in a text gets that token's id. Nulls sort first, and ties go by `doc_id` and then
     text. Rows that share an id, or have none, are all written, and numbered from 0 as `copy`.
+    Rows that tie in `order_by` are streamed into one shard, so add a column where very many do.
     """
     spark = docs.sparkSession
     if folders.child_names(spark, path):
@@ -80,8 +81,7 @@ def write_token_store(
     )
     totals = places.groupBy("shard").agg(F.sum("length"), F.count("*")).collect()
     parts = max(shards, sum(count for *_, count in totals) // KEYS_PER_INDEX_FILE + 1)
-    in_order = Window.partitionBy("doc_id").orderBy("shard", "offset")
-    keyed = places.withColumn("copy", F.row_number().over(in_order) - 1)
+    keyed = _with_copy_numbers(places)
     keyed.select("doc_id", "copy").write.parquet(f"{path}/keys")
 
     def write_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +153,19 @@ def _by_number(rows: list, count: int) -> list[int]:
     return [found.get(number, 0) for number in range(count)]
 
 
+def _with_copy_numbers(places: DataFrame) -> DataFrame:
+    """Number the rows of each id shard by shard, so that a frequent id never fills one task."""
+    places = places.withColumn("run", F.struct("doc_id", "shard"))
+    so_far = F.sum("count").over(Window.partitionBy("run.doc_id").orderBy("run.shard"))
+    runs = places.groupBy("run").count().select("run", (so_far - F.col("count")).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("run").orderBy("offset")) - 1
+    return (
+        places.join(runs.where("earlier > 0"), "run", "left")
+        .withColumn("copy", F.zeroifnull("earlier") + within)
+        .drop("run", "earlier")
+    )
+
+
 def _by_index_part(keyed: DataFrame, parts: int) -> DataFrame:
     """One task for each index file. Keys are hashed as in `TokenReader.get`."""
     digest = F.md5(F.concat_ws(":", "copy", "doc_id"))

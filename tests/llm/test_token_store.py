@@ -61,6 +61,19 @@ def test_a_store_gives_back_every_document(spark, tmp_path, end_id, id_type):
     assert all(reader.get(3 * doc + 1) is None for doc in range(200))
 
 
+def test_rows_of_a_frequent_id_are_numbered_across_shards(spark, tmp_path):
+    texts, ids = [f"text {n:03}" for n in range(300)], [[None, 7, -n][n % 3] for n in range(300)]
+    docs = documents(spark, texts, ids)
+    manifest = write_token_store(docs, str(tmp_path), tokenizer_file(), 0, order_by=["text"])
+    assert min(manifest.shard_tokens) > 0
+
+    keys = [(doc_id, ids[:n].count(doc_id)) for n, doc_id in enumerate(ids)]
+    rows = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, row.copy) for row in rows] == keys
+    reader, tokenizer = TokenReader(tmp_path.as_uri()), Tokenizer.from_file(tokenizer_file())
+    assert [tokenizer.decode(reader.get(*key)[:-1].tolist()) for key in keys] == texts
+
+
 def test_an_empty_table_is_an_empty_store_and_a_store_is_never_overwritten(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(), 0)
     assert read_token_store(spark, str(tmp_path)).count() == 0
