@@ -27,6 +27,7 @@ from meterline.llm.encoding import Encoder
 from meterline.llm.perfect_hash import KEY
 from meterline.llm.scratch import stored
 from meterline.llm.token_files import PLACE, Manifest, TokenFiles, read_values, shard_name
+from meterline.operators.numbering import with_copy_numbers
 from meterline.session import shuffle_width
 from meterline.sources import folders
 
@@ -34,6 +35,7 @@ KEYS_PER_INDEX_FILE = 2**20
 
 _ENCODE_BYTES = 2**20
 _READ_TOKENS = 2**20
+_OFFSET_BITS = 42
 _PLACE_COLUMNS = "shard int, offset long, length int"
 
 
@@ -81,7 +83,7 @@ def write_token_store(
     )
     totals = places.groupBy("shard").agg(F.sum("length"), F.count("*")).collect()
     parts = max(shards, sum(count for *_, count in totals) // KEYS_PER_INDEX_FILE + 1)
-    keyed = _with_copy_numbers(places)
+    keyed = stored(_with_copies(places))
     keyed.select("doc_id", "copy").write.parquet(f"{path}/keys")
 
     def write_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,17 +155,11 @@ def _by_number(rows: list, count: int) -> list[int]:
     return [found.get(number, 0) for number in range(count)]
 
 
-def _with_copy_numbers(places: DataFrame) -> DataFrame:
-    """Number the rows of each id shard by shard, so that a frequent id never fills one task."""
-    places = places.withColumn("run", F.struct("doc_id", "shard"))
-    so_far = F.sum("count").over(Window.partitionBy("run.doc_id").orderBy("run.shard"))
-    runs = places.groupBy("run").count().select("run", (so_far - F.col("count")).alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("run").orderBy("offset")) - 1
-    return (
-        places.join(runs.where("earlier > 0"), "run", "left")
-        .withColumn("copy", F.zeroifnull("earlier") + within)
-        .drop("run", "earlier")
-    )
+def _with_copies(places: DataFrame) -> DataFrame:
+    """Number the rows of each id in their stored order. A frequent id never fills one task."""
+    place = F.shiftleft(F.col("shard").cast("long"), _OFFSET_BITS) + F.col("offset")
+    numbered = with_copy_numbers(places.withColumn("place", place), "copy", ["doc_id"], "place")
+    return numbered.withColumn("copy", F.col("copy") - 1).drop("place")
 
 
 def _by_index_part(keyed: DataFrame, parts: int) -> DataFrame:
