@@ -1,60 +1,36 @@
 """Near-duplicate vectors by an exact cosine self-join on a distributed cover tree.
 
-The tree's top level is a bounded number of cells around sampled centres, and Spark deals the
-vectors out by them. A full cell is salted into blocks, and each block becomes a `CoverTree` in a
-task. Pairs of cells are pruned by their covering radii, and the trees of the remaining pairs of
-blocks are traversed together. The sample shapes only the work; every link is found.
+The tree's upper levels are tables, and joins prune their pairs of cells (see `cover_cells`). Each
+cell that is left undecided becomes a `CoverTree` in a task, and the two trees of a pair are
+traversed together. Links are counted and connected, but never listed.
 
-How much is pruned depends on the data. Clustered vectors leave few pairs of blocks. Vectors spread
+How much is pruned depends on the data. Clustered vectors leave few pairs of cells. Vectors spread
 evenly in many dimensions leave nearly all, and the work then grows with the square of their number.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.arrays import as_lists, as_structs, flat_values
+from meterline.llm.arrays import as_lists, as_structs
 from meterline.llm.components import component_roots
-from meterline.llm.cover_tree import (
-    SLACK,
-    CoverTree,
-    build_tree,
-    count_and_connect,
-    cover,
-    distance,
-)
-from meterline.llm.scratch import stored, stored_and_measured
+from meterline.llm.cover_cells import Leaves, blocks_of, descend, undecided, unit_vectors
+from meterline.llm.cover_tree import CoverTree, build_tree, count_and_connect, distance
+from meterline.llm.scratch import stored
 from meterline.operators.staging import checkpointed
-from meterline.sources.literals import literal_table
 
 BLOCK_VECTORS = 8192
 
-_BLOCK_VALUES = 2**22
-_MAX_CENTRES = 512
-_SAMPLE_VECTORS = 2048
 _TREE = (
     "nodes array<long>, points array<double>, first array<long>, end array<long>, "
     "radius array<double>, child array<long>"
 )
 
 
-class _Cell(NamedTuple):
-    """Vectors of one length around a centre. In a `clique` they are so near it that all link."""
-
-    length: int
-    centre: int
-    clique: bool
-    size: int
-    radius: float
-    first_block: int
-    blocks: int
-
-
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
@@ -70,16 +46,16 @@ def near_duplicate_vectors(
         raise ValueError(f"a cosine threshold lies between -1 and 1, not at {threshold}")
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    rows, usable = stored_and_measured(
+    rows = stored(
         embeddings.select(
             "vec_id",
             F.monotonically_increasing_id().alias("node"),
             F.when(finite & F.exists(vector, lambda value: value != 0), vector).alias("vector"),
-        ),
-        F.count("vector"),
+        )
     )
     vectors = rows.select("node", "vector").dropna()
-    found = stored(_links(vectors, usable, threshold, block_vectors))
+    leaves = descend(vectors, float(distance(threshold)), block_vectors)
+    found = stored(_traversed_links(leaves, threshold).union(_whole_links(leaves)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     linked = rows.join(degrees, "node").join(component_roots(found.select("node", "other")), "node")
@@ -89,142 +65,61 @@ def near_duplicate_vectors(
     return classes.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _links(vectors: DataFrame, count: int, threshold: float, block_vectors: int) -> DataFrame:
+def _whole_links(leaves: Leaves) -> DataFrame:
+    """The links of the whole pairs, as in `_traversed_links`, from the cells' sizes alone."""
+    whole = leaves.pairs.where("whole").select("one", "other")
+    sizes = leaves.cells.select("cell", "size", "first")
+    partners = (
+        whole.union(whole.where("one != other").select("other", "one"))
+        .toDF("cell", "partner")
+        .join(sizes.drop("size"), "cell")
+        .join(sizes.toDF("partner", "size", "other"), "partner")
+    )
+    links = F.sum(F.expr("size - int(cell = partner)")).alias("links")
+    linked = partners.groupBy("cell", "first").agg(links).where("links > 0")
+    within = leaves.members.join(linked, "cell").select("node", "links", "first")
+    return within.union(partners.where("first < other").select("first", F.lit(0), "other"))
+
+
+def _traversed_links(leaves: Leaves, threshold: float) -> DataFrame:
     """Rows of `node`, some of its `links` as a number, and an `other` node connected with it."""
-    spark, reach = vectors.sparkSession, float(distance(threshold))
-    centres = _sampled_centres(vectors, reach, math.ceil(1.25 * count / block_vectors))
-    routed = stored(_routed(vectors, centres, reach))
-    cells = _cells(routed, block_vectors)
-    placed = _in_blocks(routed, cells)
-
-    def plant(key: tuple, block: pa.Table) -> pa.Table:
-        ((_, points),) = _unit_vectors(block["vector"].combine_chunks())
-        tree, order = build_tree(points)
+
+    def plant(block: pa.Table) -> pa.Table:
+        tree, order = build_tree(unit_vectors(block["vector"]))
         fields = {"nodes": np.asarray(block["node"])[order], **tree._asdict()}
         lists = {name: as_lists(values.ravel(), [values.size]) for name, values in fields.items()}
-        return pa.table({"block": [key[0].as_py()], "tree": as_structs(**lists)})
+        return pa.table({"block": block["block"][:1], "tree": as_structs(**lists)})
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch["left"], batch["right"]):
                 yield _traverse(left, right, threshold)
 
+    blocks = stored(blocks_of(undecided(leaves.cells, leaves.pairs)))
     trees = checkpointed(
-        placed.select("block", "node", "vector")
+        leaves.members.select("block", "node", "vector")
+        .join(blocks, "block", "left_semi")
         .groupBy("block")
-        .applyInArrow(plant, f"block long, tree struct<{_TREE}>")
+        .applyInArrow(plant, f"block string, tree struct<{_TREE}>")
     )
-    across = (
-        _block_pairs(spark, cells, centres, reach)
+    return (
+        _block_pairs(leaves.pairs.where("NOT whole"), blocks)
         .join(trees.toDF("left_block", "left"), "left_block")
         .join(trees.toDF("right_block", "right"), "right_block")
         .mapInArrow(traverse, "node long, links long, other long")
     )
-    cliques = placed.where("clique")
-    firsts = cliques.groupBy("first_block").agg(F.min("node").alias("other"))
-    return across.union(cliques.join(firsts, "first_block").selectExpr("node", "size - 1", "other"))
-
-
-def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the rows that have it and their directions as a matrix."""
-    lengths = flat_values(vectors)[1]
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = flat_values(vectors.take(rows))[0].reshape(len(rows), length)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _sampled_centres(vectors: DataFrame, reach: float, wanted: int) -> dict[int, np.ndarray]:
-    """For each length, well-separated sample vectors, those with the most neighbours first."""
-    sample = vectors.orderBy(F.xxhash64("node")).limit(_SAMPLE_VECTORS).toArrow()
-    centres = {}
-    for _, points in _unit_vectors(sample["vector"].combine_chunks()):
-        rows, covered = np.unique(cover(points, reach), return_counts=True)
-        chosen = rows[np.argsort(-covered, kind="stable")]
-        share = math.ceil(min(wanted, _MAX_CENTRES) * len(points) / len(sample))
-        centres[points.shape[1]] = points[chosen[:share]]
-    return centres
-
-
-def _centres_for(centres: dict[int, np.ndarray], length: int) -> np.ndarray:
-    return centres.get(length, np.eye(1, length))
-
-
-def _routed(vectors: DataFrame, centres: dict[int, np.ndarray], reach: float) -> DataFrame:
-    """Add each vector's `length`, nearest `centre`, its `distance`, and whether that is `tight`."""
-
-    @F.arrow_udf("centre long, distance double")
-    def nearest(batch: pa.Array) -> pa.Array:
-        centre, cosine = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        for rows, points in _unit_vectors(batch):
-            cosines = points @ _centres_for(centres, points.shape[1]).T
-            centre[rows], cosine[rows] = cosines.argmax(axis=1), cosines.max(axis=1)
-        return as_structs(centre=centre, distance=distance(cosine) + SLACK)
-
-    return (
-        vectors.withColumn("nearest", nearest("vector"))
-        .select("node", "vector", F.size("vector").alias("length"), "nearest.*")
-        .withColumn("tight", 2 * F.col("distance") <= reach)
-    )
-
-
-def _cells(routed: DataFrame, block_vectors: int) -> list[_Cell]:
-    """One cell for each centre, and a second for its tight vectors if they fill half a block."""
-    shells = routed.groupBy("length", "centre", "tight").agg(
-        F.count("*").alias("size"), F.max("distance").alias("radius")
-    )
-    clique = F.col("tight") & (F.col("size") > max(block_vectors // 2, 1))
-    merged = shells.groupBy("length", "centre", clique).agg(F.sum("size"), F.max("radius"))
-    cells, first_block = [], 0
-    for length, centre, is_clique, size, radius in sorted(merged.collect()):
-        blocks = math.ceil(max(size / block_vectors, size * length / _BLOCK_VALUES))
-        cells.append(_Cell(length, centre, is_clique, size, radius, first_block, blocks))
-        first_block += blocks
-    return cells
-
-
-def _in_blocks(routed: DataFrame, cells: list[_Cell]) -> DataFrame:
-    """Add each vector's cell and `block`. The broadcast holds two rows for each centre."""
-    split = {cell[:2] for cell in cells if cell.clique}
-    shells = literal_table(
-        routed.sparkSession,
-        [
-            (tight, *cell)
-            for cell in cells
-            for tight in ([cell.clique] if cell[:2] in split else [False, True])
-        ],
-        "tight boolean, length int, centre long, clique boolean, size long, radius double, "
-        "first_block long, blocks long",
-    )
-    in_cells = routed.join(F.broadcast(shells), ["length", "centre", "tight"])
-    return in_cells.withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("node"), "blocks"))
 
 
-def _block_pairs(
-    spark: SparkSession, cells: list[_Cell], centres: dict[int, np.ndarray], reach: float
-) -> DataFrame:
-    """Each pair of blocks, once, whose cells are near enough for a link and are not one clique."""
-    near = []
-    for length in {cell.length for cell in cells}:
-        own = [cell for cell in cells if cell.length == length]
-        points = _centres_for(centres, length)[[cell.centre for cell in own]]
-        radii = np.array([cell.radius for cell in own])
-        possible = distance(points @ points.T) - radii - radii[:, None] <= reach
-        np.fill_diagonal(possible, [not cell.clique for cell in own])
-        near += [own[one][-2:] + own[other][-2:] for one, other in np.argwhere(np.triu(possible))]
-
-    pairs = (
-        literal_table(spark, near, "first long, blocks long, other_first long, other_blocks long")
-        .withColumn("one", F.expr("explode(sequence(first, first + blocks - 1))"))
-        .withColumn("last", F.expr("other_first + other_blocks - 1"))
-        .withColumn("other", F.expr("explode(sequence(greatest(other_first, one), last))"))
+def _block_pairs(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks that meet in these pairs of cells, each two once."""
+    meetings = (
+        pairs.join(blocks.toDF("one", "ours"), "one")
+        .join(blocks.toDF("other", "theirs"), "other")
+        .where("one != other OR ours <= theirs")
     )
-    # Half of the pairs are turned round, so that every block is on the right equally often.
-    return pairs.selectExpr(
-        "if((one + other) % 2 = 0, one, other) AS left_block",
-        "if((one + other) % 2 = 0, other, one) AS right_block",
+    # Half of the pairs are turned round, so that every block is on the right about equally often.
+    return meetings.withColumn("turned", F.xxhash64("ours", "theirs") < 0).selectExpr(
+        "if(turned, theirs, ours) AS left_block", "if(turned, ours, theirs) AS right_block"
     )
 
 

@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm.cover_tree import build_tree, count_and_connect, linked_nodes
+from meterline.llm.cover_cells import descend, undecided
+from meterline.llm.cover_tree import build_tree, count_and_connect, distance, linked_nodes
 from meterline.llm.embedding_dedup import near_duplicate_vectors
 from meterline.sources.literals import literal_table
 from tests.comparison import rows_of
 from tests.llm.corpora import smallest_reachable
 
+pytestmark = pytest.mark.slow
+
 COLUMNS = "vec_id long, embedding array<double>"
 
 
@@ -67,6 +70,37 @@ def test_a_tight_cluster_is_linked_without_listing_its_pairs():
     assert sum(len(ours) for ours, _ in linked_nodes(tree, tree, 0.9)) == 1
 
 
+def on_a_circle(spark, count: int, angle: str):
+    """So many vectors, each at an angle that is given in SQL by its `id`."""
+    return spark.range(count).selectExpr("id", f"array(cos({angle}), sin({angle}))")
+
+
+def test_a_cell_meets_only_its_neighbours_however_many_levels_it_takes(spark):
+    count, step = 12_000, 2 * math.pi / 12_000
+    circle, threshold = on_a_circle(spark, count, f"id * {step}d"), math.cos(2.5 * step)
+    leaves = descend(circle.toDF("node", "vector"), float(distance(threshold)), block_vectors=16)
+    assert leaves.members.count() == leaves.members.select("node").distinct().count() == count
+    assert undecided(leaves.cells, leaves.pairs).where("size > 16").isEmpty()
+    assert leaves.pairs.count() < 4 * leaves.cells.count()
+
+
+def test_crowds_of_copies_on_both_sides_of_the_threshold_are_settled_whole(spark):
+    crowds = on_a_circle(spark, 3001, "if(id = 3000, 0.1, array(0, 0.44, 0.9)[id % 3])")
+    leaves = descend(crowds.toDF("node", "vector"), float(distance(0.9)), block_vectors=50)
+    assert leaves.pairs.where("NOT whole").isEmpty()
+    found = near_duplicate_vectors(crowds.toDF("vec_id", "embedding"), block_vectors=50)
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [
+        (0, 2000, 2001),
+        (2, 999, 1000),
+    ]
+
+
+def test_crowds_of_copies_right_at_the_threshold_link_block_by_block(spark):
+    table = literal_table(spark, enumerate([[1, 0, 0, 0], [9, 3, 3, 1]] * 20), COLUMNS)
+    found = near_duplicate_vectors(table, block_vectors=2)
+    assert rows_of(found) == [(vector, 39, 0, vector == 0) for vector in range(40)]
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0] * 4, [1, None, 0, 0], [1, math.nan, 0, 0], [math.inf, 0, 0, 0]] * 2
     rows = [(20, [1e300, 0, 0, 0]), (21, [9, 3, 3, 1]), (22, [9, -3, -3, -1.01]), (23, [1, 0])]
