@@ -19,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.arrays import as_lists, flat_values
+from meterline.llm.arrays import as_lists, flat_values, owners_of
 from meterline.llm.columns import per_text
 from meterline.llm.learning import Adam, SampleBounds, labelled_sample, sigmoid
-from meterline.llm.words import distinct_per_text, folding, split_words
+from meterline.llm.words import folding, split_words
 
 THRESHOLD = 0.5
 SAMPLE = SampleBounds(rows=12_000, text_bytes=48 * 2**20)
 
 _FOLDING = folding(string.punctuation)
 _STEM_BYTES = 6
+# A term recurs if a text uses it twice, and on average at least once in so many words.
+_RECURRENCE_WORDS = 400
 _MAX_CUES = 4096
 _MIN_EXAMPLES = 3
 _MIN_EVIDENCE = 4.0
@@ -83,11 +85,20 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each text's distinct words and stems, and their number."""
+    """The 32-bit hashes of each text's terms, and their number.
+
+    Each distinct word and stem is a term. One that the text keeps coming back to is a second term
+    too, which tells a tirade from a long text that happens to hold the word.
+    """
     words = split_words(texts, _FOLDING)
     stems = words._replace(lengths=np.minimum(words.lengths, _STEM_BYTES))
-    hashes = np.column_stack([words.hashes(), stems.hashes()]).astype(np.int32)
-    return distinct_per_text(hashes.ravel(), 2 * words.counts)
+    text = owners_of(words.counts) << 32
+    whole, stemmed = (text | own.hashes().astype(np.uint32) for own in (words, stems))
+    uses = np.append(whole, stemmed[words.lengths > _STEM_BYTES])
+    used, times = np.unique(uses, return_counts=True)
+    recurs = (times > 1) & (times * _RECURRENCE_WORDS >= words.counts[used >> 32])
+    terms = np.sort(np.append(used, used[recurs] ^ 0xFFFFFFFF))
+    return terms.astype(np.int32), np.bincount(terms >> 32, minlength=len(texts))
 
 
 def _sampled_terms(docs: DataFrame, chosen: DataFrame, sample: SampleBounds) -> tuple:

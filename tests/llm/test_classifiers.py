@@ -85,6 +85,18 @@ def test_an_insult_counts_at_the_very_end_of_a_long_text(spark, toxicity_model):
     assert rows_of(without_toxic(docs, toxicity_model)) == [(1, None), (None, padding)]
 
 
+def test_a_word_that_is_harmless_once_is_toxic_when_harped_on(spark):
+    chance = random.Random(9)
+
+    def using(times: int) -> str:
+        return " zudge ".join(prose(chance, 60 // (times + 1)) for _ in range(times + 1))
+
+    docs = documents(spark, [using(1 if n % 5 else 3) for n in range(1500)])
+    model = train_toxicity(docs, docs.where("doc_id % 15 = 0"), prior=0.2)
+    once, often = (model.scores(pa.array([using(n) for _ in range(200)])) for n in (1, 3))
+    assert (often >= 0.5).mean() > 0.97 and (once >= 0.5).mean() < 0.03
+
+
 def test_attention_finds_the_one_bad_passage(quality_model):
     chance = random.Random(5)
     good = [prose(chance, 600) for _ in range(40)]
