@@ -29,8 +29,6 @@ SAMPLE = SampleBounds(rows=12_000, text_bytes=48 * 2**20)
 
 _FOLDING = folding(string.punctuation)
 _STEM_BYTES = 6
-# A term recurs if a text uses it twice, and on average at least once in so many words.
-_RECURRENCE_WORDS = 400
 _MAX_CUES = 4096
 _MIN_EXAMPLES = 3
 _MIN_EVIDENCE = 4.0
@@ -87,8 +85,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit hashes of each text's terms, and their number.
 
-    Each distinct word and stem is a term. One that the text keeps coming back to is a second term
-    too, which tells a tirade from a long text that happens to hold the word.
+    Each distinct word and stem is a term. One that the text uses more than once is a second term
+    too, which tells a tirade from a text that happens to hold the word.
     """
     words = split_words(texts, _FOLDING)
     stems = words._replace(lengths=np.minimum(words.lengths, _STEM_BYTES))
@@ -96,8 +94,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole, stemmed = (text | own.hashes().astype(np.uint32) for own in (words, stems))
     uses = np.append(whole, stemmed[words.lengths > _STEM_BYTES])
     used, times = np.unique(uses, return_counts=True)
-    recurs = (times > 1) & (times * _RECURRENCE_WORDS >= words.counts[used >> 32])
-    terms = np.sort(np.append(used, used[recurs] ^ 0xFFFFFFFF))
+    terms = np.sort(np.append(used, used[times > 1] ^ 0xFFFFFFFF))
     return terms.astype(np.int32), np.bincount(terms >> 32, minlength=len(texts))
 
 
