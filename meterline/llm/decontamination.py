@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import chunks, valid_text
-from meterline.llm.qgrams import MatchRule, PassageIndex, gram_length, normalised
+from meterline.llm.qgrams import MatchRule, PassageIndex, normalised
 from meterline.llm.rows import packed, unpacked
 from meterline.llm.scratch import stored
 from meterline.operators.reshape import union_all
@@ -36,8 +36,8 @@ def find_leaks(
     and as an item is found nowhere. `document` is the `doc_id` and a hash of the text, so null and
     repeated ids are told apart. A block holds `block_chars` characters, and one item beyond them.
     """
-    if not 0 <= rule.edit_percent < 100 or not 0 < 2 * rule.min_chars <= rule.passage_chars:
-        raise ValueError(f"{rule} needs fewer edits, or passages of twice min_chars")
+    if not 0 <= rule.edit_percent < 100 or not 0 < rule.min_chars <= rule.window_chars:
+        raise ValueError(f"{rule} needs fewer edits, or a window of at least min_chars")
     texts = docs.select(_document().alias("document"), valid_text().alias("text"))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     found = [_search(texts, items, id_type, rule) for items in _blocks(benchmark, block_chars)]
@@ -83,8 +83,8 @@ def _search(texts: DataFrame, items: pa.Table, id_type: str, rule: MatchRule) ->
         for chunk in chunks(batches, limit=_CHUNK_BYTES):
             plain = [normalised(text) for text in chunk["text"].to_pylist()]
             for index, item_ids in indexes:
-                for text, passage, edits in index.search(plain):
-                    columns = [chunk["document"].take(text), item_ids.take(passage), edits]
+                for text, section, edits in index.search(plain):
+                    columns = [chunk["document"].take(text), item_ids.take(section), edits]
                     yield pa.record_batch(columns, ["document", "item_id", "edits"])
 
     document_type = texts.schema["document"].dataType.simpleString()
@@ -94,12 +94,12 @@ def _search(texts: DataFrame, items: pa.Table, id_type: str, rule: MatchRule) ->
 
 
 def _indexes(items: pa.Table, rule: MatchRule) -> Iterator[tuple[PassageIndex, pa.Array]]:
-    """An index, and its passages' item ids, for each length of q-gram that the items need."""
+    """An index, and its sections' item ids, for each length of q-gram that the items need."""
     by_gram_length: dict[int, list[tuple[int, str]]] = defaultdict(list)
     for row, item in enumerate(items["text"].to_pylist()):
-        for passage in rule.passages(item):
-            by_gram_length[gram_length(len(passage), rule.edit_percent)].append((row, passage))
+        for section in rule.sections(item):
+            by_gram_length[rule.gram_length(len(section))].append((row, section))
     for q, numbered in by_gram_length.items():
-        rows, passages = zip(*numbered)
+        rows, sections = zip(*numbered)
         item_ids = items["item_id"].combine_chunks().take(list(rows))
-        yield PassageIndex(passages, rule.edit_percent, q), item_ids
+        yield PassageIndex(sections, rule.edit_percent, q, rule.window_chars), item_ids

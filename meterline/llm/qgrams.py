@@ -4,9 +4,13 @@ A passage of `m` characters that occurs with at most `k` edits keeps at least `m
 its q-grams (the q-gram lemma), and these lie on `k + 1` neighbouring diagonals. Shared q-grams are
 therefore counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and only a
 band that reaches the bound is aligned. Hash collisions add hits, and so never lose a match.
+
+A passage may start at any offset of an item. The item is indexed once, and within a band the lemma
+is applied again, with short q-grams, to choose the offsets from which to align.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,9 @@ from meterline.llm.arrays import (
 _HITS_PER_STEP = 2**20
 _BANDS_PER_STEP = 2**11
 _BIN_BITS = 40
+_NO_MATCH = 2**30
+_SHORT_GRAM = 4
+_STARTS_PER_SECTION = 384
 # No normalised text holds a line break, so it can part texts and match nothing.
 _FILLER = "\n"
 
@@ -30,27 +37,36 @@ _FILLER = "\n"
 class MatchRule(NamedTuple):
     """What counts as a leak: a passage of an item, with `edit_percent` of its length in edits.
 
-    Items longer than `passage_chars` are cut into equal passages. One of them matches wherever the
-    whole item does, and a part of an item is found too. Items under `min_chars` occur by chance,
-    and are no evidence.
+    A passage is any stretch of `window_chars` or more, at any offset, or the whole of a shorter
+    item. Items under `min_chars` occur by chance, and are no evidence.
     """
 
     edit_percent: int = 10
-    passage_chars: int = 200
+    window_chars: int = 80
     min_chars: int = 20
 
-    def passages(self, item: str | None) -> list[str]:
-        """The item's normalised passages."""
-        text = normalised(item)
-        count = -(-len(text) // self.passage_chars) if len(text) >= self.min_chars else 0
-        return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
+    def sections(self, item: str | None) -> list[str]:
+        """The normalised item in parts that overlap, so each passage under two windows is in one.
+
+        Longer passages need no search: where one matches, so does one of its halves.
+        """
+        text, overlap = normalised(item), 2 * self.window_chars - 2
+        if len(text) < self.min_chars:
+            return []
+        starts = range(0, max(len(text) - overlap, 1), _STARTS_PER_SECTION)
+        return [text[start : start + _STARTS_PER_SECTION + overlap] for start in starts]
+
+    def gram_length(self, chars: int) -> int:
+        """The length of q-gram that suits all passages of a section of so many characters."""
+        lengths = range(min(chars, self.window_chars), min(chars + 1, 2 * self.window_chars))
+        return min(gram_length(length, self.edit_percent) for length in lengths)
 
 
 class Matches(NamedTuple):
-    """Which `passage` occurs in which `text`, and with how many `edits`. Pairs may repeat."""
+    """Which `text` holds a passage of which `section`, with how many `edits`. Pairs may repeat."""
 
     text: np.ndarray
-    passage: np.ndarray
+    section: np.ndarray
     edits: np.ndarray
 
 
@@ -59,6 +75,7 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").casefold().split())
 
 
+@cache
 def gram_length(chars: int, edit_percent: int) -> int:
     """The longest q-grams, of a few lengths, of which a match keeps at least one in twelve."""
     parts = chars * edit_percent // 100 + 1
@@ -69,15 +86,29 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _stretches(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return values.take(starts[:, None] + np.arange(length), mode="clip")
+
+
 class PassageIndex:
-    """Where each q-gram occurs in the passages."""
+    """Where each q-gram occurs in the sections. Without `window_chars`, they match only whole."""
 
-    def __init__(self, passages: Sequence[str], edit_percent: int, q: int):
-        self.q, self.chars = q, _code_points("".join(passages))
-        self.lengths = np.array([len(passage) for passage in passages])
+    def __init__(
+        self, sections: Sequence[str], edit_percent: int, q: int, window_chars: int | None = None
+    ):
+        self.q, self.chars = q, _code_points("".join(sections))
+        self.lengths = np.array([len(section) for section in sections])
         self.starts = offsets_of(self.lengths)[:-1]
-        self.budgets = self.lengths * edit_percent // 100
-        self.least_hits = self.lengths + 1 - (self.budgets + 1) * q
+        self.shortest = np.minimum(self.lengths, window_chars or self.lengths)
+        self.longest = np.minimum(self.lengths, 2 * self.shortest - 1)
+        sizes = np.arange(self.longest.max() + 1)
+        self.budgets = sizes * edit_percent // 100
+        kept = sizes + 1 - (self.budgets + 1) * q
+        self.least_hits = np.array(
+            [kept[low : high + 1].min() for low, high in zip(self.shortest, self.longest)]
+        )
+        self.short_q = min(q, _SHORT_GRAM)
+        self.short_grams = gram_buckets(self.chars, self.short_q, 16).astype(np.uint16)
         # Two neighbouring bins make a band, and any `budget + 1` diagonals lie within one band.
         self.bin_width = int(self.budgets.max()) + 1
         self.reach = int(self.lengths.max()) + 4 * self.bin_width
@@ -86,26 +117,28 @@ class PassageIndex:
         self.bits = min(int(grams.sum()).bit_length() + 5, 23)
         buckets = gram_buckets(self.chars, q, self.bits)[ranges(self.starts, grams)]
         order = np.argsort(buckets)
-        self.passage, self.offset = owners_of(grams)[order], ranges(0, grams)[order]
+        self.section, self.offset = owners_of(grams)[order], ranges(0, grams)[order]
         self.lists = offsets_of(np.bincount(buckets, minlength=2**self.bits)).astype(np.int32)
         self.listed = np.diff(self.lists) > 0
 
     def search(self, texts: Sequence[str]) -> Iterator[Matches]:
-        """Every passage that occurs in one of the normalised texts within its budget."""
+        """The sections with a passage in one of the normalised texts, and the fewest edits."""
         gap = _FILLER * self.reach
         chars = _code_points(gap + gap.join(texts) + gap)
         ends = np.cumsum([self.reach + len(text) for text in texts])
+        short_grams = gram_buckets(chars, self.short_q, 16).astype(np.uint16)
         for bands in self._promising_bands(chars):
             for first in range(0, len(bands), _BANDS_PER_STEP):
-                passage, low_bin = np.divmod(bands[first:][:_BANDS_PER_STEP], 2**_BIN_BITS)
+                section, low_bin = np.divmod(bands[first:][:_BANDS_PER_STEP], 2**_BIN_BITS)
                 start = (low_bin - 1) * self.bin_width
-                edits = self._align(chars, passage, start)
-                found = edits <= self.budgets[passage]
+                bounds = self._least_edits(short_grams, section, start)
+                edits = self._fewest_edits(chars, section, start, bounds)
+                found = edits < _NO_MATCH
                 text = np.searchsorted(ends, start[found], "right")
-                yield Matches(text, passage[found], edits[found])
+                yield Matches(text, section[found], edits[found])
 
     def _promising_bands(self, chars: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands with enough hits, each as its passage and its lower bin in one integer."""
+        """The bands with enough hits, each as its section and its lower bin in one integer."""
         buckets = gram_buckets(chars, self.q, self.bits)
         positions = np.flatnonzero(self.listed.take(buckets))
         firsts = self.lists[buckets[positions]]
@@ -115,28 +148,75 @@ class PassageIndex:
             part = slice(part.start, part.stop + self.reach)
             entries = ranges(firsts[part], counts[part])
             diagonals = np.repeat(positions[part], counts[part]) - self.offset[entries]
-            hits = np.sort(self.passage[entries] << _BIN_BITS | diagonals // self.bin_width)
+            hits = np.sort(self.section[entries] << _BIN_BITS | diagonals // self.bin_width)
             runs = run_offsets(hits)
             bins, in_band = hits[runs[:-1]], np.diff(runs)
             in_band[:-1] += np.where(np.diff(bins) == 1, in_band[1:], 0)
             yield bins[in_band >= self.least_hits[bins >> _BIN_BITS]]
 
-    def _align(self, chars: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The fewest edits with which each passage occurs on four bins of diagonals from `start`.
+    def _least_edits(self, grams: np.ndarray, section: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """For each band and offset, a lower bound on the edits of a match that starts there."""
+        q, width, lengths = self.short_q, 4 * self.bin_width, self.lengths[section]
+        rows, shortest = lengths.max(), self.shortest[section]
+        text = _stretches(grams, start, rows + width)
+        wanted = _stretches(self.short_grams, self.starts[section], rows)
+        lost = np.ones(wanted.shape, bool)
+        for diagonal in range(width):
+            lost &= text[:, diagonal : diagonal + rows] != wanted
+        lost_before = np.zeros((len(section), rows + 1), np.int32)
+        np.cumsum(lost, axis=1, dtype=np.int32, out=lost_before[:, 1:])
+
+        # A match stays one when it is cut back to the least length that has the same budget.
+        sizes = np.union1d(shortest, np.flatnonzero(np.diff(self.budgets)) + 1)
+        bounds = np.full(wanted.shape, _NO_MATCH, np.int32)
+        for size in sizes[(sizes >= shortest.min()) & (sizes <= rows)][::-1]:
+            count = rows - size + 1
+            missing = lost_before[:, size - q + 1 :][:, :count] - lost_before[:, :count]
+            band, offset = np.divmod(np.flatnonzero(missing <= q * int(self.budgets[size])), count)
+            fits = (size >= shortest[band]) & (offset + size <= lengths[band])
+            band, offset = band[fits], offset[fits]
+            bounds[band, offset] = -(-missing[band, offset] // q)
+        return bounds
+
+    def _fewest_edits(
+        self, chars: np.ndarray, section: np.ndarray, start: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """Each band's best match: from its likeliest offset, then from all that could do better."""
+        edits = np.full(len(section), _NO_MATCH)
+
+        def align(bands: np.ndarray, offsets: np.ndarray) -> None:
+            for first in range(0, len(bands), _BANDS_PER_STEP):
+                band, offset = (own[first:][:_BANDS_PER_STEP] for own in (bands, offsets))
+                np.minimum.at(edits, band, self._align(chars, section[band], start[band], offset))
+
+        hopeful = np.flatnonzero(bounds.min(axis=1) < _NO_MATCH)
+        align(hopeful, bounds[hopeful].argmin(axis=1))
+        again, offsets = np.nonzero(bounds[hopeful] < edits[hopeful, None])
+        align(hopeful[again], offsets)
+        return edits
+
+    def _align(
+        self, chars: np.ndarray, section: np.ndarray, start: np.ndarray, offset: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits of a match from each `offset`, on four bins of diagonals from `start`.
 
-        The table of edit distances is filled a row at a time, for all bands together.
+        The table of edit distances is filled a row at a time, for all undecided bands together.
         """
-        width, lengths = 4 * self.bin_width, self.lengths[passage]
-        steps = np.arange(lengths.max() + width)
-        text = chars.take(start[:, None] + steps, mode="clip")
-        wanted = self.chars.take(self.starts[passage, None] + steps, mode="clip")
-        across = np.arange(width, dtype=np.int32)
-        costs, edits = np.zeros((len(passage), width), np.int32), np.zeros(len(passage), np.int64)
-        for row in range(lengths.max()):
-            diagonal = costs + (text[:, row : row + width] != wanted[:, row, None])
+        width, shortest = 4 * self.bin_width, self.shortest[section]
+        longest = np.minimum(self.longest[section], self.lengths[section] - offset)
+        text = _stretches(chars, start + offset, longest.max() + width)
+        wanted = _stretches(self.chars, self.starts[section] + offset, longest.max())
+        across, live = np.arange(width, dtype=np.int32), np.arange(len(section))
+        costs, edits = np.zeros((len(section), width), np.int32), np.full(len(section), _NO_MATCH)
+        for row in range(longest.max()):
+            diagonal = costs + (text[live, row : row + width] != wanted[live, row, None])
             np.minimum(diagonal[:, :-1], costs[:, 1:] + 1, out=diagonal[:, :-1])
             costs = np.minimum.accumulate(diagonal - across, axis=1) + across
-            ended = np.flatnonzero(lengths == row + 1)
-            if len(ended):
-                edits[ended] = costs[ended].min(axis=1)
+            best = costs.min(axis=1)
+            matched = (row + 1 >= shortest[live]) & (best <= self.budgets[row + 1])
+            edits[live[matched]] = best[matched]
+            undecided = ~matched & (row + 1 < longest[live]) & (best <= self.budgets[longest[live]])
+            live, costs = live[undecided], costs[undecided]
+            if not len(live):
+                break
         return edits

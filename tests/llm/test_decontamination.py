@@ -30,6 +30,24 @@ def fewest_edits(passage: str, text: str) -> int:
     return costs.min()
 
 
+def best_passage(item: str, text: str, window: int = 80, percent: int = 10) -> int | None:
+    """The fewest edits of a match among the item's stretches of every offset and length."""
+    across, chars = np.arange(len(text) + 1), np.array([*map(ord, text)])
+    wanted, window = np.array([*map(ord, item)]), min(window, len(item))
+    starts, found = np.arange(len(item) - window + 1), []
+    costs = np.zeros((len(starts), len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        diagonal = costs[:, :-1] + (chars != wanted[starts + length - 1, None])
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(diagonal, costs[:, 1:] + 1)])
+        costs = np.minimum.accumulate(costs - across, axis=1) + across
+        edits, rest = costs.min(axis=1), len(item) - starts
+        if length >= window:
+            found += edits[edits <= length * percent // 100].tolist()
+        can_match = (length < rest) & (edits <= rest * percent // 100)
+        starts, costs = starts[can_match], costs[can_match]
+    return min(found, default=None)
+
+
 def mistyped(chance: random.Random, text: str, edits: int) -> str:
     # Deliberately corrupted for the test.
     for _ in range(edits):
@@ -51,9 +69,9 @@ def test_leaks_are_those_within_the_edit_budget(spark):
     wanted = {}
     for doc, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            for passage in rule.passages(item):
-                if (edits := fewest_edits(passage, normalised(text))) <= len(passage) // 10:
-                    wanted[doc, item_id] = min(edits, wanted.get((doc, item_id), edits))
+            if len(plain := normalised(item)) >= rule.min_chars:
+                if (edits := best_passage(plain, normalised(text))) is not None:
+                    wanted[doc, item_id] = edits
     leaks = find_leaks(documents(spark, texts), benchmark(spark, items), block_chars=500)
     found = rows_of(leaks.select("document.doc_id", "item_id", "edits"))
     assert found == [(*pair, edits) for pair, edits in sorted(wanted.items())]
@@ -80,6 +98,47 @@ def test_the_filter_loses_no_match(passages, texts, percent):
     }
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    items=st.lists(st.text("abc", min_size=8, max_size=50), min_size=1, max_size=3),
+    texts=st.lists(st.text("abc", max_size=60), min_size=1, max_size=3),
+    percent=st.sampled_from([0, 10, 20, 40]),
+    window=st.integers(8, 20),
+    seed=st.integers(),
+)
+def test_the_filters_lose_no_passage_of_any_offset_or_length(items, texts, percent, window, seed):
+    texts = texts + [mistyped(random.Random(seed), item[2:], 3) for item in items]
+    q = min(MatchRule(percent, window).gram_length(len(item)) for item in items)
+    found = {}
+    for matches in PassageIndex(items, percent, q, window).search(texts):
+        for text, item, edits in zip(*matches):
+            found[text, item] = min(edits, found.get((text, item), edits))
+    assert found == {
+        (doc, number): edits
+        for doc, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (edits := best_passage(item, text, window, percent)) is not None
+    }
+
+
+def test_an_excerpt_is_found_at_every_offset_of_short_and_long_items(spark):
+    chance = random.Random(3)
+    items = [prose(chance, 300).replace(" ", "-")[:chars] for chars in (110, 394, 1200)]
+    places = [(number, at) for number, item in enumerate(items) for at in range(len(item) - 79)]
+    texts = [f"before {items[number][at : at + 80]} after" for number, at in places]
+    leaks = find_leaks(documents(spark, [*texts, items[1][100:171]]), benchmark(spark, items))
+    found = rows_of(leaks.select("document.doc_id", "item_id", "edits"))
+    assert sorted(found) == [(doc, number, 0) for doc, (number, _) in enumerate(places)]
+
+
+def test_a_longer_excerpt_has_the_budget_of_its_own_length(spark):
+    item = prose(random.Random(4), 200).replace(" ", "-")
+    # Deliberately corrupted for the test: any 80 characters of it hold all the edits.
+    texts = [item[340:385] + "#" * edits + item[385 + edits : 440] for edits in (10, 11)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]))
+    assert rows_of(leaks.select("document.doc_id", "edits")) == [(0, 10)]
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_found_whatever_the_ids(spark):
     chance = random.Random(2)
     item, long = prose(chance, 25), prose(chance, 200_000)
