@@ -6,8 +6,8 @@ Every slot goes to the released block with the earliest deadline. No deadline is
 after any number of slots each source is less than one block away from its share.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One such
-period is worked out, and every block finds its slot by a join and a multiplication. All of it is
-DataFrame code.
+period is worked out, as far as the sources have blocks for it (see `slots`), and every block finds
+its slot by a join and a multiplication. All of it is DataFrame code.
 """
 
 import math
@@ -16,37 +16,37 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from meterline.llm.rows import computed_once, packed, unpacked
+from meterline.llm.rows import packed, unpacked
 from meterline.llm.scratch import stored
+from meterline.llm.slots import with_slots
 from meterline.session import shuffle_width
+from meterline.sources.literals import literal_table
 
 # The key under which a weight goes to all sources that have none of their own, nulls included.
 OTHERS = None
 LONGEST_PERIOD = 5_000
 
-_LEAST_NAMED_SHARE = 0.002
 _BUCKETS_PER_TASK = 16
+_TURNS_PER_ROW = 256
+_DIGITS = 38
+_WHOLE = f"decimal({_DIGITS}, 0)"
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Weights that keep a dominant source from drowning the rest, and use nearly all of the rest.
+def damped_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A `weight` for every `source`, which keeps a dominant one from drowning the rest.
 
     A source of up to the mean size weighs its documents. A larger one weighs the mean, times its
-    ratio to the mean raised to `exponent`. Sources under 0.2% of the documents are pooled as
-    `OTHERS`, so at most 501 counts are collected. Rounding costs a source at most one part in
-    `LONGEST_PERIOD` of the mixture.
+    ratio to the mean raised to `exponent`. The mean is that of the named sources, and null is
+    weighed against it like any other. Mixed row by row, a source gives at least that many rows.
     """
-    least = docs.count() * _LEAST_NAMED_SHARE
-    named = F.when(F.col("count") >= least, F.col("source"))
-    sizes = dict(docs.groupBy("source").count().groupBy(named).sum("count").collect())
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    quotas = {name: min(own, int(mean * (own / mean) ** exponent)) for name, own in sizes.items()}
-    # Rounded down, no source runs out before its quota, which would end the mixture for all.
-    unit = math.ceil(sum(quotas.values()) / LONGEST_PERIOD)
-    return {name: quota // unit for name, quota in quotas.items()} or {OTHERS: 1}
+    sizes, own = stored(docs.groupBy("source").count()), F.col("count")
+    mean = F.lit(sizes.where("source IS NOT NULL").agg(F.avg(own)).first()[0]).cast("double")
+    quota = F.least(own, F.floor(mean * F.pow(own / mean, exponent)))
+    return sizes.select("source", F.when(own > mean, quota).otherwise(own).alias("weight"))
 
 
 def with_schedule(
@@ -62,14 +62,16 @@ def with_schedule(
     `slot`, the row's `position` in the stream, and `in_mix`. That is true until the first slot
     whose source has run out; later rows are the surplus. Rows of a source without a positive
     weight have nulls, and are not in the mix. Equal deadlines go to the first source by name.
-    Weights are exact if they reduce to a period of `LONGEST_PERIOD`, and else rounded to it.
+
+    `weights` is a mapping, or for any number of sources a table of `source` and whole `weight`, in
+    which null stands for the null source alone. A mapping is rounded to `LONGEST_PERIOD`.
     """
-    spark, tickets = docs.sparkSession, _tickets(weights)
-    period = sum(tickets.values())
+    spark = docs.sparkSession
+    stream, tickets = _streams(spark, weights)
     draw = F.xxhash64("doc_id", F.lit(seed))
     rows = packed(
         docs,
-        stream=_stream_number(list(tickets), weights),
+        stream=stream,
         draw=draw,
         bucket=F.shiftright(draw, 64 - (shuffle_width(spark) * _BUCKETS_PER_TASK).bit_length()),
         size=F.greatest(F.lit(1), F.lit(size)).cast("long"),
@@ -83,26 +85,28 @@ def with_schedule(
         "row", "stream", (F.col("before") + within).alias("offset")
     )
 
-    turns = F.broadcast(stored(_one_period(spark, list(tickets.values()))))
-    own_tickets, block = F.get(F.lit(list(tickets.values())), "stream"), F.col("block")
+    totals = buckets.groupBy("stream").agg(F.sum("size").alias("size"))
+    blocks = _quotient(F.zeroifnull("size") + block_size - 1, block_size)
+    streams = stored(tickets.join(totals, "stream", "left").withColumn("blocks", blocks))
+    period, turns = _one_period(streams, block_size)
+    own_tickets, block = F.col("tickets"), F.col("block")
 
     def scheduled(table: DataFrame) -> DataFrame:
-        blocks = table.withColumn("block", _quotient(F.col("offset"), block_size))
+        period_start = (_quotient(block, own_tickets) * period).cast("long")
         return (
-            blocks.withColumn("turn", block % own_tickets)
+            table.withColumn("turn", F.coalesce(block % own_tickets, block).cast("long"))
             .join(turns, ["stream", "turn"], "left")
-            .withColumn("slot", F.col("slot") + _quotient(block, own_tickets) * period)
+            .withColumn("slot", F.col("slot") + period_start)
         )
 
-    totals = buckets.select("stream", "size").union(turns.select("stream", F.lit(0)))
-    beyond = totals.groupBy("stream").agg((F.sum("size") + block_size - 1).alias("offset"))
+    beyond = streams.withColumnRenamed("blocks", "block")
     (first_gap,) = scheduled(beyond).agg(F.min("slot")).first()
+    weighed = laid_out.join(streams.select("stream", "tickets"), "stream", "left")
     return unpacked(
-        scheduled(laid_out),
-        target_share=own_tickets / period,
+        scheduled(weighed.withColumn("block", _quotient(F.col("offset"), block_size))),
+        target_share=own_tickets.cast("double") / period.cast("double"),
         block=F.when(own_tickets.isNotNull(), block),
-        release=_quotient(block * period, own_tickets),
-        deadline=_quotient((block + 1) * period + own_tickets - 1, own_tickets),
+        **_release_and_deadline(block, period),
         slot=F.col("slot"),
         position=F.col("slot") * block_size + F.col("offset") % block_size,
         in_mix=F.coalesce(F.col("slot") < first_gap, F.lit(False)),
@@ -118,7 +122,7 @@ def mixture(
     return unpacked(scheduled.where("in_mix").orderBy("position"))
 
 
-def _tickets(weights: Weights) -> dict[str | None, int]:
+def _tickets(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     """The positive weights as the smallest whole numbers in their ratio, by name, `OTHERS` last."""
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative, and one must be positive")
@@ -129,14 +133,35 @@ def _tickets(weights: Weights) -> dict[str | None, int]:
     return {name: max(round(share * period), 1) for name, share in zip(names, shares)}
 
 
-def _stream_number(streams: list[str | None], weights: Weights) -> Column:
-    """The number among `streams` of the row's source or else of `OTHERS`; -1 without a weight."""
-    numbers = {name: number for number, name in enumerate(streams)}
-    named = [name for name in weights if name is not OTHERS]
-    by_name = F.map_from_arrays(
-        F.lit(named).cast("array<string>"), F.lit([numbers.get(name, -1) for name in named])
-    )
-    return F.coalesce(by_name[F.col("source").cast("string")], F.lit(numbers.get(OTHERS, -1)))
+def _streams(spark: SparkSession, weights: Weights) -> tuple[Column, DataFrame]:
+    """The stream of a row, and the `tickets` of each `stream` that has a positive weight."""
+    source = own = F.col("source").cast("string")
+    if isinstance(weights, DataFrame):
+        is_whole = isinstance(weights.schema["weight"].dataType, IntegralType)
+        least, most = weights.agg(F.min(F.coalesce("weight", F.lit(-1))), F.max("weight")).first()
+        if not is_whole or (least or 0) < 0 or most == 0:
+            raise ValueError("weights must be whole and not negative, and one must be positive")
+        table = weights
+    else:
+        listed = [(name, str(tickets)) for name, tickets in _tickets(weights).items()]
+        table = literal_table(spark, listed, "source string, weight string")
+        own = F.when(source.isin([name for name in weights if name is not OTHERS]), source)
+    tickets = F.sum(F.col("weight").cast(_WHOLE)).alias("tickets")
+    streams = table.groupBy(_stream_key(source).alias("stream")).agg(tickets)
+    return _stream_key(own), streams.where("tickets > 0")
+
+
+def _stream_key(name: Column) -> Column:
+    """A key that is never null, and sorts by name with null last."""
+    return F.coalesce(F.concat(F.lit("0"), name), F.lit("1"))
+
+
+def _release_and_deadline(block: Column, period: Column) -> dict[str, Column]:
+    tickets = F.col("tickets")
+    return {
+        "release": _quotient(block * period, tickets),
+        "deadline": _quotient((block + 1) * period - 1, tickets) + 1,
+    }
 
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -148,29 +173,29 @@ def _size_before(group: list[str], order: list[str]) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
-def _one_period(spark: SparkSession, tickets: list[int]) -> DataFrame:
-    """The `slot` of each `stream`'s every `turn` in one period, by earliest deadline first."""
-    period = sum(tickets)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def deadline_if_released(served: Column, own: Column) -> Column:
-            released = _quotient(served * period, own) <= slot
-            return F.when(released, _quotient((served + 1) * period + own - 1, own))
-
-        def serve(stream: Column) -> Column:
-            served = F.transform(state.served, lambda count, n: count + (n == stream).cast("int"))
-            order = F.array_append(state.order, stream)
-            return F.struct(served.alias("served"), order.alias("order"))
+def _one_period(streams: DataFrame, block_size: int) -> tuple[Column, DataFrame]:
+    """The length of a period, and the `slot` in it of each `stream`'s every `turn`.
 
-        deadlines = F.zip_with(state.served, F.lit(tickets), deadline_if_released)
-        earliest = computed_once(deadlines, lambda due: F.array_position(due, F.array_min(due)))
-        return computed_once((earliest - 1).cast("int"), serve)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(tickets)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
+    A stream's turns end with the first that it has no block for. So the work is bounded by the
+    data, however fine the weights are.
+    """
+    needed = F.col("blocks") + 1
+    streams = streams.withColumn("turns", F.least("tickets", needed).cast("long"))
+    figures = streams.agg(
+        F.sum("tickets"), F.sum("turns"), F.max(needed), F.max(needed / F.expr("double(tickets)"))
+    ).first()
+    length, count, most_blocks, periods = (figure or 0 for figure in figures)
+    if int(length) * most_blocks >= 10**_DIGITS or int(length) * periods * block_size >= 2**62:
+        raise ValueError("the weights are too far apart to number the positions of so many rows")
+    period = F.lit(str(length)).cast(_WHOLE)
+
+    firsts = F.sequence(F.lit(0), F.col("turns") - 1, F.lit(_TURNS_PER_ROW))
+    last = F.least(F.col("first") + _TURNS_PER_ROW, "turns") - 1
+    turns = (
+        streams.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_width(streams.sparkSession), "stream", "first")
+        .withColumn("turn", F.explode(F.sequence("first", last)))
+        .withColumns(_release_and_deadline(F.col("turn"), period))
+        .select("stream", "turn", "release", "deadline")
     )
-    order = F.aggregate(F.sequence("id", F.lit(period - 1)), start, fill).order
-    slots = spark.range(0, 1, numPartitions=1).select(F.posexplode(order).alias("slot", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1
-    return slots.withColumn("turn", turn)
+    return period, stored(with_slots(turns, count, "stream").select("stream", "turn", "slot"))

@@ -1,5 +1,6 @@
 """The mixing schedule against a slot-by-slot run of earliest deadline first."""
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -83,6 +84,44 @@ def test_damping_cuts_a_dominant_source_and_no_tiny_one_ends_the_mix(spark):
     assert kept["hot"] == pytest.approx(math.sqrt(9000 * 3000), abs=10)
 
 
+def large_corpus(spark, sizes: dict):
+    table = literal_table(spark, sizes.items(), "source string, size long")
+    return table.selectExpr("explode(sequence(1, size)) AS doc_id", "source")
+
+
+def assert_earliest_deadline_first(rows: list, weights: dict, sizes: dict) -> None:
+    """Compare shares, releases, deadlines and the mix with a run on a priority queue."""
+    total = sum(weights.values())
+    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
+    for _, source, share, block, release, deadline, slot, _, _ in rows:
+        own = weights[source]
+        assert math.isclose(share, own / total, rel_tol=1e-12)
+        assert block * total // own == release <= slot < deadline == -(-(block + 1) * total // own)
+
+    served, order, ready, waiting = Counter(), [], [], {0: list(weights)}
+    while True:
+        for name in waiting.pop(len(order), []):
+            deadline = -(-(served[name] + 1) * total // weights[name])
+            heapq.heappush(ready, (deadline, name is None, name))
+        *_, name = heapq.heappop(ready)
+        if served[name] == sizes[name]:
+            break
+        served[name] += 1
+        order.append(name)
+        waiting.setdefault(max(served[name] * total // weights[name], len(order)), []).append(name)
+    assert {row.slot: row.source for row in rows if row.in_mix} == dict(enumerate(order))
+
+
+def test_each_of_a_thousand_small_sources_has_a_quota_and_deadlines_of_its_own(spark):
+    sizes = {"hot": 2000} | {f"small{n}": 1 + n % 7 for n in range(1000)}
+    docs = large_corpus(spark, sizes)
+    rows = with_schedule(docs, damped_weights(docs)).collect()
+    mean = Fraction(sum(sizes.values()), len(sizes))
+    quotas = {name: min(own, math.isqrt(int(own * mean))) for name, own in sizes.items()}
+    assert Counter(row.source for row in rows if row.in_mix) >= Counter(quotas)
+    assert_earliest_deadline_first(rows, quotas, sizes)
+
+
 def test_an_empty_table_is_an_empty_mix_and_no_python_runs(spark):
     empty = corpus(spark, {})
     assert mixture(empty, damped_weights(empty)).count() == 0
