@@ -122,6 +122,15 @@ def test_each_of_a_thousand_small_sources_has_a_quota_and_deadlines_of_its_own(s
     assert_earliest_deadline_first(rows, quotas, sizes)
 
 
+def test_a_few_rare_and_null_rows_stay_in_a_large_mix(spark):
+    sizes = {"hot": 66_000, "rare": 9, "lone": 1, None: 15} | {f"s{n}": 7000 for n in range(19)}
+    docs = large_corpus(spark, sizes)
+    rows = with_schedule(docs, damped_weights(docs)).collect()
+    quotas = sizes | {"hot": math.isqrt(66_000 * 199_010 // 22)}
+    assert Counter(row.source for row in rows if row.in_mix) >= Counter(quotas)
+    assert_earliest_deadline_first(rows, quotas, sizes)
+
+
 def test_an_empty_table_is_an_empty_mix_and_no_python_runs(spark):
     empty = corpus(spark, {})
     assert mixture(empty, damped_weights(empty)).count() == 0
