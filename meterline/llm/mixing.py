@@ -26,7 +26,6 @@ from meterline.sources.literals import literal_table
 
 # The key under which a weight goes to all sources that have none of their own, nulls included.
 OTHERS = None
-LONGEST_PERIOD = 5_000
 
 _BUCKETS_PER_TASK = 16
 _TURNS_PER_ROW = 256
@@ -64,7 +63,7 @@ def with_schedule(
     weight have nulls, and are not in the mix. Equal deadlines go to the first source by name.
 
     `weights` is a mapping, or for any number of sources a table of `source` and whole `weight`, in
-    which null stands for the null source alone. A mapping is rounded to `LONGEST_PERIOD`.
+    which null stands for the null source alone. Weights are never rounded.
     """
     spark = docs.sparkSession
     stream, tickets = _streams(spark, weights)
@@ -129,8 +128,10 @@ def _tickets(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     names = sorted(filter(weights.get, weights), key=lambda name: (name is OTHERS, name))
     exact = [Fraction(str(weights[name])) for name in names]
     shares = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), LONGEST_PERIOD)
-    return {name: max(round(share * period), 1) for name, share in zip(names, shares)}
+    period = math.lcm(*(share.denominator for share in shares))
+    if period >= 10**_DIGITS:
+        raise ValueError(f"the ratio of the weights needs more than {_DIGITS} digits")
+    return {name: int(share * period) for name, share in zip(names, shares)}
 
 
 def _streams(spark: SparkSession, weights: Weights) -> tuple[Column, DataFrame]:

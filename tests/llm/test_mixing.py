@@ -131,6 +131,16 @@ def test_a_few_rare_and_null_rows_stay_in_a_large_mix(spark):
     assert_earliest_deadline_first(rows, quotas, sizes)
 
 
+@pytest.mark.parametrize(
+    "weights", [{"a": 0.6, "b": 0.39998, "c": 0.00002}, {"a": 2 / 3, "b": 1 / 7, "c": 1e-5 / 3}]
+)
+def test_fine_weights_are_not_rounded(spark, weights):
+    sizes = {"a": 9000, "b": 6000, "c": 1}
+    rows = with_schedule(large_corpus(spark, sizes), weights).collect()
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    assert_earliest_deadline_first(rows, exact, sizes)
+
+
 def test_an_empty_table_is_an_empty_mix_and_no_python_runs(spark):
     empty = corpus(spark, {})
     assert mixture(empty, damped_weights(empty)).count() == 0
