@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,25 @@ def test_embedding_duplicates_are_those_of_their_definition(spark, sample_dir, t
     assert_as_defined(spark, data_dir, "embedding_duplicates")
 
 
+def test_documents_are_flagged_by_their_repeats_and_not_by_their_length(spark, tmp_path):
+    chance = random.Random(1)
+    passage, short, own = (chance.randbytes(200).hex()[:size] for size in (400, 399, 400))
+    copied, long = prose(chance, 80), prose(chance, 2000)
+    cases = [(f"A{passage}B", "AB", 1), (f"C{passage}D", "CD", 1), (f"{own}|{own}", "|", 2)]
+    cases += [(copied, "", 1), (short, short, 0)] * 2 + [(long, long, 0), (None, "", 0)]
+    rows = [(n, text, None, None, None) for n, (text, _, _) in enumerate(cases)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    literal_table(spark, rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+
+    wanted = []
+    for n, (text, kept, spans) in enumerate(cases):
+        size, left = len((text or "").encode()), kept.encode()
+        wanted.append((n, size, size - len(left), spans, sha256(left).hexdigest(), spans > 0))
+    report = jobs.repeated_passages(spark, str(tmp_path))
+    assert report.columns == "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats".split()
+    assert sorted(report.collect()) == wanted
+
+
 @pytest.mark.parametrize(
     ("job", "label"), [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
 )
